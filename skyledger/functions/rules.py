@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,16 @@ class Rule:
     violation: str
     broken: Column
 
+    @cached_property
+    def finding(self) -> Column:
+        """A struct of `column_name`, `violation` and `raw_value` where the rule is broken."""
+        described = F.struct(
+            F.lit(self.column).alias("column_name"),
+            F.lit(self.violation).alias("violation"),
+            F.col(self.column).cast("string").alias("raw_value"),
+        )
+        return F.when(self.broken, described)
+
 
 def required(column: str) -> Rule:
     """The column must not be null."""
@@ -44,16 +54,5 @@ def passes(rules: Sequence[Rule]) -> Column:
 
 
 def violations(rules: Sequence[Rule]) -> Column:
-    """An array with the `column_name`, `violation` and `raw_value` of each broken rule."""
-    found = [
-        F.when(
-            rule.broken,
-            F.struct(
-                F.lit(rule.column).alias("column_name"),
-                F.lit(rule.violation).alias("violation"),
-                F.col(rule.column).cast("string").alias("raw_value"),
-            ),
-        )
-        for rule in rules
-    ]
-    return F.array_compact(F.array(*found))
+    """An array with the finding of each broken rule."""
+    return F.array_compact(F.array(*(rule.finding for rule in rules)))

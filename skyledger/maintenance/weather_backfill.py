@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import minutes_between
+from skyledger.operators.joins import lookup_all
 from skyledger.operators.timeline import nearest_event
-from skyledger.sources.operational import with_airport
+from skyledger.sources.operational import airport_lookups
 from skyledger.sources.weather import READING_COLUMNS, usable_readings
 
 MAX_READING_AGE = timedelta(hours=6)
@@ -26,7 +27,7 @@ def with_departure_weather(
         F.upper("airport_code").alias("origin_code"), "fetched_at", "response_id", *READING_COLUMNS
     )
     matched = nearest_event(
-        with_airport(flights, codes, "origin", "left"),
+        lookup_all(flights, airport_lookups(codes, "left", ["origin"]), "flight_id"),
         readings,
         ["origin_code"],
         row_id="flight_id",

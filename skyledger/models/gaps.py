@@ -20,6 +20,7 @@ from skyledger.plans.preview import feed_facts, operational_facts
 from skyledger.sources.operational import ROUTE_IDS
 from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import Scratch
+from skyledger.warehouse.schema import ROUTE_CODES
 from skyledger.warehouse.store import BY_NUMBER, BY_NUMBER_AND_DATE
 
 
@@ -46,13 +47,12 @@ def impute_passengers(sources: Sources, location: str) -> ModelRun:
 
     Flights in both sources are left out of training; their `known_passengers` measure the error.
     """
-    route = ("origin_code", "destination_code")
-    columns = ("date_key", "airline_code", *route, "flight_duration_minutes")
+    columns = ("date_key", "airline_code", *ROUTE_CODES, "flight_duration_minutes")
     airline, haul = F.col("airline_code"), F.floor(F.col("flight_duration_minutes") / 120)
     levels = [
         Level([airline], half_trust=3),
         Level([airline, haul], half_trust=10),
-        Level([airline, F.least(*route), F.greatest(*route)], half_trust=10),
+        Level([airline, F.least(*ROUTE_CODES), F.greatest(*ROUTE_CODES)], half_trust=10),
     ]
     spark, model = sources.flights.sparkSession, f"{location}/model"
     with Scratch(spark) as scratch:

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.histograms import histogram, with_median
 from skyledger.operators.frames import one_row_each
-from skyledger.operators.joins import lookup
+from skyledger.operators.histograms import histogram, with_median
+from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.storage.versions import publish_table, read_published
 
 
@@ -48,14 +48,16 @@ def score(rows: DataFrame, name: str, levels: Sequence[Level], path: str) -> Dat
     model = read_published(rows.sparkSession, path)
     overall = model.where(F.col("level") == 0).first()
     estimate = baseline = F.lit(overall["median"] if overall else None).cast("double")
-    scored = rows
+    groups, lookups = {}, []
     for number, level in enumerate(levels, start=1):
+        group, learnt = f"_group_{number}", f"_learnt_{number}"
         trust = F.col("examples") / (F.col("examples") + level.half_trust)
-        groups = model.where(F.col("level") == number).select(
-            F.col("group").alias("_group"),
-            F.struct("median", trust.alias("trust")).alias(f"_level_{number}"),
+        table = model.where(F.col("level") == number).select(
+            F.col("group").alias(group), F.struct("median", trust.alias("trust")).alias(learnt)
         )
-        scored = lookup(scored.withColumn("_group", level.group), groups, ["_group"], rows.columns[0])
-        median, pull = (F.zeroifnull(f"_level_{number}.{field}") for field in ("median", "trust"))
+        groups[group] = level.group
+        lookups.append(Lookup(table, [group]))
+        median, pull = (F.zeroifnull(f"{learnt}.{field}") for field in ("median", "trust"))
         estimate = (1 - pull) * estimate + pull * median
+    scored = lookup_all(rows.withColumns(groups), lookups, F.struct(*rows.columns))
     return scored.select(*rows.columns, estimate.alias(name), baseline.alias("baseline"))

@@ -64,7 +64,8 @@ def find_regimes(weather: DataFrame, path: str, count: int = 5, seed: int = 1) -
 
     scale = Regimes(list(members.metrics["means"]), list(members.metrics["deviations"]), [])
     points = members.rows.select(array_to_vector(F.array(*scale.standardised())).alias("features"))
-    centres = KMeans(k=count, seed=seed, maxIter=30, tol=0.01).fit(points).clusterCenters()
+    # The row solver also copes with fewer distinct points than regimes; the block solver does not.
+    centres = KMeans(k=count, seed=seed, tol=0.02, solver="row").fit(points).clusterCenters()
     replace(scale, centres=sorted(centre.tolist() for centre in centres)).store(spark, path)
 
     regimes = Regimes.load(spark, path)

@@ -9,10 +9,10 @@ from skyledger.functions.geo import great_circle_km
 from skyledger.functions.punctuality import total
 from skyledger.functions.temporal import epoch_micros, month_key
 from skyledger.operators.frames import named, one_row_each
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.operators.ordered import with_preceding
 from skyledger.operators.timeline import INSTANT, events_in_range
-from skyledger.sources.operational import not_cancelled, with_both_airports, with_passengers
+from skyledger.sources.operational import airport_lookups, not_cancelled, with_passengers
 from skyledger.sources.tables import Sources
 
 _COUNTRIES = ("airline_country", "origin_country", "destination_country")
@@ -25,8 +25,8 @@ def country_cube(sources: Sources) -> DataFrame:
     an unknown country.
     """
     airlines = sources.airlines.select("airline_id", F.col("country").alias("airline_country"))
-    flights = lookup(sources.flights, airlines, ["airline_id"], "flight_id", "inner")
-    flights = with_both_airports(flights, sources.airports.select("airport_id", "country"), "inner")
+    airports = airport_lookups(sources.airports.select("airport_id", "country"), "inner")
+    flights = lookup_all(sources.flights, [Lookup(airlines, ["airline_id"], "inner"), *airports], "flight_id")
     measures = {
         "flights": F.count("*"),
         "domestic_flights": F.count_if(F.col("origin_country") == F.col("destination_country")),
@@ -45,8 +45,9 @@ def distance_flown(sources: Sources) -> DataFrame:
     Only flights between airports with known coordinates, the `located_flights`, have a distance.
     """
     positions = sources.airports.join(sources.weather_locations, "airport_code")
+    airports = airport_lookups(positions.select("airport_id", "lat", "lon"), "left")
     flights = sources.flights.dropna(subset=["airline_id", "scheduled_departure"])
-    flights = with_both_airports(flights, positions.select("airport_id", "lat", "lon"), "left")
+    flights = lookup_all(flights, airports, "flight_id")
     ends = ("origin_lat", "origin_lon", "destination_lat", "destination_lon")
     return (
         _flown(flights, sources)

@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 class Actions(ThreadPoolExecutor):
     """A thread pool whose Spark jobs keep the caller's job group and scheduler pool."""
 
-    def __init__(self, spark: SparkSession, size: int):
+    def __init__(self, spark: SparkSession, size: int = 8):
         super().__init__(max_workers=max(size, 1))
         self._spark = spark
 
-    def start(self, action: Callable[[], Any]) -> Future:
+    def start(self, action: Callable[..., Any], *arguments: Any) -> Future:
         """Begin an action in the background."""
-        return self.submit(inheritable_thread_target(self._spark)(action))
+        return self.submit(inheritable_thread_target(self._spark)(action), *arguments)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

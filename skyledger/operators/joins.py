@@ -1,16 +1,22 @@
 """Joins on keys that may be null or heavily repeated."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import one_row_each
 from skyledger.operators.sketches import frequent_values
 
 # A key is hot if it holds this share of the rows, and at least this many.
 HOT_KEY_SHARE = 0.002
 HOT_KEY_ROWS = 1000
 
+_PIECES_PER_TASK = 32
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, with null equal to null. It is still an equi-join."""
@@ -22,9 +28,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not among the stored ones, with null equal to null."""
-    return null_safe_join(rows, stored.select(*keys), keys, "left_anti")
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
+    """The rows whose keys are not among the stored ones, with null equal to null.
+
+    `among` may name a table that is cheap to read and holds all the rows' keys. If those are small
+    enough to broadcast, a large stored table is only scanned for them instead of being shuffled.
+    """
+    stored = stored.select(*keys)
+    if among is not None and not _fits_broadcast(stored) and _fits_broadcast(among.select(*keys)):
+        stored = null_safe_join(stored, among.select(*keys).distinct(), keys, "left_semi")
+    return null_safe_join(rows, stored, keys, "left_anti")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per value of `keys`, to be joined as `how` says: left or inner."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    how: str = "left"
+    null_safe: bool = False
 
 
 def lookup(
@@ -35,26 +60,33 @@ def lookup(
     how: str = "left",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Attach the columns of `table` to `rows` (`how` is left or inner), however skewed the rows.
+    """Attach the columns of one table to `rows`; see `lookup_all`."""
+    return lookup_all(rows, [Lookup(table, keys, how, null_safe)], spread_by)
 
-    A table under the session's broadcast threshold is left to Spark to broadcast. Beyond that,
-    one pass over the rows finds the hot keys; their rows are dealt out to all tasks by a hash of
-    `spread_by`, such as a row id, and only their rows of `table` are copied to meet them.
-    """
 
-    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)
+def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | str) -> DataFrame:
+    """Attach the columns of several tables to `rows`, however skewed the rows' keys are.
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = [] if _fits_broadcast(table) else _hot_values(rows, key_hash)
-    if not hot:
-        return join(rows, table, list(keys))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = key_hash.isin(hot)
-    one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)
-    return join(*salted, [*keys, "_salt"]).drop("_salt")
+    A table under the session's broadcast threshold is left to Spark to broadcast. For the larger
+    ones, a single pass over the rows finds the hot keys. Their rows are dealt out to all tasks by a
+    hash of `spread_by`, such as a row id, and only their rows of the table are copied to meet them.
+    """
+    key_hashes = {
+        number: F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in wanted.keys))
+        for number, wanted in enumerate(lookups)
+        if not _fits_broadcast(wanted.table)
+    }
+    hot = _hot_values(rows, key_hashes)
+    for number, wanted in enumerate(lookups):
+        table, keys = wanted.table, list(wanted.keys)
+        if hot[number]:
+            rows, table = _salt(rows, table, key_hashes[number], hot[number], spread_by)
+            keys.append("_salt")
+        if wanted.null_safe:
+            rows = null_safe_join(rows, table, keys, wanted.how)
+        else:
+            rows = rows.join(table, keys, wanted.how)
+    return rows.drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -62,7 +94,28 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that hold a hot key's share of the rows: at most 2 / HOT_KEY_SHARE of them."""
-    frequent = frequent_values(rows.select(value.alias("key")), "key", HOT_KEY_SHARE)
-    return [row.value for row in frequent.collect() if row.estimated_rows >= HOT_KEY_ROWS]
+def _hot_values(rows: DataFrame, values: Mapping[int, Column]) -> dict[int, dict[int, float]]:
+    """The hot values of each numbered expression, at most 2 / HOT_KEY_SHARE, with their shares."""
+    hot = defaultdict(dict)
+    if values:
+        stacked = one_row_each(*({"number": F.lit(n), "key": value} for n, value in values.items()))
+        frequent = frequent_values(rows.select(stacked), "key", HOT_KEY_SHARE, ["number"])
+        for found in frequent.where(F.col("estimated_rows") >= HOT_KEY_ROWS).collect():
+            hot[found.number][found.value] = found.estimated_rows / found.total_rows
+    return hot
+
+
+def _salt(
+    rows: DataFrame, table: DataFrame, key: Column, shares: Mapping[int, float], spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Cut each hot key into pieces that are a small part of an average task's rows."""
+    all_pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = ", ".join(f"{value}L" for value in shares)
+    counts = ", ".join(str(math.ceil(share * all_pieces)) for share in shares.values())
+    pieces = F.expr(f"if(_key IN ({values}), map_from_arrays(array({values}), array({counts}))[_key], 1)")
+    one_piece = F.pmod(F.hash(spread_by), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return (
+        rows.withColumn("_key", key).withColumn("_salt", one_piece).drop("_key"),
+        table.withColumn("_key", key).withColumn("_salt", every_piece).drop("_key"),
+    )

@@ -19,9 +19,9 @@ _ROW_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int, scratch: Scratch, **metrics: Column
+    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch, /, **metrics: Column
 ) -> Saved:
-    """Save the rows with a column `name` that counts `after + 1`, `after + 2`, ... in `order`."""
+    """Save the rows with a column `name` that counts 1, 2, 3, ... in `order`."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     slice_no = F.shiftright("_place", _ROW_BITS).cast("int")
     saved = scratch.save(
@@ -29,7 +29,7 @@ def number_rows(
         _last_slice=F.max(slice_no),
         **metrics,
     )
-    number = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1) + (after + 1)
+    number = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1) + 1
     if last_slice := saved.metrics.pop("_last_slice"):
         sizes = dict(saved.rows.groupBy(slice_no).count().collect())
         offsets = accumulate((sizes.get(n, 0) for n in range(last_slice)), initial=0)

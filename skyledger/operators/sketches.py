@@ -31,13 +31,11 @@ def frequent_values(
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.groupBy(*groups).agg(
+    # The constant key keeps Spark from emitting an untyped sketch for a task that has no rows.
+    merged = partial.groupBy(*groups, F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(*groups, top.alias("value", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
-    )
+    listed = merged.select(*groups, top.alias("value", "estimated_rows"), "total_rows")
+    return listed.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))

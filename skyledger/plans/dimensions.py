@@ -1,24 +1,16 @@
 """Adding unseen members to the dimensions.
 
-Every step reduces its input to one row per natural key, drops the keys that are stored, numbers
-the rest above the highest stored key and appends them. Stored members are never changed, so a
-step can be repeated at will. Keys follow the order of the natural key, which makes them the same
-however the input is laid out.
+Stored members are never changed, so every step can be repeated at will.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import calendar_attributes
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.dedup import keep_first
-from skyledger.operators.frames import named
-from skyledger.operators.joins import lookup, unseen
-from skyledger.operators.ordered import number_rows
-from skyledger.storage.scratch import Saved, Scratch
+from skyledger.operators.joins import Lookup, lookup_all
+from skyledger.plans.additions import Added, Addition, Offers
+from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import views
 from skyledger.warehouse.schema import (
     DIM_AIRLINE,
@@ -26,101 +18,70 @@ from skyledger.warehouse.schema import (
     DIM_DATE,
     DIM_ROUTE,
     DIM_WEATHER,
+    ROUTE_CODES,
     WEATHER_COLUMNS,
     Table,
 )
 from skyledger.warehouse.store import Warehouse
 
-ROUTE_CODES = ("origin_code", "destination_code")
-
-
-@dataclass(frozen=True)
-class Added:
-    """How many `members` were new, and how many input `rows` held one of them."""
-
-    members: int
-    rows: int
 
-
-def add_dates(warehouse: Warehouse, flights: DataFrame, source: str) -> int:
-    """Store each unseen `flight_date`, leaving gaps unfilled. Returns how many were new."""
-    days = flights.select("flight_date").distinct()
-    members = days.select(*named(calendar_attributes(F.col("flight_date"))))
+def add_dates(warehouse: Warehouse, flights: Offers) -> Added:
+    """Store each unseen `flight_date`, leaving gaps unfilled."""
+    days = {source: rows.select(F.col("flight_date").alias("full_date")) for source, rows in flights.items()}
     with Scratch(warehouse.spark) as scratch:
-        new = scratch.save(unseen(members, warehouse.read(DIM_DATE), ["date_key"]))
-        return _store(warehouse, DIM_DATE, new, source)
+        new, added = Addition(days, ["full_date"], warehouse.read(DIM_DATE)).save(scratch)
+        return _store(warehouse, DIM_DATE, new.withColumns(calendar_attributes(F.col("full_date"))), added)
 
 
-def add_airlines(warehouse: Warehouse, candidates: DataFrame, source: str) -> int:
-    """Store the first candidate of each unseen code, ignoring case. Returns how many were new."""
-    return _add_coded(warehouse, DIM_AIRLINE, "airline_code", candidates, source)
+def add_airlines(warehouse: Warehouse, candidates: Offers) -> Added:
+    """Store the first candidate of each unseen airline code, ignoring case."""
+    return _add_coded(warehouse, DIM_AIRLINE, "airline_code", candidates)
 
 
-def add_airports(warehouse: Warehouse, candidates: DataFrame, source: str) -> int:
-    """Store the first candidate of each unseen code, ignoring case. Returns how many were new."""
-    return _add_coded(warehouse, DIM_AIRPORT, "airport_code", candidates, source)
+def add_airports(warehouse: Warehouse, candidates: Offers) -> Added:
+    """Store the first candidate of each unseen airport code, ignoring case."""
+    return _add_coded(warehouse, DIM_AIRPORT, "airport_code", candidates)
 
 
-def add_airports_and_routes(
-    warehouse: Warehouse, airports: DataFrame, flights: DataFrame, source: str
-) -> tuple[int, int]:
+def add_airports_and_routes(warehouse: Warehouse, airports: Offers, flights: Offers) -> tuple[Added, Added]:
     """Store unseen airports, and after them the flights' unseen directed pairs of airports."""
-    pairs = unseen(flights.select(*ROUTE_CODES).distinct(), views.routes(warehouse), ROUTE_CODES)
+    pairs = {source: rows.select(*ROUTE_CODES) for source, rows in flights.items()}
+    routes = Addition(pairs, ROUTE_CODES, views.routes(warehouse))
     with Scratch(warehouse.spark) as scratch:
-        new_airports, routes = concurrently(
+        new_airports, (new, added) = concurrently(
             warehouse.spark,
-            lambda: add_airports(warehouse, airports, source),
-            lambda: assign_keys(warehouse, DIM_ROUTE, pairs, ROUTE_CODES, scratch),
+            lambda: add_airports(warehouse, airports),
+            lambda: routes.save_with_keys(warehouse, DIM_ROUTE, scratch),
         )
-        keyed = replace(routes, rows=with_airport_keys(warehouse, routes.rows, "route_key"))
-        return new_airports, _store(warehouse, DIM_ROUTE, keyed, source)
+        return new_airports, _store(warehouse, DIM_ROUTE, with_airport_keys(warehouse, new, "route_key"), added)
 
 
-def add_weather(warehouse: Warehouse, rows: DataFrame, source: str) -> Added:
+def add_weather(warehouse: Warehouse, readings: Offers) -> Added:
     """Store each unseen set of five weather values; null equals null, and five nulls are none."""
-    known = rows.select(*WEATHER_COLUMNS).groupBy(*WEATHER_COLUMNS).count()
-    members = unseen(
-        known.dropna(how="all", subset=WEATHER_COLUMNS), warehouse.read(DIM_WEATHER), WEATHER_COLUMNS
-    )
+    known = {source: rows.select(*WEATHER_COLUMNS).dropna(how="all") for source, rows in readings.items()}
+    members = Addition(known, WEATHER_COLUMNS, warehouse.read(DIM_WEATHER))
     with Scratch(warehouse.spark) as scratch:
-        new = assign_keys(
-            warehouse, DIM_WEATHER, members, WEATHER_COLUMNS, scratch, copies=F.sum("count")
-        )
-        return Added(_store(warehouse, DIM_WEATHER, new, source), new.metrics["copies"] or 0)
-
-
-def assign_keys(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str],
-    scratch: Scratch,
-    **metrics: Column,
-) -> Saved:
-    """Give new rows of a table consecutive primary keys in `order`, above the stored ones."""
-    return number_rows(rows, order, table.primary_key, warehouse.highest(table), scratch, **metrics)
+        return _store(warehouse, DIM_WEATHER, *members.save_with_keys(warehouse, DIM_WEATHER, scratch))
 
 
 def with_airport_keys(warehouse: Warehouse, rows: DataFrame, row_id: str) -> DataFrame:
     """Add the stored airport keys of `origin_code` and `destination_code`."""
+    ends = []
     for role in views.ROLES:
         keys = views.airports_as(warehouse, role).select(f"{role}_code", f"{role}_airport_key")
-        rows = lookup(rows, keys, [f"{role}_code"], row_id)
-    return rows
+        ends.append(Lookup(keys, [f"{role}_code"]))
+    return lookup_all(rows, ends, row_id)
 
 
-def _add_coded(
-    warehouse: Warehouse, table: Table, code: str, candidates: DataFrame, source: str
-) -> int:
+def _add_coded(warehouse: Warehouse, table: Table, code: str, candidates: Offers) -> Added:
     matched = F.upper(code).alias("_code")
-    first = keep_first(candidates.select("*", matched), ["_code"], "load_order")
-    members = unseen(first, warehouse.read(table).select(matched), ["_code"])
+    coded = {source: rows.select("*", matched) for source, rows in candidates.items()}
+    members = Addition(coded, ["_code"], warehouse.read(table).select(matched))
     with Scratch(warehouse.spark) as scratch:
-        new = assign_keys(warehouse, table, members, ["_code"], scratch)
-        return _store(warehouse, table, new, source)
+        return _store(warehouse, table, *members.save_with_keys(warehouse, table, scratch))
 
 
-def _store(warehouse: Warehouse, table: Table, new: Saved, source: str) -> int:
-    if new.count:
-        warehouse.append(table, new.rows.withColumn("source", F.lit(source)))
-    return new.count
+def _store(warehouse: Warehouse, table: Table, new: DataFrame, added: Added) -> Added:
+    if added.rows.total():
+        warehouse.append(table, new)
+    return added

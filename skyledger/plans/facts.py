@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.dedup import keep_first
-from skyledger.operators.joins import lookup, unseen
-from skyledger.plans.dimensions import ROUTE_CODES, assign_keys, with_airport_keys
-from skyledger.storage.scratch import Saved, Scratch
+from skyledger.operators.joins import Lookup, lookup_all
+from skyledger.plans.additions import Added, Addition, Offers
+from skyledger.plans.dimensions import with_airport_keys
+from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import views
-from skyledger.warehouse.schema import DIM_ROUTE, DIM_WEATHER, FACT_FLIGHT, WEATHER_COLUMNS
+from skyledger.warehouse.schema import DIM_ROUTE, DIM_WEATHER, FACT_FLIGHT, ROUTE_CODES, WEATHER_COLUMNS
 from skyledger.warehouse.store import Warehouse
 
 # What a fact says about a flight, with codes in place of the keys of its dimensions.
@@ -27,36 +27,30 @@ FLIGHT_COLUMNS = (
 _CARRIED = (*FLIGHT_COLUMNS, *WEATHER_COLUMNS, "source_file", "source_row", "load_order")
 
 
-def has_weather(flights: DataFrame) -> bool:
-    """Whether a source's flights come with the five weather values."""
-    return set(WEATHER_COLUMNS) <= set(flights.columns)
-
-
-def choose_new_facts(warehouse: Warehouse, flights: DataFrame, scratch: Scratch) -> Saved:
+def choose_new_facts(warehouse: Warehouse, flights: Offers, scratch: Scratch) -> tuple[DataFrame, Added]:
     """The first flight of each identity that is not stored, with its `flight_key`.
 
-    Keys follow `load_order` without gaps. The metric `copies` counts all flights of those
-    identities, winners included. Nothing is written to the warehouse.
+    Keys follow the load order without gaps. Nothing is written to the warehouse.
     """
-    carried = flights.select(*(name for name in flights.columns if name in _CARRIED))
-    first = keep_first(carried, warehouse.identity, "load_order", copies=F.count("*"))
-    new = unseen(first, warehouse.read(FACT_FLIGHT), warehouse.identity)
-    copies = F.zeroifnull(F.sum("copies"))
-    return assign_keys(warehouse, FACT_FLIGHT, new, ["load_order"], scratch, copies=copies)
+    carried = {
+        source: rows.select(*(name for name in rows.columns if name in _CARRIED))
+        for source, rows in flights.items()
+    }
+    new = Addition(carried, warehouse.identity, warehouse.read(FACT_FLIGHT))
+    return new.save_with_keys(warehouse, FACT_FLIGHT, scratch, in_load_order=True)
 
 
-def store_facts(warehouse: Warehouse, facts: DataFrame, source: str) -> None:
+def store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
     """Append chosen facts under the keys of their dimension members, which must be stored."""
-    if has_weather(facts):
-        members = warehouse.read(DIM_WEATHER).drop("source")
-        facts = lookup(facts, members, WEATHER_COLUMNS, "flight_key", null_safe=True)
-    airlines = views.airlines(warehouse).select("airline_code", "airline_key")
-    facts = lookup(facts, airlines, ["airline_code"], "flight_key")
-    facts = with_airport_keys(warehouse, facts, "flight_key")
-    routes = warehouse.read(DIM_ROUTE).drop("source")
-    facts = lookup(facts, routes, DIM_ROUTE.natural_key, "flight_key")
+    members = [
+        Lookup(views.airlines(warehouse).select("airline_code", "airline_key"), ["airline_code"]),
+        Lookup(warehouse.read(DIM_ROUTE).drop("source"), DIM_ROUTE.natural_key),
+    ]
+    if set(WEATHER_COLUMNS) <= set(facts.columns):
+        members.append(Lookup(warehouse.read(DIM_WEATHER).drop("source"), WEATHER_COLUMNS, null_safe=True))
+    facts = lookup_all(with_airport_keys(warehouse, facts, "flight_key"), members, "flight_key")
     required = {
         key: F.coalesce(key, F.raise_error(f"A fact has no {key}: store its dimensions first"))
         for key in ("airline_key", "route_key")
     }
-    warehouse.append(FACT_FLIGHT, facts.withColumns({**required, "source": F.lit(source)}))
+    warehouse.append(FACT_FLIGHT, facts.withColumns(required))

@@ -1,22 +1,25 @@
-"""One load per source. Loads only insert, and the first writer wins.
+"""Loading sources into the warehouse. Loads only insert, and the first writer wins.
 
 A load checks its whole source before its first write, and stores parents before children. If it
 stops anywhere, running it again completes it; if it has finished, running it again adds nothing.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.concurrency import concurrently
+from skyledger.operators.concurrency import Actions
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import unseen
 from skyledger.plans import dimensions, facts, staging
-from skyledger.plans.staging import StagedFlights, StagedWeather
+from skyledger.plans.additions import Added
+from skyledger.plans.staging import Staged
 from skyledger.sources.csv_files import read_folder
 from skyledger.sources.tables import Sources
-from skyledger.storage.scratch import Saved, Scratch
-from skyledger.warehouse.schema import DIM_WEATHER, QUARANTINE
+from skyledger.storage.scratch import Scratch
+from skyledger.warehouse import schema
 from skyledger.warehouse.store import Warehouse
 
 LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
@@ -30,10 +33,10 @@ class LoadStopped(Exception):
 class LoadReport:
     """What became of a source's rows.
 
-    Each of `rows_read` is counted once: as `rejected`, else as `skipped_stored` if the warehouse
-    held its identity, else as `skipped_duplicate` if an earlier row of this load has it, else as
-    `inserted`. `invalid_rows` also counts airlines and airports, but no unusable weather answers.
-    `weather_members` is the size of the weather dimension after a weather load.
+    Each of `rows_read` is counted once: as `rejected`, else as `skipped_stored` if the warehouse or
+    an earlier source had its identity, else as `skipped_duplicate` if an earlier row of this source
+    has it, else as `inserted`. `invalid_rows` also counts airlines and airports, but no unusable
+    weather answers. `weather_members` is the size of the weather dimension after a weather load.
     """
 
     source: str
@@ -54,115 +57,127 @@ class LoadReport:
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> LoadReport:
-    """Load feed rows into all five dimensions and the facts; the lowest `src_order` wins."""
+    """Load feed rows, or the records of CSV files, into all five dimensions and the facts."""
     with Scratch(warehouse.spark) as scratch:
-        return store_flights(warehouse.create(), staging.stage_feed(feed, scratch), strict)
-
-
-def load_csv_records(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> LoadReport:
-    """Load the records of CSV files like feed rows, also setting aside those of the wrong width."""
-    with Scratch(warehouse.spark) as scratch:
-        return store_flights(warehouse.create(), staging.stage_csv_records(records, scratch), strict)
+        return store(warehouse.create(), [staging.stage_feed(feed, scratch)], strict)[0]
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str, strict: bool = False) -> LoadReport:
-    """Load a folder of CSV files, oldest file first, each by its own header."""
-    return load_csv_records(warehouse, read_folder(warehouse.spark, folder), strict)
+    """Load a folder of CSV flight files, oldest file first, each by its own header."""
+    return load_feed(warehouse, read_folder(warehouse.spark, folder), strict)
 
 
 def load_operational(warehouse: Warehouse, sources: Sources, strict: bool = False) -> LoadReport:
     """Load the operational tables into four dimensions and the facts; the lowest id wins."""
     with Scratch(warehouse.spark) as scratch:
-        return store_flights(warehouse.create(), staging.stage_operational(sources, scratch), strict)
+        return store(warehouse.create(), [staging.stage_operational(sources, scratch)], strict)[0]
 
 
 def load_weather(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
-    """Add the conditions in the weather service's answers to the weather dimension."""
+    """Add the conditions in the weather service's answers to the weather dimension, and no fact."""
     with Scratch(warehouse.spark) as scratch:
-        return store_weather(warehouse.create(), staging.stage_weather(responses, scratch))
+        return store(warehouse.create(), [staging.stage_weather(responses, scratch)])[0]
 
 
-def store_flights(
+def store(
     warehouse: Warehouse,
-    staged: StagedFlights,
+    sources: Sequence[Staged],
     strict: bool = False,
     stop_requested: Callable[[], bool] | None = None,
-) -> LoadReport:
-    """Store a staged flight source. Valid flights add dimension members even if they lose.
+) -> list[LoadReport]:
+    """Store staged sources, of which the earlier one wins, and report on each.
 
-    Invalid rows go to the quarantine, unless the load is `strict`: then they fail it, and nothing
-    is written. `stop_requested` is asked once the dimensions are stored.
+    Valid flights add dimension members even if they lose. Invalid rows go to the quarantine, unless
+    the load is `strict`: then they fail their source, which writes nothing, like an empty one.
+    `stop_requested` is asked once the dimensions are stored.
     """
-    source, flights = staged.source, staged.flights
-    rows_read = staged.valid + staged.rejected
-    if not rows_read:
-        return LoadReport(source, EMPTY)
-    report = LoadReport(source, LOADED, rows_read, staged.rejected, invalid_rows=staged.rejects.count)
-    if strict and report.invalid_rows:
-        return replace(report, status=FAILED, error=_describe_rejects(staged.rejects))
-
-    def add_weather() -> int:
-        if not facts.has_weather(flights):
-            return 0
-        return dimensions.add_weather(warehouse, flights, source).members
-
+    statuses = [_status(staged, strict) for staged in sources]
+    admitted = [staged for staged, status in zip(sources, statuses) if status == LOADED]
+    added = _write(warehouse, admitted, stop_requested)
+    return [_report(warehouse, staged, status, added) for staged, status in zip(sources, statuses)]
+
+
+def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
+    """Store the rejected rows that the quarantine does not hold yet."""
+    table = schema.QUARANTINE
+    if not warehouse.has_files(table):
+        warehouse.append(table, rejects)
+        return
     with Scratch(warehouse.spark) as scratch:
-        new, new_weather, (new_airports, new_routes), new_airlines, new_dates, _ = concurrently(
-            warehouse.spark,
-            lambda: facts.choose_new_facts(warehouse, flights, scratch),
-            add_weather,
-            lambda: dimensions.add_airports_and_routes(warehouse, staged.airports, flights, source),
-            lambda: dimensions.add_airlines(warehouse, staged.airlines, source),
-            lambda: dimensions.add_dates(warehouse, flights, source),
-            lambda: staged.rejects.count and quarantine(warehouse, staged.rejects.rows),
-        )
-        if stop_requested and stop_requested():
-            raise LoadStopped(f"Stopped before the facts of the {source} source")
+        new = scratch.save(unseen(rejects, warehouse.read(table), table.natural_key))
         if new.count:
-            facts.store_facts(warehouse, new.rows, source)
-    return replace(
-        report,
-        skipped_stored=staged.valid - new.metrics["copies"],
-        skipped_duplicate=new.metrics["copies"] - new.count,
-        inserted=new.count,
-        new_dates=new_dates,
-        new_airlines=new_airlines,
-        new_airports=new_airports,
-        new_routes=new_routes,
-        new_weather=new_weather,
-    )
+            warehouse.append(table, new.rows)
+
+
+def _status(staged: Staged, strict: bool) -> str:
+    if staged.is_empty:
+        return EMPTY
+    return FAILED if strict and staged.invalid_rows else LOADED
+
+
+def _write(
+    warehouse: Warehouse, sources: Sequence[Staged], stop_requested: Callable[[], bool] | None
+) -> Mapping[schema.Table, Added]:
+    """Fill the dimensions side by side while the new facts are chosen, then append those."""
+    weather = {s.source: s.weather for s in sources if s.weather is not None}
+    flights = {s.source: s.flights for s in sources if s.flights is not None}
+    airlines = {s.source: s.airlines for s in sources if s.airlines is not None}
+    airports = {s.source: s.airports for s in sources if s.airports is not None}
+    rejects = [s.rejects for s in sources if s.invalid_rows]
+
+    added = defaultdict(lambda: Added(Counter(), Counter()))
+    if not flights:
+        if weather:
+            added[schema.DIM_WEATHER] = dimensions.add_weather(warehouse, weather)
+        return added
+
+    with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark) as pool:
+        choosing = pool.start(facts.choose_new_facts, warehouse, flights, scratch)
+        network = pool.start(dimensions.add_airports_and_routes, warehouse, airports, flights)
+        others = {
+            schema.DIM_AIRLINE: pool.start(dimensions.add_airlines, warehouse, airlines),
+            schema.DIM_DATE: pool.start(dimensions.add_dates, warehouse, flights),
+        }
+        if weather:
+            others[schema.DIM_WEATHER] = pool.start(dimensions.add_weather, warehouse, weather)
+        if rejects:
+            quarantine(warehouse, union_all(rejects))
+        added |= {table: step.result() for table, step in others.items()}
+        added[schema.DIM_AIRPORT], added[schema.DIM_ROUTE] = network.result()
+        new_facts, added[schema.FACT_FLIGHT] = choosing.result()
+        if stop_requested and stop_requested():
+            raise LoadStopped("Stopped after the dimensions and before the facts")
+        if added[schema.FACT_FLIGHT].rows.total():
+            facts.store_facts(warehouse, new_facts)
+    return added
 
 
-def store_weather(warehouse: Warehouse, staged: StagedWeather) -> LoadReport:
-    """Store staged weather readings. No fact is touched."""
-    added = dimensions.Added(0, 0)
-    if staged.valid:
-        added = dimensions.add_weather(warehouse, staged.readings, staging.WEATHER)
+def _report(
+    warehouse: Warehouse, staged: Staged, status: str, added: Mapping[schema.Table, Added]
+) -> LoadReport:
+    source, only_weather = staged.source, staged.flights is None
+    own = added[schema.DIM_WEATHER if only_weather else schema.FACT_FLIGHT]
     return LoadReport(
-        staging.WEATHER,
-        LOADED if staged.valid else EMPTY,
+        source,
+        status,
         rows_read=staged.valid + staged.rejected,
         rejected=staged.rejected,
-        skipped_stored=staged.valid - added.rows,
-        skipped_duplicate=added.rows - added.members,
-        inserted=added.members,
-        new_weather=added.members,
-        weather_members=warehouse.count(DIM_WEATHER),
+        skipped_stored=staged.valid - own.copies[source] if status == LOADED else 0,
+        skipped_duplicate=own.copies[source] - own.rows[source],
+        inserted=own.rows[source],
+        invalid_rows=0 if status == EMPTY else staged.invalid_rows,
+        new_dates=added[schema.DIM_DATE].rows[source],
+        new_airlines=added[schema.DIM_AIRLINE].rows[source],
+        new_airports=added[schema.DIM_AIRPORT].rows[source],
+        new_routes=added[schema.DIM_ROUTE].rows[source],
+        new_weather=added[schema.DIM_WEATHER].rows[source],
+        weather_members=warehouse.count(schema.DIM_WEATHER) if only_weather else None,
+        error=_describe_rejects(staged) if status == FAILED else None,
     )
 
 
-def quarantine(warehouse: Warehouse, rejects: DataFrame) -> int:
-    """Store the rejected rows that the quarantine does not hold yet, and return their number."""
-    with Scratch(warehouse.spark) as scratch:
-        unknown = unseen(rejects, warehouse.read(QUARANTINE), QUARANTINE.natural_key)
-        new = scratch.save(unknown)
-        if new.count:
-            warehouse.append(QUARANTINE, new.rows)
-        return new.count
-
-
-def _describe_rejects(rejects: Saved) -> str:
+def _describe_rejects(staged: Staged) -> str:
     """Name every broken rule with its count; there is one line to collect per rule."""
-    broken = rejects.rows.selectExpr("inline(violations)").groupBy("column_name", "violation").count()
+    broken = staged.rejects.selectExpr("inline(violations)").groupBy("column_name", "violation").count()
     reasons = sorted(f"{column} {violation}: {rows}" for column, violation, rows in broken.collect())
-    return f"{rejects.count} invalid rows ({', '.join(reasons)})"
+    return f"{staged.invalid_rows} invalid rows ({', '.join(reasons)})"

@@ -1,6 +1,8 @@
 """The loads as ready-made jobs: each fills a scratch warehouse from a folder of source tables."""
 
+from collections import Counter
 from contextlib import suppress
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,6 @@ from skyledger.operators.frames import from_records, union_all
 from skyledger.operators.joins import unseen
 from skyledger.plans import dimensions, loads, staging
 from skyledger.plans.deliveries import load_clean_files, load_deliveries, split_deliveries
-from skyledger.plans.dimensions import ROUTE_CODES
 from skyledger.plans.facts import FLIGHT_COLUMNS
 from skyledger.plans.staging import FEED, OLTP
 from skyledger.plans.sync import FLIGHT_SOURCES, sync
@@ -21,7 +22,7 @@ from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import materialize
 from skyledger.warehouse import schema, views
 from skyledger.warehouse.integrity import table_health
-from skyledger.warehouse.schema import WEATHER_COLUMNS
+from skyledger.warehouse.schema import ROUTE_CODES, WEATHER_COLUMNS
 from skyledger.warehouse.store import BY_NUMBER, BY_NUMBER_AND_DATE, Warehouse, scratch_warehouse
 
 # The moments at which the second and third delivery of the feed begin.
@@ -50,7 +51,7 @@ def feed_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the outstations' raw CSV files into the star and return the stored facts."""
     warehouse = scratch_warehouse(spark)
-    loads.load_csv_records(warehouse, read_documents(Sources.parquet(spark, data_dir).feed_drops))
+    loads.load_feed(warehouse, read_documents(Sources.parquet(spark, data_dir).feed_drops))
     facts = views.flight_details(warehouse).select(*FLIGHT_COLUMNS, *WEATHER_COLUMNS)
     return facts.drop("passenger_count")
 
@@ -107,16 +108,15 @@ def warehouse_sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         "airlines_after": schema.DIM_AIRLINE,
         "weather_after": schema.DIM_WEATHER,
     }
-    sizes = []
-
-    def measure(report: loads.LoadReport) -> None:
-        counts = {name: warehouse.count(table) for name, table in measured.items()}
-        sizes.append({"source": report.source, **counts})
-
-    sync(warehouse, Sources.parquet(spark, data_dir), strict=True, after_source=measure)
-    columns = ", ".join(["source string", *(f"{name} bigint" for name in measured)])
-    log = warehouse.read(schema.LOAD_AUDIT).select("source", "position", "status", "invalid_rows")
-    return log.join(from_records(spark, sizes, columns), "source")
+    result = sync(warehouse, Sources.parquet(spark, data_dir), strict=True)
+    stored = union_all(warehouse.read(table).select("source", F.lit(size).alias("size")) for size, table in measured.items())
+    inserted = {(source, size): rows for source, size, rows in stored.groupBy("source", "size").count().collect()}
+    sizes, records = Counter(), []
+    for position, report in enumerate(result.reports, start=1):
+        sizes.update({size: inserted.get((report.source, size), 0) for size in measured})
+        records.append({"position": position, **asdict(report), **sizes})
+    columns = "source string, position int, status string, invalid_rows bigint, "
+    return from_records(spark, records, columns + ", ".join(f"{size} bigint" for size in measured))
 
 
 def warehouse_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +171,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar from the dates of the feed's flights, then of the operational ones."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
-    dimensions.add_dates(warehouse, feed_flights(sources.flight_feed), FEED)
-    dimensions.add_dates(warehouse, operational_flights(extract_flights(sources)), OLTP)
+    dimensions.add_dates(warehouse, {FEED: feed_flights(sources.flight_feed)})
+    dimensions.add_dates(warehouse, {OLTP: operational_flights(extract_flights(sources))})
     return warehouse.read(schema.DIM_DATE).drop("source")
 
 
@@ -180,8 +180,8 @@ def airline_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the airline dimension from the feed, then from the operational table."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
     mentioned = staging.mentioned_airlines(feed_flights(sources.flight_feed), "src_order")
-    dimensions.add_airlines(warehouse, mentioned, FEED)
-    dimensions.add_airlines(warehouse, staging.listed_airlines(sources.airlines), OLTP)
+    dimensions.add_airlines(warehouse, {FEED: mentioned})
+    dimensions.add_airlines(warehouse, {OLTP: staging.listed_airlines(sources.airlines)})
     return warehouse.read(schema.DIM_AIRLINE)
 
 
@@ -189,8 +189,8 @@ def airport_warehouse(spark: SparkSession, sources: Sources) -> Warehouse:
     """A scratch warehouse that holds only the airports of both flight sources."""
     warehouse = scratch_warehouse(spark)
     mentioned = staging.mentioned_airports(feed_flights(sources.flight_feed), "src_order")
-    dimensions.add_airports(warehouse, mentioned, FEED)
-    dimensions.add_airports(warehouse, staging.listed_airports(sources.airports), OLTP)
+    dimensions.add_airports(warehouse, {FEED: mentioned})
+    dimensions.add_airports(warehouse, {OLTP: staging.listed_airports(sources.airports)})
     return warehouse
 
 
@@ -212,9 +212,9 @@ def route_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(flown.distinct()),
     )
     mentioned = staging.mentioned_airports(feed_pairs, "src_order")
-    dimensions.add_airports_and_routes(warehouse, mentioned, feed_pairs, FEED)
+    dimensions.add_airports_and_routes(warehouse, {FEED: mentioned}, {FEED: feed_pairs})
     listed = staging.listed_airports(sources.airports)
-    dimensions.add_airports_and_routes(warehouse, listed, flown_pairs, OLTP)
+    dimensions.add_airports_and_routes(warehouse, {OLTP: listed}, {OLTP: flown_pairs})
     return views.routes(warehouse).select(
         "route_key", "origin_airport_key", "destination_airport_key", *ROUTE_CODES, "source"
     )
@@ -223,19 +223,21 @@ def route_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weather dimension from the feed, then from the weather service."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
-    dimensions.add_weather(warehouse, feed_flights(sources.flight_feed), FEED)
+    dimensions.add_weather(warehouse, {FEED: feed_flights(sources.flight_feed)})
     loads.load_weather(warehouse, sources.weather_responses)
     return warehouse.read(schema.DIM_WEATHER)
 
 
 def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both flight sources and return each fact's key with the source row that it came from."""
+    """Load one flight source after the other; return each fact's key with the source row that it came from."""
 
     def row_in(source: str):
         return F.when(F.col("source") == source, F.col("source_row"))
 
-    facts = flight_warehouse(spark, data_dir).read(schema.FACT_FLIGHT)
-    return facts.select(
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    loads.load_feed(warehouse, sources.flight_feed)
+    loads.load_operational(warehouse, sources)
+    return warehouse.read(schema.FACT_FLIGHT).select(
         "flight_key",
         "flight_number",
         "source",

@@ -1,6 +1,6 @@
 """Staging: each source is read, checked and converted once, before anything is stored.
 
-Both flight sources come out in one shape, so that a single loader serves them.
+All sources come out in one shape, so that a single loader serves them.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,8 @@ from skyledger.sources import operational
 from skyledger.sources.feed import convert, feed_rules
 from skyledger.sources.tables import FEED_COLUMNS, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, decode_responses
-from skyledger.storage.scratch import Saved, Scratch
-from skyledger.warehouse.schema import MEASURE_TYPES, WEATHER_COLUMNS
+from skyledger.storage.scratch import Scratch
+from skyledger.warehouse.schema import MEASURE_TYPES
 
 FEED, WEATHER, OLTP = "feed", "weather", "oltp"
 UNKNOWN_COUNTRY = "Unknown"
@@ -27,45 +27,62 @@ _WHOLE_RECORD = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 
 
 @dataclass(frozen=True)
-class StagedFlights:
-    """A flight source, ready to load.
+class Staged:
+    """A source, ready to load: `valid` of its flights or answers are usable and `rejected` are not.
 
-    `flights` are its `valid` rows. They and the candidate `airlines` and `airports` have a
-    `load_order`, by which the first wins. `rejects` has all invalid rows in the quarantine's
-    shape, of which `rejected` are flights.
+    `flights` and the candidate `airlines` and `airports` have a `load_order`, by which the first
+    wins. `weather` has the five weather values. `rejects` holds the `invalid_rows` of all the
+    source's tables in the quarantine's shape. What a source does not have is None.
     """
 
     source: str
-    flights: DataFrame
     valid: int
-    airlines: DataFrame
-    airports: DataFrame
-    rejects: Saved
     rejected: int
+    flights: DataFrame | None = None
+    airlines: DataFrame | None = None
+    airports: DataFrame | None = None
+    weather: DataFrame | None = None
+    rejects: DataFrame | None = None
+    invalid_rows: int = 0
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is no flight at all or, for the weather service, no usable answer."""
+        return not self.valid and (self.flights is None or not self.rejected)
+
+
+def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
+    """Stage feed rows in the order of `src_order`, or CSV records in the order of their files."""
+    rules, row_id, order = feed_rules(), "src_order", F.col("src_order")
+    if "record_no" in feed.columns:
+        feed = scratch.save(feed).rows
+        rules = (*rules, Rule("raw_record", "malformed", F.col("malformed")))
+        row_id, order = "record_no", F.struct("received_at", "file_name", "record_no")
+    valid = compile_separately(feed.where(passes(rules))).select(
+        F.col("file_name").alias("source_file"),
+        F.col(row_id).alias("source_row"),
+        order.alias("load_order"),
+        *FEED_COLUMNS,
+    )
+    flights, rejects = concurrently(
+        scratch.spark,
+        lambda: scratch.save(convert(valid)),
+        lambda: scratch.save(rejected_rows(feed, rules, FEED, F.col("file_name"), row_id)),
+    )
+    return Staged(
+        FEED,
+        valid=flights.count,
+        rejected=rejects.count,
+        flights=flights.rows,
+        airlines=mentioned_airlines(flights.rows, "load_order"),
+        airports=mentioned_airports(flights.rows, "load_order"),
+        weather=flights.rows,
+        rejects=rejects.rows,
+        invalid_rows=rejects.count,
+    )
 
 
-@dataclass(frozen=True)
-class StagedWeather:
-    """The five weather values of the `valid` responses, and the number of unusable ones."""
-
-    readings: DataFrame
-    valid: int
-    rejected: int
-
-
-def stage_feed(feed: DataFrame, scratch: Scratch) -> StagedFlights:
-    """Stage feed rows, in the order of `src_order`."""
-    return _stage_text(feed, feed_rules(), "src_order", F.col("src_order"), scratch)
-
-
-def stage_csv_records(records: DataFrame, scratch: Scratch) -> StagedFlights:
-    """Stage the records of CSV files, in the order in which the files were received."""
-    rules = (*feed_rules(), Rule("raw_record", "malformed", F.col("malformed")))
-    order = F.struct("received_at", "file_name", "record_no")
-    return _stage_text(scratch.save(records).rows, rules, "record_no", order, scratch)
-
-
-def stage_operational(sources: Sources, scratch: Scratch) -> StagedFlights:
+def stage_operational(sources: Sources, scratch: Scratch) -> Staged:
     """Stage the operational flights, and all airlines and airports whether in use or not."""
     rules = operational.flight_rules()
     extract = scratch.save(operational.extract_flights(sources), valid=F.count_if(passes(rules)))
@@ -74,25 +91,27 @@ def stage_operational(sources: Sources, scratch: Scratch) -> StagedFlights:
         "airlines": (sources.airlines, operational.airline_rules(), "airline_id"),
         "airports": (sources.airports, operational.airport_rules(), "airport_id"),
     }
-    rejects = union_all(
+    invalid = union_all(
         rejected_rows(rows, its_rules, OLTP, F.lit(table), row_id)
         for table, (rows, its_rules, row_id) in checked.items()
     )
+    rejects = scratch.save(invalid)
     flights = operational.operational_flights(extract.rows).withColumns(
         {"source_row": F.col("flight_id"), "load_order": F.col("flight_id")}
     )
-    return StagedFlights(
+    return Staged(
         OLTP,
-        flights,
-        extract.metrics["valid"],
-        listed_airlines(sources.airlines),
-        listed_airports(sources.airports),
-        scratch.save(rejects),
-        extract.count - extract.metrics["valid"],
+        valid=extract.metrics["valid"],
+        rejected=extract.count - extract.metrics["valid"],
+        flights=flights,
+        airlines=listed_airlines(sources.airlines),
+        airports=listed_airports(sources.airports),
+        rejects=rejects.rows,
+        invalid_rows=rejects.count,
     )
 
 
-def stage_weather(responses: DataFrame, scratch: Scratch) -> StagedWeather:
+def stage_weather(responses: DataFrame, scratch: Scratch) -> Staged:
     """Stage the weather service's answers, which need only a `status_code` and a `body`."""
     usable = F.col("outcome") == "ok"
     decoded = decode_responses(responses.select("status_code", "body"))
@@ -100,7 +119,7 @@ def stage_weather(responses: DataFrame, scratch: Scratch) -> StagedWeather:
     visibility = F.lit(ASSUMED_VISIBILITY).cast(MEASURE_TYPES["visibility"])
     readings = saved.rows.where(usable).withColumn("visibility", visibility)
     valid = saved.metrics["valid"]
-    return StagedWeather(readings.select(*WEATHER_COLUMNS), valid, saved.count - valid)
+    return Staged(WEATHER, valid, rejected=saved.count - valid, weather=readings)
 
 
 def rejected_rows(
@@ -154,28 +173,3 @@ def listed_airports(airports: DataFrame) -> DataFrame:
     """Candidate airports from the operational table, lowest id first."""
     valid = airports.where(passes(operational.airport_rules()))
     return valid.withColumnRenamed("airport_id", "load_order")
-
-
-def _stage_text(
-    rows: DataFrame, rules: Sequence[Rule], row_id: str, order: Column, scratch: Scratch
-) -> StagedFlights:
-    valid = compile_separately(rows.where(passes(rules))).select(
-        F.col("file_name").alias("source_file"),
-        F.col(row_id).alias("source_row"),
-        order.alias("load_order"),
-        *FEED_COLUMNS,
-    )
-    flights, rejects = concurrently(
-        scratch.spark,
-        lambda: scratch.save(convert(valid)),
-        lambda: scratch.save(rejected_rows(rows, rules, FEED, F.col("file_name"), row_id)),
-    )
-    return StagedFlights(
-        FEED,
-        flights.rows,
-        flights.count,
-        mentioned_airlines(flights.rows, "load_order"),
-        mentioned_airports(flights.rows, "load_order"),
-        rejects,
-        rejects.count,
-    )

@@ -7,8 +7,8 @@ from dataclasses import asdict, dataclass
 from skyledger.operators.concurrency import Actions, concurrently
 from skyledger.operators.frames import from_records
 from skyledger.plans import staging
-from skyledger.plans.loads import FAILED, LoadReport, LoadStopped, store_flights, store_weather
-from skyledger.plans.staging import FEED, OLTP, WEATHER
+from skyledger.plans.loads import FAILED, LoadReport, LoadStopped, store
+from skyledger.plans.staging import FEED, OLTP, WEATHER, Staged
 from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse.integrity import unsound_tables
@@ -53,38 +53,29 @@ def sync(
     strict: bool = False,
     verify: bool = True,
     stop_requested: Callable[[], bool] | None = None,
-    after_source: Callable[[LoadReport], None] | None = None,
 ) -> SyncResult:
-    """Create the warehouse if it is absent, load the named sources in turn, and log the run.
+    """Create the warehouse if it is absent, load the named sources, and log the run.
 
-    The sources are staged at the same time but stored one after the other, so the earlier one wins.
-    One that fails is reported as such and does not stop the later ones. In a `strict` sync a source
-    with any invalid row fails and writes nothing. `verify` checks all unique and foreign keys at
-    the end. If `stop_requested` says so between a source's dimensions and its facts, `LoadStopped`
-    is raised; the next sync resumes from the stored tables alone.
+    The earlier source wins. One that fails is reported as such and does not stop the others. In a
+    `strict` sync a source with any invalid row fails and writes nothing. `verify` checks all unique
+    and foreign keys at the end. If `stop_requested` says so between the dimensions and the facts,
+    `LoadStopped` is raised; the next sync resumes from the stored tables alone.
     """
     warehouse.create()
-    reports = []
-    with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark, len(names)) as pool:
+    with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark) as pool:
         stage = {
             FEED: lambda: staging.stage_feed(sources.flight_feed, scratch),
             WEATHER: lambda: staging.stage_weather(sources.weather_responses, scratch),
             OLTP: lambda: staging.stage_operational(sources, scratch),
         }
-        for name, staged in [(name, pool.start(stage[name])) for name in names]:
+        staged, reports = [], []
+        for name, staging_it in [(name, pool.start(stage[name])) for name in names]:
             try:
-                if name == WEATHER:
-                    report = store_weather(warehouse, staged.result())
-                else:
-                    report = store_flights(warehouse, staged.result(), strict, stop_requested)
-            except LoadStopped:
-                raise
+                staged.append(staging_it.result())
             except Exception as error:
-                _log.exception("The %s source failed", name)
-                report = LoadReport(name, FAILED, error=f"{type(error).__name__}: {error}")
-            reports.append(report)
-            if after_source:
-                after_source(report)
+                reports.append(_failure(name, error))
+        reports += _store_what_can_be(warehouse, staged, strict, stop_requested)
+    reports.sort(key=lambda report: names.index(report.source))
     run_no, unsound = concurrently(
         warehouse.spark,
         lambda: log_run(warehouse, reports),
@@ -102,3 +93,23 @@ def log_run(warehouse: Warehouse, reports: Sequence[LoadReport]) -> int:
     ]
     warehouse.append(LOAD_AUDIT, from_records(warehouse.spark, records, LOAD_AUDIT.columns))
     return run_no
+
+
+def _store_what_can_be(
+    warehouse: Warehouse, staged: list[Staged], strict: bool, stop_requested: Callable[[], bool] | None
+) -> list[LoadReport]:
+    """Store the sources together; if that fails, one at a time, so that only the culprit is lost."""
+    try:
+        return store(warehouse, staged, strict, stop_requested)
+    except LoadStopped:
+        raise
+    except Exception as error:
+        if len(staged) == 1:
+            return [_failure(staged[0].source, error)]
+        _log.warning("Storing the sources together failed; storing them in turn", exc_info=error)
+    return [_store_what_can_be(warehouse, [one], strict, stop_requested)[0] for one in staged]
+
+
+def _failure(source: str, error: Exception) -> LoadReport:
+    _log.error("The %s source failed", source, exc_info=error)
+    return LoadReport(source, FAILED, error=f"{type(error).__name__}: {error}")

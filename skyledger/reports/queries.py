@@ -12,12 +12,11 @@ from skyledger.plans.sync import sync
 from skyledger.reports import airlines, periods, routes, weather
 from skyledger.reports.stored import report
 from skyledger.sources.tables import Sources
-from skyledger.warehouse.schema import MEASURES
+from skyledger.warehouse.schema import MEASURES, ROUTE_CODES
 from skyledger.warehouse.store import scratch_warehouse
 from skyledger.warehouse.views import run_sql
 
 _PUNCTUALITY = ("delay_minutes", "cancelled_flag")
-_ROUTE = ("origin_code", "destination_code")
 
 
 def airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,22 +51,22 @@ def airline_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report volume, punctuality and flying time for every directed route."""
     measures = (*_PUNCTUALITY, "passenger_count", "flight_duration_minutes")
-    return routes.performance(_facts(spark, data_dir, "airline_code", *_ROUTE, *measures))
+    return routes.performance(_facts(spark, data_dir, "airline_code", *ROUTE_CODES, *measures))
 
 
 def worst_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the three routes on which each airline loses the most minutes to delay."""
-    return routes.worst_per_airline(_facts(spark, data_dir, "airline_code", *_ROUTE, *_PUNCTUALITY))
+    return routes.worst_per_airline(_facts(spark, data_dir, "airline_code", *ROUTE_CODES, *_PUNCTUALITY))
 
 
 def route_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each airline's share of the flights between two airports."""
-    return routes.market_share(_facts(spark, data_dir, "airline_code", *_ROUTE, "cancelled_flag"))
+    return routes.market_share(_facts(spark, data_dir, "airline_code", *ROUTE_CODES, "cancelled_flag"))
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the airports each month by their departures and arrivals."""
-    facts = _facts(spark, data_dir, "flight_date", *_ROUTE, "cancelled_flag", "passenger_count")
+    facts = _facts(spark, data_dir, "flight_date", *ROUTE_CODES, "cancelled_flag", "passenger_count")
     return routes.airport_traffic(facts)
 
 

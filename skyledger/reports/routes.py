@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.punctuality import punctuality_counters, total
 from skyledger.functions.temporal import month_key
 from skyledger.operators.frames import one_row_each
-
-_ROUTE = ("origin_code", "destination_code")
+from skyledger.warehouse.schema import ROUTE_CODES
 
 
 def performance(facts: DataFrame) -> DataFrame:
@@ -16,13 +15,13 @@ def performance(facts: DataFrame) -> DataFrame:
     A duration of 0 stands for unknown, so only positive ones enter the mean.
     """
     duration = F.when(F.col("flight_duration_minutes") > 0, F.col("flight_duration_minutes"))
-    services = facts.groupBy(*_ROUTE, "airline_code").agg(
+    services = facts.groupBy(*ROUTE_CODES, "airline_code").agg(
         *(F.sum(value).alias(name) for name, value in punctuality_counters().items()),
         total("passenger_count").alias("passengers"),
         F.sum(duration).alias("minutes_flown"),
         F.count(duration).alias("timed_flights"),
     )
-    routes = services.groupBy(*_ROUTE).agg(
+    routes = services.groupBy(*ROUTE_CODES).agg(
         F.sum("flights").alias("flights"),
         F.count("*").alias("airlines"),
         F.sum("cancelled_flights").alias("cancelled_flights"),
@@ -31,7 +30,7 @@ def performance(facts: DataFrame) -> DataFrame:
         (F.sum("on_time_flights") * 100 / F.sum("flights")).alias("on_time_pct"),
         F.try_divide(F.sum("minutes_flown"), F.sum("timed_flights")).alias("avg_duration_minutes"),
     )
-    both_ways = F.sum("flights").over(Window.partitionBy(F.least(*_ROUTE), F.greatest(*_ROUTE)))
+    both_ways = F.sum("flights").over(Window.partitionBy(F.least(*ROUTE_CODES), F.greatest(*ROUTE_CODES)))
     outbound = F.when(F.col("origin_code") != F.col("destination_code"), F.col("flights"))
     return routes.withColumn("return_flights", both_ways - F.zeroifnull(outbound))
 
@@ -40,14 +39,14 @@ def worst_per_airline(facts: DataFrame, routes: int = 3) -> DataFrame:
     """The routes on which each airline loses most minutes to delay; early flights offset nothing."""
     losses = (
         facts.where(~F.col("cancelled_flag"))
-        .groupBy("airline_code", *_ROUTE)
+        .groupBy("airline_code", *ROUTE_CODES)
         .agg(
             F.count("*").alias("flights"),
             F.sum(F.greatest("delay_minutes", F.lit(0))).alias("lost_minutes"),
         )
         .where(F.col("lost_minutes") > 0)
     )
-    worst_first = Window.partitionBy("airline_code").orderBy(F.desc("lost_minutes"), *_ROUTE)
+    worst_first = Window.partitionBy("airline_code").orderBy(F.desc("lost_minutes"), *ROUTE_CODES)
     ranked = losses.withColumn("position", F.row_number().over(worst_first))
     totals = losses.groupBy("airline_code").agg(F.sum("lost_minutes").alias("all_lost"))
     return (
@@ -56,7 +55,7 @@ def worst_per_airline(facts: DataFrame, routes: int = 3) -> DataFrame:
         .select(
             "airline_code",
             "position",
-            *_ROUTE,
+            *ROUTE_CODES,
             "flights",
             "lost_minutes",
             (F.col("lost_minutes") * 100 / F.col("all_lost")).alias("share_pct"),
@@ -69,7 +68,7 @@ def market_share(facts: DataFrame) -> DataFrame:
 
     `concentration` is the Herfindahl index: the sum of the market's squared shares.
     """
-    ends = F.least(*_ROUTE).alias("airport_a"), F.greatest(*_ROUTE).alias("airport_b")
+    ends = F.least(*ROUTE_CODES).alias("airport_a"), F.greatest(*ROUTE_CODES).alias("airport_b")
     flown = facts.where(~F.col("cancelled_flag"))
     offers = flown.groupBy(*ends, "airline_code").agg(F.count("*").alias("flights"))
     market = Window.partitionBy("airport_a", "airport_b")

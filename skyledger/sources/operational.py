@@ -4,6 +4,9 @@ Every child table is reduced to one row per flight before it is joined. That kee
 reports from multiplying a flight, and a flight with millions of bookings from skewing the join.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from skyledger.functions.punctuality import (
 from skyledger.functions.rules import Rule, fits_integer, max_length, passes, required
 from skyledger.functions.temporal import date_key
 from skyledger.functions.text import strip
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.sources.tables import Sources
 from skyledger.warehouse import schema
 
@@ -35,35 +38,39 @@ EXTRACT_COLUMNS = (
     "passenger_count",
     "cancellation_id",
 )
-ROUTE_IDS = ("departure_airport_id", "arrival_airport_id")
+_ROLE_IDS = {"origin": "departure_airport_id", "destination": "arrival_airport_id"}
+ROUTE_IDS = tuple(_ROLE_IDS.values())
 
 
-def airline_rules() -> list[Rule]:
+@cache
+def airline_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of an `airlines` row."""
-    return [
+    return (
         required("airline_code"),
         required("airline_name"),
         max_length("airline_code", schema.CODE_LENGTH),
         max_length("airline_name", schema.NAME_LENGTH),
         max_length("country", schema.NAME_LENGTH),
-    ]
+    )
 
 
-def airport_rules() -> list[Rule]:
+@cache
+def airport_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of an `airports` row."""
-    return [
+    return (
         required("airport_code"),
         required("airport_name"),
         max_length("airport_code", schema.CODE_LENGTH),
         max_length("airport_name", schema.AIRPORT_NAME_LENGTH),
         max_length("city", schema.NAME_LENGTH),
         max_length("country", schema.NAME_LENGTH),
-    ]
+    )
 
 
-def flight_rules() -> list[Rule]:
+@cache
+def flight_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of a row of `extract_flights`."""
-    return [
+    return (
         Rule("airline_code", "invalid_parent", ~F.col("airline_valid")),
         Rule("origin_code", "invalid_parent", ~F.col("origin_valid")),
         Rule("destination_code", "invalid_parent", ~F.col("destination_valid")),
@@ -71,8 +78,7 @@ def flight_rules() -> list[Rule]:
         max_length("flight_number", schema.FLIGHT_NUMBER_LENGTH, stripped=True),
         fits_integer("delay_minutes"),
         fits_integer("calculated_duration"),
-        fits_integer("passenger_count"),
-    ]
+    )
 
 
 def reported_delays(flight_delays: DataFrame) -> DataFrame:
@@ -122,16 +128,14 @@ def not_cancelled(flights: DataFrame, flight_cancellations: DataFrame) -> DataFr
     return flights.where(~has_cancelled_status()).join(recorded, "flight_id", "left_anti")
 
 
-def with_airport(flights: DataFrame, airports: DataFrame, role: str, how: str) -> DataFrame:
-    """Attach the columns of `airports` as `<role>_<column>`; the role is origin or destination."""
-    key = dict(zip(("origin", "destination"), ROUTE_IDS))[role]
-    names = [key if name == "airport_id" else f"{role}_{name}" for name in airports.columns]
-    return lookup(flights, airports.toDF(*names), [key], "flight_id", how)
+def airport_lookups(airports: DataFrame, how: str, roles: Sequence[str] = tuple(_ROLE_IDS)) -> list[Lookup]:
+    """Lookups that give flights the columns of `airports` as `origin_*` and `destination_*`."""
 
+    def in_role(role: str) -> Lookup:
+        names = [_ROLE_IDS[role] if name == "airport_id" else f"{role}_{name}" for name in airports.columns]
+        return Lookup(airports.toDF(*names), [_ROLE_IDS[role]], how)
 
-def with_both_airports(flights: DataFrame, airports: DataFrame, how: str) -> DataFrame:
-    """Attach the columns of `airports` in both roles."""
-    return with_airport(with_airport(flights, airports, "origin", how), airports, "destination", how)
+    return [in_role(role) for role in roles]
 
 
 def extract_flights(sources: Sources) -> DataFrame:
@@ -146,8 +150,8 @@ def extract_flights(sources: Sources) -> DataFrame:
     airports = sources.airports.select(
         "airport_id", F.col("airport_code").alias("code"), passes(airport_rules()).alias("valid")
     )
-    flights = lookup(sources.flights, airlines, ["airline_id"], "flight_id", "inner")
-    flights = with_both_airports(flights, airports, "inner")
+    parents = [Lookup(airlines, ["airline_id"], "inner"), *airport_lookups(airports, "inner")]
+    flights = lookup_all(sources.flights, parents, "flight_id")
     flights = with_delay(flights, sources.flight_delays)
     flights = with_cancellation(flights, sources.flight_cancellations)
     flights = with_passengers(flights, sources.bookings)
@@ -160,7 +164,8 @@ def extract_flights(sources: Sources) -> DataFrame:
 def operational_flights(extract: DataFrame) -> DataFrame:
     """The extract's valid rows under the same column names as converted feed rows.
 
-    The date is the scheduled one, the times are the actual ones, and there is no weather.
+    The date is the scheduled one, the times are the actual ones, and there is no weather. A
+    passenger count beyond 32 bits is unknown rather than a reason to lose the flight.
     """
     return extract.where(passes(flight_rules())).select(
         "flight_id",

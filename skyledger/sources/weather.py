@@ -54,7 +54,7 @@ def decode_responses(
     answered = F.col("status_code").eqNullSafe(200)
     parsed = evaluate_once(responses, _items=_parse_whole_body(F.when(answered, F.col("body"))))
 
-    complete = (F.size("_items") == 2) & F.get("_items", 1)["_complete"]
+    complete = (F.size("_items") == 2) & (F.get("_items", 1)["_end"] == F.hash("body"))
     current = F.when(complete, F.get("_items", 0)["current"])
     written = {key: F.coalesce(F.to_json(current[key]), F.lit("null")) for key in _KEYS}
     texts = evaluate_once(parsed, _has_current=current.isNotNull(), **written)
@@ -92,12 +92,12 @@ def condition_label(code: Column, conditions: Mapping[int, str], default: str) -
 
 
 def _parse_whole_body(body: Column) -> Column:
-    """Parse the body as the first item of an array whose second item marks the end.
+    """Parse the body as the first item of an array whose second item, its hash, marks the end.
 
     Spark's parser stops after one value, so on its own it would accept a body with trailing junk.
     The values are read as variants, which tell the number 5 from the text "5".
     """
     fields = ", ".join(f"{key}: variant" for key in _KEYS)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"_complete":true}]'))
-    schema = f"array<struct<current: struct<{fields}>, _complete: boolean>>"
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"_end":'), F.hash(body).cast("string"), F.lit("}]"))
+    schema = f"array<struct<current: struct<{fields}>, _end: int>>"
     return F.from_json(wrapped, schema, _STRICT_JSON)

@@ -4,11 +4,14 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.frames import from_records
+from skyledger.sources.tables import SCHEMAS
+
 REQUESTED_VARIABLES = (
     "temperature_2m",
     "relative_humidity_2m",
@@ -17,6 +20,19 @@ REQUESTED_VARIABLES = (
     "wind_speed_10m",
 )
 TIMEOUT_SECONDS = 10.0
+
+# The airports that are polled unless others are given, with latitude and longitude in degrees.
+DEFAULT_LOCATIONS = {
+    "CMB": (7.1808, 79.8841),
+    "DXB": (25.2532, 55.3657),
+    "SIN": (1.3644, 103.9915),
+    "LHR": (51.4700, -0.4543),
+    "KUL": (2.7456, 101.7072),
+    "DEL": (28.5562, 77.1000),
+    "DOH": (25.2731, 51.6081),
+    "BKK": (13.6900, 100.7501),
+}
+
 ANSWER_SCHEMA = """airport_code string, url string, status_code int, body string, error string,
     fetched_at timestamp_ntz"""
 
@@ -25,6 +41,12 @@ ANSWER_SCHEMA = """airport_code string, url string, status_code int, body string
 Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
 
 
+def default_locations(spark: SparkSession) -> DataFrame:
+    """`DEFAULT_LOCATIONS` in the shape of the `weather_locations` table."""
+    records = [{"airport_code": code, "lat": lat, "lon": lon} for code, (lat, lon) in DEFAULT_LOCATIONS.items()]
+    return from_records(spark, records, SCHEMAS["weather_locations"])
+
+
 def request_url(endpoint: str, lat: Column, lon: Column) -> Column:
     """The address at which the service reports current conditions for a position."""
     query = F.format_string("?latitude=%.4f&longitude=%.4f", lat, lon)

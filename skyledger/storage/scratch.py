@@ -53,7 +53,7 @@ class Scratch:
         """A path inside the folder."""
         return self._own.child(name)
 
-    def save(self, rows: DataFrame, **metrics: Column) -> Saved:
+    def save(self, rows: DataFrame, /, **metrics: Column) -> Saved:
         """Write `rows`, computing their count and the given aggregates in the same pass.
 
         The figures come from the writing tasks, each of which counts once however often it is

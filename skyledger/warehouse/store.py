@@ -1,5 +1,6 @@
 """A star warehouse kept as plain Parquet folders under one location."""
 
+import json
 from collections.abc import Sequence
 from functools import cache
 
@@ -16,29 +17,47 @@ from skyledger.warehouse.schema import LOAD_AUDIT, QUARANTINE, STAR, Table
 BY_NUMBER = ("flight_number",)
 BY_NUMBER_AND_DATE = ("flight_number", "date_key")
 
+_IDENTIFYING = (*BY_NUMBER_AND_DATE, "departure_time", "arrival_time")
+_DESCRIPTION = "_warehouse.json"
+
 
 class Warehouse:
     """The stored tables at `path`, on any file system that the cluster shares.
 
     Loads append files to a table's current folder. A repair writes a new folder and switches to
-    it once complete. Nothing is ever removed. There must be one writer at a time, and all loads
-    of one warehouse must use the same fact `identity`.
+    it once complete. Nothing is ever removed. There must be one writer at a time.
+
+    `identity` names the columns that make two flights the same fact. It is recorded when the
+    warehouse is created, and need not be given again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str] = BY_NUMBER):
+    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str] | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.identity = tuple(identity)
+        self._root = Folder(spark, self.path)
+        recorded = self._recorded_identity()
+        self.identity = tuple(identity or recorded or BY_NUMBER)
+        if recorded and recorded != self.identity:
+            raise ValueError(f"The facts at {self.path} are identified by {recorded}, not {self.identity}")
+        if not set(self.identity) <= set(_IDENTIFYING):
+            raise ValueError(f"A fact's identity must be chosen from {_IDENTIFYING}")
 
     def create(self) -> "Warehouse":
         """Create whichever of the star's tables, the quarantine and the audit log are absent."""
-        for table in (*STAR, QUARANTINE, LOAD_AUDIT):
-            Folder(self.spark, self.location(table)).create()
+        tables = (*STAR, QUARANTINE, LOAD_AUDIT)
+        present = self._root.names()
+        for table in tables:
+            if table.name not in present:
+                Folder(self.spark, self._root.child(f"{table.name}/{version_name(0)}")).create()
+        if _DESCRIPTION not in present:
+            schemas = {table.name: _schema(table).simpleString() for table in tables}
+            description = json.dumps({"identity": self.identity, "tables": schemas}, indent=2)
+            self._root.publish_text(_DESCRIPTION, description)
         return self
 
     def require(self) -> None:
         """Raise unless the warehouse exists, so that a mistyped path is not read as an empty one."""
-        if not {table.name for table in STAR} <= set(Folder(self.spark, self.path).names()):
+        if _DESCRIPTION not in self._root.names():
             raise FileNotFoundError(f"There is no warehouse at {self.path}")
 
     def register(self, database: str) -> None:
@@ -67,11 +86,11 @@ class Warehouse:
 
     def count(self, table: Table) -> int:
         """The number of stored rows."""
-        return self.read(table).count() if self._has_files(table) else 0
+        return self.read(table).count() if self.has_files(table) else 0
 
     def highest(self, table: Table, column: str | None = None) -> int:
         """The highest stored value of a column, by default the primary key; 0 if there is none."""
-        if not self._has_files(table):
+        if not self.has_files(table):
             return 0
         return self.read(table).agg(F.max(column or table.primary_key)).first()[0] or 0
 
@@ -83,9 +102,15 @@ class Warehouse:
         """Replace the table's rows, which may be computed from it; a stop midway changes nothing."""
         publish_table(rows.to(_schema(table)), f"{self.path}/{table.name}")
 
-    def _has_files(self, table: Table) -> bool:
+    def has_files(self, table: Table) -> bool:
+        """Whether anything has been written to the table."""
         return Folder(self.spark, self.location(table)).has_data()
 
+    def _recorded_identity(self) -> tuple[str, ...] | None:
+        if _DESCRIPTION not in self._root.names():
+            return None
+        return tuple(json.loads(self._root.read_text(_DESCRIPTION))["identity"])
+
 
 def scratch_warehouse(spark: SparkSession, identity: Sequence[str] = BY_NUMBER) -> Warehouse:
     """An empty warehouse in the shared scratch folder, which lasts as long as the application."""

@@ -4,7 +4,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.warehouse.schema import (
     DIM_AIRLINE,
     DIM_AIRPORT,
@@ -50,16 +50,15 @@ def flight_details(warehouse: Warehouse, weather: bool = True) -> DataFrame:
 
     The weather dimension can be nearly as large as the facts; leave it out when it is not needed.
     """
-    facts = warehouse.read(FACT_FLIGHT)
     dimensions = {
         "route_key": warehouse.read(DIM_ROUTE).drop("source"),
         "airline_key": airlines(warehouse),
         "date_key": warehouse.read(DIM_DATE).drop("source"),
     }
     if weather:
-        dimensions = {"weather_key": warehouse.read(DIM_WEATHER).drop("source"), **dimensions}
-    for key, dimension in dimensions.items():
-        facts = lookup(facts, dimension, [key], "flight_key")
+        dimensions["weather_key"] = warehouse.read(DIM_WEATHER).drop("source")
+    lookups = [Lookup(dimension, [key]) for key, dimension in dimensions.items()]
+    facts = lookup_all(warehouse.read(FACT_FLIGHT), lookups, "flight_key")
     return _with_airports(warehouse, facts, "flight_key").withColumnRenamed("full_date", "flight_date")
 
 
@@ -79,6 +78,5 @@ def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 def _with_airports(warehouse: Warehouse, rows: DataFrame, row_id: str) -> DataFrame:
-    for role in ROLES:
-        rows = lookup(rows, airports_as(warehouse, role), [f"{role}_airport_key"], row_id)
-    return rows
+    ends = [Lookup(airports_as(warehouse, role), [f"{role}_airport_key"]) for role in ROLES]
+    return lookup_all(rows, ends, row_id)

@@ -21,7 +21,7 @@ _ODD_MINUTES = ["15.999", "-0.9", "1.6e1", ".5", "+7.", "15.99999999999999999999
 _ODD_MINUTES += ["-2147483649", "1e400", "0e99", "12 min", "1d", "Infinity", "\t5", "12.0", "N/A", None]
 _ODD_MEASURES = ["2.675", "-0.004", "-2.345", "999.994", "999.995", "9999.995", "1.2345e1", "3.500"]
 _ODD_MEASURES += ["1e-9999999", "-0.0", "9,5", "٣", "null", " NA", None]
-_ODD_NUMBERS = [" F1", "F2\t", "\xa0F3 ", "f4", "007", "", " ", "NA", " NA", None, "F" * 21]
+_ODD_NUMBERS = [" F1", "F2\t", "\xa0F3\u2003", "f4", "007", "", " ", "NA", " NA", None, "F" * 21]
 _ODD_NUMBERS += [" " * 9 + "G" * 20, "✈" * 20]
 _ODD_BODIES = ["", "null", "[]", '{"current":null}', '{"current":[]}', '{"current":{}}', None]
 _ODD_BODIES += ['{"current":{}} x', '{"current":{"precipitation":1', '[{"current":{}}]', "<html>"]
@@ -133,7 +133,7 @@ def _csv_file(draw: _Dice) -> str:
         values["airline_name"] = draw.mostly(values["airline_name"], ['Air "Q", Ltd', "Two\nLines", '"'])
         record = [values[name] for name in header]
         writer.writerow(draw.mostly(record, [record[:-2], [*record, "more"], [], [""]]))
-    content = draw.mostly("", ["﻿"], 0.4) + text.getvalue()
+    content = draw.mostly("", ["\ufeff"], 0.4) + text.getvalue()
     return draw.mostly(content, [content.rstrip("\r\n"), ""], 0.3)
 
 

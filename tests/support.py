@@ -1,15 +1,18 @@
 """Building small source tables, and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.cross_checks import cross_check_sql
 from skyledger.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -42,6 +45,26 @@ _ORDINARY_FEED_ROW = {
 }
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def at(text: str) -> datetime:
     """A wall-clock time from ISO text."""
     return datetime.fromisoformat(text)
@@ -72,6 +95,11 @@ def run_in_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def expected_rows(job: str, data_dir: str) -> list[tuple]:
+    """What the SQL statement of a job says that it returns."""
+    return run_in_duckdb(cross_check_sql(job), data_dir)[1]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A DataFrame's rows as tuples in a fixed order, nulls first."""
     return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())

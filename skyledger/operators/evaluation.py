@@ -1,9 +1,12 @@
 """Operators that leave rows as they are and only steer where costly expressions run."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ANY_NUMBER = 2**31 - 1
+_BYTES_WORTH_A_TASK = 256 * 1024
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -21,7 +24,19 @@ def compile_separately(rows: DataFrame) -> DataFrame:
     return rows if rows.isStreaming else rows.coalesce(_ANY_NUMBER)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a file scan out to all cores if it has fewer splits than that; else leave it alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Deal a small input that is costly to parse out to idle cores; leave any other alone.
+
+    Spark reads a few megabytes in one task. An input with enough splits of its own is not shuffled.
+    """
+    if rows.isStreaming:
+        return rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    splits = math.ceil(size / max(spark._jconf.filesOpenCostInBytes(), 1))
+    worth = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(worth, key) if worth > 2 * splits else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size: the same figure by which it decides to broadcast."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

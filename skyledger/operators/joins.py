@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.evaluation import estimated_bytes
 from skyledger.operators.frames import one_row_each
 from skyledger.operators.sketches import frequent_values
 
@@ -90,8 +91,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | s
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_values(rows: DataFrame, values: Mapping[int, Column]) -> dict[int, dict[int, float]]:

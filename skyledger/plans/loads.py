@@ -4,6 +4,7 @@ A load checks its whole source before its first write, and stores parents before
 stops anywhere, running it again completes it; if it has finished, running it again adds nothing.
 """
 
+import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from skyledger.warehouse.store import Warehouse
 
 LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
 
+_log = logging.getLogger(__name__)
+
 
 class LoadStopped(Exception):
     """A load was asked to stop, and did so after its dimensions and before its facts."""
@@ -94,7 +97,10 @@ def store(
     statuses = [_status(staged, strict) for staged in sources]
     admitted = [staged for staged, status in zip(sources, statuses) if status == LOADED]
     added = _write(warehouse, admitted, stop_requested)
-    return [_report(warehouse, staged, status, added) for staged, status in zip(sources, statuses)]
+    reports = [_report(warehouse, staged, status, added) for staged, status in zip(sources, statuses)]
+    for report in reports:
+        _log.info("%s: %s", warehouse.path, report)
+    return reports
 
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:

@@ -168,6 +168,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def oltp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the operational rows that the warehouse refuses, and list every reason."""
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    loads.quarantine(warehouse, staging.operational_rejects(sources, extract_flights(sources)))
+    return warehouse.read(schema.QUARANTINE).select(
+        F.col("source_file").alias("table_name"), F.col("source_row").alias("row_id"), F.inline("violations")
+    )
+
+
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar from the dates of the feed's flights, then of the operational ones."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)

@@ -14,7 +14,7 @@ from skyledger.operators.concurrency import concurrently
 from skyledger.operators.evaluation import compile_separately
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
-from skyledger.sources.feed import convert, feed_rules
+from skyledger.sources.feed import convert, feed_rules, valid_rows
 from skyledger.sources.tables import FEED_COLUMNS, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, decode_responses
 from skyledger.storage.scratch import Scratch
@@ -58,7 +58,7 @@ def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
         feed = scratch.save(feed).rows
         rules = (*rules, Rule("raw_record", "malformed", F.col("malformed")))
         row_id, order = "record_no", F.struct("received_at", "file_name", "record_no")
-    valid = compile_separately(feed.where(passes(rules))).select(
+    valid = valid_rows(feed, rules, row_id).select(
         F.col("file_name").alias("source_file"),
         F.col(row_id).alias("source_row"),
         order.alias("load_order"),
@@ -86,16 +86,7 @@ def stage_operational(sources: Sources, scratch: Scratch) -> Staged:
     """Stage the operational flights, and all airlines and airports whether in use or not."""
     rules = operational.flight_rules()
     extract = scratch.save(operational.extract_flights(sources), valid=F.count_if(passes(rules)))
-    checked = {
-        "flights": (extract.rows, rules, "flight_id"),
-        "airlines": (sources.airlines, operational.airline_rules(), "airline_id"),
-        "airports": (sources.airports, operational.airport_rules(), "airport_id"),
-    }
-    invalid = union_all(
-        rejected_rows(rows, its_rules, OLTP, F.lit(table), row_id)
-        for table, (rows, its_rules, row_id) in checked.items()
-    )
-    rejects = scratch.save(invalid)
+    rejects = scratch.save(operational_rejects(sources, extract.rows))
     flights = operational.operational_flights(extract.rows).withColumns(
         {"source_row": F.col("flight_id"), "load_order": F.col("flight_id")}
     )
@@ -135,6 +126,18 @@ def rejected_rows(
     )
 
 
+def operational_rejects(sources: Sources, extract: DataFrame) -> DataFrame:
+    """The invalid flights, airlines and airports; `source_file` is the name of their table."""
+    checked = {
+        "flights": (extract, operational.flight_rules(), "flight_id"),
+        "airlines": (sources.airlines, operational.airline_rules(), "airline_id"),
+        "airports": (sources.airports, operational.airport_rules(), "airport_id"),
+    }
+    return union_all(
+        rejected_rows(rows, rules, OLTP, F.lit(table), row_id) for table, (rows, rules, row_id) in checked.items()
+    )
+
+
 def mentioned_airlines(flights: DataFrame, order: str) -> DataFrame:
     """Candidate airlines from converted feed rows: each variant, at its first mention."""
     return flights.groupBy(

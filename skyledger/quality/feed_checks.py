@@ -8,8 +8,10 @@ from skyledger.functions.temporal import is_time, parse_date
 from skyledger.functions.text import is_missing, strip
 from skyledger.operators import histograms
 from skyledger.operators.dedup import keep_first
+from skyledger.operators.evaluation import spread
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.operators.joins import lookup
+from skyledger.sources.csv_files import with_header
 from skyledger.sources.feed import MINUTE_COLUMNS, TIME_COLUMNS, convert, feed_flights, valid_rows
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.storage.scratch import materialize
@@ -64,8 +66,9 @@ def coercions(feed: DataFrame) -> DataFrame:
         .when(altered, "altered")
         .otherwise("exact")
     )
-    cells = feed.unpivot("file_name", list(columns), "column_name", "text").withColumn("state", state)
-    return cells.groupBy("file_name", "column_name").agg(
+    cells = spread(feed, "src_order").unpivot("file_name", list(columns), "column_name", "text")
+    judged = cells.withColumn("state", state)
+    return judged.groupBy("file_name", "column_name").agg(
         F.count_if(F.col("state") == "missing").alias("missing_rows"),
         F.count_if(F.col("state") == "unreadable").alias("unreadable_rows"),
         F.count_if(F.col("state").isin("exact", "altered")).alias("readable_rows"),
@@ -104,6 +107,27 @@ def unmatched_codes(feed: DataFrame, airlines: DataFrame, airports: DataFrame) -
     )
 
 
+def file_layouts(files: DataFrame) -> DataFrame:
+    """Each distinct header among whole CSV files, when it was in use, and how it is unusual.
+
+    A column that a header lacks loads as missing without any error, so a sender that renames one is
+    otherwise easy to overlook. Names are separated by commas; files without any record are left out.
+    """
+    header, expected = F.col("header"), F.lit(list(FEED_COLUMNS))
+    layouts = with_header(files).dropna(subset="header").groupBy(header).agg(
+        F.count("*").alias("files"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.min("file_name").alias("example_file"),
+    )
+    lists = {
+        "header": header,
+        "absent_columns": F.array_except(expected, header),
+        "extra_columns": F.array_except(header, expected),
+    }
+    return layouts.withColumns({name: F.array_join(names, ",") for name, names in lists.items()})
+
+
 def delivery_lag(feed: DataFrame) -> DataFrame:
     """Per flight date, how many days it took until its flights had first been delivered."""
     first_seen = (

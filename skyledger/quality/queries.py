@@ -35,6 +35,11 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.delivery_lag(Sources.parquet(spark, data_dir).flight_feed)
 
 
+def feed_csv_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the different headers of the CSV files, with the columns that each lacks or adds."""
+    return feed_checks.file_layouts(Sources.parquet(spark, data_dir).feed_drops)
+
+
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes and flight numbers that several source rows share."""
     return across_sources.shared_natural_keys(Sources.parquet(spark, data_dir))

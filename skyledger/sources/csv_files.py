@@ -9,14 +9,14 @@ columns as text with missing tokens as null, `malformed` (the record is wider or
 header) and the `raw_record`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import wall_clock
 from skyledger.functions.text import null_if_missing
 from skyledger.operators.evaluation import compile_separately, evaluate_once
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup
-from skyledger.operators.ordered import with_preceding
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.storage.scratch import materialize
 
@@ -28,73 +28,115 @@ _BYTE_ORDER_MARK = "\\A\ufeff"
 # record is therefore handed on in pieces of at most this many lines; none of its text is lost.
 _LINES_PER_PIECE = 100_000
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
+_RECORD_COLUMNS = ("file_name", "received_at", "record_no", "raw_record")
+
 
 def read_documents(files: DataFrame) -> DataFrame:
-    """Read files that are held whole, as `file_name`, `received_at` and `content`."""
-    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    split = evaluate_once(files, _records=F.regexp_extract_all(content, F.lit(_RECORD), 0))
-    headed = _with_layout(split, F.get("_records", 0))
-    records = headed.select(
-        "file_name",
-        "received_at",
-        "_layout",
-        F.posexplode("_records").alias("record_no", "raw_record"),
-    )
-    # Splitting fields is most of the work, so a long file's records are first dealt out.
-    return _bind(records.where(F.col("record_no") > 0).repartition("file_name", "record_no"))
+    """Read files that are held whole in a table, as `file_name`, `received_at` and `content`."""
+    # Splitting fields is most of the work, so the records of a long file are first dealt out.
+    return _bind(_split_documents(files).repartition("file_name", "record_no"))
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """Read the UTF-8 files of a folder; `received_at` is a file's modification time in UTC.
 
-    Files are read line by line in splits, so one file may be of any size. A line continues the
-    record before it if an odd number of quotes precedes it in its file.
+    Files up to `whole_file_bytes` are each read in one piece, with no shuffle. Larger ones are read
+    in splits by many tasks, so a file may be of any size.
     """
-    lines = _lines(spark, folder, pattern)
-    quotes = F.regexp_count("line", F.lit('"'))
-    counted = with_preceding(
-        lines, ["file_name"], ["_split", "_place"], sums={"_quotes": quotes, "_line_no": F.lit(1)}
-    )
-    starts = (F.col("_quotes") % 2 == 0) & ~F.col("line").isin("", "\r")
-    marked = counted.where(starts | (F.col("_quotes") % 2 == 1)).select(
-        "file_name", "received_at", "line", "_line_no", starts.alias("_starts")
-    )
-    own_start = F.when(F.col("_starts"), F.col("_line_no"))
-    numbered = with_preceding(
-        marked,
-        ["file_name"],
-        ["_line_no"],
-        sums={"_begun": F.col("_starts").cast("int")},
-        maxima={"_last_start": own_start},
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(~is_small)
+    lines = large.select(
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    lines_in = F.col("_line_no") - F.coalesce(own_start, F.col("_last_start"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("_line_no", "line")))["line"], "\n")
-    records = materialize(
-        numbered.groupBy(
-            "file_name",
-            "received_at",
-            (F.col("_begun") + F.col("_starts").cast("int") - 1).alias("record_no"),
-            F.floor(lines_in / _LINES_PER_PIECE).alias("_piece"),
-        ).agg(F.regexp_replace(text, r"\r\z", "").alias("raw_record"))
+    documents = small.select(*_file_columns(), F.col("value").alias("content"))
+    return _bind(_split_documents(documents).unionByName(_assemble_records(_number_records(lines))))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add to whole files the column names in their `header`; null for a file without any record."""
+    first = F.regexp_substr(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD))
+    return evaluate_once(files, header=F.transform(_fields(first), _unquote))
+
+
+def _file_columns() -> list[Column]:
+    seconds = F.unix_micros("_metadata.file_modification_time").cast("decimal(24,6)") / 1_000_000
+    return [
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        (wall_clock("1970-01-01") + F.make_dt_interval(secs=seconds)).alias("received_at"),
+    ]
+
+
+def _split_documents(files: DataFrame) -> DataFrame:
+    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
+    split = evaluate_once(files, _records=F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    records = _with_layout(split, F.get("_records", 0)).select(
+        "file_name", "received_at", F.posexplode("_records").alias("record_no", "raw_record"), "_layout"
     )
-    is_header = (F.col("record_no") == 0) & (F.col("_piece") == 0)
-    layouts = _with_layout(records.where(is_header), F.col("raw_record"))
-    body = records.where(~is_header)
-    return _bind(lookup(body, layouts.select("file_name", "_layout"), ["file_name"], "record_no"))
+    return records.where(F.col("record_no") > 0)
+
 
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give lines their `line_no`, their `record_no`, and whether they begin `inside` a quoted field.
 
-def _lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    since_epoch = F.make_dt_interval(
-        secs=F.unix_micros("_metadata.file_modification_time").cast("decimal(24,6)") / 1_000_000
+    A line does if an odd number of quotes precedes it. A split cannot know how many lie before it,
+    so it counts its records for both cases; one summary row per split then settles which holds.
+    """
+    so_far = Window.partitionBy("file_name", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    blank = F.col("line").isin("", "\r")
+    begun = {f"begun_{n}": F.count_if((F.col("parity") == n) & ~blank).over(so_far) for n in (0, 1)}
+    counted = materialize(
+        lines.withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
+        .withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
+        .withColumns({**begun, "lines": F.count("*").over(so_far)})
     )
-    return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (wall_clock("1970-01-01") + since_epoch).alias("received_at"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_place"),
-        F.col("value").alias("line"),
+
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begun_here = F.when(F.col("entry_parity") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
+    entries = (
+        counted.groupBy("file_name", "split")
+        .agg(F.sum("odd").alias("odd"), *(F.max(name).alias(name) for name in (*begun, "lines")))
+        .withColumn("entry_parity", F.zeroifnull(F.sum("odd").over(earlier)) % 2)
+        .select(
+            "file_name",
+            "split",
+            "entry_parity",
+            F.zeroifnull(F.sum(begun_here).over(earlier)).alias("begun_before"),
+            F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
+        )
+    )
+    numbered = counted.join(materialize(entries), ["file_name", "split"]).withColumns(
+        {
+            "line_no": F.col("lines_before") + F.col("lines"),
+            "record_no": F.col("begun_before") + begun_here - 1,
+            "inside": F.col("parity") != F.col("entry_parity"),
+        }
     )
+    return numbered.where(F.col("inside") | ~blank)
+
+
+def _assemble_records(lines: DataFrame) -> DataFrame:
+    """Records with their file's `_layout`. Only those of several lines go through a shuffle."""
+    record = ["file_name", "record_no"]
+    is_whole = ~F.col("inside") & (F.col("odd") == 0)
+    parts = lines.where(~is_whole)
+    starts = parts.where(~F.col("inside")).select(*record, F.col("line_no").alias("first_line"))
+    piece = F.floor((F.col("line_no") - F.col("first_line")) / _LINES_PER_PIECE).alias("piece")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = lookup(parts, starts, record, "line_no").groupBy(*record, "received_at", piece).agg(text.alias("line"))
+    records = union_all([materialize(joined), lines.where(is_whole).withColumn("piece", F.lit(0))])
+    records = records.withColumn("raw_record", F.regexp_replace("line", r"\r\z", ""))
+
+    is_header = (F.col("record_no") == 0) & (F.col("piece") == 0)
+    layouts = _with_layout(records.where(is_header), F.col("raw_record")).select("file_name", "_layout")
+    return lookup(records.where(~is_header).select(*_RECORD_COLUMNS), materialize(layouts), ["file_name"], "record_no")
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:

@@ -1,10 +1,11 @@
 """The flat flight feed: which rows the warehouse accepts, and how their text becomes values."""
 
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.caching import built_once
 from skyledger.functions.numbers import (
     overflows_decimal,
     overflows_whole,
@@ -15,7 +16,7 @@ from skyledger.functions.numbers import (
 from skyledger.functions.rules import Rule, max_length, passes
 from skyledger.functions.temporal import combine_date_time, date_key, parse_date
 from skyledger.functions.text import is_missing, null_if_missing, strip
-from skyledger.operators.evaluation import compile_separately
+from skyledger.operators.evaluation import compile_separately, spread
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.warehouse import schema
 
@@ -25,7 +26,7 @@ MINUTE_COLUMNS = ("departure_delay_minutes", "flight_duration_minutes")
 REQUIRED_COLUMNS = ("flight_date", "airline_name", *CODE_COLUMNS)
 
 
-@cache
+@built_once
 def feed_rules() -> tuple[Rule, ...]:
     """What the warehouse's required columns, lengths and ranges demand of a raw feed row.
 
@@ -48,9 +49,9 @@ def feed_rules() -> tuple[Rule, ...]:
     )
 
 
-def valid_rows(feed: DataFrame) -> DataFrame:
-    """The raw feed rows that break no rule."""
-    return compile_separately(feed.where(passes(feed_rules())))
+def valid_rows(feed: DataFrame, rules: Sequence[Rule] | None = None, row_id: str = "src_order") -> DataFrame:
+    """The raw feed rows that break no rule, ready to be converted."""
+    return compile_separately(spread(feed, row_id).where(passes(rules or feed_rules())))
 
 
 def flight_number(raw: Column) -> Column:
@@ -74,7 +75,7 @@ def feed_flights(feed: DataFrame) -> DataFrame:
     return convert(valid_rows(feed))
 
 
-@cache
+@built_once
 def _conversions() -> tuple[Column, ...]:
     day = F.col("flight_date")
     delay, duration = (parse_whole(F.col(name)) for name in MINUTE_COLUMNS)

@@ -5,11 +5,11 @@ reports from multiplying a flight, and a flight with millions of bookings from s
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.caching import built_once
 from skyledger.functions.punctuality import (
     flown_minutes,
     has_cancelled_status,
@@ -42,7 +42,7 @@ _ROLE_IDS = {"origin": "departure_airport_id", "destination": "arrival_airport_i
 ROUTE_IDS = tuple(_ROLE_IDS.values())
 
 
-@cache
+@built_once
 def airline_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of an `airlines` row."""
     return (
@@ -54,7 +54,7 @@ def airline_rules() -> tuple[Rule, ...]:
     )
 
 
-@cache
+@built_once
 def airport_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of an `airports` row."""
     return (
@@ -67,7 +67,7 @@ def airport_rules() -> tuple[Rule, ...]:
     )
 
 
-@cache
+@built_once
 def flight_rules() -> tuple[Rule, ...]:
     """What the warehouse demands of a row of `extract_flights`."""
     return (

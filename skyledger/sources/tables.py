@@ -4,8 +4,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.evaluation import spread
-
 FEED_COLUMNS = (
     "flight_date",
     "flight_number",
@@ -53,9 +51,6 @@ OPERATIONAL_TABLES = (
     "bookings",
 )
 
-# Tables that cost far more to parse than to read, each with a column that deals its rows out.
-_PARSED_BY_ROW = {"flight_feed": "src_order", "weather_responses": "response_id"}
-
 
 class Sources:
     """The source tables as attributes, such as `sources.flights`, each opened on first use."""
@@ -66,12 +61,7 @@ class Sources:
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
         """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
-
-        def open_table(name: str) -> DataFrame:
-            scan = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-            return spread(scan, _PARSED_BY_ROW[name]) if name in _PARSED_BY_ROW else scan
-
-        return cls(open_table)
+        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Sources":

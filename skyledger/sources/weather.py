@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.evaluation import evaluate_once
+from skyledger.operators.evaluation import evaluate_once, spread
 from skyledger.operators.frames import named
 from skyledger.warehouse.schema import MEASURE_TYPES
 
@@ -52,7 +52,8 @@ def decode_responses(
     """
     passed = [name for name in responses.columns if name not in ("status_code", "body")]
     answered = F.col("status_code").eqNullSafe(200)
-    parsed = evaluate_once(responses, _items=_parse_whole_body(F.when(answered, F.col("body"))))
+    items = _parse_whole_body(F.when(answered, F.col("body")))
+    parsed = evaluate_once(spread(responses, "body"), _items=items)
 
     complete = (F.size("_items") == 2) & (F.get("_items", 1)["_end"] == F.hash("body"))
     current = F.when(complete, F.get("_items", 0)["current"])

@@ -25,6 +25,10 @@ class Folder:
         """Create the folder and its parents unless they exist."""
         self.file_system.mkdirs(self.hadoop_path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self.file_system.exists(self._new_path(self.child(name)))
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries()]
@@ -53,6 +57,12 @@ class Folder:
         if self.file_system.exists(target) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.child(name)} was published by another writer")
 
+    def hand_over(self, name: str, destination: "Folder") -> None:
+        """Move an entry to another folder, where it appears all at once."""
+        source, target = (self._new_path(folder.child(name)) for folder in (self, destination))
+        if destination.holds(name) or not self.file_system.rename(source, target):
+            raise OSError(f"Could not move {self.child(name)} to {destination.path}")
+
     def _entries(self):
         if not self.file_system.exists(self.hadoop_path):
             return []

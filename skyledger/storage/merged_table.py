@@ -76,9 +76,8 @@ class MergedTable:
             return False
         with Scratch(self.spark) as scratch:
             saved = scratch.save(changes.to(self._schema), touched=F.collect_set(self._partition))
-            touched = saved.metrics["touched"]
-            merged = self._combine(self.read(touched).unionByName(saved.rows))
-            self._replace(touched, merged, writer, batch)
+            touched = list(saved.metrics["touched"])
+            self._replace(touched, self._combine(self.read(touched).unionByName(saved.rows)), writer, batch)
         return True
 
     def follow(self, base: "MergedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
@@ -93,12 +92,11 @@ class MergedTable:
         state = self._state()
         version = self._versions.next_name()
         current = {p: v for p, v in state["partitions"].items() if int(p) not in partitions}
-        if partitions:
-            target = Folder(self.spark, self._versions.folder.child(version))
-            placed = rows.to(self._schema).withColumn(_PARTITION, self._partition)
-            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
-            written = [name for name in target.names() if name.startswith(_PARTITION)]
-            current |= {name.removeprefix(f"{_PARTITION}="): version for name in written}
+        target = Folder(self.spark, self._versions.folder.child(version))
+        placed = rows.to(self._schema).withColumn(_PARTITION, self._partition)
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(target.path)
+        written = [name for name in target.names() if name.startswith(_PARTITION)]
+        current |= {name.removeprefix(f"{_PARTITION}="): version for name in written}
         batches = {**state["batches"], writer: batch}
         self._versions.publish(version, {"partitions": current, "batches": batches})
 

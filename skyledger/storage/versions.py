@@ -1,6 +1,8 @@
 """Numbered versions of a Parquet folder, so that a table is never overwritten in place."""
 
 import json
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.storage.files import Folder
 
-_MARKER_PREFIX = "_published-"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -20,10 +20,11 @@ class Version:
 
 
 class VersionedFolder:
-    """Holds subfolders `v00000001`, `v00000002`, ... and a marker file for each finished one.
+    """Holds one subfolder per version, and a consecutively numbered marker for each finished one.
 
-    A writer fills `next_name()` and then publishes it. If it stops halfway, readers still get the
-    previous version. Old versions are left in place. There must be one writer at a time.
+    A writer fills the subfolder `next_name()` and then publishes it. If it stops halfway, readers
+    still get the previous version. Old versions are left in place; their subfolders may be cleared
+    away, but the markers must stay. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,11 +32,8 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
-        markers = [name for name in self.folder.names() if name.startswith(_MARKER_PREFIX)]
-        if not markers:
-            return None
-        marker = max(markers)
-        return Version(marker.removeprefix(_MARKER_PREFIX), json.loads(self.folder.read_text(marker)))
+        number = self._latest_number()
+        return Version(**json.loads(self.folder.read_text(_marker(number)))) if number else None
 
     def require_latest(self) -> Version:
         """The newest published version; it is an error if there is none."""
@@ -43,28 +41,26 @@ class VersionedFolder:
             return latest
         raise FileNotFoundError(f"Nothing has been published at {self.folder.path}")
 
-    def names(self) -> list[str]:
-        """Every version that was begun, published or not, oldest first."""
-        entries = {name.removeprefix(_MARKER_PREFIX) for name in self.folder.names()}
-        return sorted(name for name in entries if name.startswith("v") and name[1:].isdigit())
-
     def next_name(self) -> str:
-        """An unused version name that sorts after all others."""
-        return version_name(max(map(version_number, self.names()), default=0) + 1)
+        """A name for the next version that no abandoned attempt has used."""
+        return f"v{self._latest_number() + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, name: str, note: dict[str, Any]) -> None:
         """Make a fully written version the current one."""
-        self.folder.publish_text(_MARKER_PREFIX + name, json.dumps(note))
-
+        self.folder.publish_text(_marker(version_number(name)), json.dumps({"name": name, "note": note}))
 
-def version_name(number: int) -> str:
-    """The subfolder name of a version."""
-    return f"v{number:08d}"
+    def _latest_number(self) -> int:
+        """Search for the last marker, which stays quick where listing them all would not."""
+        published, absent = 0, 1
+        while self.folder.holds(_marker(absent)):
+            published, absent = absent, 2 * absent
+        between = range(published + 1, absent)
+        return published + bisect_left(between, True, key=lambda n: not self.folder.holds(_marker(n)))
 
 
 def version_number(name: str) -> int:
     """The number in a version's name."""
-    return int(name.removeprefix("v"))
+    return int(name.removeprefix("v").partition("-")[0])
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -80,3 +76,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table that `publish_table` wrote."""
     versions = VersionedFolder(spark, path)
     return spark.read.parquet(versions.folder.child(versions.require_latest().name))
+
+
+def _marker(number: int) -> str:
+    return f"_published-{number:08d}.json"

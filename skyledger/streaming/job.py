@@ -15,8 +15,8 @@ STREAM = "stream"
 def arriving_files(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, with a source table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A stream of the Parquet files that appear under a folder, with a source table's schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

@@ -22,17 +22,19 @@ def replay(
     after every batch and resumes from its stored progress.
     """
     spark = job.spark
-    inboxes = {table: f"{job.location}/inbox/{table}" for table in order_by}
-    parts = {t: cut_in_order(getattr(sources, t), order, batches) for t, order in order_by.items()}
-    for inbox in inboxes.values():
-        Folder(spark, inbox).create()
-    streams = [arriving_files(spark, inbox, table) for table, inbox in inboxes.items()]
-
-    def deliver(table: str, number: int) -> None:
-        parts[table][number].write.mode("append").parquet(inboxes[table])
-
-    for number in range(batches):
-        concurrently(spark, *(partial(deliver, table, number) for table in order_by))
+    inboxes = {table: Folder(spark, f"{job.location}/inbox/{table}") for table in order_by}
+    names = [f"batch-{number:05d}" for number in range(batches)]
+    waiting = {table: Folder(spark, f"{job.location}/waiting/{table}") for table in order_by}
+    writes = [
+        partial(rows.write.parquet, waiting[table].child(name))
+        for table, order in order_by.items()
+        for name, rows in zip(names, cut_in_order(getattr(sources, table), order, batches))
+    ]
+    concurrently(spark, *writes, *(inbox.create for inbox in inboxes.values()))
+    streams = [arriving_files(spark, inbox.path, table) for table, inbox in inboxes.items()]
+    for name in names:
+        for table, inbox in inboxes.items():
+            waiting[table].hand_over(name, inbox)
         job.start(*streams).awaitTermination()
     return job.result()
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.storage.files import Folder, read_parquet
 from skyledger.storage.scratch import scratch_path
-from skyledger.storage.versions import VersionedFolder, publish_table, version_name
+from skyledger.storage.versions import VersionedFolder, publish_table
 from skyledger.warehouse.schema import LOAD_AUDIT, QUARANTINE, STAR, Table
 
 # What makes two flights the same fact: by default a flight number is stored once for all time.
@@ -19,6 +19,7 @@ BY_NUMBER_AND_DATE = ("flight_number", "date_key")
 
 _IDENTIFYING = (*BY_NUMBER_AND_DATE, "departure_time", "arrival_time")
 _DESCRIPTION = "_warehouse.json"
+_FIRST_FOLDER = "v00000000"
 
 
 class Warehouse:
@@ -48,7 +49,7 @@ class Warehouse:
         present = self._root.names()
         for table in tables:
             if table.name not in present:
-                Folder(self.spark, self._root.child(f"{table.name}/{version_name(0)}")).create()
+                Folder(self.spark, self._root.child(f"{table.name}/{_FIRST_FOLDER}")).create()
         if _DESCRIPTION not in present:
             schemas = {table.name: _schema(table).simpleString() for table in tables}
             description = json.dumps({"identity": self.identity, "tables": schemas}, indent=2)
@@ -57,7 +58,7 @@ class Warehouse:
 
     def require(self) -> None:
         """Raise unless the warehouse exists, so that a mistyped path is not read as an empty one."""
-        if _DESCRIPTION not in self._root.names():
+        if not self._root.holds(_DESCRIPTION):
             raise FileNotFoundError(f"There is no warehouse at {self.path}")
 
     def register(self, database: str) -> None:
@@ -77,7 +78,7 @@ class Warehouse:
         """The Parquet folder that holds the table now."""
         versions = VersionedFolder(self.spark, f"{self.path}/{table.name}")
         latest = versions.latest()
-        return versions.folder.child(latest.name if latest else version_name(0))
+        return versions.folder.child(latest.name if latest else _FIRST_FOLDER)
 
     def read(self, table: Table) -> DataFrame:
         """The rows stored at this moment; later writes do not affect the result."""
@@ -107,7 +108,7 @@ class Warehouse:
         return Folder(self.spark, self.location(table)).has_data()
 
     def _recorded_identity(self) -> tuple[str, ...] | None:
-        if _DESCRIPTION not in self._root.names():
+        if not self._root.holds(_DESCRIPTION):
             return None
         return tuple(json.loads(self._root.read_text(_DESCRIPTION))["identity"])
 

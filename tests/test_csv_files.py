@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+from collections import defaultdict
 from datetime import timezone
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from skyledger.functions.text import MISSING_TOKENS
 from skyledger.plans.loads import load_csv_folder
 from skyledger.plans.queries import feed_csv_load
+from skyledger.quality.queries import feed_csv_layouts
 from skyledger.sources.csv_files import read_documents, read_folder
 from skyledger.sources.queries import feed_csv_scan
 from skyledger.sources.tables import FEED_COLUMNS
@@ -24,9 +26,13 @@ def _files(data_dir):
     return run_in_duckdb("FROM feed_drops ORDER BY received_at, file_name", data_dir)[1]
 
 
+def _lines(content):
+    return [line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if line]
+
+
 def _records(files):
     for name, _, content in files:
-        lines = [line for line in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if line]
+        lines = _lines(content)
         for number, fields in enumerate(lines[1:], start=1):
             values = [dict(zip(lines[0], fields)).get(column) for column in FEED_COLUMNS]
             present = [None if value in MISSING_TOKENS else value for value in values]
@@ -60,11 +66,12 @@ def test_load_equals_loading_the_same_records_as_a_feed(spark, data_dir, tmp_pat
 
 @pytest.mark.usefixtures("as_if_large")
 class TestLargeFiles:
-    def test_records_survive_being_cut_into_splits(self, spark, messy_dir, tmp_path):
+    @pytest.mark.parametrize("whole_file_bytes", [0, 3000])
+    def test_records_survive_being_cut_into_splits(self, spark, messy_dir, tmp_path, whole_file_bytes):
         folder = _write_folder(tmp_path / "drops", _files(messy_dir))
-        tiny_splits = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+        tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
         with settings(spark, tiny_splits):
-            records = read_folder(spark, folder)
+            records = read_folder(spark, folder, whole_file_bytes=whole_file_bytes)
         assert_same_rows(rows_of(records, *SCANNED), list(_records(_files(messy_dir))))
 
 
@@ -94,3 +101,23 @@ def test_broken_quoting_and_huge_fields_affect_no_other_file(make_sources):
     ]
     records = read_documents(make_sources(feed_drops=drops).feed_drops).where("file_name = 'huge'")
     assert rows_of(records, "airline_name", "flight_number") == [(huge.replace('""', '"'), "F3")]
+
+
+def test_layouts(spark, data_dir):
+    by_header = defaultdict(list)
+    for name, received_at, content in _files(data_dir):
+        if lines := _lines(content):
+            by_header[tuple(lines[0])].append((received_at, name))
+    expected = [
+        (
+            ",".join(header),
+            len(files),
+            min(files)[0],
+            max(files)[0],
+            min(name for _, name in files),
+            ",".join(column for column in FEED_COLUMNS if column not in header),
+            ",".join(column for column in header if column not in FEED_COLUMNS),
+        )
+        for header, files in by_header.items()
+    ]
+    assert_same_rows(rows_of(feed_csv_layouts(spark, data_dir)), expected)

@@ -7,7 +7,6 @@ import pytest
 from skyledger.jobs import ready_made_jobs
 from skyledger.plans.deliveries import split_deliveries
 from skyledger.sources.feed import feed_flights
-from skyledger.sources.tables import SCHEMAS
 from tests.support import plan_of, settings
 
 JOBS = ready_made_jobs()
@@ -46,11 +45,8 @@ def test_scans_read_only_what_is_needed(spark, messy, messy_dir):
 @pytest.mark.parametrize(
     "name", ["feed", "feed_csv_scan", "feed_coercion_report", "weather_response_decode", "weather_delay_correlation"]
 )
-def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, messy_dir, name):
+def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, messy, messy_dir, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        if name == "feed":
-            rows = feed_flights(spark.read.schema(SCHEMAS["flight_feed"]).parquet(f"{messy_dir}/flight_feed.parquet"))
-        else:
-            rows = JOBS[name](spark, messy_dir)
+        rows = feed_flights(messy.flight_feed) if name == "feed" else JOBS[name](spark, messy_dir)
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))]
     assert 0 < max(sizes) < LONGEST_COMPILED_METHOD

@@ -18,6 +18,7 @@ from skyledger.reports.stored import REPORT_NAMES, report
 from skyledger.session import build_session
 from skyledger.sources.csv_files import read_folder
 from skyledger.sources.database import Database
+from skyledger.sources.feed import standardise
 from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
 from skyledger.sources.weather_service import default_locations, fetch_weather
 from skyledger.warehouse.integrity import table_health
@@ -51,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("sync", _sync, gives_rows=False)
     loading.add_argument("--data", help="a folder of source tables, as <name>.parquet")
     loading.add_argument("--csv", help="take the feed from this folder of CSV files")
+    loading.add_argument("--date-format", nargs="+", default=(), help="their date patterns, if unusual")
+    loading.add_argument("--time-format", nargs="+", default=(), help="their time patterns, if unusual")
+    loading.add_argument("--missing", nargs="+", default=(), help="their further texts for no value")
     loading.add_argument("--weather-url", help="poll the weather service at this address")
     loading.add_argument("--jdbc-url", help="read the operational tables from this database")
     loading.add_argument("--only", nargs="+", choices=ALL_SOURCES, help="load just these sources")
@@ -88,7 +92,8 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
 
     def open_table(name: str) -> DataFrame:
         if name == "flight_feed" and options.csv:
-            return read_folder(spark, options.csv)
+            records = read_folder(spark, options.csv)
+            return standardise(records, options.missing, options.date_format, options.time_format)
         if name == "weather_responses" and options.weather_url:
             locations = stored.weather_locations if options.data else default_locations(spark)
             answers = f"{options.warehouse}/weather_answers/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"

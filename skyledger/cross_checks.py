@@ -1,6 +1,6 @@
 """Plain SQL statements of what the ready-made jobs return, for checking them with DuckDB.
 
-Each lies in the `sql` folder of its job's package and reads the source tables by name. A first
+Each lies in the `sql` folder of its job's package and reads the source tables by name. A leading
 line `-- uses: a, b` names other files whose rows it reads, which become common table expressions.
 """
 
@@ -25,8 +25,7 @@ def has_cross_check(name: str) -> bool:
 
 
 def _prerequisites(name: str) -> list[str]:
-    declared = _USES.search(_text(name))
-    direct = declared.group(1).split(", ") if declared else []
+    direct = [used for line in _USES.findall(_text(name)) for used in line.split(", ")]
     return list(dict.fromkeys(step for used in direct for step in (*_prerequisites(used), used)))
 
 

@@ -20,11 +20,11 @@ class ModelRun:
 
 
 def publish_run(
-    predictions: DataFrame, location: str, judge: Callable[[DataFrame], DataFrame]
+    predictions: DataFrame, location: str, assess: Callable[[DataFrame], DataFrame]
 ) -> ModelRun:
-    """Store predictions under `location`, then what `judge` makes of the stored ones."""
+    """Store predictions under `location`, then what `assess` makes of the stored ones."""
     stored = publish_table(predictions, f"{location}/predictions")
-    return ModelRun(stored, publish_table(judge(stored), f"{location}/quality"))
+    return ModelRun(stored, publish_table(assess(stored), f"{location}/quality"))
 
 
 def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

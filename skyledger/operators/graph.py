@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import keep_first
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import one_row_each, union_all
 from skyledger.operators.joins import lookup, null_safe_join
 from skyledger.storage.scratch import Scratch, materialize
 
-_PAGERANK_STEPS_PER_WRITE = 5
+# Steps that read their state only once can be chained; this many share one written state.
+_STEPS_PER_WRITE = 5
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -63,19 +64,20 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Every `node` that directed edges `(source, target)` reach from the start nodes.
 
     `steps` is its distance, and `previous` the lowest node one step nearer that leads to it. The
-    edges are read once per step, so they should be a stored table.
+    edges are read repeatedly, so they should be a stored table.
     """
+    node, steps = F.col("node"), F.col("steps")
+    stay_or_go = one_row_each(
+        {"node": node, "steps": steps, "previous": F.col("previous"), "active": F.lit(False)},
+        {"node": F.col("target"), "steps": steps + 1, "previous": node, "active": F.lit(True)},
+    )
 
     def advance(reached: DataFrame) -> DataFrame:
-        frontier = reached.where("active").select(F.col("node").alias("source"), "steps")
-        offers = edges.join(frontier, "source").select(
-            F.col("target").alias("node"),
-            (F.col("steps") + 1).alias("steps"),
-            F.col("source").alias("previous"),
-            F.lit(True).alias("active"),
-        )
-        known = reached.withColumn("active", F.lit(False))
-        return keep_first(known.unionByName(offers), ["node"], F.struct("steps", "previous"))
+        for _ in range(_STEPS_PER_WRITE):
+            leaving = reached.join(edges, (node == F.col("source")) & F.col("active"), "left")
+            offers = leaving.select(stay_or_go).where(node.isNotNull())
+            reached = keep_first(offers, ["node"], F.struct("steps", "previous"))
+        return reached
 
     nowhere = F.lit(None).cast(starts.schema["node"].dataType)
     first = starts.withColumns({"steps": F.lit(0), "previous": nowhere, "active": F.lit(True)})
@@ -145,7 +147,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )
-        if done % _PAGERANK_STEPS_PER_WRITE == 0:
+        if done % _STEPS_PER_WRITE == 0:
             scores = materialize(scores)
     return nodes.rows.join(scores, "node")
 

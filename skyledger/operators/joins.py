@@ -73,7 +73,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | s
     hash of `spread_by`, such as a row id, and only their rows of the table are copied to meet them.
     """
     key_hashes = {
-        number: F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in wanted.keys))
+        number: F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in wanted.keys))
         for number, wanted in enumerate(lookups)
         if not _fits_broadcast(wanted.table)
     }

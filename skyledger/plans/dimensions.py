@@ -53,7 +53,8 @@ def add_airports_and_routes(warehouse: Warehouse, airports: Offers, flights: Off
             lambda: add_airports(warehouse, airports),
             lambda: routes.save_with_keys(warehouse, DIM_ROUTE, scratch),
         )
-        return new_airports, _store(warehouse, DIM_ROUTE, with_airport_keys(warehouse, new, "route_key"), added)
+        keyed = with_airport_keys(warehouse, new, "route_key")
+        return new_airports, _store(warehouse, DIM_ROUTE, keyed, added)
 
 
 def add_weather(warehouse: Warehouse, readings: Offers) -> Added:

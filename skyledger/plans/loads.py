@@ -19,6 +19,7 @@ from skyledger.plans.additions import Added
 from skyledger.plans.staging import Staged
 from skyledger.sources.csv_files import read_folder
 from skyledger.sources.tables import Sources
+from skyledger.sources.weather import WMO_LABELS, ConditionLabels
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import schema
 from skyledger.warehouse.store import Warehouse
@@ -76,10 +77,12 @@ def load_operational(warehouse: Warehouse, sources: Sources, strict: bool = Fals
         return store(warehouse.create(), [staging.stage_operational(sources, scratch)], strict)[0]
 
 
-def load_weather(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
+def load_weather(
+    warehouse: Warehouse, responses: DataFrame, labels: ConditionLabels = WMO_LABELS
+) -> LoadReport:
     """Add the conditions in the weather service's answers to the weather dimension, and no fact."""
     with Scratch(warehouse.spark) as scratch:
-        return store(warehouse.create(), [staging.stage_weather(responses, scratch)])[0]
+        return store(warehouse.create(), [staging.stage_weather(responses, scratch, labels)])[0]
 
 
 def store(

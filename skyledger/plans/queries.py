@@ -1,20 +1,19 @@
 """The loads as ready-made jobs: each fills a scratch warehouse from a folder of source tables."""
 
-from collections import Counter
 from contextlib import suppress
-from dataclasses import asdict
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.frames import from_records, union_all
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import unseen
 from skyledger.plans import dimensions, loads, staging
 from skyledger.plans.deliveries import load_clean_files, load_deliveries, split_deliveries
 from skyledger.plans.facts import FLIGHT_COLUMNS
 from skyledger.plans.staging import FEED, OLTP
-from skyledger.plans.sync import FLIGHT_SOURCES, sync
+from skyledger.plans.sync import ALL_SOURCES, FLIGHT_SOURCES, sync
 from skyledger.sources.csv_files import read_documents
 from skyledger.sources.feed import feed_flights, feed_rules
 from skyledger.sources.operational import extract_flights, operational_flights
@@ -103,20 +102,20 @@ def warehouse_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync each source all-or-nothing; return its status and the table sizes that it left."""
     warehouse = scratch_warehouse(spark)
+    sync(warehouse, Sources.parquet(spark, data_dir), strict=True, verify=False)
     measured = {
         "facts_after": schema.FACT_FLIGHT,
         "airlines_after": schema.DIM_AIRLINE,
         "weather_after": schema.DIM_WEATHER,
     }
-    result = sync(warehouse, Sources.parquet(spark, data_dir), strict=True)
-    stored = union_all(warehouse.read(table).select("source", F.lit(size).alias("size")) for size, table in measured.items())
-    inserted = {(source, size): rows for source, size, rows in stored.groupBy("source", "size").count().collect()}
-    sizes, records = Counter(), []
-    for position, report in enumerate(result.reports, start=1):
-        sizes.update({size: inserted.get((report.source, size), 0) for size in measured})
-        records.append({"position": position, **asdict(report), **sizes})
-    columns = "source string, position int, status string, invalid_rows bigint, "
-    return from_records(spark, records, columns + ", ".join(f"{size} bigint" for size in measured))
+    stored = views.rows_per_source(warehouse, measured.values())
+
+    def size_after_each_source(table: schema.Table) -> Column:
+        sizes = accumulate(stored[table.name, source] for source in ALL_SOURCES)
+        return F.element_at(F.lit(list(sizes)), F.col("position")).cast("bigint")
+
+    log = warehouse.read(schema.LOAD_AUDIT).select("source", "position", "status", "invalid_rows")
+    return log.withColumns({name: size_after_each_source(table) for name, table in measured.items()})
 
 
 def warehouse_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +170,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def oltp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the operational rows that the warehouse refuses, and list every reason."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
-    loads.quarantine(warehouse, staging.operational_rejects(sources, extract_flights(sources)))
+    rejects = [staging.rejected_flights(extract_flights(sources)), staging.rejected_parents(sources)]
+    loads.quarantine(warehouse, union_all(rejects))
     return warehouse.read(schema.QUARANTINE).select(
         F.col("source_file").alias("table_name"), F.col("source_row").alias("row_id"), F.inline("violations")
     )
@@ -238,9 +238,9 @@ def weather_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one flight source after the other; return each fact's key with the source row that it came from."""
+    """Load one flight source after the other; return each fact's key and its source row."""
 
-    def row_in(source: str):
+    def row_in(source: str) -> Column:
         return F.when(F.col("source") == source, F.col("source_row"))
 
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)

@@ -1,4 +1,5 @@
--- uses: warehouse_sync, date_dimension_load, route_dimension_load, weather_dimension_load, oltp_flight_extract
+-- uses: warehouse_sync, date_dimension_load, route_dimension_load
+-- uses: weather_dimension_load, oltp_flight_extract
 SELECT table_name, row_count,
        0::BIGINT AS duplicate_rows, 0::BIGINT AS orphan_rows, 0::BIGINT AS changed_rows
 FROM (

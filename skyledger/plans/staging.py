@@ -16,7 +16,7 @@ from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
 from skyledger.sources.feed import convert, feed_rules, valid_rows
 from skyledger.sources.tables import FEED_COLUMNS, Sources
-from skyledger.sources.weather import ASSUMED_VISIBILITY, decode_responses
+from skyledger.sources.weather import ASSUMED_VISIBILITY, WMO_LABELS, ConditionLabels, decode_responses
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse.schema import MEASURE_TYPES
 
@@ -84,28 +84,32 @@ def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
 
 def stage_operational(sources: Sources, scratch: Scratch) -> Staged:
     """Stage the operational flights, and all airlines and airports whether in use or not."""
-    rules = operational.flight_rules()
-    extract = scratch.save(operational.extract_flights(sources), valid=F.count_if(passes(rules)))
-    rejects = scratch.save(operational_rejects(sources, extract.rows))
+    is_valid = passes(operational.flight_rules())
+    extract, parents = concurrently(
+        scratch.spark,
+        lambda: scratch.save(operational.extract_flights(sources), valid=F.count_if(is_valid)),
+        lambda: scratch.save(rejected_parents(sources)),
+    )
+    rejected = extract.count - extract.metrics["valid"]
     flights = operational.operational_flights(extract.rows).withColumns(
         {"source_row": F.col("flight_id"), "load_order": F.col("flight_id")}
     )
     return Staged(
         OLTP,
         valid=extract.metrics["valid"],
-        rejected=extract.count - extract.metrics["valid"],
+        rejected=rejected,
         flights=flights,
         airlines=listed_airlines(sources.airlines),
         airports=listed_airports(sources.airports),
-        rejects=rejects.rows,
-        invalid_rows=rejects.count,
+        rejects=rejected_flights(extract.rows).unionByName(parents.rows),
+        invalid_rows=rejected + parents.count,
     )
 
 
-def stage_weather(responses: DataFrame, scratch: Scratch) -> Staged:
+def stage_weather(responses: DataFrame, scratch: Scratch, labels: ConditionLabels = WMO_LABELS) -> Staged:
     """Stage the weather service's answers, which need only a `status_code` and a `body`."""
     usable = F.col("outcome") == "ok"
-    decoded = decode_responses(responses.select("status_code", "body"))
+    decoded = decode_responses(responses.select("status_code", "body"), labels)
     saved = scratch.save(decoded, valid=F.count_if(usable))
     visibility = F.lit(ASSUMED_VISIBILITY).cast(MEASURE_TYPES["visibility"])
     readings = saved.rows.where(usable).withColumn("visibility", visibility)
@@ -126,15 +130,19 @@ def rejected_rows(
     )
 
 
-def operational_rejects(sources: Sources, extract: DataFrame) -> DataFrame:
-    """The invalid flights, airlines and airports; `source_file` is the name of their table."""
-    checked = {
-        "flights": (extract, operational.flight_rules(), "flight_id"),
-        "airlines": (sources.airlines, operational.airline_rules(), "airline_id"),
-        "airports": (sources.airports, operational.airport_rules(), "airport_id"),
-    }
+def rejected_flights(extract: DataFrame) -> DataFrame:
+    """The invalid rows of the operational extract; `source_file` is the name of their table."""
+    return rejected_rows(extract, operational.flight_rules(), OLTP, F.lit("flights"), "flight_id")
+
+
+def rejected_parents(sources: Sources) -> DataFrame:
+    """The invalid airlines and airports; `source_file` is the name of their table."""
     return union_all(
-        rejected_rows(rows, rules, OLTP, F.lit(table), row_id) for table, (rows, rules, row_id) in checked.items()
+        rejected_rows(getattr(sources, table), rules, OLTP, F.lit(table), row_id)
+        for table, rules, row_id in [
+            ("airlines", operational.airline_rules(), "airline_id"),
+            ("airports", operational.airport_rules(), "airport_id"),
+        ]
     )
 
 

@@ -30,8 +30,6 @@ _LINES_PER_PIECE = 100_000
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
-_RECORD_COLUMNS = ("file_name", "received_at", "record_no", "raw_record")
-
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Read files that are held whole in a table, as `file_name`, `received_at` and `content`."""
@@ -89,7 +87,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     A line does if an odd number of quotes precedes it. A split cannot know how many lie before it,
     so it counts its records for both cases; one summary row per split then settles which holds.
     """
-    so_far = Window.partitionBy("file_name", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy("file_name", "split").orderBy("place")
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blank = F.col("line").isin("", "\r")
     begun = {f"begun_{n}": F.count_if((F.col("parity") == n) & ~blank).over(so_far) for n in (0, 1)}
     counted = materialize(
@@ -130,13 +129,15 @@ def _assemble_records(lines: DataFrame) -> DataFrame:
     starts = parts.where(~F.col("inside")).select(*record, F.col("line_no").alias("first_line"))
     piece = F.floor((F.col("line_no") - F.col("first_line")) / _LINES_PER_PIECE).alias("piece")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    joined = lookup(parts, starts, record, "line_no").groupBy(*record, "received_at", piece).agg(text.alias("line"))
-    records = union_all([materialize(joined), lines.where(is_whole).withColumn("piece", F.lit(0))])
+    pieces = lookup(parts, starts, record, "line_no").groupBy(*record, "received_at", piece)
+    joined = materialize(pieces.agg(text.alias("line")))
+    records = union_all([joined, lines.where(is_whole).withColumn("piece", F.lit(0))])
     records = records.withColumn("raw_record", F.regexp_replace("line", r"\r\z", ""))
 
     is_header = (F.col("record_no") == 0) & (F.col("piece") == 0)
     layouts = _with_layout(records.where(is_header), F.col("raw_record")).select("file_name", "_layout")
-    return lookup(records.where(~is_header).select(*_RECORD_COLUMNS), materialize(layouts), ["file_name"], "record_no")
+    body = records.where(~is_header).select("file_name", "received_at", "record_no", "raw_record")
+    return lookup(body, materialize(layouts), ["file_name"], "record_no")
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:

@@ -49,6 +49,31 @@ def feed_rules() -> tuple[Rule, ...]:
     )
 
 
+def standardise(
+    feed: DataFrame,
+    missing_tokens: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Rewrite a sender's own spellings in the standard ones, ahead of a load.
+
+    `missing_tokens` are further texts that mean "no value". The formats are Spark datetime patterns,
+    such as `d.M.yyyy`, and are tried in order; text that fits none of them is left as it is.
+    """
+
+    def respelled(column: str, formats: Sequence[str], start: int, length: int) -> Column:
+        def parsed(pattern: str) -> Column:
+            whole_text = {"timestampNTZFormat": pattern, "sep": "\x1f"}
+            return F.from_csv(F.trim(column), "time timestamp_ntz", whole_text)["time"]
+
+        return F.coalesce(*(F.substring(parsed(p).cast("string"), start, length) for p in formats), column)
+
+    present = {name: F.when(~F.col(name).isin(*missing_tokens), F.col(name)) for name in FEED_COLUMNS}
+    standard = {name: respelled(name, time_formats, 12, 8) for name in TIME_COLUMNS}
+    standard["flight_date"] = respelled("flight_date", date_formats, 1, 10)
+    return feed.withColumns(present).withColumns(standard)
+
+
 def valid_rows(feed: DataFrame, rules: Sequence[Rule] | None = None, row_id: str = "src_order") -> DataFrame:
     """The raw feed rows that break no rule, ready to be converted."""
     return compile_separately(spread(feed, row_id).where(passes(rules or feed_rules())))

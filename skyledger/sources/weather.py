@@ -1,6 +1,7 @@
 """Decoding the weather service's JSON answers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,24 @@ from skyledger.operators.evaluation import evaluate_once, spread
 from skyledger.operators.frames import named
 from skyledger.warehouse.schema import MEASURE_TYPES
 
-# WMO weather codes that have a label of their own; every other code is reported as clear.
-CONDITIONS = {
-    2: "Cloudy",
-    3: "Cloudy",
-    45: "Foggy",
-    48: "Foggy",
-    51: "Rain",
-    61: "Rain",
-    63: "Rain",
-    80: "Rain",
-    95: "Thunderstorm",
-}
-DEFAULT_CONDITION = "Clear"
+
+@dataclass(frozen=True)
+class ConditionLabels:
+    """The weather codes that each label stands for, and the label of all other codes."""
+
+    codes: Mapping[str, Sequence[int]]
+    default: str
+
+    def of(self, code: Column) -> Column:
+        """The label of a numeric code."""
+        known = (F.when(code.isin(*codes), label) for label, codes in self.codes.items())
+        return F.coalesce(*known, F.lit(self.default))
+
+
+# The WMO weather codes that the warehouse tells apart; every other code is stored as clear.
+WMO_LABELS = ConditionLabels(
+    {"Cloudy": (2, 3), "Foggy": (45, 48), "Rain": (51, 61, 63, 80), "Thunderstorm": (95,)}, default="Clear"
+)
 
 # The service does not report visibility; the warehouse stores this many kilometres instead.
 ASSUMED_VISIBILITY = 10
@@ -38,11 +44,7 @@ _KEYS = (*MEASURE_KEYS.values(), "weather_code")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_responses(
-    responses: DataFrame,
-    conditions: Mapping[int, str] = CONDITIONS,
-    default_condition: str = DEFAULT_CONDITION,
-) -> DataFrame:
+def decode_responses(responses: DataFrame, labels: ConditionLabels = WMO_LABELS) -> DataFrame:
     """Replace `status_code` and `body` by an `outcome` and, where that is `ok`, the reading.
 
     The other outcomes are `http_error` (no status 200), `bad_body` (not a JSON object holding an
@@ -73,7 +75,7 @@ def decode_responses(
         .otherwise("ok")
     )
     reading = {name: F.col(name) for name in MEASURE_KEYS}
-    reading["weather_condition"] = condition_label(F.col("_code"), conditions, default_condition)
+    reading["weather_condition"] = labels.of(F.col("_code"))
     if_ok = {name: F.when(F.col("outcome") == "ok", value) for name, value in reading.items()}
     return values.withColumn("outcome", outcome).select(*passed, "outcome", *named(if_ok))
 
@@ -83,15 +85,6 @@ def usable_readings(responses: DataFrame) -> DataFrame:
     return decode_responses(responses).where(F.col("outcome") == "ok").drop("outcome")
 
 
-def condition_label(code: Column, conditions: Mapping[int, str], default: str) -> Column:
-    """The label of a numeric weather code."""
-    label = F.lit(default)
-    for name in sorted(set(conditions.values())):
-        codes = [known for known, its_name in conditions.items() if its_name == name]
-        label = F.when(code.isin(codes), name).otherwise(label)
-    return label
-
-
 def _parse_whole_body(body: Column) -> Column:
     """Parse the body as the first item of an array whose second item, its hash, marks the end.
 

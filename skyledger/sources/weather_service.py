@@ -43,7 +43,8 @@ Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
 
 def default_locations(spark: SparkSession) -> DataFrame:
     """`DEFAULT_LOCATIONS` in the shape of the `weather_locations` table."""
-    records = [{"airport_code": code, "lat": lat, "lon": lon} for code, (lat, lon) in DEFAULT_LOCATIONS.items()]
+    places = DEFAULT_LOCATIONS.items()
+    records = [{"airport_code": code, "lat": lat, "lon": lon} for code, (lat, lon) in places]
     return from_records(spark, records, SCHEMAS["weather_locations"])
 
 

@@ -2,15 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.punctuality import is_confirmed
 from skyledger.operators.concurrency import concurrently
 from skyledger.operators.joins import lookup
+from skyledger.sources.tables import SCHEMAS
 from skyledger.storage.merged_table import DAYS_PER_PARTITION, MergedTable, by_days, by_id_blocks
 from skyledger.storage.scratch import Scratch
-from skyledger.sources.tables import SCHEMAS
 from skyledger.streaming.job import STREAM, StreamJob
 
 # A day closes with the first booking that is dated this many days after it.
@@ -89,20 +89,19 @@ class DailyBookingClose(StreamJob):
             )
 
     def result(self) -> DataFrame:
-        return self.days.read().withColumn("closed", _closed_by().isNotNull()).drop("first_id")
+        days = self.days.read().drop("first_id")
+        latest = days.agg(F.max("booking_date")).scalar()
+        return days.withColumn("closed", F.datediff(latest, "booking_date") >= DAYS_UNTIL_CLOSE)
 
     def _closings(self, batch: DataFrame) -> DataFrame:
         """For each day seen so far, the id of the booking that closes it, if there is one yet."""
         stored = self.days.read().select("booking_date", "first_id")
         seen = stored.union(batch.select("booking_date", "booking_id").dropna())
         days = seen.groupBy("booking_date").agg(F.min("first_id").alias("first_id"))
-        return days.select("booking_date", _closed_by().alias("closed_by"))
-
-
-def _closed_by() -> Column:
-    """Over a table with one row per calendar day: the first booking dated late enough to close it."""
-    latest_first = Window.orderBy(F.unix_date("booking_date").desc())
-    return F.min("first_id").over(latest_first.rangeBetween(Window.unboundedPreceding, -DAYS_UNTIL_CLOSE))
+        # One row per calendar day is left, so a single window holds them all.
+        latest_first = Window.orderBy(F.unix_date("booking_date").desc())
+        closing_days = latest_first.rangeBetween(Window.unboundedPreceding, -DAYS_UNTIL_CLOSE)
+        return days.select("booking_date", F.min("first_id").over(closing_days).alias("closed_by"))
 
 
 def _sum_flights(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Reading the star: facts resolved through their dimensions, and ad hoc SQL."""
 
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.warehouse.schema import (
     DIM_AIRLINE,
@@ -13,6 +17,7 @@ from skyledger.warehouse.schema import (
     DIM_WEATHER,
     FACT_FLIGHT,
     STAR,
+    Table,
 )
 from skyledger.warehouse.store import Warehouse
 
@@ -62,6 +67,13 @@ def flight_details(warehouse: Warehouse, weather: bool = True) -> DataFrame:
     return _with_airports(warehouse, facts, "flight_key").withColumnRenamed("full_date", "flight_date")
 
 
+def rows_per_source(warehouse: Warehouse, tables: Iterable[Table] = STAR) -> Counter[tuple[str, str]]:
+    """How many stored rows each source has inserted, by table name and source."""
+    origins = union_all(warehouse.read(table).withColumn("name", F.lit(table.name)) for table in tables)
+    counts = origins.groupBy("name", "source").count().collect()
+    return Counter({(name, source): rows for name, source, rows in counts})
+
+
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a Spark SQL query in which the star's six tables go by their own names.
 

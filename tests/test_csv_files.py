@@ -77,15 +77,15 @@ class TestLargeFiles:
 
 def test_a_folder_loads_once_and_quarantines_by_file_and_record(spark, warehouse, tmp_path):
     header = "flight_number,flight_date,airline_code,airline_name,origin_airport,destination_airport\n"
-    files = [
-        ("b+early 100%.csv", at("2024-01-01"), header + "007,2024-01-01,XA,Xenon,AAA,BBB\n008,2024-01-01\n"),
-        ("a late.csv", at("2024-01-02"), header + "007,2024-01-02,XA,Xenon,AAA,BBB\n009,soon,XA,Xenon,AAA,BBB"),
-    ]
+    early = header + "007,2024-01-01,XA,Xenon,AAA,BBB\n008,2024-01-01\n"
+    late = header + "007,2024-01-02,XA,Xenon,AAA,BBB\n009,soon,XA,Xenon,AAA,BBB"
+    files = [("b+early 100%.csv", at("2024-01-01"), early), ("a late.csv", at("2024-01-02"), late)]
     folder = _write_folder(tmp_path / "drops", files)
     first, again = load_csv_folder(warehouse, folder), load_csv_folder(warehouse, folder)
     assert (first.rows_read, first.rejected, first.skipped_duplicate, first.inserted) == (4, 2, 1, 1)
     assert (again.skipped_stored, again.inserted) == (2, 0)
-    assert rows_of(flight_details(warehouse), "flight_number", "date_key", "weather_key") == [("007", 20240101, None)]
+    stored = rows_of(flight_details(warehouse), "flight_number", "date_key", "weather_key")
+    assert stored == [("007", 20240101, None)]
     set_aside = rows_of(warehouse.read(QUARANTINE), "source_file", "source_row", "violations.violation")
     assert [(file, row, reasons[-1]) for file, row, reasons in set_aside] == [
         ("a late.csv", 2, "unreadable"),

@@ -28,7 +28,8 @@ def test_distinct_passengers(spark, data_dir):
                AND airline_id IS NOT NULL AND scheduled_departure IS NOT NULL
              GROUP BY airline_id, ROLLUP (month)"""
     expected = {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in run_in_duckdb(sql, data_dir)[1]}
-    assert {row[:3]: row[3] for row in rows_of(queries.approx_distinct_passengers(spark, data_dir))} == expected
+    estimates = rows_of(queries.approx_distinct_passengers(spark, data_dir))
+    assert {row[:3]: row[3] for row in estimates} == expected
 
 
 def test_sketches_of_separate_deliveries_combine(messy):
@@ -84,7 +85,8 @@ def test_booking_heavy_hitters(spark, data_dir):
 
 def test_heavy_hitters_among_more_ids_than_the_sketch_holds(spark):
     place = F.col("id") % 10_000
-    ids = spark.range(1_000_000).select(F.when(place < 20, -1).when(place < 29, -2).otherwise(F.col("id")).alias("n"))
+    value = F.when(place < 20, -1).when(place < 29, -2).otherwise(F.col("id"))
+    ids = spark.range(1_000_000).select(value.alias("n"))
     assert rows_of(heavy_hitters(ids, ["n"])) == [("n", -1, pytest.approx(2000, abs=1000), 1_000_000)]
 
 
@@ -96,7 +98,8 @@ def test_stratified_sample(spark, data_dir):
     sample = rows_of(queries.stratified_flight_sample(spark, data_dir))
     quota = {airline: math.ceil(size / 20) for airline, size in strata.items()}
     assert Counter(row[1:] for row in set(sample)) == {
-        (airline, size, quota[airline], size / quota[airline]): quota[airline] for airline, size in strata.items()
+        (airline, size, quota[airline], size / quota[airline]): quota[airline]
+        for airline, size in strata.items()
     }
     mean_place = sum(places[row[:2]] for row in sample) / len(sample)
     assert mean_place == pytest.approx(0.5, abs=1.5 / math.sqrt(len(sample)))

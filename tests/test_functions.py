@@ -115,7 +115,8 @@ def test_flags(read):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(read):
-    cases = {"\t a b\xa0\n": "a b", "\u3000é\u2003": "é", "~x": "~x", "  ": "", "\u200bx": "\u200bx", None: None}
+    cases = {"\t a b\xa0\n": "a b", "\u3000é\u2003": "é", "~x": "~x", "  ": ""}
+    cases |= {"\u200bx": "\u200bx", None: None}
     assert read(cases, text.strip) == cases
 
 

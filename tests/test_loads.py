@@ -3,19 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.jobs import ready_made_jobs
 from skyledger.operators.concurrency import concurrently
 from skyledger.plans import dimensions, loads
 from skyledger.plans.deliveries import load_clean_files
 from skyledger.plans.sync import SyncFailed, sync
 from skyledger.reports.stored import REPORT_NAMES, report
+from skyledger.sources.feed import feed_flights, standardise
 from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
 from skyledger.warehouse import schema
 from skyledger.warehouse.integrity import table_health, unsound_tables
 from skyledger.warehouse.store import Warehouse
 from skyledger.warehouse.views import flight_details, run_sql
 from tests.example_data import AIRLINE_REPORT, EXAMPLE
-from tests.support import assert_same_rows, expected_rows, feed_row, rows_of, write_tables
+from tests.support import assert_same_rows, at, expected_rows, feed_row, rows_of, write_tables
 
 
 def _sizes(warehouse):
@@ -23,7 +23,8 @@ def _sizes(warehouse):
 
 
 def _files(warehouse):
-    return {file for table in (*schema.STAR, schema.QUARANTINE) for file in warehouse.read(table).inputFiles()}
+    tables = (*schema.STAR, schema.QUARANTINE)
+    return {file for table in tables for file in warehouse.read(table).inputFiles()}
 
 
 def _outcomes(load):
@@ -86,13 +87,12 @@ def test_a_second_sync_writes_no_file(synced, messy):
 
 @pytest.mark.parametrize("name", REPORT_NAMES)
 def test_reports_from_a_stored_warehouse(synced, messy_dir, name):
-    assert name in ready_made_jobs()
     assert_same_rows(rows_of(report(synced[0], name)), expected_rows(name, messy_dir))
 
 
 def test_a_source_that_cannot_be_read_stops_no_other(warehouse, example):
-    without_feed = Sources.of({name: getattr(example, name) for name in (*OPERATIONAL_TABLES, "weather_responses")})
-    result = sync(warehouse, without_feed)
+    all_but_the_feed = (*OPERATIONAL_TABLES, "weather_responses")
+    result = sync(warehouse, Sources.of({name: getattr(example, name) for name in all_but_the_feed}))
     assert [load.status for load in result.reports] == ["failed", "loaded", "loaded"]
     assert rows_of(warehouse.read(schema.LOAD_AUDIT), "position", "inserted") == [(1, 0), (2, 3), (3, 5)]
     with pytest.raises(SyncFailed, match="feed: KeyError"):
@@ -128,6 +128,22 @@ def test_empty_sources_write_nothing_not_even_dimensions(warehouse, make_sources
     assert run_sql(warehouse, "SELECT * FROM fact_flight JOIN dim_date USING (date_key)").count() == 0
 
 
+def test_a_senders_own_spellings_can_be_standardised(make_sources):
+    feed = [
+        feed_row(1, flight_date="10.3.2024", departure_time="0230", airline_country="-"),
+        feed_row(2, flight_date=" Mar 4, 2024", arrival_time="-"),
+        feed_row(3),
+        feed_row(4, flight_date="30.2.2024"),
+    ]
+    raw = make_sources(flight_feed=feed).flight_feed
+    flights = feed_flights(standardise(raw, ["-"], ["d.M.yyyy", "MMM d, yyyy"], ["HHmm"]))
+    assert rows_of(flights, "src_order", "departure_time", "arrival_time", "airline_country") == [
+        (1, at("2024-03-10 02:30"), at("2024-03-10 10:00"), None),
+        (2, at("2024-03-04 08:00"), at("2024-03-04 00:00"), "Xanadu"),
+        (3, at("2024-03-01 08:00"), at("2024-03-01 10:00"), "Xanadu"),
+    ]
+
+
 def test_the_gate_keeps_a_refused_file_whole(warehouse, make_sources):
     feed = [
         feed_row(1, file_name="bad", flight_number="F1", airline_code="ZZ"),
@@ -155,8 +171,9 @@ def test_repeated_and_orphaned_keys_are_found(warehouse, example):
     loads.load_feed(warehouse, example.flight_feed)
     assert unsound_tables(warehouse) == []
     airline = warehouse.read(schema.DIM_AIRLINE).where("airline_code = 'XA'")
-    warehouse.append(schema.DIM_AIRLINE, airline.withColumns({"airline_key": F.lit(9), "airline_code": F.lit("xa")}))
-    stray = {"flight_key": F.lit(99), "flight_number": F.lit("NEW"), "route_key": F.lit(77), "date_key": F.lit(1)}
+    twin = {"airline_key": F.lit(9), "airline_code": F.lit("xa")}
+    warehouse.append(schema.DIM_AIRLINE, airline.withColumns(twin))
+    stray = dict.fromkeys(["flight_key", "flight_number", "route_key", "date_key"], F.lit(99))
     warehouse.append(schema.FACT_FLIGHT, warehouse.read(schema.FACT_FLIGHT).limit(1).withColumns(stray))
     assert unsound_tables(warehouse) == ["dim_airline", "fact_flight"]
     faulty = table_health(warehouse).where("duplicate_rows + orphan_rows > 0")

@@ -60,7 +60,7 @@ def test_replayed_late_changes_count_nothing_twice(spark, messy, tmp_path):
     assert rows_of(table.read()) == state
 
 
-def test_summary_and_mart_touch_only_the_periods_that_changed(spark, warehouse, example, make_sources, tmp_path):
+def test_summary_and_mart_touch_only_changed_periods(spark, warehouse, example, make_sources, tmp_path):
     summary, mart = daily_summary(spark, str(tmp_path / "summary"), partition_days=1), str(tmp_path / "mart")
     refresh_summary(summary, warehouse, 1)
     assert export_mart(warehouse, mart) == 4

@@ -27,7 +27,8 @@ GIVEN_COLUMNS = {
         WHERE scheduled_departure >= '2024-03-01'""",
     "flight_duration_model": f"""
         SELECT flight_id, if(duration > 0, duration, NULL) FROM ({cross_check_sql("flight_outcomes")})
-        WHERE scheduled_departure >= '2024-03-01' AND departure_airport_id + arrival_airport_id IS NOT NULL""",
+        WHERE scheduled_departure >= '2024-03-01'
+          AND departure_airport_id IS NOT NULL AND arrival_airport_id IS NOT NULL""",
     "passenger_count_imputation": f"""
         SELECT f.flight_number, f.airline_code, o.passenger_count
         FROM ({cross_check_sql("feed_winners")}) f LEFT JOIN ({cross_check_sql("oltp_warehouse_load")}) o
@@ -46,7 +47,8 @@ def sample(spark, sample_dir):
 
 
 def area_under_curve(labelled_scores):
-    positives, negatives = (np.sort([s for label, s in labelled_scores if label == side]) for side in (True, False))
+    positives = [score for label, score in labelled_scores if label]
+    negatives = sorted(score for label, score in labelled_scores if not label)
     outranked = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
     return outranked.mean() / 2 / len(negatives)
 
@@ -70,13 +72,12 @@ def test_late_departures(sample, tmp_path):
 def test_cancellation_risk_learns_from_earlier_weather_but_not_from_the_outcome(make_sources, tmp_path):
     times = [at("2024-01-01") + timedelta(hours=7 * n) for n in range(300)]
     stormy = [n % 5 == 0 for n in range(300)]
-    cancelled = [storm if time.date() < CUTOFF else n % 2 == 0 for n, (time, storm) in enumerate(zip(times, stormy))]
+    cancelled = [stormy[n] if times[n].date() < CUTOFF else n % 2 == 0 for n in range(300)]
+    bodies = [f'{{"current": {{"weather_code": {95 if storm else 0}}}}}' for storm in stormy]
     sources = make_sources(
         airports=[(1, "AAA")],
         flights=[(n, None, 1, 1, 2, times[n], None, None, "CANCELLED" * cancelled[n]) for n in range(300)],
-        weather_responses=[
-            (n, "AAA", times[n], 200, f'{{"current": {{"weather_code": {95 * stormy[n]}}}}}') for n in range(300)
-        ],
+        weather_responses=[(n, "AAA", times[n], 200, bodies[n]) for n in range(300)],
     )
     scored = rows_of(risks.cancellation_risk(sources, CUTOFF, str(tmp_path)).predictions, "flight_id", "risk")
     assert area_under_curve([(stormy[n], risk) for n, risk in scored]) == 1
@@ -107,8 +108,8 @@ def test_a_steady_weekly_schedule_is_forecast_exactly(make_sources, tmp_path):
 
 
 def test_without_training_flights(spark, tmp_path):
-    tables = {"flight_feed": [feed_row(1, flight_number="F1")], "flights": [(1, "F1", 1, 1, 2, at("2024-03-05"))]}
-    data_dir = write_tables(tmp_path, tables)
+    feed, flights = [feed_row(1, flight_number="F1")], [(1, "F1", 1, 1, 2, at("2024-03-05"))]
+    data_dir = write_tables(tmp_path, {"flight_feed": feed, "flights": flights})
     assert rows_of(queries.late_departure_classifier(spark, data_dir)) == [("F1", 20240301, False, 0.5)]
     assert rows_of(queries.cancellation_risk_model(spark, data_dir)) == [(1, False, 0.5)]
     assert rows_of(queries.flight_duration_model(spark, data_dir)) == [(1, None, None)]
@@ -118,7 +119,8 @@ def test_without_training_flights(spark, tmp_path):
 def test_weather_regimes(spark, sample, tmp_path):
     members = find_regimes(feed_flights(sample.flight_feed), str(tmp_path))
     rows = np.array(rows_of(members), dtype=float)
-    points, regime = (rows[:, :4] - rows[:, :4].mean(axis=0)) / rows[:, :4].std(axis=0), rows[:, 4].astype(int)
+    measures, regime = rows[:, :4], rows[:, 4].astype(int)
+    points = (measures - measures.mean(axis=0)) / measures.std(axis=0)
     centres = np.array([points[regime == number].mean(axis=0) for number in range(5)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert np.allclose(rows[:, 5], distances[np.arange(len(rows)), regime])
@@ -128,6 +130,7 @@ def test_weather_regimes(spark, sample, tmp_path):
 
 
 def test_regimes_of_few_members_with_constant_measures(spark, tmp_path):
-    feed = [feed_row(1), feed_row(2, temperature="20.001"), feed_row(3, temperature="5"), feed_row(4, rainfall="?")]
+    feed = [feed_row(1), feed_row(2, temperature="20.001")]
+    feed += [feed_row(3, temperature="5"), feed_row(4, rainfall="?")]
     rows = rows_of(queries.weather_regime_clusters(spark, write_tables(tmp_path, {"flight_feed": feed})))
     assert [(row[0], row[4], row[5]) for row in rows] == [(5, 0, 0.0), (20, 1, 0.0)]

@@ -16,7 +16,7 @@ def chain_dir(tmp_path_factory):
     legs = [(n, n + 1, start + 2 * n * hop, start + (2 * n + 1) * hop) for n in range(7)]
     legs += [(0, 5, start, start + 40 * hop), (0, 20, start - hop, start), (30, 3, start, start + hop)]
     legs += [(1, 21, start + 2 * hop - timedelta(seconds=1), start + 3 * hop), (2, 2, start, start + hop)]
-    flights = [(n, None, 1, origin, destination, None, *times) for n, (origin, destination, *times) in enumerate(legs)]
+    flights = [(n, None, 1, *leg[:2], None, *leg[2:]) for n, leg in enumerate(legs)]
     return write_tables(tmp_path_factory.mktemp("chain"), {"flights": flights})
 
 

@@ -26,12 +26,12 @@ def _skewed(spark, rows):
 
 def _timed(spark, seed, count):
     draw = Random(seed)
-    rows = [
-        (n, draw.choice([0, 0, 1, None]), at("1969-12-31") + draw.randrange(150) * HOUR / 3, draw.randrange(50))
-        for n in range(count)
-    ]
-    rows = [(n, key, time + draw.choice([0, 0, 1, -1]) * INSTANT, value or None) for n, key, time, value in rows]
-    records = [{"id": n, "key": key, "time": time.isoformat(), "value": value} for n, key, time, value in rows]
+
+    def time():
+        return at("1969-12-31") + draw.randrange(150) * HOUR / 3 + draw.choice([0, 0, 1, -1]) * INSTANT
+
+    rows = [(n, draw.choice([0, 0, 1, None]), time(), draw.randrange(50) or None) for n in range(count)]
+    records = [{"id": n, "key": key, "time": t.isoformat(), "value": value} for n, key, t, value in rows]
     return rows, from_records(spark, records, "id int, key int, time timestamp_ntz, value int")
 
 
@@ -99,7 +99,8 @@ def test_nearest_event_equals_brute_force(spark, nearest, farthest):
     low, high = sorted([nearest, farthest])
     expected = []
     for n, key, time, _ in asking:
-        near = [(abs(t - time), e) for e, k, t, _ in happening if k == key is not None and low <= t - time <= high]
+        offsets = [(t - time, event) for event, k, t, _ in happening if key is not None and k == key]
+        near = [(abs(offset), event) for offset, event in offsets if low <= offset <= high]
         expected.append((n, min(near)[1] if near else None))
     assert rows_of(found, "id", "event") == expected
 
@@ -121,7 +122,8 @@ def test_events_in_range_equal_brute_force(spark, start, end):
     )
     summaries = dict(found.select("id", "seen").collect())
     for n, key, time, _ in asking:
-        inside = [(t, v) for _, k, t, v in happening if k == key is not None and start <= t - time <= end]
+        same_key = [(t, v) for _, k, t, v in happening if key is not None and k == key]
+        inside = [(t, v) for t, v in same_key if start <= t - time <= end]
         times = [*sorted(t for t, _ in inside), None]
         highest = max((v for _, v in inside if v), default=None)
         assert summaries[n] == ((len(inside), times[0], times[1], highest) if inside else None)
@@ -139,6 +141,5 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 
 def test_roots_of_a_deep_tree(spark):
-    links = spark.range(700).select(F.col("id").alias("node"), F.when(F.col("id") > 1, F.col("id") - 2).alias("parent"))
-    traced = graph.tree_roots(links)
+    traced = graph.tree_roots(spark.range(700).selectExpr("id AS node", "if(id > 1, id - 2, NULL) AS parent"))
     assert rows_of(traced, "node", "root", "depth") == [(n, n % 2, n // 2) for n in range(700)]

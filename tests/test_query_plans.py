@@ -37,13 +37,15 @@ def test_a_report_without_passengers_reads_no_bookings(spark, messy_dir):
 
 
 def test_scans_read_only_what_is_needed(spark, messy, messy_dir):
-    assert "struct<flight_id:bigint,booking_status:string>" in plan_of(JOBS["oltp_flight_extract"](spark, messy_dir))
+    extract = JOBS["oltp_flight_extract"](spark, messy_dir)
+    assert "struct<flight_id:bigint,booking_status:string>" in plan_of(extract)
     delivery = split_deliveries(messy.flight_feed, ["2024-01-01"])[0]
     assert re.search(r"PushedFilters: .*LessThan\(received_at", plan_of(feed_flights(delivery)))
 
 
 @pytest.mark.parametrize(
-    "name", ["feed", "feed_csv_scan", "feed_coercion_report", "weather_response_decode", "weather_delay_correlation"]
+    "name",
+    ["feed", "feed_csv_scan", "feed_coercion_report", "weather_response_decode", "weather_delay_correlation"],
 )
 def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, messy, messy_dir, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -45,7 +45,8 @@ def test_figures_count_a_retried_task_once(spark):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("a made-up executor failure")
 
-    saved = Scratch(spark).save(spark.range(1000).mapInArrow(lose_first_attempt, "id bigint"), total=F.sum("id"))
+    shaky = spark.range(1000).mapInArrow(lose_first_attempt, "id bigint")
+    saved = Scratch(spark).save(shaky, total=F.sum("id"))
     assert (saved.count, saved.metrics["total"], saved.rows.count()) == (1000, 499_500, 1000)
 
 

@@ -5,7 +5,7 @@ import urllib.request
 from decimal import Decimal
 from urllib.error import HTTPError
 
-from skyledger.sources.weather import decode_responses
+from skyledger.sources.weather import ConditionLabels, decode_responses
 from skyledger.sources.weather_service import fetch_weather, http_transport
 from tests.support import at, rows_of
 
@@ -38,7 +38,7 @@ def test_unusable_answers_say_why(make_sources):
 
 def test_condition_labels_can_be_replaced(make_sources):
     bodies = ['{"current": {"weather_code": 71}}', '{"current": {"weather_code": 61}}']
-    decoded = _decode(make_sources, bodies, conditions={71: "Snow"}, default_condition="Other")
+    decoded = _decode(make_sources, bodies, labels=ConditionLabels({"Snow": [71]}, "Other"))
     assert [row[-1] for row in decoded] == ["Snow", "Other"]
 
 

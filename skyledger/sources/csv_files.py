@@ -2,34 +2,33 @@
 
 Spark's CSV reader binds columns by position and cannot tell a short record from one with empty
 fields, so the files are taken apart with regular expressions instead. Double quotes may enclose a
-field, which can then hold commas, line breaks and doubled quotes; backslashes are ordinary.
+field, which can then hold commas, line breaks and doubled quotes. Backslashes are ordinary, and so is
+a quote in the middle of a field.
 
 Both readers return `file_name`, `received_at`, `record_no` (from 1 in each file), the 17 feed
 columns as text with missing tokens as null, `malformed` (the record is wider or narrower than its
-header) and the `raw_record`.
+header) and, only where it is, the `raw_record`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import wall_clock
 from skyledger.functions.text import null_if_missing
-from skyledger.operators.evaluation import compile_separately, evaluate_once
-from skyledger.operators.frames import union_all
+from skyledger.operators.evaluation import evaluate_once
 from skyledger.operators.joins import lookup
+from skyledger.sources.csv_splits import assemble_records
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.storage.scratch import materialize
 
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
-_BYTE_ORDER_MARK = "\\A\ufeff"
-
-# A quote that is never closed would join all the remaining lines of a file into one value. A
-# record is therefore handed on in pieces of at most this many lines; none of its text is lost.
-_LINES_PER_PIECE = 100_000
-
 WHOLE_FILE_BYTES = 16 * 2**20
 
+_QUOTED = r'(?:"[^"]*+"?)*+'
+_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_COMMA_AND_FIELD = rf",({_QUOTED}[^,]*+)"
+_BYTE_ORDER_MARK = "\\A\ufeff"
+
 
 def read_documents(files: DataFrame) -> DataFrame:
     """Read files that are held whole in a table, as `file_name`, `received_at` and `content`."""
@@ -51,17 +50,16 @@ def read_folder(
     lines = large.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    documents = small.select(*_file_columns(), F.col("value").alias("content"))
-    return _bind(_split_documents(documents).unionByName(_assemble_records(_number_records(lines))))
+    records = _split_documents(small.select(*_file_columns(), F.col("value").alias("content")))
+    return _bind(records if lines.isEmpty() else records.unionByName(_split_large_files(lines)))
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add to whole files the column names in their `header`; null for a file without any record."""
     first = F.regexp_substr(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD))
-    return evaluate_once(files, header=F.transform(_fields(first), _unquote))
+    return evaluate_once(files, header=_fields(first))
 
 
 def _file_columns() -> list[Column]:
@@ -81,93 +79,36 @@ def _split_documents(files: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") > 0)
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give lines their `line_no`, their `record_no`, and whether they begin `inside` a quoted field.
-
-    A line does if an odd number of quotes precedes it. A split cannot know how many lie before it,
-    so it counts its records for both cases; one summary row per split then settles which holds.
-    """
-    in_split = Window.partitionBy("file_name", "split").orderBy("place")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blank = F.col("line").isin("", "\r")
-    begun = {f"begun_{n}": F.count_if((F.col("parity") == n) & ~blank).over(so_far) for n in (0, 1)}
-    counted = materialize(
-        lines.withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
-        .withColumn("parity", (F.sum("odd").over(so_far) - F.col("odd")) % 2)
-        .withColumns({**begun, "lines": F.count("*").over(so_far)})
-    )
-
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    begun_here = F.when(F.col("entry_parity") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
-    entries = (
-        counted.groupBy("file_name", "split")
-        .agg(F.sum("odd").alias("odd"), *(F.max(name).alias(name) for name in (*begun, "lines")))
-        .withColumn("entry_parity", F.zeroifnull(F.sum("odd").over(earlier)) % 2)
-        .select(
-            "file_name",
-            "split",
-            "entry_parity",
-            F.zeroifnull(F.sum(begun_here).over(earlier)).alias("begun_before"),
-            F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
-        )
-    )
-    numbered = counted.join(materialize(entries), ["file_name", "split"]).withColumns(
-        {
-            "line_no": F.col("lines_before") + F.col("lines"),
-            "record_no": F.col("begun_before") + begun_here - 1,
-            "inside": F.col("parity") != F.col("entry_parity"),
-        }
-    )
-    return numbered.where(F.col("inside") | ~blank)
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Records with their file's `_layout`. Only those of several lines go through a shuffle."""
-    record = ["file_name", "record_no"]
-    is_whole = ~F.col("inside") & (F.col("odd") == 0)
-    parts = lines.where(~is_whole)
-    starts = parts.where(~F.col("inside")).select(*record, F.col("line_no").alias("first_line"))
-    piece = F.floor((F.col("line_no") - F.col("first_line")) / _LINES_PER_PIECE).alias("piece")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    pieces = lookup(parts, starts, record, "line_no").groupBy(*record, "received_at", piece)
-    joined = materialize(pieces.agg(text.alias("line")))
-    records = union_all([joined, lines.where(is_whole).withColumn("piece", F.lit(0))])
-    records = records.withColumn("raw_record", F.regexp_replace("line", r"\r\z", ""))
-
+def _split_large_files(lines: DataFrame) -> DataFrame:
+    records = assemble_records(lines)
     is_header = (F.col("record_no") == 0) & (F.col("piece") == 0)
     layouts = _with_layout(records.where(is_header), F.col("raw_record")).select("file_name", "_layout")
-    body = records.where(~is_header).select("file_name", "received_at", "record_no", "raw_record")
-    return lookup(body, materialize(layouts), ["file_name"], "record_no")
+    return lookup(records.where(~is_header).drop("piece"), materialize(layouts), ["file_name"], "record_no")
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
     """Add `_layout`: the header's width and the place of each feed column in it, or -1."""
-    named = evaluate_once(rows, _names=F.transform(_fields(header), _unquote))
-    places = [(F.array_position("_names", name) - 1).cast("int") for name in FEED_COLUMNS]
-    layout = F.struct(F.size("_names").alias("width"), F.array(*places).alias("places"))
-    return named.withColumn("_layout", layout)
+    named = evaluate_once(rows, _names=_fields(header))
+    places = [(F.array_position("_names", name) - 1).cast("int").alias(name) for name in FEED_COLUMNS]
+    return named.withColumn("_layout", F.struct(F.size("_names").alias("width"), *places))
 
 
 def _bind(records: DataFrame) -> DataFrame:
-    split = evaluate_once(records, _fields=_fields(F.col("raw_record")))
-    picked = {
-        name: F.get("_fields", F.col("_layout.places")[n]) for n, name in enumerate(FEED_COLUMNS)
-    }
-    unquoted = compile_separately(split.withColumns(picked)).withColumns(
-        {name: _unquote(F.col(name)) for name in FEED_COLUMNS}
-    )
-    return unquoted.select(
+    malformed = F.size("_fields") != F.col("_layout.width")
+    return evaluate_once(records, _fields=_fields(F.col("raw_record"))).select(
         "file_name",
         "received_at",
         F.col("record_no").cast("bigint"),
-        *(null_if_missing(F.col(name)).alias(name) for name in FEED_COLUMNS),
-        (F.size("_fields") != F.col("_layout.width")).alias("malformed"),
-        "raw_record",
+        *(null_if_missing(F.get("_fields", F.col("_layout")[name])).alias(name) for name in FEED_COLUMNS),
+        malformed.alias("malformed"),
+        F.when(malformed, F.col("raw_record")).alias("raw_record"),
     )
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
+    """A record's fields without their quotes. Most records have none, and are simply cut at commas."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -55,7 +55,10 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:

@@ -5,6 +5,7 @@ import io
 import os
 from collections import defaultdict
 from datetime import timezone
+from random import Random
 
 import pytest
 
@@ -20,6 +21,11 @@ from skyledger.warehouse.views import flight_details
 from tests.support import assert_same_rows, at, expected_rows, rows_of, run_in_duckdb, settings, write_tables
 
 SCANNED = ("file_name", "record_no", *FEED_COLUMNS, "malformed")
+TINY_SPLITS = {
+    "spark.sql.files.minPartitionNum": "60",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+}
 
 
 def _files(data_dir):
@@ -69,11 +75,20 @@ class TestLargeFiles:
     @pytest.mark.parametrize("whole_file_bytes", [0, 3000])
     def test_records_survive_being_cut_into_splits(self, spark, messy_dir, tmp_path, whole_file_bytes):
         folder = _write_folder(tmp_path / "drops", _files(messy_dir))
-        tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
-        with settings(spark, tiny_splits):
+        with settings(spark, TINY_SPLITS):
             records = read_folder(spark, folder, whole_file_bytes=whole_file_bytes)
         assert_same_rows(rows_of(records, *SCANNED), list(_records(_files(messy_dir))))
 
+    def test_long_quoted_fields_and_stray_quotes(self, spark, make_sources, tmp_path):
+        draw = Random(1)
+        fields = ["", "a", '5" disk', 'x"', '""', '"\n"', '"a\n,"', '",\n""\n"', '"' + "line\n\n" * 30 + '"']
+        lines = [",".join(draw.choices(fields, k=draw.randrange(4))) for _ in range(150)]
+        files = [("odd.csv", at("2024-01-01"), "\n".join(["flight_number,airline_name", *lines]))]
+        with settings(spark, TINY_SPLITS):
+            records = read_folder(spark, _write_folder(tmp_path / "drops", files), whole_file_bytes=0)
+        for reading in (records, read_documents(make_sources(feed_drops=files).feed_drops)):
+            assert_same_rows(rows_of(reading, *SCANNED), list(_records(files)))
+
 
 def test_a_folder_loads_once_and_quarantines_by_file_and_record(spark, warehouse, tmp_path):
     header = "flight_number,flight_date,airline_code,airline_name,origin_airport,destination_airport\n"

@@ -69,8 +69,9 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def _is_large(text: Column, digits: int) -> Column:
-    """A cheap screen for numbers that have an exponent, or that many digits before the point."""
-    return has_form(text, rf"(?=[+-]?\d{{{digits}}}|[^eE]*+[eE])(?:{_CASTABLE})")
+    """Whether text is a number with an exponent, or that long before its point: a cheap screen."""
+    is_long = F.octet_length(F.substring_index(text, ".", 1)) >= digits
+    return (is_long | text.contains("e") | text.contains("E")) & has_form(text, _CASTABLE)
 
 
 def _truncate(number: Column) -> Column:

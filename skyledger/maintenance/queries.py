@@ -1,5 +1,7 @@
 """The maintenance tasks as ready-made jobs over a folder of source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.maintenance import late_changes, repairs
@@ -7,7 +9,7 @@ from skyledger.maintenance.corrections import corrected_flights, merge_correctio
 from skyledger.maintenance.daily_summary import daily_summary, refresh_summary
 from skyledger.maintenance.name_history import name_history
 from skyledger.maintenance.weather_backfill import with_departure_weather
-from skyledger.plans.deliveries import split_deliveries
+from skyledger.plans.deliveries import load_deliveries, split_deliveries
 from skyledger.plans.loads import load_feed
 from skyledger.plans.queries import DELIVERY_CUTOFFS, airport_warehouse
 from skyledger.sources.tables import Sources
@@ -70,7 +72,5 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     summary = daily_summary(spark, scratch_path(spark, "daily_summary"))
     deliveries = split_deliveries(Sources.parquet(spark, data_dir).flight_feed, DELIVERY_CUTOFFS)
-    for number, delivery in enumerate(deliveries, start=1):
-        load_feed(warehouse, delivery)
-        refresh_summary(summary, warehouse, number)
+    load_deliveries(warehouse, deliveries, after_each=partial(refresh_summary, summary, warehouse))
     return summary.read()

@@ -12,7 +12,7 @@ from skyledger.operators.ordered import with_preceding
 from skyledger.operators.timeline import INSTANT, events_in_range, nearest_event
 from skyledger.sources.operational import ROUTE_IDS, with_cancellation, with_passengers
 from skyledger.sources.tables import Sources
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import materialize_all
 
 
 def onward_flights(
@@ -83,7 +83,8 @@ def transfers(
         *order, *ROUTE_IDS, "actual_departure", "actual_arrival", "cancelled_flag"
     )
     seats = sources.bookings.where(is_confirmed()).select("passenger_id", "flight_id").dropna()
-    legs = lookup(seats.distinct(), materialize(flights), ["flight_id"], "passenger_id", "inner")
+    seats, flights = materialize_all(seats.distinct(), flights)
+    legs = lookup(seats, flights, ["flight_id"], "passenger_id", "inner")
     leg = F.struct(*order, "arrival_airport_id", "actual_arrival", "cancelled_flag")
     paired = with_preceding(legs, ["passenger_id"], order, maxima={"inbound": leg})
 

@@ -11,7 +11,7 @@ from skyledger.functions.temporal import epoch_micros, month_key
 from skyledger.operators.frames import named, one_row_each
 from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.operators.ordered import with_preceding
-from skyledger.operators.timeline import INSTANT, events_in_range
+from skyledger.operators.timeline import sliding_counts
 from skyledger.sources.operational import airport_lookups, not_cancelled, with_passengers
 from skyledger.sources.tables import Sources
 
@@ -71,22 +71,11 @@ def peak_hours(flights: DataFrame, length: timedelta = timedelta(minutes=60)) ->
         {"airport_id": F.col("departure_airport_id"), "time": F.col("actual_departure")},
         {"airport_id": F.col("arrival_airport_id"), "time": F.col("actual_arrival")},
     )
-    movements = flights.select("flight_id", both_ends).dropna()
-    loaded = events_in_range(
-        movements,
-        movements,
-        ["airport_id"],
-        row_id="flight_id",
-        row_time="time",
-        event_time="time",
-        start=timedelta(0),
-        end=length - INSTANT,
-        name="load",
-    )
-    return loaded.groupBy("airport_id", F.col("time").cast("date").alias("movement_date")).agg(
-        F.count("*").alias("movements"),
-        F.max("load.count").alias("peak_movements"),
-        F.min_by("time", F.struct(-F.col("load.count"), "time")).alias("peak_start"),
+    instants = sliding_counts(flights.select(both_ends), ["airport_id"], "time", length)
+    return instants.groupBy("airport_id", F.col("time").cast("date").alias("movement_date")).agg(
+        F.sum("events").alias("movements"),
+        F.max("load").alias("peak_movements"),
+        F.min_by("time", F.struct(-F.col("load"), "time")).alias("peak_start"),
     )
 
 

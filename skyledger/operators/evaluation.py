@@ -24,6 +24,14 @@ def compile_separately(rows: DataFrame) -> DataFrame:
     return rows if rows.isStreaming else rows.coalesce(_ANY_NUMBER)
 
 
+def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Apply a large condition right here, as a step of its own.
+
+    A plain filter is pushed below shuffles and into projections, copying their expressions.
+    """
+    return compile_separately(evaluate_once(rows, _kept=condition).where("_kept").drop("_kept"))
+
+
 def spread(rows: DataFrame, key: Column | str) -> DataFrame:
     """Deal a small input that is costly to parse out to idle cores; leave any other alone.
 

@@ -128,7 +128,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     even_share = 1 / max(nodes.count, 1)
     pool_to_pool = damping * nodes.metrics["dead_ends"] * even_share
-    pool = nodes.rows.limit(1).select(F.when(F.lit(False), F.col("node")).alias("node"))
+    pool = edges.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias("node"))
 
     shares = union_all(
         [

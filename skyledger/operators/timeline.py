@@ -76,9 +76,6 @@ def events_in_range(
     valued = events.withColumn("_value", F.struct(*named(fields)))
     timeline = search.timeline(rows, valued, F.struct(*named(at_instant)))
     here, time = F.col("_value.count"), F.col("_value.time")
-
-    # Two growing frames take linear time, whereas a sliding frame is summed anew for every row.
-    count = F.sum(here).over(search.up_to(search.reach)) - F.sum(here).over(search.up_to(0)) + here
     follower = F.when(here > 1, time).when(here == 1, F.min(time).over(search.ahead(strictly=True)))
     summary = {
         "count": F.col("_count"),
@@ -88,13 +85,24 @@ def events_in_range(
     if measure:
         summary["highest"] = search.highest_in_reach(F.col("_value.measure"))
     answers = (
-        timeline.withColumns({"_count": count, "_follower": follower})
+        timeline.withColumns({"_count": search.sum_in_reach(here), "_follower": follower})
         .withColumn(name, F.struct(*named(summary)))
         .where(F.col("_asked") & (F.col("_count") > 0))
     )
     return search.attach(rows, answers.select(*keys, "_at", name), row_id)
 
 
+def sliding_counts(events: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
+    """Per key and instant, its `events`, and the `load` from then until just before `length` later."""
+    search = _Search(keys, time, time, timedelta(0), length - INSTANT)
+    instants = search.place_events(events, time).groupBy(*keys, "_period", "_at", time).count()
+    return (
+        instants.withColumn("load", search.sum_in_reach(F.col("count")))
+        .where(F.col("_period") == search.period_of(F.col("_at")))
+        .select(*keys, time, F.col("count").alias("events"), "load")
+    )
+
+
 class _Search:
     """A search along the axis `_at`: microseconds, negated when the search runs backwards."""
 
@@ -110,20 +118,27 @@ class _Search:
         self._event_at = epoch_micros(F.col(event_time)) * direction
         self._scan = Window.partitionBy(*keys, "_period")
 
+    def period_of(self, at: Column) -> Column:
+        """The start of the period that holds a point of the axis."""
+        return at - F.pmod(at, F.lit(self._period))
+
+    def place_events(self, events: DataFrame, *columns: Column | str) -> DataFrame:
+        """The events in their own `_period`, and also in the one before if it reaches them."""
+        periods = F.array(self.period_of(F.col("_at")), self.period_of(F.col("_at") - self.reach))
+        return (
+            events.dropna(subset=[*self.keys, self._event_time])
+            .select(*self.keys, self._event_at.alias("_at"), *columns)
+            .withColumn("_period", F.explode(F.array_distinct(periods)))
+        )
+
     def timeline(self, rows: DataFrame, events: DataFrame, reduce_events: Column) -> DataFrame:
         """One row per key, period and instant: its events' `_value`, and whether a row `_asked`."""
-        own_period = self._period_of(F.col("_at"))
-        reaching = F.array_distinct(F.array(own_period, self._period_of(F.col("_at") - self.reach)))
         questions = (
             rows.dropna(subset=[*self.keys, self._row_time])
             .select(*self.keys, self._row_at.alias("_at"), F.lit(True).alias("_asked"))
-            .withColumn("_period", own_period)
-        )
-        candidates = (
-            events.dropna(subset=[*self.keys, self._event_time])
-            .select(*self.keys, self._event_at.alias("_at"), F.lit(False).alias("_asked"), "_value")
-            .withColumn("_period", F.explode(reaching))
+            .withColumn("_period", self.period_of(F.col("_at")))
         )
+        candidates = self.place_events(events, F.lit(False).alias("_asked"), "_value")
         return (
             union_all([questions, candidates])
             .groupBy(*self.keys, "_period", "_at")
@@ -139,6 +154,10 @@ class _Search:
         """The frame from the start of the period until that long after this instant."""
         return self._scan.orderBy("_at").rangeBetween(Window.unboundedPreceding, micros)
 
+    def sum_in_reach(self, value: Column) -> Column:
+        """The sum within reach, from two growing frames; a sliding one is summed anew for each row."""
+        return F.sum(value).over(self.up_to(self.reach)) - F.sum(value).over(self.up_to(0)) + value
+
     def highest_in_reach(self, value: Column) -> Column:
         """The highest value within reach, again from growing frames only.
 
@@ -154,6 +173,3 @@ class _Search:
         """Hand each instant's answer to the rows that asked for it."""
         asking = rows.withColumn("_at", self._row_at)
         return lookup(asking, answers, [*self.keys, "_at"], row_id).drop("_at")
-
-    def _period_of(self, at: Column) -> Column:
-        return at - F.pmod(at, F.lit(self._period))

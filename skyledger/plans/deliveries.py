@@ -1,6 +1,6 @@
 """The feed as a series of deliveries, and the gate that takes or refuses each file whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from skyledger.functions.temporal import wall_clock
 from skyledger.operators.concurrency import concurrently
 from skyledger.operators.evaluation import compile_separately
 from skyledger.operators.joins import lookup
-from skyledger.plans.loads import LoadReport, load_feed, quarantine
-from skyledger.plans.staging import FEED, rejected_rows
+from skyledger.plans.loads import LoadReport, load_feed, quarantine, store
+from skyledger.plans.staging import FEED, rejected_rows, stage_feed
 from skyledger.plans.sync import log_run
 from skyledger.sources.feed import feed_rules
 from skyledger.storage.scratch import materialize
@@ -29,12 +29,21 @@ def split_deliveries(feed: DataFrame, cutoffs: Sequence[str]) -> list[DataFrame]
     return [*deliveries, rest]
 
 
-def load_deliveries(warehouse: Warehouse, deliveries: Sequence[DataFrame]) -> list[LoadReport]:
-    """Load the deliveries one after the other, logging each as a run of its own."""
+def load_deliveries(
+    warehouse: Warehouse, deliveries: Sequence[DataFrame], after_each: Callable[[int], None] | None = None
+) -> list[LoadReport]:
+    """Load the deliveries one after the other, logging each as a run of its own.
+
+    Later deliveries are staged while earlier ones are stored. `after_each` is given each run's number.
+    """
+    warehouse.create()
     reports = []
-    for delivery in deliveries:
-        reports.append(load_feed(warehouse, delivery))
-        log_run(warehouse, reports[-1:])
+    with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark, size=1) as pool:
+        for staging in [pool.start(stage_feed, delivery, scratch) for delivery in deliveries]:
+            reports += store(warehouse, [staging.result()])
+            run_no = log_run(warehouse, reports[-1:])
+            if after_each:
+                after_each(run_no)
     return reports
 
 

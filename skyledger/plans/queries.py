@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.concurrency import concurrently
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import unseen
 from skyledger.plans import dimensions, loads, staging
@@ -18,7 +17,7 @@ from skyledger.sources.csv_files import read_documents
 from skyledger.sources.feed import feed_flights, feed_rules
 from skyledger.sources.operational import extract_flights, operational_flights
 from skyledger.sources.tables import Sources
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import materialize_all
 from skyledger.warehouse import schema, views
 from skyledger.warehouse.integrity import table_health
 from skyledger.warehouse.schema import ROUTE_CODES, WEATHER_COLUMNS
@@ -211,14 +210,10 @@ def airport_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the route dimension, and the airports that it points to, from both flight sources."""
     warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
-    spelled = feed_flights(sources.flight_feed).groupBy(
-        *ROUTE_CODES, "origin_spelling", "destination_spelling"
-    )
-    flown = operational_flights(extract_flights(sources)).select(*ROUTE_CODES)
-    feed_pairs, flown_pairs = concurrently(
-        spark,
-        lambda: materialize(spelled.agg(F.min("src_order").alias("src_order"))),
-        lambda: materialize(flown.distinct()),
+    spellings = (*ROUTE_CODES, "origin_spelling", "destination_spelling")
+    feed_pairs, flown_pairs = materialize_all(
+        feed_flights(sources.flight_feed).groupBy(*spellings).agg(F.min("src_order").alias("src_order")),
+        operational_flights(extract_flights(sources)).select(*ROUTE_CODES).distinct(),
     )
     mentioned = staging.mentioned_airports(feed_pairs, "src_order")
     dimensions.add_airports_and_routes(warehouse, {FEED: mentioned}, {FEED: feed_pairs})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import Rule, passes, violations
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.evaluation import compile_separately
+from skyledger.operators.evaluation import filter_in_place
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
 from skyledger.sources.feed import convert, feed_rules, valid_rows
@@ -121,7 +121,7 @@ def rejected_rows(
     rows: DataFrame, rules: Sequence[Rule], source: str, source_file: Column, row_id: str
 ) -> DataFrame:
     """The rows that break a rule, in the quarantine's shape: whole, as JSON, with every reason."""
-    return compile_separately(rows.where(~passes(rules))).select(
+    return filter_in_place(rows, ~passes(rules)).select(
         F.lit(source).alias("source"),
         source_file.alias("source_file"),
         F.col(row_id).alias("source_row"),

@@ -16,7 +16,7 @@ from skyledger.functions.numbers import (
 from skyledger.functions.rules import Rule, max_length, passes
 from skyledger.functions.temporal import combine_date_time, date_key, parse_date
 from skyledger.functions.text import is_missing, null_if_missing, strip
-from skyledger.operators.evaluation import compile_separately, spread
+from skyledger.operators.evaluation import filter_in_place, spread
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.warehouse import schema
 
@@ -76,7 +76,7 @@ def standardise(
 
 def valid_rows(feed: DataFrame, rules: Sequence[Rule] | None = None, row_id: str = "src_order") -> DataFrame:
     """The raw feed rows that break no rule, ready to be converted."""
-    return compile_separately(spread(feed, row_id).where(passes(rules or feed_rules())))
+    return filter_in_place(spread(feed, row_id), passes(rules or feed_rules()))
 
 
 def flight_number(raw: Column) -> Column:

@@ -8,11 +8,13 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.concurrency import concurrently
 from skyledger.storage.files import Folder
 
 
@@ -75,6 +77,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several DataFrames at the same time."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for output that need not outlive the application."""
     return Scratch(spark).path(name)

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import concurrently
+from skyledger.operators.evaluation import estimated_bytes
+from skyledger.session import stream_session
 from skyledger.sources.tables import Sources
 from skyledger.storage.files import Folder
 from skyledger.streaming.job import StreamJob, arriving_files
 
+_BYTES_PER_PARTITION = 8 * 2**20
+
 
 def replay(
     job: StreamJob, sources: Sources, order_by: Mapping[str, Column], batches: int = 3
@@ -31,7 +35,8 @@ def replay(
         for name, rows in zip(names, cut_in_order(getattr(sources, table), order, batches))
     ]
     concurrently(spark, *writes, *(inbox.create for inbox in inboxes.values()))
-    streams = [arriving_files(spark, inbox.path, table) for table, inbox in inboxes.items()]
+    session = stream_session(spark, _partitions_for([getattr(sources, table) for table in order_by]))
+    streams = [arriving_files(session, inbox.path, table) for table, inbox in inboxes.items()]
     for name in names:
         for table, inbox in inboxes.items():
             waiting[table].hand_over(name, inbox)
@@ -48,3 +53,11 @@ def cut_in_order(rows: DataFrame, order: Column, parts: int) -> list[DataFrame]:
         cut.append(rest.where(order <= limit))
         rest = rows.where((order > limit) | order.isNull())
     return [*cut, rest]
+
+
+def _partitions_for(tables: list[DataFrame]) -> int:
+    """The session's number of shuffle partitions, or fewer if the tables are too small to fill them."""
+    spark = tables[0].sparkSession
+    filled = sum(map(estimated_bytes, tables)) // _BYTES_PER_PARTITION
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(filled, spark.sparkContext.defaultParallelism))

@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--jdbc-url", help="read the operational tables from this database")
     loading.add_argument("--only", nargs="+", choices=ALL_SOURCES, help="load just these sources")
     loading.add_argument("--strict", action="store_true", help="fail a source that has an invalid row")
+    loading.add_argument("--no-verify", action="store_true", help="skip the check of all stored keys")
     loading.add_argument("--by-date", action="store_true", help="store a flight number once per day")
 
     add("report", _report).add_argument("name", choices=REPORT_NAMES)
@@ -79,7 +80,8 @@ def _sync(options: argparse.Namespace) -> int:
         raise SystemExit("Nothing to load: give --data, --csv, --weather-url or --jdbc-url")
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse, BY_NUMBER_AND_DATE if options.by_date else None)
-    result = sync(warehouse, _sources(spark, options), names, strict=options.strict)
+    sources = _sources(spark, options)
+    result = sync(warehouse, sources, names, strict=options.strict, verify=not options.no_verify)
     for load in result.reports:
         print(json.dumps({"run_no": result.run_no, **asdict(load)}))
     for problem in result.problems:

@@ -32,17 +32,18 @@ def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     return compile_separately(evaluate_once(rows, _kept=condition).where("_kept").drop("_kept"))
 
 
-def spread(rows: DataFrame, key: Column | str) -> DataFrame:
+def spread(rows: DataFrame, *unique_by: str) -> DataFrame:
     """Deal a small input that is costly to parse out to idle cores; leave any other alone.
 
     Spark reads a few megabytes in one task. An input with enough splits of its own is not shuffled.
+    Naming columns that tell the rows apart saves the sort that dealing them in turn needs.
     """
     if rows.isStreaming:
         return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
     splits = math.ceil(size / max(spark._jconf.filesOpenCostInBytes(), 1))
     worth = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(worth, key) if worth > 2 * splits else rows
+    return rows.repartition(worth, *unique_by) if worth > 2 * splits else rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:

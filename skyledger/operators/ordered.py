@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.storage.scratch import Saved, Scratch
@@ -31,6 +31,7 @@ def number_rows(
     )
     number = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1) + 1
     if last_slice := saved.metrics.pop("_last_slice"):
+        # One number per slice is collected.
         sizes = dict(saved.rows.groupBy(slice_no).count().collect())
         offsets = accumulate((sizes.get(n, 0) for n in range(last_slice)), initial=0)
         table = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
@@ -85,5 +86,5 @@ def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], folds: dict) ->
     return totals.select(*keys, "_slice", carried.alias("_carried"))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

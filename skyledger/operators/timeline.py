@@ -9,7 +9,7 @@ period, no matter how many rows share a key or an instant.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import epoch_micros
@@ -145,12 +145,12 @@ class _Search:
             .agg(F.max("_asked").alias("_asked"), reduce_events.alias("_value"))
         )
 
-    def ahead(self, strictly: bool = False):
+    def ahead(self, strictly: bool = False) -> WindowSpec:
         """The frame of this instant, unless `strictly`, and the later ones of its period."""
         backwards = self._scan.orderBy(F.desc("_at"))
         return backwards.rowsBetween(Window.unboundedPreceding, -1 if strictly else 0)
 
-    def up_to(self, micros: int):
+    def up_to(self, micros: int) -> WindowSpec:
         """The frame from the start of the period until that long after this instant."""
         return self._scan.orderBy("_at").rangeBetween(Window.unboundedPreceding, micros)
 

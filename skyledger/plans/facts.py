@@ -53,4 +53,4 @@ def store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
         key: F.coalesce(key, F.raise_error(f"A fact has no {key}: store its dimensions first"))
         for key in ("airline_key", "route_key")
     }
-    warehouse.append(FACT_FLIGHT, facts.withColumns(required))
+    warehouse.append(FACT_FLIGHT, facts.withColumns(required).sortWithinPartitions("flight_key"))

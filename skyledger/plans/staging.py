@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import Rule, passes, violations
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.evaluation import filter_in_place
+from skyledger.operators.evaluation import filter_in_place, spread
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
-from skyledger.sources.feed import convert, feed_rules, valid_rows
+from skyledger.sources.feed import convert, feed_rules
 from skyledger.sources.tables import FEED_COLUMNS, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, WMO_LABELS, ConditionLabels, decode_responses
 from skyledger.storage.scratch import Scratch
@@ -58,7 +58,7 @@ def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
         feed = scratch.save(feed).rows
         rules = (*rules, Rule("raw_record", "malformed", F.col("malformed")))
         row_id, order = "record_no", F.struct("received_at", "file_name", "record_no")
-    valid = valid_rows(feed, rules, row_id).select(
+    valid = filter_in_place(spread(feed, "file_name", row_id), passes(rules)).select(
         F.col("file_name").alias("source_file"),
         F.col(row_id).alias("source_row"),
         order.alias("load_order"),

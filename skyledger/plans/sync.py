@@ -98,7 +98,10 @@ def log_run(warehouse: Warehouse, reports: Sequence[LoadReport]) -> int:
 def _store_what_can_be(
     warehouse: Warehouse, staged: list[Staged], strict: bool, stop_requested: Callable[[], bool] | None
 ) -> list[LoadReport]:
-    """Store the sources together; if that fails, one at a time, so that only the culprit is lost."""
+    """Store the sources together; if that fails, one at a time, so that only the culprit is lost.
+
+    Members that the failed attempt did store are then no longer counted as new.
+    """
     try:
         return store(warehouse, staged, strict, stop_requested)
     except LoadStopped:

@@ -74,9 +74,9 @@ def standardise(
     return feed.withColumns(present).withColumns(standard)
 
 
-def valid_rows(feed: DataFrame, rules: Sequence[Rule] | None = None, row_id: str = "src_order") -> DataFrame:
+def valid_rows(feed: DataFrame) -> DataFrame:
     """The raw feed rows that break no rule, ready to be converted."""
-    return filter_in_place(spread(feed, row_id), passes(rules or feed_rules()))
+    return filter_in_place(spread(feed, "src_order"), passes(feed_rules()))
 
 
 def flight_number(raw: Column) -> Column:

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FEED_COLUMNS = (
     "flight_date",
@@ -52,6 +54,16 @@ OPERATIONAL_TABLES = (
 )
 
 
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """The declared columns that the rows have, in their declared types; what does not convert is null.
+
+    A database may keep ids in narrower integers, or times as text.
+    """
+    present = {name.lower() for name in rows.columns}
+    fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in present]
+    return rows.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
+
+
 class Sources:
     """The source tables as attributes, such as `sources.flights`, each opened on first use."""
 
@@ -66,7 +78,7 @@ class Sources:
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Sources":
         """Tables that the caller has already opened."""
-        return cls(tables.__getitem__)
+        return cls(lambda name: conform(tables[name], name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

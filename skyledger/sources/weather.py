@@ -55,7 +55,7 @@ def decode_responses(responses: DataFrame, labels: ConditionLabels = WMO_LABELS)
     passed = [name for name in responses.columns if name not in ("status_code", "body")]
     answered = F.col("status_code").eqNullSafe(200)
     items = _parse_whole_body(F.when(answered, F.col("body")))
-    parsed = evaluate_once(spread(responses, "body"), _items=items)
+    parsed = evaluate_once(spread(responses), _items=items)
 
     complete = (F.size("_items") == 2) & (F.get("_items", 1)["_end"] == F.hash("body"))
     current = F.when(complete, F.get("_items", 0)["current"])

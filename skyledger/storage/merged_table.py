@@ -1,6 +1,7 @@
 """A Parquet table that batches are merged into, each exactly once."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,37 @@ _BASE = "base table"
 DAYS_PER_PARTITION = 7
 
 
-def by_days(day: Column, days: int = DAYS_PER_PARTITION) -> Column:
-    """Partition a table into runs of calendar days. Fewer days mean smaller rewrites."""
-    return F.floor(F.unix_date(day.cast("date")) / days)
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is cut up: a `number` with a bounded set of values, and a `name` for the scheme."""
 
+    name: str
+    number: Column
 
-def by_id_blocks(row_id: Column, block_bits: int = 22, partitions: int = 64) -> Column:
-    """Partition a table by blocks of ids, so that a batch of neighbouring ids touches few parts."""
-    return F.pmod(F.shiftright(row_id, block_bits), F.lit(partitions))
+
+def by_days(day: Column, days: int = DAYS_PER_PARTITION) -> Partitioning:
+    """Runs of calendar days. Fewer days mean smaller rewrites."""
+    return Partitioning(f"{days} days", F.floor(F.unix_date(day.cast("date")) / days))
+
+
+def by_id_blocks(row_id: Column, block_bits: int = 22, partitions: int = 64) -> Partitioning:
+    """Blocks of ids, so that a batch of neighbouring ids touches few partitions."""
+    block = F.pmod(F.shiftright(row_id, block_bits), F.lit(partitions))
+    return Partitioning(f"{partitions} sets of {block_bits}-bit blocks", block)
+
+
+def unpartitioned() -> Partitioning:
+    """A single folder, for a table of airports or days that every batch rewrites."""
+    return Partitioning("none", F.lit(0))
 
 
 class MergedTable:
     """A table kept current by folding batches of changes into it.
 
     Changes have the table's `schema`. `combine` turns stored rows and changes, given together,
-    into the new rows. `partition` is an integer with a bounded number of values, such as a month,
-    that is equal for any two rows that combine. A merge reads and rewrites only the partitions
-    that its batch touches, into a new version; until that is published, readers see the old state.
+    into the new rows; any two rows that combine must lie in one partition. A merge reads and
+    rewrites only the partitions that its batch touches, into a new version; until that is published,
+    readers see the old state. The partitioning is fixed by the first merge.
     """
 
     def __init__(
@@ -40,12 +55,13 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: Column,
+        partitioning: Partitioning,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._partition = F.coalesce(partition.cast("bigint"), F.lit(-1))
+        self._scheme = partitioning.name
+        self._partition = F.coalesce(partitioning.number.cast("bigint"), F.lit(-1))
         self._combine = combine
         self._versions = VersionedFolder(spark, path)
 
@@ -98,8 +114,10 @@ class MergedTable:
         written = [name for name in target.names() if name.startswith(_PARTITION)]
         current |= {name.removeprefix(f"{_PARTITION}="): version for name in written}
         batches = {**state["batches"], writer: batch}
-        self._versions.publish(version, {"partitions": current, "batches": batches})
+        self._versions.publish(version, {"scheme": self._scheme, "partitions": current, "batches": batches})
 
     def _state(self) -> dict:
         latest = self._versions.latest()
+        if latest and latest.note["scheme"] != self._scheme:
+            raise ValueError(f"The table is partitioned by {latest.note['scheme']}, not {self._scheme}")
         return latest.note if latest else {"partitions": {}, "batches": {}}

@@ -9,7 +9,13 @@ from skyledger.functions.punctuality import is_confirmed
 from skyledger.operators.concurrency import concurrently
 from skyledger.operators.joins import lookup
 from skyledger.sources.tables import SCHEMAS
-from skyledger.storage.merged_table import DAYS_PER_PARTITION, MergedTable, by_days, by_id_blocks
+from skyledger.storage.merged_table import (
+    DAYS_PER_PARTITION,
+    MergedTable,
+    by_days,
+    by_id_blocks,
+    unpartitioned,
+)
 from skyledger.storage.scratch import Scratch
 from skyledger.streaming.job import STREAM, StreamJob
 
@@ -57,7 +63,7 @@ class DailyBookingClose(StreamJob):
         """The totals and the first booking of every day."""
         schema = """booking_date date, accepted_bookings bigint, confirmed_bookings bigint,
             late_bookings bigint, first_id bigint"""
-        return MergedTable(self.spark, f"{self.location}/days", schema, F.lit(0), _sum_days)
+        return MergedTable(self.spark, f"{self.location}/days", schema, unpartitioned(), _sum_days)
 
     @cached_property
     def diverted(self) -> MergedTable:

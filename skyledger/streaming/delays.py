@@ -1,5 +1,6 @@
 """Streaming jobs on delay reports and cancellations."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.dedup import keep_first
 from skyledger.operators.frames import union_all
 from skyledger.operators.timeline import events_in_range
-from skyledger.storage.merged_table import MergedTable, by_days, by_id_blocks
+from skyledger.storage.merged_table import MergedTable, Partitioning, by_days, by_id_blocks
 from skyledger.streaming.job import STREAM, StreamJob
 
 ALERT_THRESHOLDS = (15, 60, 180)
@@ -58,18 +59,18 @@ class CancellationWarnings(StreamJob):
         schema = """period bigint, flight_id bigint, time timestamp_ntz, cancellation_id bigint,
             delay_minutes int"""
         path = f"{self.location}/log"
-        return MergedTable(self.spark, path, schema, F.col("period"), lambda rows: rows.distinct())
+        return MergedTable(self.spark, path, schema, self._by_period(), lambda rows: rows.distinct())
 
     @cached_property
     def matches(self) -> MergedTable:
         """One row per cancellation."""
         schema = """period bigint, cancellation_id bigint, flight_id bigint, reports bigint,
             max_delay_minutes int, first_reported_at timestamp_ntz"""
-        return MergedTable(self.spark, f"{self.location}/matches", schema, F.col("period"))
+        return MergedTable(self.spark, f"{self.location}/matches", schema, self._by_period())
 
     def prepare(self, cancellations: DataFrame, delays: DataFrame) -> DataFrame:
-        own = by_days(F.col("time"), self.partition_days)
-        reached = by_days(F.col("time") + F.lit(WARNING_PERIOD), self.partition_days)
+        own = by_days(F.col("time"), self.partition_days).number
+        reached = by_days(F.col("time") + F.lit(WARNING_PERIOD), self.partition_days).number
         reports = delays.withColumnRenamed("reported_at", "time").dropna(subset=["flight_id", "time"])
         return union_all(
             [
@@ -85,6 +86,9 @@ class CancellationWarnings(StreamJob):
     def result(self) -> DataFrame:
         return self.matches.read().drop("period")
 
+    def _by_period(self) -> Partitioning:
+        return replace(by_days(F.col("time"), self.partition_days), number=F.col("period"))
+
 
 def _earliest_alerts(alerts: DataFrame) -> DataFrame:
     earliest_then_largest = F.struct("alerted_at", -F.col("delay_minutes"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import period_start
 from skyledger.operators.dedup import keep_last
 from skyledger.sources.weather import decode_responses, usable_readings
-from skyledger.storage.merged_table import MergedTable, by_days
+from skyledger.storage.merged_table import MergedTable, by_days, unpartitioned
 from skyledger.streaming.job import STREAM, StreamJob, merge_stateful
 
 PERIOD_HOURS = 6
@@ -61,7 +61,7 @@ class LatestWeather(StreamJob):
         schema = """airport_code string, response_id bigint, fetched_at timestamp_ntz,
             temperature decimal(5,2), rainfall decimal(6,2), wind_speed decimal(6,2),
             weather_condition string"""
-        return MergedTable(self.spark, f"{self.location}/current", schema, F.lit(0), _latest)
+        return MergedTable(self.spark, f"{self.location}/current", schema, unpartitioned(), _latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_readings(stream)
@@ -86,7 +86,7 @@ class BadWeatherEpisodes(StreamJob):
         """Every episode, those still open included."""
         schema = """airport_code string, started_at timestamp_ntz, ended_at timestamp_ntz,
             readings bigint, thunder_readings bigint, max_wind_speed decimal(6,2)"""
-        return MergedTable(self.spark, f"{self.location}/episodes", schema, F.lit(0), _join_pieces)
+        return MergedTable(self.spark, f"{self.location}/episodes", schema, unpartitioned(), _join_pieces)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bad = usable_readings(stream).where(F.col("weather_condition").isin(*BAD_CONDITIONS))

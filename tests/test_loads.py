@@ -12,7 +12,7 @@ from skyledger.sources.feed import feed_flights, standardise
 from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
 from skyledger.warehouse import schema
 from skyledger.warehouse.integrity import table_health, unsound_tables
-from skyledger.warehouse.store import Warehouse
+from skyledger.warehouse.store import BY_NUMBER, BY_NUMBER_AND_DATE, Warehouse
 from skyledger.warehouse.views import flight_details, run_sql
 from tests.example_data import AIRLINE_REPORT, EXAMPLE
 from tests.support import assert_same_rows, at, expected_rows, feed_row, rows_of, write_tables
@@ -196,6 +196,13 @@ def test_a_sql_report_cannot_change_a_table(synced, statement):
     assert _files(synced[0]) == files
 
 
+def test_a_warehouse_remembers_what_identifies_its_facts(spark, tmp_path):
+    Warehouse(spark, tmp_path, BY_NUMBER_AND_DATE).create()
+    assert Warehouse(spark, tmp_path).identity == BY_NUMBER_AND_DATE
+    with pytest.raises(ValueError, match="identified by"):
+        Warehouse(spark, tmp_path, BY_NUMBER)
+
+
 def test_a_mistyped_location_is_no_empty_warehouse(warehouse):
     with pytest.raises(FileNotFoundError):
         run_sql(warehouse, "SELECT 1")

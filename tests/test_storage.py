@@ -8,14 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skyledger.storage.merged_table import MergedTable
+from skyledger.storage.merged_table import MergedTable, Partitioning, unpartitioned
 from skyledger.storage.scratch import Scratch
-from skyledger.storage.versions import publish_table, read_published
+from skyledger.storage.versions import VersionedFolder, publish_table, read_published
 from tests.support import rows_of
 
 
 def _counts(spark, path, combine=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))):
-    return MergedTable(spark, str(path), "id bigint, n bigint", F.floor(F.col("id") / 10), combine)
+    by_tens = Partitioning("tens", F.floor(F.col("id") / 10))
+    return MergedTable(spark, str(path), "id bigint, n bigint", by_tens, combine)
 
 
 def _ones(spark, start, end):
@@ -70,6 +71,22 @@ def test_a_merge_happens_once_and_rewrites_only_what_it_touches(spark, tmp_path)
     assert [table.locations()[part] == before[part] for part in (0, 1)] == [True, False]
 
 
+def test_a_table_cannot_be_reopened_with_another_partitioning(spark, tmp_path):
+    _counts(spark, tmp_path).merge(_ones(spark, 0, 2), "first")
+    with pytest.raises(ValueError, match="partitioned by tens"):
+        MergedTable(spark, str(tmp_path), "id bigint, n bigint", unpartitioned()).read()
+
+
+def test_the_latest_of_many_versions_is_found_and_rivals_are_refused(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    for number in range(1, 12):
+        name, rival = versions.next_name(), versions.next_name()
+        versions.publish(name, {"number": number})
+        assert versions.latest().note == {"number": number}
+    with pytest.raises(FileExistsError):
+        versions.publish(rival, {})
+
+
 def test_a_failed_merge_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_path):
     table = _counts(spark, tmp_path)
     table.merge(_ones(spark, 0, 2), "first")

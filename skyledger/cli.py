@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import ready_made_jobs
@@ -32,7 +33,11 @@ _CREDENTIALS = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
-    return options.command(options)
+    try:
+        return options.command(options)
+    except (FileNotFoundError, ValueError, AnalysisException) as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,8 +135,7 @@ def _verify(options: argparse.Namespace) -> int:
 
 def _list_jobs(options: argparse.Namespace) -> int:
     """List the ready-made jobs."""
-    for name, job in ready_made_jobs().items():
-        print(f"{name:33}{inspect.getdoc(job)}")
+    print("\n".join(f"{name:33}{inspect.getdoc(job)}" for name, job in ready_made_jobs().items()))
     return 0
 
 

@@ -16,5 +16,5 @@ SELECT passenger_id, i.flight_id AS inbound_flight_id, o.flight_id AS outbound_f
 FROM legs l
 JOIN flight_outcomes i ON i.flight_id = l.flight_id
 JOIN flight_outcomes o ON o.flight_id = l.next_id
-WHERE i.arrival_airport_id - o.departure_airport_id = 0
+WHERE i.arrival_airport_id = o.departure_airport_id
   AND o.scheduled_departure <= i.scheduled_departure + INTERVAL 24 HOUR

@@ -72,12 +72,15 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
         {"node": F.col("target"), "steps": steps + 1, "previous": node, "active": F.lit(True)},
     )
 
+    def shortest(ways: DataFrame) -> DataFrame:
+        return keep_first(ways, ["node"], F.struct("steps", "previous"))
+
     def advance(reached: DataFrame) -> DataFrame:
+        recent = reached.where("active")
         for _ in range(_STEPS_PER_WRITE):
-            leaving = reached.join(edges, (node == F.col("source")) & F.col("active"), "left")
-            offers = leaving.select(stay_or_go).where(node.isNotNull())
-            reached = keep_first(offers, ["node"], F.struct("steps", "previous"))
-        return reached
+            leaving = recent.join(edges, (node == F.col("source")) & F.col("active"), "left")
+            recent = shortest(leaving.select(stay_or_go).where(node.isNotNull()))
+        return shortest(reached.where(~F.col("active")).unionByName(recent))
 
     nowhere = F.lit(None).cast(starts.schema["node"].dataType)
     first = starts.withColumns({"steps": F.lit(0), "previous": nowhere, "active": F.lit(True)})

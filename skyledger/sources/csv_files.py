@@ -25,9 +25,10 @@ WHOLE_FILE_BYTES = 16 * 2**20
 
 _QUOTED = r'(?:"[^"]*+"?)*+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _COMMA_AND_FIELD = rf",({_QUOTED}[^,]*+)"
-_BYTE_ORDER_MARK = "\\A\ufeff"
+
+# A record starts neither at a leading byte order mark nor at the end of a line.
+_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def read_folder(
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add to whole files the column names in their `header`; null for a file without any record."""
-    first = F.regexp_substr(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), F.lit(_RECORD))
+    first = F.regexp_substr("content", F.lit(_RECORD))
     return evaluate_once(files, header=_fields(first))
 
 
@@ -71,8 +72,7 @@ def _file_columns() -> list[Column]:
 
 
 def _split_documents(files: DataFrame) -> DataFrame:
-    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    split = evaluate_once(files, _records=F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    split = evaluate_once(files, _records=F.regexp_extract_all("content", F.lit(_RECORD), 0))
     records = _with_layout(split, F.get("_records", 0)).select(
         "file_name", "received_at", F.posexplode("_records").alias("record_no", "raw_record"), "_layout"
     )

@@ -28,6 +28,11 @@ def test_a_failed_sync_exits_with_an_error(spark, tmp_path, capsys):
     assert "feed: " in capsys.readouterr().err
 
 
+def test_a_mistake_is_explained_in_one_line(spark, tmp_path, capsys):
+    assert main(["report", str(tmp_path), "airline_performance"]) == 2
+    assert capsys.readouterr().err == f"There is no warehouse at {tmp_path}\n"
+
+
 def test_jobs_can_be_listed_and_run(spark, messy_dir, capsys):
     assert main(["jobs"]) == 0
     assert "feed_profile" in capsys.readouterr().out

@@ -20,7 +20,7 @@ def chain_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("chain"), {"flights": flights})
 
 
-@pytest.fixture(params=["chain_dir", "messy_dir"])
+@pytest.fixture(params=["chain_dir", "messy_dir", "sample_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import os
 import sys
 from collections.abc import Sequence
@@ -33,6 +34,8 @@ _CREDENTIALS = {"user": "SKYLEDGER_DB_USER", "password": "SKYLEDGER_DB_PASSWORD"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         return options.command(options)
     except (FileNotFoundError, ValueError, AnalysisException) as mistake:

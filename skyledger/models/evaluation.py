@@ -1,5 +1,6 @@
 """Reporting how well a model does on rows that it has not seen."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from skyledger.storage.versions import publish_table
 
 _SCORE_DIGITS = 4
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -24,7 +27,10 @@ def publish_run(
 ) -> ModelRun:
     """Store predictions under `location`, then what `assess` makes of the stored ones."""
     stored = publish_table(predictions, f"{location}/predictions")
-    return ModelRun(stored, publish_table(assess(stored), f"{location}/quality"))
+    quality = publish_table(assess(stored), f"{location}/quality")
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("%s: %s", location, quality.first().asDict())
+    return ModelRun(stored, quality)
 
 
 def ranking_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

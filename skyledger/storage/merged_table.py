@@ -15,6 +15,7 @@ _PARTITION = "table_part"
 _BASE = "base table"
 
 DAYS_PER_PARTITION = 7
+ID_BLOCK_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def by_days(day: Column, days: int = DAYS_PER_PARTITION) -> Partitioning:
     return Partitioning(f"{days} days", F.floor(F.unix_date(day.cast("date")) / days))
 
 
-def by_id_blocks(row_id: Column, block_bits: int = 22, partitions: int = 64) -> Partitioning:
+def by_id_blocks(row_id: Column, block_bits: int = ID_BLOCK_BITS, partitions: int = 64) -> Partitioning:
     """Blocks of ids, so that a batch of neighbouring ids touches few partitions."""
     block = F.pmod(F.shiftright(row_id, block_bits), F.lit(partitions))
     return Partitioning(f"{partitions} sets of {block_bits}-bit blocks", block)

@@ -69,7 +69,7 @@ class DailyBookingClose(StreamJob):
     def diverted(self) -> MergedTable:
         """The bookings that were not accepted, with the `reason`: `late` or `untimed`."""
         schema = f"{SCHEMAS['bookings']}, reason string"
-        partition = by_id_blocks(F.col("booking_id"))
+        partition = by_id_blocks(F.col("booking_id"), self.id_block_bits)
         return MergedTable(self.spark, f"{self.location}/diverted", schema, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class DelayEscalations(StreamJob):
     def alerts(self) -> MergedTable:
         """Every alert raised so far."""
         schema = "flight_id bigint, threshold int, alerted_at timestamp_ntz, delay_minutes int"
-        partition = by_id_blocks(F.col("flight_id"))
+        partition = by_id_blocks(F.col("flight_id"), self.id_block_bits)
         return MergedTable(self.spark, f"{self.location}/alerts", schema, partition, _earliest_alerts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

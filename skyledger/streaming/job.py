@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.tables import SCHEMAS
-from skyledger.storage.merged_table import DAYS_PER_PARTITION, MergedTable
+from skyledger.storage.merged_table import DAYS_PER_PARTITION, ID_BLOCK_BITS, MergedTable
 
 # The name under which a stream's batch numbers are recorded in the tables that it merges into.
 STREAM = "stream"
@@ -34,14 +34,22 @@ def merge_stateful(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
 class StreamJob(ABC):
     """A job that keeps its tables, and its progress, under one `location`.
 
-    A batch rewrites the partitions that it touches, each of which covers `partition_days`; this
-    must stay the same for the life of a location.
+    A batch rewrites the partitions that it touches. Tables with dates are cut every `partition_days`,
+    and the others into blocks of 2 ** `id_block_bits` ids, best about as many as one batch spans. Both
+    are fixed for the life of a location.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_days: int = DAYS_PER_PARTITION):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_days: int = DAYS_PER_PARTITION,
+        id_block_bits: int = ID_BLOCK_BITS,
+    ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.partition_days = partition_days
+        self.id_block_bits = id_block_bits
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: take in what has arrived and stop, or go on `every` "5 minutes"."""

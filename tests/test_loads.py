@@ -120,6 +120,16 @@ def test_a_strict_sync_leaves_no_trace_of_an_invalid_source(warehouse, make_sour
     assert (_sizes(warehouse), warehouse.count(schema.QUARANTINE)) == ([3, 3, 2, 2, 3, 5], 0)
 
 
+def test_a_stopped_sync_has_members_but_no_facts_and_resumes(spark, warehouse, make_sources):
+    feed = [*EXAMPLE["flight_feed"], feed_row(9, airline_code="NA")]
+    sources = make_sources(**{**EXAMPLE, "flight_feed": feed})
+    with pytest.raises(loads.LoadStopped):
+        sync(warehouse, sources, stop_requested=lambda: True)
+    assert _sizes(warehouse) == [6, 4, 4, 6, 5, 0]
+    sync(Warehouse(spark, warehouse.path), sources).raise_for_failure()
+    assert (_sizes(warehouse), warehouse.count(schema.QUARANTINE)) == ([6, 4, 4, 6, 5, 8], 1)
+
+
 def test_empty_sources_write_nothing_not_even_dimensions(warehouse, make_sources):
     unusable = EXAMPLE["weather_responses"][-1:]
     sources = make_sources(airlines=EXAMPLE["airlines"], airports=[(1, None)], weather_responses=unusable)
@@ -178,6 +188,9 @@ def test_repeated_and_orphaned_keys_are_found(warehouse, example):
     assert unsound_tables(warehouse) == ["dim_airline", "fact_flight"]
     faulty = table_health(warehouse).where("duplicate_rows + orphan_rows > 0")
     assert rows_of(faulty) == [("dim_airline", 3, 2, 0), ("fact_flight", 5, 0, 1)]
+    member = warehouse.read(schema.DIM_WEATHER).where("weather_key = 1")
+    warehouse.append(schema.DIM_WEATHER, member.withColumn("weather_condition", F.lit("Hail")))
+    assert "dim_weather" in unsound_tables(warehouse)
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.rules import Rule, passes
+from skyledger.functions.rules import Rule, passes, violations
 from skyledger.functions.temporal import wall_clock
 from skyledger.operators.concurrency import Actions, concurrently
 from skyledger.operators.evaluation import compile_separately
 from skyledger.operators.joins import lookup
 from skyledger.plans.loads import LoadReport, load_feed, quarantine, store
-from skyledger.plans.staging import FEED, rejected_rows, stage_feed
+from skyledger.plans.staging import FEED, for_quarantine, stage_feed
 from skyledger.plans.sync import log_run
 from skyledger.sources.feed import feed_rules
 from skyledger.storage.scratch import Scratch, materialize
@@ -69,8 +69,10 @@ def load_clean_files(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         files = verdicts.where(F.col("accepted") == accepted).select("file_name")
         return lookup(feed, files, ["file_name"], "src_order", "inner").select(*feed.columns)
 
-    rules = (*feed_rules(), Rule("file_name", "file_refused", F.lit(True)))
-    refused = rejected_rows(rows_of_files(False), rules, FEED, F.col("file_name"), "src_order")
+    refusal = Rule("file_name", "file_refused", F.lit(True))
+    reasons = F.when(passes(feed_rules()), violations([refusal]))
+    reasons = reasons.otherwise(violations([*feed_rules(), refusal]))
+    refused = for_quarantine(rows_of_files(False), reasons, FEED, F.col("file_name"), "src_order")
     stored_before = warehouse.highest(FACT_FLIGHT)
     concurrently(
         warehouse.spark,

@@ -120,13 +120,21 @@ def stage_weather(responses: DataFrame, scratch: Scratch, labels: ConditionLabel
 def rejected_rows(
     rows: DataFrame, rules: Sequence[Rule], source: str, source_file: Column, row_id: str
 ) -> DataFrame:
-    """The rows that break a rule, in the quarantine's shape: whole, as JSON, with every reason."""
-    return filter_in_place(rows, ~passes(rules)).select(
+    """The rows that break a rule, in the quarantine's shape, with every reason."""
+    invalid = filter_in_place(rows, ~passes(rules))
+    return for_quarantine(invalid, violations(rules), source, source_file, row_id)
+
+
+def for_quarantine(
+    rows: DataFrame, reasons: Column, source: str, source_file: Column, row_id: str
+) -> DataFrame:
+    """Rows in the quarantine's shape: whole, as JSON, with where they came from and why."""
+    return rows.select(
         F.lit(source).alias("source"),
         source_file.alias("source_file"),
         F.col(row_id).alias("source_row"),
         F.to_json(F.struct(*rows.columns), _WHOLE_RECORD).alias("record"),
-        violations(rules).alias("violations"),
+        reasons.alias("violations"),
     )
 
 

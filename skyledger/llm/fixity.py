@@ -121,6 +121,7 @@ def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch
     for paired in pairs:
         found = found.unionByName(paired)
     bad_original, bad_copy = ~F.col("original.intact"), ~F.col("copy.intact")
+    damaged = F.when(bad_original & bad_copy, "both").when(bad_original, "primary").when(bad_copy, "replica")
     return found.select(
         "replica",
         "file",
@@ -130,9 +131,7 @@ def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch
         F.col("original.length").alias("primary_length"),
         F.col("copy.offset").alias("replica_offset"),
         F.col("copy.length").alias("replica_length"),
-        F.when(
-            bad_original & bad_copy, "both"
-        ).when(bad_original, "primary").when(bad_copy, "replica").alias("damaged"),
+        damaged.alias("damaged"),
     )
 
 

@@ -78,9 +78,8 @@ def top_inner_products(
         tile = F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")
         tasks = min(4 * query_blocks * candidate_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
         copies = rows.rows.select("vec_id", "vector", block).select("*", every_other)
-        return copies.select(
-            "vec_id", "vector", tile.alias("tile")
-        ).repartition(tasks, "tile").groupBy("tile")
+        tiles = copies.select("vec_id", "vector", tile.alias("tile"))
+        return tiles.repartition(tasks, "tile").groupBy("tile")
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         blocks = (VectorBlock(rows, width, segment_lengths) for rows in (query_rows, candidate_rows))
@@ -110,9 +109,8 @@ class VectorBlock:
 
     def _statistics(self, length: int) -> np.ndarray:
         count, width = self.vectors.shape
-        segments = np.pad(self.vectors, ((0, 0), (0, -width % length))).reshape(
-            count, -(-width // length), length
-        )
+        padded = np.pad(self.vectors, ((0, 0), (0, -width % length)))
+        segments = padded.reshape(count, padded.shape[1] // length, length)
         return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 

@@ -6,7 +6,6 @@ overfull is sampled again and subdivided, until none is. Consecutive ranges make
 shard misses its share by less than one range, and no task numbers more than one range's records.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -57,11 +56,8 @@ def assign_shards(
         raise ValueError("shards must be positive")
     parts = F.xxhash64(group, F.lit(splitting.seed)), F.xxhash64(record_id), F.monotonically_increasing_id()
     key = F.concat(*(F.lpad(F.hex(part), _DIGITS, "0") for part in parts))
-    keyed = Scratch(records.sparkSession).save(
-        boxed(
-            records, key=key, size=F.greatest(size.cast("long"), F.lit(1))
-        ), total=F.zeroifnull(F.sum("size"))
-    )
+    sized = boxed(records, key=key, size=F.greatest(size.cast("long"), F.lit(1)))
+    keyed = Scratch(records.sparkSession).save(sized, total=F.zeroifnull(F.sum("size")))
     total = keyed.metrics["total"]
     target = min(max(total / (shards * splitting.ranges_per_shard), 1), splitting.max_range_size)
     splitters, ranges = _find_ranges(keyed.rows, target, splitting)

@@ -135,9 +135,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, segmen
             attach(members, firsts, "component", "fingerprint").select("fingerprint", "leader")
         )
 
-    return attach(prints, leaders, "fingerprint", "key", "left").withColumn(
-        "leader", F.coalesce("leader", "key")
-    )
+    grouped = attach(prints, leaders, "fingerprint", "key", "left")
+    return grouped.withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -49,9 +49,8 @@ def test_verdicts_follow_shrunk_rates(spark, without_broadcasts):
     kept = {(row.host, texts[row.doc_id][1]) for row in report.documents.where("kept").collect()}
     assert kept == {("good", "junk"), *((host, "clean") for host in ("good", "mixed", "tiny", None))}
     hosts = {row.host: row for row in report.hosts.collect()}
-    assert [
-        hosts[name].host_verdict for name in ("good", "tiny", "spam")
-    ] == ["trusted", "suspect", "blocked"]
+    verdicts = [hosts[name].host_verdict for name in ("good", "tiny", "spam")]
+    assert verdicts == ["trusted", "suspect", "blocked"]
     assert report.prior.mean < hosts["tiny"].host_failure_rate < 0.6 < 2 / 3
     assert hosts["spam"].symbols == 38
 

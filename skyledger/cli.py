@@ -7,22 +7,26 @@ import logging
 import os
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict
-from datetime import datetime, timezone
+from dataclasses import asdict, replace
+from datetime import date, datetime, timezone
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs import ready_made_jobs
+from skyledger.maintenance.retention import archive_facts
+from skyledger.maintenance.withdrawal import withdraw_files
 from skyledger.plans.staging import FEED, OLTP, WEATHER
 from skyledger.plans.sync import ALL_SOURCES, sync
 from skyledger.reports.stored import REPORT_NAMES, report
 from skyledger.session import build_session
-from skyledger.sources.csv_files import read_folder
-from skyledger.sources.database import Database
+from skyledger.sources.csv_files import CSV_PATTERNS, read_folder, unread_files
+from skyledger.sources.database import Database, take_snapshot
 from skyledger.sources.feed import standardise
 from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
 from skyledger.sources.weather_service import default_locations, fetch_weather
+from skyledger.storage.scratch import scratch_path
 from skyledger.warehouse.integrity import table_health
 from skyledger.warehouse.store import BY_NUMBER_AND_DATE, Warehouse
 from skyledger.warehouse.views import run_sql
@@ -60,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("sync", _sync, gives_rows=False)
     loading.add_argument("--data", help="a folder of source tables, as <name>.parquet")
     loading.add_argument("--csv", help="take the feed from this folder of CSV files")
+    loading.add_argument("--pattern", nargs="+", default=CSV_PATTERNS, help="their names, in any case")
     loading.add_argument("--date-format", nargs="+", default=(), help="their date patterns, if unusual")
     loading.add_argument("--time-format", nargs="+", default=(), help="their time patterns, if unusual")
     loading.add_argument("--missing", nargs="+", default=(), help="their further texts for no value")
@@ -67,9 +72,16 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--jdbc-url", help="read the operational tables from this database")
     loading.add_argument("--only", nargs="+", choices=ALL_SOURCES, help="load just these sources")
     loading.add_argument("--strict", action="store_true", help="fail a source that has an invalid row")
-    loading.add_argument("--no-verify", action="store_true", help="skip the check of all stored keys")
+    loading.add_argument("--no-verify", action="store_true", help="skip the check of the added keys")
     loading.add_argument("--by-date", action="store_true", help="store a flight number once per day")
 
+    archiving = add("archive", _archive, gives_rows=False)
+    archiving.add_argument("--to", required=True, help="the folder of the archive")
+    archiving.add_argument("--before", required=True, type=date.fromisoformat, help="the first day to keep")
+    withdrawing = add("withdraw", _withdraw)
+    withdrawing.add_argument("files", nargs="+", help="the names of the feed files")
+    withdrawing.add_argument("--data", required=True, help="a folder of source tables, as <name>.parquet")
+
     add("report", _report).add_argument("name", choices=REPORT_NAMES)
     add("sql", _sql).add_argument("statement")
     add("verify", _verify, gives_rows=False)
@@ -91,6 +103,8 @@ def _sync(options: argparse.Namespace) -> int:
     sources = _sources(spark, options)
     result = sync(warehouse, sources, names, strict=options.strict, verify=not options.no_verify)
     for load in result.reports:
+        if load.source == FEED and options.csv:
+            load = replace(load, unread_files=tuple(unread_files(spark, options.csv, options.pattern)))
         print(json.dumps({"run_no": result.run_no, **asdict(load)}))
     for problem in result.problems:
         print(problem, file=sys.stderr)
@@ -100,22 +114,45 @@ def _sync(options: argparse.Namespace) -> int:
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     stored = Sources.parquet(spark, options.data)
 
+    @cache
+    def snapshot() -> Sources:
+        return take_snapshot(_database(spark, options.jdbc_url), scratch_path(spark, "snapshot"))
+
     def open_table(name: str) -> DataFrame:
         if name == "flight_feed" and options.csv:
-            records = read_folder(spark, options.csv)
+            records = read_folder(spark, options.csv, options.pattern)
             return standardise(records, options.missing, options.date_format, options.time_format)
         if name == "weather_responses" and options.weather_url:
             locations = stored.weather_locations if options.data else default_locations(spark)
             answers = f"{options.warehouse}/weather_answers/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
             return fetch_weather(locations, options.weather_url, answers)
         if name in OPERATIONAL_TABLES and options.jdbc_url:
-            given = {key: os.environ[var] for key, var in _CREDENTIALS.items() if var in os.environ}
-            return getattr(Database(spark, options.jdbc_url, given).sources(), name)
+            return getattr(snapshot(), name)
         return getattr(stored, name)
 
     return Sources(open_table)
 
 
+def _database(spark: SparkSession, url: str) -> Database:
+    return Database(
+        spark, url, {key: os.environ[var] for key, var in _CREDENTIALS.items() if var in os.environ}
+    )
+
+
+def _archive(options: argparse.Namespace) -> int:
+    """Move the facts before a date to an archive."""
+    moved = archive_facts(Warehouse(build_session(), options.warehouse), options.to, options.before)
+    print(json.dumps({"archived": moved}))
+    return 0
+
+
+def _withdraw(options: argparse.Namespace) -> int:
+    """Take feed files back out of a warehouse, and store the flights that they blocked."""
+    spark = build_session()
+    warehouse, sources = Warehouse(spark, options.warehouse), Sources.parquet(spark, options.data)
+    return _deliver(withdraw_files(warehouse, sources, options.files), options)
+
+
 def _report(options: argparse.Namespace) -> int:
     """Run a standard report on a warehouse."""
     return _deliver(report(Warehouse(build_session(), options.warehouse), options.name), options)

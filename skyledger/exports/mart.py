@@ -1,6 +1,8 @@
 """The flight mart: the star as one wide table in year and month folders."""
 
+import json
 from collections.abc import Collection
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.punctuality import total
 from skyledger.operators.concurrency import concurrently
-from skyledger.storage.files import Folder, read_parquet
-from skyledger.storage.versions import VersionedFolder
+from skyledger.storage.files import Folder
 from skyledger.warehouse.schema import FACT_FLIGHT, WEATHER_COLUMNS
 from skyledger.warehouse.store import Warehouse
 from skyledger.warehouse.views import flight_details
 
+_SCHEMA_FILE = "_schema.json"
 _SURROGATE_KEYS = (
     "airline_key",
     "route_key",
@@ -26,46 +28,42 @@ _SURROGATE_KEYS = (
 def export_mart(warehouse: Warehouse, path: str, months: Collection[int] | None = None) -> int:
     """Publish all months, or the given `yyyyMM` ones, and return the number of rows written.
 
-    An export goes to `<path>/<version>/year=.../month=...`. Its months replace their earlier
-    exports only once the files are seen to hold exactly as many rows as the warehouse; other
-    months stay as they are.
+    The mart is plain Parquet in `<path>/year=.../month=...`. An export is written to a hidden folder
+    beside those, and its months take their places only once they are seen to hold exactly as many rows
+    as the warehouse. The months that they replace are kept under `<path>/_exports`; others are not
+    touched. A stop between the two moves leaves one month out until it is exported again.
     """
-    spark = warehouse.spark
-    wanted = F.lit(True) if months is None else F.floor(F.col("date_key") / 100).isin(*months)
-    wide = flight_details(warehouse).where(wanted).drop(*_SURROGATE_KEYS)
-    versions = VersionedFolder(spark, path)
-    version = versions.next_name()
-    target = Folder(spark, versions.folder.child(version))
+    spark, mart = warehouse.spark, Folder(warehouse.spark, path)
+    facts = warehouse.read(FACT_FLIGHT, months)
+    wide = flight_details(warehouse, facts=facts).drop(*_SURROGATE_KEYS)
+    export = mart.child(f"_exports/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+    draft, replaced = Folder(spark, f"{export}/draft"), Folder(spark, f"{export}/replaced")
 
     def write_and_count() -> int:
-        wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(target.path)
-        return spark.read.schema(wide.schema).parquet(target.path).count()
+        wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(draft.path)
+        return spark.read.schema(wide.schema).parquet(draft.path).count()
 
-    written, stored = concurrently(
-        spark, write_and_count, warehouse.read(FACT_FLIGHT).where(wanted).count
-    )
+    written, stored = concurrently(spark, write_and_count, facts.count)
     if written != stored:
         raise RuntimeError(f"The export has {written} rows for {stored} facts and was not published")
 
-    exported = {
-        f"{year}/{month}": version
-        for year in target.names()
-        if year.startswith("year=")
-        for month in Folder(spark, target.child(year)).names()
-    }
-    previous = versions.latest()
-    kept = previous.note["months"] if previous else {}
-    versions.publish(version, {"months": kept | exported, "schema": wide.schema.jsonValue()})
+    new, old = _months_in(draft), _months_in(mart)
+    for month in sorted(new | old if months is None else months):
+        if month in old:
+            _move_month(month, mart, replaced)
+        if month in new:
+            _move_month(month, draft, mart)
+    if not mart.holds(_SCHEMA_FILE):
+        mart.publish_text(_SCHEMA_FILE, wide.schema.json())
     return written
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The latest export of every month."""
-    versions = VersionedFolder(spark, path)
-    latest = versions.require_latest()
-    folders = [versions.folder.child(f"{v}/{month}") for month, v in latest.note["months"].items()]
-    rows = read_parquet(spark, StructType.fromJson(latest.note["schema"]), folders)
-    return rows.withColumns({"year": F.year("flight_date"), "month": F.month("flight_date")})
+    """The published rows, as `spark.read.parquet` gives them, and their columns even if there are none."""
+    mart = Folder(spark, path)
+    if not mart.holds(_SCHEMA_FILE):
+        raise FileNotFoundError(f"Nothing has been published at {path}")
+    return spark.read.schema(StructType.fromJson(json.loads(mart.read_text(_SCHEMA_FILE)))).parquet(path)
 
 
 def mart_manifest(mart: DataFrame) -> DataFrame:
@@ -87,3 +85,21 @@ def mart_manifest(mart: DataFrame) -> DataFrame:
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
+
+
+def _months_in(root: Folder) -> set[int]:
+    return {
+        100 * int(year.removeprefix("year=")) + int(month.removeprefix("month="))
+        for year in root.names()
+        if year.startswith("year=")
+        for month in Folder(root.spark, root.child(year)).names()
+        if month.startswith("month=")
+    }
+
+
+def _move_month(month: int, source: Folder, target: Folder) -> None:
+    origin, destination = (
+        Folder(root.spark, root.child(f"year={month // 100}")) for root in (source, target)
+    )
+    destination.create()
+    origin.hand_over(f"month={month % 100}", destination)

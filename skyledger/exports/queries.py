@@ -1,15 +1,18 @@
 """The exports as ready-made jobs over a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.exports.database import EXPORT_COLUMNS, export_facts, read_exported
 from skyledger.exports.mart import export_mart, mart_manifest, read_mart
+from skyledger.exports.star import copy_star, load_star
 from skyledger.plans.preview import feed_facts
 from skyledger.plans.queries import flight_warehouse
 from skyledger.sources.database import embedded_database
 from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import materialize, scratch_path
-from skyledger.warehouse.schema import FACT_FLIGHT
+from skyledger.warehouse.schema import FACT_FLIGHT, WEATHER_COLUMNS
+from skyledger.warehouse.views import flight_details
 
 
 def flight_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +30,31 @@ def fact_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in range(2):
             export_facts(facts, database, FACT_FLIGHT.name)
         return materialize(read_exported(database, FACT_FLIGHT.name))
+
+
+def star_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run the load of all sources into a star in an embedded database (local mode); return its facts."""
+    with embedded_database(spark) as database:
+        loaded = load_star(database, Sources.parquet(spark, data_dir), scratch_path(spark, "records"))
+        loaded.sync.raise_for_failure()
+        stored = copy_star(database, scratch_path(spark, "star"))
+    return flight_details(stored).select(
+        "flight_number",
+        "flight_key",
+        "date_key",
+        F.col("flight_date").alias("full_date"),
+        "day_name",
+        "airline_code",
+        "airline_name",
+        "origin_code",
+        "origin_name",
+        "origin_country",
+        "destination_code",
+        "departure_time",
+        "arrival_time",
+        "delay_minutes",
+        "flight_duration_minutes",
+        "passenger_count",
+        "cancelled_flag",
+        *WEATHER_COLUMNS,
+    )

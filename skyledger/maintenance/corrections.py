@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.dedup import keep_last
-from skyledger.sources.feed import feed_flights
+from skyledger.sources.feed import FILE_ORDER, feed_flights, is_from_files, row_id
 from skyledger.storage.merged_table import DAYS_PER_PARTITION, MergedTable, by_days
 from skyledger.warehouse.store import BY_NUMBER_AND_DATE
 
-_SCHEMA = """flight_number string, date_key int, last_src_order bigint, airline_code string,
+# Columns that only serve later merges.
+BOOKKEEPING_COLUMNS = ("first_src_order", "flight_date", "first_file", "last_file")
+
+_FILE = "struct<received_at: timestamp_ntz, file_name: string>"
+_SCHEMA = f"""flight_number string, date_key int, last_src_order bigint, airline_code string,
     delay_minutes int, cancelled_flag boolean, versions bigint, first_delay_minutes int,
-    first_src_order bigint, flight_date date"""
+    first_src_order bigint, flight_date date, first_file {_FILE}, last_file {_FILE}"""
 
 
 def corrected_flights(
     spark: SparkSession, path: str, partition_days: int = DAYS_PER_PARTITION
 ) -> MergedTable:
-    """The table at `path`: per flight number and date, the row with the highest `src_order`."""
+    """The table at `path`: per flight number and date, the row that was delivered last."""
     return MergedTable(spark, path, _SCHEMA, by_days(F.col("flight_date"), partition_days), _combine)
 
 
@@ -24,15 +28,17 @@ def merge_corrections(table: MergedTable, feed: DataFrame, delivery: str, batch:
     """Merge the valid rows of a named delivery, unless it has been merged before.
 
     Deliveries may come in any order. Only the periods that a delivery has flights in are rewritten.
+    Records of CSV files are ordered by their files, and their `src_order` is their record number.
     """
+    file = F.struct(*FILE_ORDER) if is_from_files(feed) else F.lit(None).cast(_FILE)
     versions = feed_flights(feed).select(
         *BY_NUMBER_AND_DATE,
         "flight_date",
         "airline_code",
         "delay_minutes",
         "cancelled_flag",
-        F.col("src_order").alias("last_src_order"),
-        F.col("src_order").alias("first_src_order"),
+        *(F.col(row_id(feed)).alias(f"{end}_src_order") for end in ("first", "last")),
+        *(file.alias(f"{end}_file") for end in ("first", "last")),
         F.col("delay_minutes").alias("first_delay_minutes"),
         F.lit(1).alias("versions"),
     )
@@ -40,11 +46,11 @@ def merge_corrections(table: MergedTable, feed: DataFrame, delivery: str, batch:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
+    first = F.struct("first_file", "first_src_order")
     return keep_last(
         rows,
         BY_NUMBER_AND_DATE,
-        "last_src_order",
+        F.struct("last_file", "last_src_order"),
         versions=F.sum("versions"),
-        first_delay_minutes=F.min_by("first_delay_minutes", "first_src_order"),
-        first_src_order=F.min("first_src_order"),
+        **{name: F.min_by(name, first) for name in ("first_delay_minutes", "first_src_order", "first_file")},
     )

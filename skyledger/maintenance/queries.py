@@ -1,17 +1,23 @@
 """The maintenance tasks as ready-made jobs over a folder of source tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.temporal import month_key
 from skyledger.maintenance import late_changes, repairs
-from skyledger.maintenance.corrections import corrected_flights, merge_corrections
+from skyledger.maintenance.corrections import BOOKKEEPING_COLUMNS, corrected_flights, merge_corrections
 from skyledger.maintenance.daily_summary import daily_summary, refresh_summary
 from skyledger.maintenance.name_history import name_history
+from skyledger.maintenance.retention import archive_facts, facts_anywhere
 from skyledger.maintenance.weather_backfill import with_departure_weather
+from skyledger.maintenance.withdrawal import withdraw_files
 from skyledger.plans.deliveries import load_deliveries, split_deliveries
 from skyledger.plans.loads import load_feed
-from skyledger.plans.queries import DELIVERY_CUTOFFS, airport_warehouse
+from skyledger.plans.queries import DELIVERY_CUTOFFS, airport_warehouse, flight_warehouse
+from skyledger.plans.sync import sync
 from skyledger.sources.tables import Sources
 from skyledger.sources.weather import READING_COLUMNS
 from skyledger.storage.scratch import scratch_path
@@ -20,6 +26,20 @@ from skyledger.warehouse.store import scratch_warehouse
 
 # Child rows dated from this moment on are treated as late changes.
 LATE_CHANGES_FROM = "2024-03-01"
+# Facts before this day are archived, and the files received in this month are withdrawn.
+RETAINED_FROM = date(2024, 1, 15)
+WITHDRAWN_MONTH = 202311
+
+_FACT_SUMMARY = (
+    "date_key",
+    "airline_code",
+    "origin_code",
+    "destination_code",
+    "delay_minutes",
+    "passenger_count",
+    "cancelled_flag",
+    "weather_condition",
+)
 
 
 def fact_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +48,7 @@ def fact_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = split_deliveries(Sources.parquet(spark, data_dir).flight_feed, DELIVERY_CUTOFFS)
     for number, delivery in enumerate(deliveries, start=1):
         merge_corrections(table, delivery, f"delivery {number}")
-    return table.read().drop("first_src_order", "flight_date")
+    return table.read().drop(*BOOKKEEPING_COLUMNS)
 
 
 def oltp_late_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +94,20 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = split_deliveries(Sources.parquet(spark, data_dir).flight_feed, DELIVERY_CUTOFFS)
     load_deliveries(warehouse, deliveries, after_each=partial(refresh_summary, summary, warehouse))
     return summary.read()
+
+
+def fact_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, move the old facts to an archive and sync again; return every fact with its location."""
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    sync(warehouse, sources, verify=False).raise_for_failure()
+    archive_facts(warehouse, scratch_path(spark, "archive"), RETAINED_FROM)
+    sync(warehouse, sources).raise_for_failure()
+    return facts_anywhere(warehouse).select("flight_number", "location", "flight_key", *_FACT_SUMMARY)
+
+
+def feed_delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw one month's feed files from a loaded warehouse; return what took each fact's place."""
+    sources = Sources.parquet(spark, data_dir)
+    files = sources.flight_feed.where(month_key(F.col("received_at")) == WITHDRAWN_MONTH)
+    replaced = withdraw_files(flight_warehouse(spark, data_dir), sources, files)
+    return replaced.select("flight_number", "old_src_order", "successor", "successor_id", *_FACT_SUMMARY)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.temporal import is_time, minutes_between
 from skyledger.operators.dedup import keep_first
 from skyledger.plans.staging import FEED, listed_airports
+from skyledger.sources.feed import row_id
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse.schema import DIM_AIRPORT, FACT_FLIGHT
-from skyledger.warehouse.store import Warehouse
+from skyledger.warehouse.store import Warehouse, fact_month
 
 _AIRPORT_ATTRIBUTES = ("airport_name", "city", "country")
 
@@ -43,7 +44,7 @@ def repair_airports(warehouse: Warehouse, airports: DataFrame) -> DataFrame:
     )
     saved = Scratch(warehouse.spark).save(repaired, changed=F.count_if("changed"))
     if saved.metrics["changed"]:
-        warehouse.rewrite(DIM_AIRPORT, saved.rows)
+        warehouse.rewrite(DIM_AIRPORT, lambda _: saved.rows)
     return saved.rows.drop("source", "changed")
 
 
@@ -52,11 +53,12 @@ def repair_overnight_arrivals(warehouse: Warehouse, feed: DataFrame) -> DataFram
 
     A stored midnight may stand for a missing time, so the fact's row in `feed` is consulted.
     `matches_duration` tells whether the new times agree, within a minute, with the stated duration.
+    Only the months with such a fact are rewritten.
     """
     facts = warehouse.read(FACT_FLIGHT)
     departure, arrival = F.col("departure_time"), F.col("arrival_time")
     timed = feed.where(is_time(departure) & is_time(arrival)).select(
-        F.col("file_name").alias("source_file"), F.col("src_order").alias("source_row")
+        F.col("file_name").alias("source_file"), F.col(row_id(feed)).alias("source_row")
     )
     next_day = arrival + F.expr("INTERVAL 1 DAY")
     elapsed = minutes_between(departure, next_day)
@@ -65,16 +67,21 @@ def repair_overnight_arrivals(warehouse: Warehouse, feed: DataFrame) -> DataFram
         .join(timed, ["source_file", "source_row"], "left_semi")
         .select(
             "flight_key",
+            fact_month().alias("month"),
             "flight_number",
             "departure_time",
             arrival.alias("old_arrival_time"),
             next_day.alias("new_arrival_time"),
             elapsed.cast("int").alias("elapsed_minutes"),
             (F.abs(elapsed - F.col("flight_duration_minutes")) <= 1).alias("matches_duration"),
-        )
+        ),
+        months=F.collect_set("month"),
     )
+
+    def move_arrivals(stored: DataFrame) -> DataFrame:
+        moved = stored.join(repairs.rows.select("flight_key", "new_arrival_time"), "flight_key", "left")
+        return moved.withColumn("arrival_time", F.coalesce("new_arrival_time", "arrival_time"))
+
     if repairs.count:
-        moved = facts.join(repairs.rows.select("flight_key", "new_arrival_time"), "flight_key", "left")
-        arrives = F.coalesce("new_arrival_time", "arrival_time")
-        warehouse.rewrite(FACT_FLIGHT, moved.withColumn("arrival_time", arrives))
-    return repairs.rows.drop("flight_key")
+        warehouse.rewrite(FACT_FLIGHT, move_arrivals, repairs.metrics["months"])
+    return repairs.rows.drop("flight_key", "month")

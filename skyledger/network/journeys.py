@@ -10,6 +10,8 @@ from skyledger.network.route_map import between_airports
 from skyledger.operators.frames import union_all
 from skyledger.operators.graph import iterate
 from skyledger.operators.joins import lookup
+from skyledger.sources.operational import ROUTE_IDS
+from skyledger.storage.scratch import materialize
 
 
 def earliest_arrivals(
@@ -19,7 +21,8 @@ def earliest_arrivals(
 
     Journeys leave at or after the ISO time `start`, may have any number of legs, and need
     `transfer` at every change. Each step follows the flights out of the airports whose earliest
-    arrival has just improved, so a flight meets at most one traveller per origin.
+    arrival has just improved, so a flight meets at most one traveller per origin. The legs are saved
+    once, and each step's scan skips those of other airports or before anybody is ready.
     """
     flown = between_airports(flights).where(F.col("actual_arrival") > F.col("actual_departure"))
     busiest = (
@@ -28,7 +31,11 @@ def earliest_arrivals(
         .orderBy(F.desc("count"), "origin_id")
         .limit(origins)
     )
-    legs = flown.where(F.col("actual_departure") >= wall_clock(start))
+    departure = F.col("actual_departure")
+    usable = flown.where(departure >= wall_clock(start)).select(
+        "flight_id", *ROUTE_IDS, departure, "actual_arrival"
+    )
+    legs = materialize(usable.sortWithinPartitions("departure_airport_id", departure))
 
     def travel(known: DataFrame) -> DataFrame:
         waiting = known.where("active").select(
@@ -36,9 +43,14 @@ def earliest_arrivals(
             F.col("airport_id").alias("departure_airport_id"),
             (F.col("earliest_arrival") + F.lit(transfer)).alias("ready_at"),
         )
+        bound = lambda extreme, name: waiting.agg(extreme(name)).scalar()
+        airports = (bound(extreme, "departure_airport_id") for extreme in (F.min, F.max))
+        in_reach = legs.where(
+            (departure >= bound(F.min, "ready_at")) & F.col("departure_airport_id").between(*airports)
+        )
         direct = F.when(F.col("departure_airport_id") == F.col("origin_id"), F.col("actual_arrival"))
         offers = (
-            lookup(legs, waiting, ["departure_airport_id"], "flight_id", "inner")
+            lookup(in_reach, waiting, ["departure_airport_id"], "flight_id", "inner")
             .where(F.col("actual_departure") >= F.col("ready_at"))
             .select(
                 "origin_id",

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.punctuality import is_confirmed
 from skyledger.functions.temporal import minutes_between
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, narrowed_to
 from skyledger.operators.ordered import with_preceding
 from skyledger.operators.timeline import INSTANT, events_in_range, nearest_event
 from skyledger.sources.operational import ROUTE_IDS, with_cancellation, with_passengers
 from skyledger.sources.tables import Sources
-from skyledger.storage.scratch import materialize_all
+from skyledger.storage.scratch import materialize, materialize_all
 
 
 def onward_flights(
@@ -25,28 +25,19 @@ def onward_flights(
     They are counted along a timeline, so a hub costs time in proportion to its flights and not to
     the pairs of them.
     """
-    departures = flights.select(
-        F.col("departure_airport_id").alias("airport_id"), "airline_id", "actual_departure"
+    legs = materialize(
+        flights.select("flight_id", "airline_id", *ROUTE_IDS, "actual_departure", "actual_arrival")
     )
-
-    def count_departures(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return events_in_range(
-            rows,
-            departures,
-            keys,
-            row_id="flight_id",
-            row_time="actual_arrival",
-            event_time="actual_departure",
-            start=shortest,
-            end=longest,
-            name=name,
-        )
-
-    arrivals = flights.withColumn("airport_id", F.col("arrival_airport_id"))
-    arrivals = arrivals.dropna(subset=["airport_id", "actual_arrival"])
-    same_airline = count_departures(arrivals, ["airport_id", "airline_id"], "same")
-    counted = count_departures(arrivals, ["airport_id"], "any").join(
-        same_airline.select("flight_id", "same"), "flight_id"
+    arrivals = legs.withColumn("airport_id", F.col("arrival_airport_id"))
+    counted = events_in_range(
+        arrivals.dropna(subset=["airport_id", "actual_arrival"]),
+        legs.withColumn("airport_id", F.col("departure_airport_id")),
+        {"any": ["airport_id"], "same": ["airport_id", "airline_id"]},
+        row_id="flight_id",
+        row_time="actual_arrival",
+        event_time="actual_departure",
+        start=shortest,
+        end=longest,
     )
 
     # With garbled times and the same airport at both ends, a flight can fall in its own range.
@@ -111,14 +102,16 @@ def transfers(
 
 def rebookings(sources: Sources, max_wait: timedelta = timedelta(hours=72)) -> DataFrame:
     """For every cancelled flight, its passengers and the next flight that does serve its route."""
-    flights = with_cancellation(sources.flights, sources.flight_cancellations)
+    flagged = with_cancellation(sources.flights, sources.flight_cancellations)
+    flights = materialize(flagged.select("flight_id", *ROUTE_IDS, "scheduled_departure", "cancelled_flag"))
+    cancelled = materialize(flights.where("cancelled_flag"))
     alternatives = flights.where(~F.col("cancelled_flag")).select(
         *ROUTE_IDS,
         F.col("flight_id").alias("next_flight_id"),
         F.col("scheduled_departure").alias("next_departure"),
     )
     rebooked = nearest_event(
-        flights.where("cancelled_flag"),
+        cancelled,
         alternatives,
         ROUTE_IDS,
         row_id="flight_id",
@@ -129,7 +122,7 @@ def rebookings(sources: Sources, max_wait: timedelta = timedelta(hours=72)) -> D
         prefer_lowest=F.col("next_flight_id"),
     )
     wait = minutes_between(F.col("scheduled_departure"), F.col("next_departure"))
-    return with_passengers(rebooked, sources.bookings).select(
+    return with_passengers(rebooked, narrowed_to(sources.bookings, cancelled.select("flight_id"))).select(
         "flight_id",
         F.col("passenger_count").alias("passengers"),
         "next_flight_id",

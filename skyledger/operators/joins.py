@@ -1,9 +1,12 @@
 """Joins on keys that may be null or heavily repeated."""
 
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ HOT_KEY_SHARE = 0.002
 HOT_KEY_ROWS = 1000
 
 _PIECES_PER_TASK = 32
+_MOST_ID_BLOCKS = 2**16
+_MOST_ID_RANGES = 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -43,6 +48,29 @@ def unseen(
     return null_safe_join(rows, stored, keys, "left_anti")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose keys are among `wanted`, and only those if that takes no shuffle."""
+    return rows.join(wanted, wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
+
+
+def within_id_ranges(rows: DataFrame, key: str, block_bits: int) -> Column:
+    """A condition of a few ranges that cover the rows' ids, by which a scan can skip most of a table.
+
+    The ranges are cut at the widest gaps between blocks of ids, so a stray id does not stretch them.
+    """
+    block = F.pmod(F.shiftright(key, block_bits), F.lit(_MOST_ID_BLOCKS))
+    extents = rows.dropna(subset=key).groupBy(block).agg(F.min(key), F.max(key)).collect()
+    spans = []
+    for low, high in sorted(extent[1:] for extent in extents):
+        if spans and low <= spans[-1][1]:
+            low, high = spans[-1][0], max(spans.pop()[1], high)
+        spans.append((low, high))
+    widest = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])[: _MOST_ID_RANGES - 1]
+    cuts = sorted({0, *widest, len(spans)})
+    ranges = (F.col(key).between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with few rows per value of `keys`, to be joined as `how` says: left or inner."""

@@ -6,7 +6,7 @@ each period can be scanned alone. A task therefore sees the distinct instants of
 period, no matter how many rows share a key or an instant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import epoch_micros
 from skyledger.operators.frames import named, union_all
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import Lookup, lookup_all
 
 INSTANT = timedelta(microseconds=1)
 
@@ -47,28 +47,38 @@ def nearest_event(
     located = F.when(F.col("_value").isNotNull(), F.struct("_at", "_value.payload"))
     found = timeline.withColumn("_next", F.last(located, ignorenulls=True).over(search.ahead()))
     matches = found.where(F.col("_asked") & (F.col("_next._at") - F.col("_at") <= search.reach))
-    return search.attach(rows, matches.select(*keys, "_at", "_next.payload.*"), row_id)
+    answers = Lookup(matches.select(*keys, "_at", "_next.payload.*"), [*keys, "_at"])
+    return search.attach(rows, [answers], row_id)
 
 
 def events_in_range(
     rows: DataFrame,
     events: DataFrame,
-    keys: Sequence[str],
+    summaries: Mapping[str, Sequence[str]],
     *,
     row_id: str,
     row_time: str,
     event_time: str,
     start: timedelta,
     end: timedelta,
-    name: str,
     measure: str | None = None,
 ) -> DataFrame:
     """Summarise for each row the events from `start` to `end` after its time, both inclusive.
 
-    The new column `name` is null if there are none. Otherwise it is a struct of their `count`, the
-    times of the `first` and `second` of them, and the `highest` value of `measure`, if one is named.
+    `summaries` names each new column, with the keys that its events must share with the row. It is
+    null if there are none. Otherwise it is a struct of their `count`, the times of the `first` and
+    `second` of them, and the `highest` value of `measure`, if one is named.
     """
-    search = _Search(keys, row_time, event_time, start, end)
+    answers = []
+    for name, keys in summaries.items():
+        search = _Search(keys, row_time, event_time, start, end)
+        answers.append(Lookup(_summarise(search, rows, events, event_time, name, measure), [*keys, "_at"]))
+    return search.attach(rows, answers, row_id)
+
+
+def _summarise(
+    search: "_Search", rows: DataFrame, events: DataFrame, event_time: str, name: str, measure: str | None
+) -> DataFrame:
     fields = {"time": F.col(event_time)}
     at_instant = {"count": F.count("_value"), "time": F.min("_value.time")}
     if measure:
@@ -89,7 +99,7 @@ def events_in_range(
         .withColumn(name, F.struct(*named(summary)))
         .where(F.col("_asked") & (F.col("_count") > 0))
     )
-    return search.attach(rows, answers.select(*keys, "_at", name), row_id)
+    return answers.select(*search.keys, "_at", name)
 
 
 def sliding_counts(events: DataFrame, keys: Sequence[str], time: str, length: timedelta) -> DataFrame:
@@ -169,7 +179,7 @@ class _Search:
         last = F.max(F.struct(cell.alias("cell"), value.alias("value"))).over(self.up_to(self.reach))
         return F.greatest(F.max(value).over(own_cell), F.when(last["cell"] > cell, last["value"]))
 
-    def attach(self, rows: DataFrame, answers: DataFrame, row_id: str) -> DataFrame:
+    def attach(self, rows: DataFrame, answers: Sequence[Lookup], row_id: str) -> DataFrame:
         """Hand each instant's answer to the rows that asked for it."""
         asking = rows.withColumn("_at", self._row_at)
-        return lookup(asking, answers, [*self.keys, "_at"], row_id).drop("_at")
+        return lookup_all(asking, answers, row_id).drop("_at")

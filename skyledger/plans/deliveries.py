@@ -10,10 +10,10 @@ from skyledger.functions.temporal import wall_clock
 from skyledger.operators.concurrency import Actions, concurrently
 from skyledger.operators.evaluation import compile_separately
 from skyledger.operators.joins import lookup
-from skyledger.plans.loads import LoadReport, load_feed, quarantine, store
+from skyledger.plans.loads import LoadReport, load_feed, quarantine, store, without_withdrawn
 from skyledger.plans.staging import FEED, for_quarantine, stage_feed
 from skyledger.plans.sync import log_run
-from skyledger.sources.feed import feed_rules
+from skyledger.sources.feed import row_id, row_order, rules_of
 from skyledger.storage.scratch import Scratch, materialize
 from skyledger.warehouse.schema import FACT_FLIGHT
 from skyledger.warehouse.store import Warehouse
@@ -39,7 +39,8 @@ def load_deliveries(
     warehouse.create()
     reports = []
     with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark, size=1) as pool:
-        for staging in [pool.start(stage_feed, delivery, scratch) for delivery in deliveries]:
+        wanted = [without_withdrawn(warehouse, delivery) for delivery in deliveries]
+        for staging in [pool.start(stage_feed, delivery, scratch) for delivery in wanted]:
             reports += store(warehouse, [staging.result()])
             run_no = log_run(warehouse, reports[-1:])
             if after_each:
@@ -53,7 +54,8 @@ def load_clean_files(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Returns each file's verdict and the number of facts that it added. A refused file blocks no
     flight number and adds no dimension member.
     """
-    invalid_order = F.when(~passes(feed_rules()), F.col("src_order")).alias("invalid_order")
+    rules = rules_of(feed)
+    invalid_order = F.when(~passes(rules), row_order(feed)).alias("invalid_order")
     verdicts = materialize(
         compile_separately(feed.select("file_name", invalid_order))
         .groupBy("file_name")
@@ -67,12 +69,11 @@ def load_clean_files(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     def rows_of_files(accepted: bool) -> DataFrame:
         files = verdicts.where(F.col("accepted") == accepted).select("file_name")
-        return lookup(feed, files, ["file_name"], "src_order", "inner").select(*feed.columns)
+        return lookup(feed, files, ["file_name"], row_id(feed), "inner").select(*feed.columns)
 
     refusal = Rule("file_name", "file_refused", F.lit(True))
-    reasons = F.when(passes(feed_rules()), violations([refusal]))
-    reasons = reasons.otherwise(violations([*feed_rules(), refusal]))
-    refused = for_quarantine(rows_of_files(False), reasons, FEED, F.col("file_name"), "src_order")
+    reasons = F.when(passes(rules), violations([refusal])).otherwise(violations([*rules, refusal]))
+    refused = for_quarantine(rows_of_files(False), reasons, FEED, F.col("file_name"), row_id(feed))
     stored_before = warehouse.highest(FACT_FLIGHT)
     concurrently(
         warehouse.spark,

@@ -28,7 +28,7 @@ _CARRIED = (*FLIGHT_COLUMNS, *WEATHER_COLUMNS, "source_file", "source_row", "loa
 
 
 def choose_new_facts(warehouse: Warehouse, flights: Offers, scratch: Scratch) -> tuple[DataFrame, Added]:
-    """The first flight of each identity that is not stored, with its `flight_key`.
+    """The first flight of each identity that is neither stored nor archived, with its `flight_key`.
 
     Keys follow the load order without gaps. Nothing is written to the warehouse.
     """
@@ -36,7 +36,7 @@ def choose_new_facts(warehouse: Warehouse, flights: Offers, scratch: Scratch) ->
         source: rows.select(*(name for name in rows.columns if name in _CARRIED))
         for source, rows in flights.items()
     }
-    new = Addition(carried, warehouse.identity, warehouse.read(FACT_FLIGHT))
+    new = Addition(carried, warehouse.identity, warehouse.read(FACT_FLIGHT).union(warehouse.archived_facts()))
     return new.save_with_keys(warehouse, FACT_FLIGHT, scratch, in_load_order=True)
 
 
@@ -53,4 +53,4 @@ def store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
         key: F.coalesce(key, F.raise_error(f"A fact has no {key}: store its dimensions first"))
         for key in ("airline_key", "route_key")
     }
-    warehouse.append(FACT_FLIGHT, facts.withColumns(required).sortWithinPartitions("flight_key"))
+    warehouse.append(FACT_FLIGHT, facts.withColumns(required))

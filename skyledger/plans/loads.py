@@ -7,17 +7,20 @@ stops anywhere, running it again completes it; if it has finished, running it ag
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import Actions
 from skyledger.operators.frames import union_all
-from skyledger.operators.joins import unseen
+from skyledger.operators.joins import lookup, null_safe_join, unseen
 from skyledger.plans import dimensions, facts, staging
 from skyledger.plans.additions import Added
 from skyledger.plans.staging import Staged
-from skyledger.sources.csv_files import read_folder
+from skyledger.sources.csv_files import CSV_PATTERNS, read_folder, unread_files
+from skyledger.sources.database import Database, take_snapshot
+from skyledger.sources.feed import row_id
 from skyledger.sources.tables import Sources
 from skyledger.sources.weather import WMO_LABELS, ConditionLabels
 from skyledger.storage.scratch import Scratch
@@ -41,6 +44,7 @@ class LoadReport:
     an earlier source had its identity, else as `skipped_duplicate` if an earlier row of this source
     has it, else as `inserted`. `invalid_rows` also counts airlines and airports, but no unusable
     weather answers. `weather_members` is the size of the weather dimension after a weather load.
+    `unread_files` are the entries of a CSV folder that were passed over.
     """
 
     source: str
@@ -58,17 +62,23 @@ class LoadReport:
     new_weather: int = 0
     weather_members: int | None = None
     error: str | None = None
+    unread_files: tuple[str, ...] = ()
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> LoadReport:
     """Load feed rows, or the records of CSV files, into all five dimensions and the facts."""
     with Scratch(warehouse.spark) as scratch:
-        return store(warehouse.create(), [staging.stage_feed(feed, scratch)], strict)[0]
+        staged = staging.stage_feed(without_withdrawn(warehouse, feed), scratch)
+        return store(warehouse.create(), [staged], strict)[0]
 
 
-def load_csv_folder(warehouse: Warehouse, folder: str, strict: bool = False) -> LoadReport:
+def load_csv_folder(
+    warehouse: Warehouse, folder: str, strict: bool = False, patterns: Sequence[str] = CSV_PATTERNS
+) -> LoadReport:
     """Load a folder of CSV flight files, oldest file first, each by its own header."""
-    return load_feed(warehouse, read_folder(warehouse.spark, folder), strict)
+    unread = tuple(unread_files(warehouse.spark, folder, patterns))
+    report = load_feed(warehouse, read_folder(warehouse.spark, folder, patterns), strict)
+    return replace(report, unread_files=unread)
 
 
 def load_operational(warehouse: Warehouse, sources: Sources, strict: bool = False) -> LoadReport:
@@ -77,6 +87,12 @@ def load_operational(warehouse: Warehouse, sources: Sources, strict: bool = Fals
         return store(warehouse.create(), [staging.stage_operational(sources, scratch)], strict)[0]
 
 
+def load_operational_database(warehouse: Warehouse, database: Database, strict: bool = False) -> LoadReport:
+    """Take one snapshot of the operational database, reduced per flight there, and load that."""
+    with Scratch(warehouse.spark) as scratch:
+        return load_operational(warehouse, take_snapshot(database, scratch.path("snapshot")), strict)
+
+
 def load_weather(
     warehouse: Warehouse, responses: DataFrame, labels: ConditionLabels = WMO_LABELS
 ) -> LoadReport:
@@ -108,14 +124,40 @@ def store(
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame) -> None:
     """Store the rejected rows that the quarantine does not hold yet."""
-    table = schema.QUARANTINE
-    if not warehouse.has_files(table):
-        warehouse.append(table, rejects)
-        return
-    with Scratch(warehouse.spark) as scratch:
-        new = scratch.save(unseen(rejects, warehouse.read(table), table.natural_key))
-        if new.count:
-            warehouse.append(table, new.rows)
+    warehouse.append_unseen(schema.QUARANTINE, rejects)
+
+
+def without_withdrawn(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The feed's rows from all files but those that were withdrawn from the warehouse."""
+    if not warehouse.has_files(schema.WITHDRAWN_FILES):
+        return feed
+    withdrawn = warehouse.read(schema.WITHDRAWN_FILES).withColumn("_withdrawn", F.lit(True))
+    marked = lookup(feed, withdrawn, ["file_name"], row_id(feed))
+    return marked.where(F.col("_withdrawn").isNull()).select(*feed.columns)
+
+
+def recount(
+    warehouse: Warehouse, before: Mapping[schema.Table, DataFrame], staged: Staged, report: LoadReport
+) -> LoadReport:
+    """The report with its counts taken from the rows that the source has added to the star `before`.
+
+    They then cover every attempt to store the source, those that failed halfway included.
+    """
+    offers = {
+        schema.DIM_WEATHER: (staged.weather, schema.WEATHER_COLUMNS),
+        schema.FACT_FLIGHT: (staged.flights, warehouse.identity),
+    }
+    added = {}
+    for table, earlier in before.items():
+        own = warehouse.read(table).where(F.col("source") == staged.source)
+        new = unseen(own, earlier, [table.primary_key])
+        offered, keys = offers.get(table, (None, ()))
+        copies = 0
+        if offered is not None:
+            matching = null_safe_join(offered.groupBy(*keys).count(), new.select(*keys), keys, "left_semi")
+            copies = matching.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        added[table] = Added(Counter({staged.source: new.count()}), Counter({staged.source: copies}))
+    return _report(warehouse, staged, report.status, added, report.error)
 
 
 def _status(staged: Staged, strict: bool) -> str:
@@ -162,7 +204,11 @@ def _write(
 
 
 def _report(
-    warehouse: Warehouse, staged: Staged, status: str, added: Mapping[schema.Table, Added]
+    warehouse: Warehouse,
+    staged: Staged,
+    status: str,
+    added: Mapping[schema.Table, Added],
+    error: str | None = None,
 ) -> LoadReport:
     source, only_weather = staged.source, staged.flights is None
     own = added[schema.DIM_WEATHER if only_weather else schema.FACT_FLIGHT]
@@ -181,7 +227,7 @@ def _report(
         new_routes=added[schema.DIM_ROUTE].rows[source],
         new_weather=added[schema.DIM_WEATHER].rows[source],
         weather_members=warehouse.count(schema.DIM_WEATHER) if only_weather else None,
-        error=_describe_rejects(staged) if status == FAILED else None,
+        error=(error or _describe_rejects(staged)) if status == FAILED else None,
     )
 
 

@@ -15,8 +15,8 @@ from skyledger.plans.staging import FEED, OLTP
 from skyledger.plans.sync import ALL_SOURCES, FLIGHT_SOURCES, sync
 from skyledger.sources.csv_files import read_documents
 from skyledger.sources.feed import feed_flights, feed_rules
-from skyledger.sources.operational import extract_flights, operational_flights
-from skyledger.sources.tables import Sources
+from skyledger.sources.operational import extract_flights, valid_flights
+from skyledger.sources.tables import CHILD_TABLES, Sources
 from skyledger.storage.scratch import materialize_all
 from skyledger.warehouse import schema, views
 from skyledger.warehouse.integrity import table_health
@@ -118,10 +118,10 @@ def warehouse_sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a sync before its first facts, start it afresh, and check the finished tables."""
+    """Stop a sync after the feed's dimensions, start it afresh, and check the finished tables."""
     stopped = scratch_warehouse(spark)
     with suppress(loads.LoadStopped):
-        sync(stopped, Sources.parquet(spark, data_dir), stop_requested=lambda: True)
+        sync(stopped, Sources.parquet(spark, data_dir), [FEED], stop_requested=lambda: True)
     at_stop = {table: stopped.read(table) for table in schema.STAR}
 
     resumed = Warehouse(spark, stopped.path)
@@ -178,9 +178,9 @@ def oltp_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar from the dates of the feed's flights, then of the operational ones."""
-    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir, optional=CHILD_TABLES)
     dimensions.add_dates(warehouse, {FEED: feed_flights(sources.flight_feed)})
-    dimensions.add_dates(warehouse, {OLTP: operational_flights(extract_flights(sources))})
+    dimensions.add_dates(warehouse, {OLTP: valid_flights(sources)})
     return warehouse.read(schema.DIM_DATE).drop("source")
 
 
@@ -209,11 +209,11 @@ def airport_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the route dimension, and the airports that it points to, from both flight sources."""
-    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir, optional=CHILD_TABLES)
     spellings = (*ROUTE_CODES, "origin_spelling", "destination_spelling")
     feed_pairs, flown_pairs = materialize_all(
         feed_flights(sources.flight_feed).groupBy(*spellings).agg(F.min("src_order").alias("src_order")),
-        operational_flights(extract_flights(sources)).select(*ROUTE_CODES).distinct(),
+        valid_flights(sources).select(*ROUTE_CODES).distinct(),
     )
     mentioned = staging.mentioned_airports(feed_pairs, "src_order")
     dimensions.add_airports_and_routes(warehouse, {FEED: mentioned}, {FEED: feed_pairs})
@@ -238,7 +238,7 @@ def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def row_in(source: str) -> Column:
         return F.when(F.col("source") == source, F.col("source_row"))
 
-    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir, optional=CHILD_TABLES)
     loads.load_feed(warehouse, sources.flight_feed)
     loads.load_operational(warehouse, sources)
     return warehouse.read(schema.FACT_FLIGHT).select(

@@ -28,7 +28,9 @@ flight_findings AS (
         ['delay_minutes', if(try_cast(delay_minutes AS INT) IS NULL, 'out_of_range', NULL),
          delay_minutes::VARCHAR],
         ['calculated_duration', if(try_cast(calculated_duration AS INT) IS NULL, 'out_of_range', NULL),
-         calculated_duration::VARCHAR]
+         calculated_duration::VARCHAR],
+        ['passenger_count', if(try_cast(passenger_count AS INT) IS NULL, 'out_of_range', NULL),
+         passenger_count::VARCHAR]
     ]) AS finding
     FROM oltp_flight_extract e JOIN flights USING (flight_id)
 )

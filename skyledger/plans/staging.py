@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.rules import Rule, passes, violations
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.evaluation import filter_in_place, spread
+from skyledger.operators.evaluation import compile_separately, evaluate_once, filter_in_place, spread
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
-from skyledger.sources.feed import convert, feed_rules
+from skyledger.sources.feed import convert, row_id, row_order, rules_of
 from skyledger.sources.tables import FEED_COLUMNS, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, WMO_LABELS, ConditionLabels, decode_responses
 from skyledger.storage.scratch import Scratch
@@ -52,33 +52,33 @@ class Staged:
 
 
 def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
-    """Stage feed rows in the order of `src_order`, or CSV records in the order of their files."""
-    rules, row_id, order = feed_rules(), "src_order", F.col("src_order")
-    if "record_no" in feed.columns:
-        feed = scratch.save(feed).rows
-        rules = (*rules, Rule("raw_record", "malformed", F.col("malformed")))
-        row_id, order = "record_no", F.struct("received_at", "file_name", "record_no")
-    valid = filter_in_place(spread(feed, "file_name", row_id), passes(rules)).select(
+    """Stage feed rows in the order of `src_order`, or CSV records in the order of their files.
+
+    One scan judges and converts all rows, and keeps the raw text of the invalid ones alone.
+    """
+    rules, number, is_valid = rules_of(feed), row_id(feed), F.col("is_valid")
+    judged = compile_separately(evaluate_once(spread(feed, "file_name", number), is_valid=passes(rules)))
+    rows = judged.select(
         F.col("file_name").alias("source_file"),
-        F.col(row_id).alias("source_row"),
-        order.alias("load_order"),
+        F.col(number).alias("source_row"),
+        row_order(feed).alias("load_order"),
+        is_valid,
+        F.when(~is_valid, F.struct(*feed.columns)).alias("raw"),
         *FEED_COLUMNS,
     )
-    flights, rejects = concurrently(
-        scratch.spark,
-        lambda: scratch.save(convert(valid)),
-        lambda: scratch.save(rejected_rows(feed, rules, FEED, F.col("file_name"), row_id)),
-    )
+    saved = scratch.save(convert(rows), valid=F.count_if(is_valid))
+    flights = saved.rows.where(is_valid).drop("is_valid", "raw")
+    invalid, rejected = saved.rows.where(~is_valid).select("raw.*"), saved.count - saved.metrics["valid"]
     return Staged(
         FEED,
-        valid=flights.count,
-        rejected=rejects.count,
-        flights=flights.rows,
-        airlines=mentioned_airlines(flights.rows, "load_order"),
-        airports=mentioned_airports(flights.rows, "load_order"),
-        weather=flights.rows,
-        rejects=rejects.rows,
-        invalid_rows=rejects.count,
+        valid=saved.metrics["valid"],
+        rejected=rejected,
+        flights=flights,
+        airlines=mentioned_airlines(flights, "load_order"),
+        airports=mentioned_airports(flights, "load_order"),
+        weather=flights,
+        rejects=for_quarantine(invalid, violations(rules), FEED, F.col("file_name"), number),
+        invalid_rows=rejected,
     )
 
 
@@ -118,21 +118,21 @@ def stage_weather(responses: DataFrame, scratch: Scratch, labels: ConditionLabel
 
 
 def rejected_rows(
-    rows: DataFrame, rules: Sequence[Rule], source: str, source_file: Column, row_id: str
+    rows: DataFrame, rules: Sequence[Rule], source: str, source_file: Column, id_column: str
 ) -> DataFrame:
     """The rows that break a rule, in the quarantine's shape, with every reason."""
     invalid = filter_in_place(rows, ~passes(rules))
-    return for_quarantine(invalid, violations(rules), source, source_file, row_id)
+    return for_quarantine(invalid, violations(rules), source, source_file, id_column)
 
 
 def for_quarantine(
-    rows: DataFrame, reasons: Column, source: str, source_file: Column, row_id: str
+    rows: DataFrame, reasons: Column, source: str, source_file: Column, id_column: str
 ) -> DataFrame:
     """Rows in the quarantine's shape: whole, as JSON, with where they came from and why."""
     return rows.select(
         F.lit(source).alias("source"),
         source_file.alias("source_file"),
-        F.col(row_id).alias("source_row"),
+        F.col(id_column).alias("source_row"),
         F.to_json(F.struct(*rows.columns), _WHOLE_RECORD).alias("record"),
         reasons.alias("violations"),
     )
@@ -146,8 +146,8 @@ def rejected_flights(extract: DataFrame) -> DataFrame:
 def rejected_parents(sources: Sources) -> DataFrame:
     """The invalid airlines and airports; `source_file` is the name of their table."""
     return union_all(
-        rejected_rows(getattr(sources, table), rules, OLTP, F.lit(table), row_id)
-        for table, rules, row_id in [
+        rejected_rows(getattr(sources, table), rules, OLTP, F.lit(table), id_column)
+        for table, rules, id_column in [
             ("airlines", operational.airline_rules(), "airline_id"),
             ("airports", operational.airport_rules(), "airport_id"),
         ]

@@ -7,12 +7,12 @@ from dataclasses import asdict, dataclass
 from skyledger.operators.concurrency import Actions, concurrently
 from skyledger.operators.frames import from_records
 from skyledger.plans import staging
-from skyledger.plans.loads import FAILED, LoadReport, LoadStopped, store
+from skyledger.plans.loads import FAILED, LoadReport, LoadStopped, recount, store, without_withdrawn
 from skyledger.plans.staging import FEED, OLTP, WEATHER, Staged
 from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import Scratch
-from skyledger.warehouse.integrity import unsound_tables
-from skyledger.warehouse.schema import LOAD_AUDIT
+from skyledger.warehouse.integrity import verify_additions
+from skyledger.warehouse.schema import LOAD_AUDIT, STAR
 from skyledger.warehouse.store import Warehouse
 
 ALL_SOURCES = (FEED, WEATHER, OLTP)
@@ -57,14 +57,14 @@ def sync(
     """Create the warehouse if it is absent, load the named sources, and log the run.
 
     The earlier source wins. One that fails is reported as such and does not stop the others. In a
-    `strict` sync a source with any invalid row fails and writes nothing. `verify` checks all unique
-    and foreign keys at the end. If `stop_requested` says so between the dimensions and the facts,
-    `LoadStopped` is raised; the next sync resumes from the stored tables alone.
+    `strict` sync a source with any invalid row fails and writes nothing. `verify` checks the unique
+    and foreign keys of all rows added since the last check. If `stop_requested` says so between the
+    dimensions and the facts, `LoadStopped` is raised; the next sync resumes from the stored tables alone.
     """
     warehouse.create()
     with Scratch(warehouse.spark) as scratch, Actions(warehouse.spark) as pool:
         stage = {
-            FEED: lambda: staging.stage_feed(sources.flight_feed, scratch),
+            FEED: lambda: staging.stage_feed(without_withdrawn(warehouse, sources.flight_feed), scratch),
             WEATHER: lambda: staging.stage_weather(sources.weather_responses, scratch),
             OLTP: lambda: staging.stage_operational(sources, scratch),
         }
@@ -79,7 +79,7 @@ def sync(
     run_no, unsound = concurrently(
         warehouse.spark,
         lambda: log_run(warehouse, reports),
-        lambda: unsound_tables(warehouse) if verify else [],
+        lambda: verify_additions(warehouse) if verify else [],
     )
     return SyncResult(run_no, reports, unsound)
 
@@ -98,19 +98,24 @@ def log_run(warehouse: Warehouse, reports: Sequence[LoadReport]) -> int:
 def _store_what_can_be(
     warehouse: Warehouse, staged: list[Staged], strict: bool, stop_requested: Callable[[], bool] | None
 ) -> list[LoadReport]:
-    """Store the sources together; if that fails, one at a time, so that only the culprit is lost.
-
-    Members that the failed attempt did store are then no longer counted as new.
-    """
-    try:
-        return store(warehouse, staged, strict, stop_requested)
-    except LoadStopped:
-        raise
-    except Exception as error:
-        if len(staged) == 1:
-            return [_failure(staged[0].source, error)]
-        _log.warning("Storing the sources together failed; storing them in turn", exc_info=error)
-    return [_store_what_can_be(warehouse, [one], strict, stop_requested)[0] for one in staged]
+    """Store the sources together; if that fails, one at a time, so that only the culprit is lost."""
+    before = {table: warehouse.read(table) for table in STAR}
+    errors = []
+
+    def attempt(sources: list[Staged]) -> list[LoadReport]:
+        try:
+            return store(warehouse, sources, strict, stop_requested)
+        except LoadStopped:
+            raise
+        except Exception as error:
+            errors.append(error)
+        if len(sources) == 1:
+            return [_failure(sources[0].source, errors[-1])]
+        _log.warning("Storing the sources together failed; storing them in turn", exc_info=errors[-1])
+        return [attempt([one])[0] for one in sources]
+
+    reports = attempt(staged)
+    return [recount(warehouse, before, *pair) for pair in zip(staged, reports)] if errors else reports
 
 
 def _failure(source: str, error: Exception) -> LoadReport:

@@ -12,7 +12,15 @@ from skyledger.operators.evaluation import spread
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.operators.joins import lookup
 from skyledger.sources.csv_files import with_header
-from skyledger.sources.feed import MINUTE_COLUMNS, TIME_COLUMNS, convert, feed_flights, valid_rows
+from skyledger.sources.feed import (
+    MINUTE_COLUMNS,
+    TIME_COLUMNS,
+    convert,
+    feed_flights,
+    row_id,
+    row_order,
+    valid_rows,
+)
 from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.storage.scratch import materialize
 from skyledger.warehouse.schema import MEASURES
@@ -66,7 +74,7 @@ def coercions(feed: DataFrame) -> DataFrame:
         .when(altered, "altered")
         .otherwise("exact")
     )
-    cells = spread(feed, "src_order").unpivot("file_name", list(columns), "column_name", "text")
+    cells = spread(feed, "file_name", row_id(feed)).unpivot("file_name", list(columns), "column_name", "text")
     judged = cells.withColumn("state", state)
     return judged.groupBy("file_name", "column_name").agg(
         F.count_if(F.col("state") == "missing").alias("missing_rows"),
@@ -84,7 +92,7 @@ def unmatched_codes(feed: DataFrame, airlines: DataFrame, airports: DataFrame) -
     kinds = {"airline_code": "airline", "origin_airport": "airport", "destination_airport": "airport"}
     mention = one_row_each(*({"kind": F.lit(k), "code": F.col(name)} for name, k in kinds.items()))
     per_file = (
-        feed.select("file_name", "src_order", mention)
+        feed.select("file_name", row_order(feed).alias("src_order"), mention)
         .where(~is_missing(F.col("code")))
         .groupBy("kind", F.upper("code").alias("code"), "file_name")
         .agg(F.count("*").alias("mentions"), F.min("src_order").alias("src_order"))

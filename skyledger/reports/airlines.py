@@ -9,20 +9,27 @@ from skyledger.functions.temporal import month_key
 from skyledger.operators import histograms
 
 
-def performance(facts: DataFrame) -> DataFrame:
+def performance(facts: DataFrame, airlines: DataFrame) -> DataFrame:
     """The main report: flights, passengers, mean delay and on-time rate, busiest airline first.
 
     Codes that share a name form one row. Cancelled flights count in the mean and against the rate.
+    The facts are summed by `airline_key` before they meet the `airlines`, so none is joined.
     """
-    flights = F.count("*")
-    mean_delay = rounded_quotient(F.sum("delay_minutes"), flights)
+    per_key = facts.groupBy("airline_key").agg(
+        F.count("*").alias("flights"),
+        total("passenger_count").alias("passengers"),
+        F.sum("delay_minutes").alias("delay"),
+        F.count_if(is_on_time()).alias("on_time"),
+    )
+    flights = F.sum("flights")
     return (
-        facts.groupBy("airline_name")
+        per_key.join(airlines, "airline_key")
+        .groupBy("airline_name")
         .agg(
             flights.alias("total_flights"),
-            total("passenger_count").alias("recorded_passengers"),
-            mean_delay.cast("double").alias("avg_delay_mins"),
-            _on_time_rate().cast("double").alias("on_time_rate_pct"),
+            F.sum("passengers").alias("recorded_passengers"),
+            rounded_quotient(F.sum("delay"), flights).cast("double").alias("avg_delay_mins"),
+            rounded_quotient(100 * F.sum("on_time"), flights).cast("double").alias("on_time_rate_pct"),
         )
         .orderBy(F.desc("total_flights"), "airline_name")
     )

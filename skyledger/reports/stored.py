@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.plans.staging import FEED
 from skyledger.reports import airlines, periods, routes, weather
+from skyledger.warehouse.schema import DIM_AIRLINE, FACT_FLIGHT
 from skyledger.warehouse.store import Warehouse
 from skyledger.warehouse.views import flight_details
 
+MAIN_REPORT = "airline_performance"
+
 _FLIGHT_REPORTS = {
-    "airline_performance": airlines.performance,
     "airline_monthly_trend": airlines.monthly_trend,
     "airline_delay_distribution": airlines.delay_distribution,
     "rolling_on_time_rate": airlines.rolling_on_time,
@@ -23,12 +25,14 @@ _WEATHER_REPORTS = {
     "weather_delay_impact": weather.delay_impact,
     "weather_delay_correlation": weather.delay_correlation,
 }
-REPORT_NAMES = (*_FLIGHT_REPORTS, *_WEATHER_REPORTS)
+REPORT_NAMES = (MAIN_REPORT, *_FLIGHT_REPORTS, *_WEATHER_REPORTS)
 
 
-def report(warehouse: Warehouse, name: str = "airline_performance") -> DataFrame:
+def report(warehouse: Warehouse, name: str = MAIN_REPORT) -> DataFrame:
     """One of `REPORT_NAMES`. The weather reports use the feed's facts, as only they have weather."""
     warehouse.require()
+    if name == MAIN_REPORT:
+        return airlines.performance(warehouse.read(FACT_FLIGHT), warehouse.read(DIM_AIRLINE))
     if name in _WEATHER_REPORTS:
         return _WEATHER_REPORTS[name](flight_details(warehouse).where(F.col("source") == FEED))
     return _FLIGHT_REPORTS[name](flight_details(warehouse, weather=False))

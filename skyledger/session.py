@@ -4,14 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Streams that remember every id they have seen must keep them on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Results never depend on these settings; they only affect speed.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,7 +13,6 @@ RECOMMENDED_SETTINGS = {
     # A sync repeats a few hundred generated classes, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **_STATE_ON_DISK,
 }
 
 
@@ -37,13 +28,9 @@ def build_session(
 
 
 def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session for one stream, whose state is spread over that many partitions.
-
-    Every batch saves every partition of the state, so their number should suit the stream rather
-    than the largest batch job.
-    """
+    """A copy of the session for one stream, with as many shuffle partitions as suit its batches."""
     inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
     session = spark.newSession()
-    for name, value in {**_STATE_ON_DISK, **inherited, "spark.sql.shuffle.partitions": partitions}.items():
+    for name, value in {**inherited, "spark.sql.shuffle.partitions": partitions}.items():
         session.conf.set(name, value)
     return session

@@ -7,9 +7,15 @@ a quote in the middle of a field.
 
 Both readers return `file_name`, `received_at`, `record_no` (from 1 in each file), the 17 feed
 columns as text with missing tokens as null, `malformed` (the record is wider or narrower than its
-header) and, only where it is, the `raw_record`.
+header, or is one of the lines from a quote that is never closed to the end of the file) and, only
+where it is, the `raw_record`.
 """
 
+import logging
+import re
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +23,15 @@ from skyledger.functions.temporal import wall_clock
 from skyledger.functions.text import null_if_missing
 from skyledger.operators.evaluation import evaluate_once
 from skyledger.operators.joins import lookup
-from skyledger.sources.csv_splits import assemble_records
+from skyledger.sources.csv_splits import ENDS_INSIDE_QUOTES, assemble_records
 from skyledger.sources.tables import FEED_COLUMNS
+from skyledger.storage.files import Folder, is_hidden
 from skyledger.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
+CSV_PATTERNS = ("*.csv", "*.csv.gz", "*.csv.bz2")
+
+_log = logging.getLogger(__name__)
 
 _QUOTED = r'(?:"[^"]*+"?)*+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -38,16 +48,24 @@ def read_documents(files: DataFrame) -> DataFrame:
 
 
 def read_folder(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    patterns: Sequence[str] = CSV_PATTERNS,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read the UTF-8 files of a folder; `received_at` is a file's modification time in UTC.
+    """Read the UTF-8 files whose names match a pattern in any case, warning of all `unread_files`.
 
-    Files up to `whole_file_bytes` are each read in one piece, with no shuffle. Larger ones are read
-    in splits by many tasks, so a file may be of any size.
+    `received_at` is a file's modification time in UTC. Plain files up to `whole_file_bytes` are each
+    read in one piece, with no shuffle. Others are read line by line, if possible in splits by many
+    tasks, so a file may be of any size. Both ways give the same records.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(~is_small)
+    for name in unread_files(spark, folder, patterns):
+        _log.warning("%s/%s is not read", folder, name)
+    glob = "{" + ",".join(map(_in_any_case, patterns)) + "}"
+    is_compressed = F.col("_metadata.file_name").rlike(r"(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$")
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(is_small)
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).where(~is_small)
     lines = large.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("split"),
@@ -57,12 +75,30 @@ def read_folder(
     return _bind(records if lines.isEmpty() else records.unionByName(_split_large_files(lines)))
 
 
+def unread_files(spark: SparkSession, folder: str, patterns: Sequence[str] = CSV_PATTERNS) -> list[str]:
+    """What `read_folder` passes over: subfolders, files that match no pattern, and hidden files."""
+
+    def is_read(name: str) -> bool:
+        return not is_hidden(name) and any(fnmatchcase(name.lower(), p.lower()) for p in patterns)
+
+    listing = Folder(spark, folder).listing()
+    return sorted(name for name, is_file in listing.items() if not (is_file and is_read(name)))
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add to whole files the column names in their `header`; null for a file without any record."""
     first = F.regexp_substr("content", F.lit(_RECORD))
     return evaluate_once(files, header=_fields(first))
 
 
+def _in_any_case(pattern: str) -> str:
+    def both_cases(found: re.Match) -> str:
+        letters = found["set"] or found.group()
+        return f"[{found['not'] or ''}{letters.lower()}{letters.upper()}]"
+
+    return re.sub(r"\[(?P<not>!)?(?P<set>[^]]+)]|[^\W\d_]", both_cases, pattern)
+
+
 def _file_columns() -> list[Column]:
     seconds = F.unix_micros("_metadata.file_modification_time").cast("decimal(24,6)") / 1_000_000
     return [
@@ -73,17 +109,26 @@ def _file_columns() -> list[Column]:
 
 def _split_documents(files: DataFrame) -> DataFrame:
     split = evaluate_once(files, _records=F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    records = _with_layout(split, F.get("_records", 0)).select(
-        "file_name", "received_at", F.posexplode("_records").alias("record_no", "raw_record"), "_layout"
+    last, count = F.try_element_at("_records", F.lit(-1)), F.size("_records")
+    split = evaluate_once(split, _closed=count - last.rlike(ENDS_INSIDE_QUOTES).cast("int"))
+    loosened = F.concat(F.slice("_records", 1, count - 1), F.split(last, r"\r?\n|\r\z"))
+    split = evaluate_once(split, _all=F.when(F.col("_closed") < count, loosened).otherwise(F.col("_records")))
+    records = _with_layout(split, F.get("_all", 0)).select(
+        "file_name",
+        "received_at",
+        F.posexplode("_all").alias("record_no", "raw_record"),
+        "_layout",
+        "_closed",
     )
-    return records.where(F.col("record_no") > 0)
+    records = records.withColumn("unclosed", F.col("record_no") >= F.col("_closed")).drop("_closed")
+    return records.where((F.col("record_no") > 0) & (F.col("raw_record") != ""))
 
 
 def _split_large_files(lines: DataFrame) -> DataFrame:
     records = assemble_records(lines)
-    is_header = (F.col("record_no") == 0) & (F.col("piece") == 0)
+    is_header = F.col("record_no") == 0
     layouts = _with_layout(records.where(is_header), F.col("raw_record")).select("file_name", "_layout")
-    return lookup(records.where(~is_header).drop("piece"), materialize(layouts), ["file_name"], "record_no")
+    return lookup(records.where(~is_header), materialize(layouts), ["file_name"], "record_no")
 
 
 def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
@@ -94,7 +139,7 @@ def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
 
 
 def _bind(records: DataFrame) -> DataFrame:
-    malformed = F.size("_fields") != F.col("_layout.width")
+    malformed = F.col("unclosed") | (F.size("_fields") != F.col("_layout.width"))
     return evaluate_once(records, _fields=_fields(F.col("raw_record"))).select(
         "file_name",
         "received_at",

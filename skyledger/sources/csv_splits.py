@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from skyledger.operators.frames import union_all
 from skyledger.operators.joins import lookup
 from skyledger.storage.scratch import materialize
 
-# A line whose last field opens a quote and does not close it.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
-
-# A quote that is never closed could join all the remaining lines of a file into one value. A record
-# is therefore handed on in pieces of at most this many lines; none of its text is lost.
-_LINES_PER_PIECE = 100_000
+# A line, or a record, whose last field opens a quote and does not close it.
+ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 # Per line, if its split starts outside (0) or inside (1) quotes: whether the line starts inside
 # them, and how many records the split has begun so far. Then its place in the split.
@@ -32,20 +29,28 @@ _COUNTED = ("inside_0", "inside_1", "begun_0", "begun_1", "lines")
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Turn a scan's `file_name`, `received_at`, `split` and `line` into records.
 
-    Returns the file's columns with `record_no` (0 for the header), `piece` and `raw_record`. Only
-    the records that span several lines go through a shuffle.
+    Returns the file's columns with `record_no` (0 for the header), `unclosed` and `raw_record`. Only
+    the records that span several lines go through a shuffle. After a quote that is never closed, each
+    line is an `unclosed` record of its own, so the rest of the file is not gathered in one task.
     """
     numbered = _number_lines(lines)
     record = ["file_name", "record_no"]
     is_whole = ~F.col("inside") & (F.col("after_0") == 0)
     parts = numbered.where(~is_whole)
-    starts = parts.where(~F.col("inside")).select(*record, F.col("line_no").alias("first_line"))
-    piece = F.floor((F.col("line_no") - F.col("first_line")) / _LINES_PER_PIECE).alias("piece")
+    stays_open = ~F.col("inside") | (F.col("after_1") == 1)
+    extents = parts.groupBy(*record).agg(F.min("line_no").alias("first"), F.min(stays_open).alias("unclosed"))
+    parts = lookup(parts, materialize(extents.where("unclosed")), record, "line_no")
+
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    pieces = lookup(parts, starts, record, "line_no").groupBy(*record, "received_at", piece)
-    joined = materialize(pieces.agg(text.alias("line")))
-    whole = numbered.where(is_whole).withColumn("piece", F.lit(0)).select(*joined.columns)
-    return joined.union(whole).withColumn("raw_record", F.regexp_replace("line", r"\r\z", "")).drop("line")
+    closed = parts.where(F.col("unclosed").isNull()).groupBy(*record, "received_at").agg(text.alias("line"))
+    own_number = F.col("record_no") + F.col("line_no") - F.col("first")
+    loose = parts.where(F.col("unclosed") & ~F.col("blank")).withColumn("record_no", own_number)
+    return union_all([numbered.where(is_whole), materialize(closed), loose]).select(
+        *record,
+        "received_at",
+        F.col("unclosed").isNotNull().alias("unclosed"),
+        F.regexp_replace("line", r"\r\z", "").alias("raw_record"),
+    )
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -56,8 +61,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         {
             "split_id": F.xxhash64("file_name", "split"),
             "blank": line.isin("", "\r"),
-            "after_0": (has_quote & line.rlike(_ENDS_INSIDE_QUOTES)).cast("int"),
-            "after_1": (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES)).cast("int"),
+            "after_0": (has_quote & line.rlike(ENDS_INSIDE_QUOTES)).cast("int"),
+            "after_1": (~has_quote | F.concat(F.lit('"'), line).rlike(ENDS_INSIDE_QUOTES)).cast("int"),
         }
     )
     counted = materialize(_count_within_splits(marked))

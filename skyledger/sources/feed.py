@@ -23,6 +23,7 @@ from skyledger.warehouse import schema
 CODE_COLUMNS = ("airline_code", "origin_airport", "destination_airport")
 TIME_COLUMNS = ("departure_time", "arrival_time")
 MINUTE_COLUMNS = ("departure_delay_minutes", "flight_duration_minutes")
+FILE_ORDER = ("received_at", "file_name")
 REQUIRED_COLUMNS = ("flight_date", "airline_name", *CODE_COLUMNS)
 
 
@@ -74,9 +75,31 @@ def standardise(
     return feed.withColumns(present).withColumns(standard)
 
 
+def is_from_files(feed: DataFrame) -> bool:
+    """Whether the feed consists of records of CSV files rather than of rows with a `src_order`."""
+    return "record_no" in feed.columns
+
+
+def row_id(feed: DataFrame) -> str:
+    """The column that, with `file_name`, identifies a row. A fact keeps it as its `source_row`."""
+    return "record_no" if is_from_files(feed) else "src_order"
+
+
+def row_order(feed: DataFrame) -> Column:
+    """A row's place in delivery order. That of a record is a struct, which no later file changes."""
+    return F.struct(*FILE_ORDER, "record_no") if is_from_files(feed) else F.col("src_order")
+
+
+def rules_of(feed: DataFrame) -> tuple[Rule, ...]:
+    """The `feed_rules`, and for records of CSV files also that they are well formed."""
+    well_formed = [Rule("raw_record", "malformed", F.col("malformed"))] if is_from_files(feed) else []
+    return (*feed_rules(), *well_formed)
+
+
 def valid_rows(feed: DataFrame) -> DataFrame:
-    """The raw feed rows that break no rule, ready to be converted."""
-    return filter_in_place(spread(feed, "src_order"), passes(feed_rules()))
+    """The raw feed rows that break no rule, with their `row_order` as `src_order`."""
+    ordered = feed.withColumn("src_order", row_order(feed))
+    return filter_in_place(spread(ordered, "src_order"), passes(rules_of(feed)))
 
 
 def flight_number(raw: Column) -> Column:

@@ -78,6 +78,7 @@ def flight_rules() -> tuple[Rule, ...]:
         max_length("flight_number", schema.FLIGHT_NUMBER_LENGTH, stripped=True),
         fits_integer("delay_minutes"),
         fits_integer("calculated_duration"),
+        fits_integer("passenger_count"),
     )
 
 
@@ -93,14 +94,16 @@ def last_cancellations(flight_cancellations: DataFrame) -> DataFrame:
 
 
 def passenger_counts(bookings: DataFrame) -> DataFrame:
-    """Each flight's number of confirmed bookings, as `passenger_count`."""
+    """Each flight's number of confirmed bookings, as `passenger_count`. A snapshot has them counted."""
+    if "passenger_count" in bookings.columns:
+        return bookings
     confirmed = bookings.where(is_confirmed())
     return confirmed.groupBy("flight_id").agg(F.count("*").alias("passenger_count"))
 
 
 def effective_delay(observed: Column) -> Column:
     """The `reported_delay` if there is one, else the observed one, else 0."""
-    return F.coalesce(F.col("reported_delay"), observed, F.lit(0)).cast("bigint")
+    return F.coalesce(F.col("reported_delay"), observed.cast("bigint"), F.lit(0))
 
 
 def with_delay(flights: DataFrame, flight_delays: DataFrame) -> DataFrame:
@@ -161,13 +164,23 @@ def extract_flights(sources: Sources) -> DataFrame:
     )
 
 
-def operational_flights(extract: DataFrame) -> DataFrame:
+def valid_flights(sources: Sources) -> DataFrame:
+    """The `operational_flights` of the sources, for a caller that may not need their passengers.
+
+    If all bookings together fit a passenger count, they are not counted by flight just to check that.
+    """
+    rules = flight_rules()
+    if "booking_status" in sources.bookings.columns and sources.bookings.count() < 2**31:
+        rules = [rule for rule in rules if rule.column != "passenger_count"]
+    return operational_flights(extract_flights(sources), rules)
+
+
+def operational_flights(extract: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The extract's valid rows under the same column names as converted feed rows.
 
-    The date is the scheduled one, the times are the actual ones, and there is no weather. A
-    passenger count beyond 32 bits is unknown rather than a reason to lose the flight.
+    The date is the scheduled one, the times are the actual ones, and there is no weather.
     """
-    return extract.where(passes(flight_rules())).select(
+    return extract.where(passes(rules or flight_rules())).select(
         "flight_id",
         strip(F.col("flight_number")).alias("flight_number"),
         F.col("scheduled_departure").cast("date").alias("flight_date"),

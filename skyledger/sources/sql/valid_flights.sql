@@ -12,7 +12,7 @@ SELECT * FROM (
            actual_arrival AS arrival_time,
            try_cast(delay AS INT) AS delay_minutes,
            try_cast(coalesce(duration, 0) AS INT) AS flight_duration_minutes,
-           passengers::INT AS passenger_count,
+           try_cast(passengers AS INT) AS passenger_count,
            cancelled AS cancelled_flag
     FROM flight_outcomes f
     JOIN valid_airlines USING (airline_id)
@@ -20,4 +20,4 @@ SELECT * FROM (
     JOIN valid_airports d ON d.airport_id = f.arrival_airport_id
 )
 WHERE flight_date IS NOT NULL AND coalesce(length(flight_number), 0) <= 20
-  AND delay_minutes IS NOT NULL AND flight_duration_minutes IS NOT NULL
+  AND delay_minutes IS NOT NULL AND flight_duration_minutes IS NOT NULL AND passenger_count IS NOT NULL

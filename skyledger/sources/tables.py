@@ -1,10 +1,12 @@
 """The raw source tables and their declared schemas."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StructField, StructType
+
+from skyledger.storage.files import Folder, read_parquet
 
 FEED_COLUMNS = (
     "flight_date",
@@ -44,24 +46,32 @@ SCHEMAS = {
     "weather_responses": """response_id bigint, airport_code string, fetched_at timestamp_ntz,
         status_code int, body string""",
 }
-OPERATIONAL_TABLES = (
-    "flights",
-    "airlines",
-    "airports",
-    "flight_delays",
-    "flight_cancellations",
-    "bookings",
-)
+CHILD_TABLES = ("flight_delays", "flight_cancellations", "bookings")
+OPERATIONAL_TABLES = ("flights", "airlines", "airports", *CHILD_TABLES)
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The declared columns that the rows have, in their declared types; what does not convert is null.
+    """The declared columns that the rows have, in their declared types; unreadable text is null.
 
-    A database may keep ids in narrower integers, or times as text.
+    A database may keep ids in narrower integers, or times as text. No number is lost for its size: a
+    wider column stays wide until the rules have seen it, and an id beyond 64 bits is an error.
     """
-    present = {name.lower() for name in rows.columns}
+    present = {field.name.lower(): field.dataType for field in rows.schema}
     fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in present]
-    return rows.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
+    return rows.select(*(_converted(field, present[field.name]).alias(field.name) for field in fields))
+
+
+def _converted(field: StructField, given: DataType) -> Column:
+    value, declared = F.col(field.name), field.dataType
+    if not isinstance(declared, IntegralType):
+        return value.try_cast(declared)
+    if isinstance(given, IntegralType):
+        return value if given == LongType() else value.cast(declared)
+    number = value.try_cast("double")
+    too_large = F.when(~F.isnan(number) & number.isNotNull(), F.raise_error(f"A {field.name} is too large"))
+    exact = value.try_cast("decimal(38,6)")
+    whole = (exact - exact % 1).try_cast(declared if declared == LongType() else "decimal(38,0)")
+    return F.coalesce(whole, too_large)
 
 
 class Sources:
@@ -71,9 +81,15 @@ class Sources:
         self._open_table = open_table
 
     @classmethod
-    def parquet(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+    def parquet(cls, spark: SparkSession, folder: str, optional: Collection[str] = ()) -> "Sources":
+        """Tables stored as `<folder>/<name>.parquet`. An `optional` one that is absent has no rows."""
+
+        def open_table(name: str) -> DataFrame:
+            if name in optional and not Folder(spark, folder).holds(f"{name}.parquet"):
+                return read_parquet(spark, StructType.fromDDL(SCHEMAS[name]), [])
+            return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+        return cls(open_table)
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> "Sources":

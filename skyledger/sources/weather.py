@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import exceeds_places, parse_decimal, parse_whole
 from skyledger.operators.evaluation import evaluate_once, spread
 from skyledger.operators.frames import named
 from skyledger.warehouse.schema import MEASURE_TYPES
@@ -42,6 +43,10 @@ READING_COLUMNS = (*MEASURE_KEYS, "weather_condition")
 
 _KEYS = (*MEASURE_KEYS.values(), "weather_code")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Everything up to the next number outside a string, then that number unless it stands as a key.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*+:)'
 
 
 def decode_responses(responses: DataFrame, labels: ConditionLabels = WMO_LABELS) -> DataFrame:
@@ -54,24 +59,26 @@ def decode_responses(responses: DataFrame, labels: ConditionLabels = WMO_LABELS)
     """
     passed = [name for name in responses.columns if name not in ("status_code", "body")]
     answered = F.col("status_code").eqNullSafe(200)
-    items = _parse_whole_body(F.when(answered, F.col("body")))
-    parsed = evaluate_once(spread(responses), _items=items)
+    # The tag comes from the body's hash, so that no text in the body passes for it.
+    tag = F.concat(F.lit("#"), F.hex(F.xxhash64("body")), F.lit(":"))
+    items = _parse_whole_body(F.when(answered, F.col("body")), tag)
+    parsed = evaluate_once(spread(responses), _items=items, _tag=tag)
 
-    complete = (F.size("_items") == 2) & (F.get("_items", 1)["_end"] == F.hash("body"))
+    complete = (F.size("_items") == 2) & (F.get("_items", 1)["_end"] == F.col("_tag"))
     current = F.when(complete, F.get("_items", 0)["current"])
-    written = {key: F.coalesce(F.to_json(current[key]), F.lit("null")) for key in _KEYS}
-    texts = evaluate_once(parsed, _has_current=current.isNotNull(), **written)
+    written = {key: _written_number(current[key], F.col("_tag")) for key in _KEYS}
+    numbers = evaluate_once(parsed, _has_current=current.isNotNull(), **written)
 
-    number = {key: F.when(F.col(key) == "null", "0").otherwise(F.col(key)) for key in _KEYS}
+    code = F.col("weather_code")
     values = evaluate_once(
-        texts,
-        _code=number["weather_code"].try_cast("double"),
-        **{name: number[key].try_cast(MEASURE_TYPES[name]) for name, key in MEASURE_KEYS.items()},
+        numbers,
+        _code=F.when(~exceeds_places(code, 0), parse_whole(code)),
+        **{name: parse_decimal(F.col(key), MEASURE_TYPES[name]) for name, key in MEASURE_KEYS.items()},
     )
     outcome = (
         F.when(~answered, "http_error")
         .when(~F.col("_has_current"), "bad_body")
-        .when(F.greatest(*(F.isnull(name) for name in ("_code", *MEASURE_KEYS))), "bad_value")
+        .when(F.greatest(*(F.isnull(name) for name in ("weather_code", *MEASURE_KEYS))), "bad_value")
         .otherwise("ok")
     )
     reading = {name: F.col(name) for name in MEASURE_KEYS}
@@ -85,13 +92,18 @@ def usable_readings(responses: DataFrame) -> DataFrame:
     return decode_responses(responses).where(F.col("outcome") == "ok").drop("outcome")
 
 
-def _parse_whole_body(body: Column) -> Column:
-    """Parse the body as the first item of an array whose second item, its hash, marks the end.
+def _parse_whole_body(body: Column, tag: Column) -> Column:
+    """Parse the body as the first item of an array whose second item, the tag, marks the end.
 
-    Spark's parser stops after one value, so on its own it would accept a body with trailing junk.
-    The values are read as variants, which tell the number 5 from the text "5".
+    Spark's parser stops after one value, so on its own it would accept a body with trailing junk. It
+    would also round numbers, so each is first turned into a string that starts with the tag.
     """
-    fields = ", ".join(f"{key}: variant" for key in _KEYS)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"_end":'), F.hash(body).cast("string"), F.lit("}]"))
-    schema = f"array<struct<current: struct<{fields}>, _end: int>>"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    fields = ", ".join(f"{key}: string" for key in _KEYS)
+    quoted = F.regexp_replace(body, F.lit(_UP_TO_NUMBER), F.concat(F.lit('$1"'), tag, F.lit('$2"')))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"_end":"'), tag, F.lit('"}]'))
+    return F.from_json(wrapped, f"array<struct<current: struct<{fields}>, _end: string>>", _STRICT_JSON)
+
+
+def _written_number(value: Column, tag: Column) -> Column:
+    """A parsed value as it was written if it is a number, 0 if it is absent or null, and else null."""
+    return F.when(value.isNull(), "0").when(value.startswith(tag), F.substr(value, F.length(tag) + 1))

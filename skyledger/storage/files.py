@@ -33,9 +33,13 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries()]
 
+    def listing(self) -> dict[str, bool]:
+        """The names of the folder's entries, and whether each is a file."""
+        return {entry.getPath().getName(): entry.isFile() for entry in self._entries()}
+
     def has_data(self) -> bool:
         """Whether the folder holds an entry that Spark would read."""
-        return any(not e.getPath().getName().startswith(("_", ".")) for e in self._entries())
+        return any(not is_hidden(entry.getPath().getName()) for entry in self._entries())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -69,8 +73,13 @@ class Folder:
         return self.file_system.listStatus(self.hadoop_path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of that name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    """Read Parquet folders. No folders give a relation that the optimizer knows to be empty."""
+    """Read all Parquet files under the paths. None give a relation that is known to be empty."""
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     return spark.range(1).select().limit(0).to(schema)

@@ -15,7 +15,10 @@ _PARTITION = "table_part"
 _BASE = "base table"
 
 DAYS_PER_PARTITION = 7
-ID_BLOCK_BITS = 22
+ID_BLOCK_BITS = 18
+
+# Blocks share partitions only beyond this many, so that scattered ids do not get a folder each.
+_MOST_ID_PARTITIONS = 2**16
 
 
 @dataclass(frozen=True)
@@ -31,10 +34,10 @@ def by_days(day: Column, days: int = DAYS_PER_PARTITION) -> Partitioning:
     return Partitioning(f"{days} days", F.floor(F.unix_date(day.cast("date")) / days))
 
 
-def by_id_blocks(row_id: Column, block_bits: int = ID_BLOCK_BITS, partitions: int = 64) -> Partitioning:
-    """Blocks of ids, so that a batch of neighbouring ids touches few partitions."""
-    block = F.pmod(F.shiftright(row_id, block_bits), F.lit(partitions))
-    return Partitioning(f"{partitions} sets of {block_bits}-bit blocks", block)
+def by_id_blocks(row_id: Column, block_bits: int = ID_BLOCK_BITS) -> Partitioning:
+    """Blocks of ids, more as the ids grow, so that a batch of neighbouring ids touches few rows."""
+    block = F.pmod(F.shiftright(row_id, block_bits), F.lit(_MOST_ID_PARTITIONS))
+    return Partitioning(f"{block_bits}-bit blocks", block)
 
 
 def unpartitioned() -> Partitioning:
@@ -80,6 +83,10 @@ class MergedTable:
             for partition, version in self._state()["partitions"].items()
         }
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which these rows would lie."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
     def last_batch(self, writer: str) -> int:
         """The number of the latest batch merged under this writer's name, or -1."""
         return self._state()["batches"].get(writer, -1)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.punctuality import is_confirmed
 from skyledger.operators.concurrency import concurrently
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, within_id_ranges
 from skyledger.sources.tables import SCHEMAS
 from skyledger.storage.merged_table import (
-    DAYS_PER_PARTITION,
+    ID_BLOCK_BITS,
     MergedTable,
-    by_days,
+    Partitioning,
     by_id_blocks,
     unpartitioned,
 )
@@ -22,32 +22,56 @@ from skyledger.streaming.job import STREAM, StreamJob
 # A day closes with the first booking that is dated this many days after it.
 DAYS_UNTIL_CLOSE = 2
 
+_COUNTS = """flight_id bigint, airline_id bigint, scheduled_departure timestamp_ntz,
+    bookings bigint, passenger_count bigint, last_booked_at timestamp_ntz"""
+
 
 class PassengerCounts(StreamJob):
-    """Each flight's bookings and confirmed passengers. Bookings for no known flight are ignored."""
+    """Each flight's bookings and confirmed passengers. Bookings for no known flight are ignored.
+
+    Bookings reach months ahead, so merging every batch would rewrite all those flights each time. A
+    batch's sums are appended instead, and folded into the totals once in `fold_every` batches.
+    """
 
-    def __init__(self, flights: DataFrame, location: str, partition_days: int = DAYS_PER_PARTITION):
-        super().__init__(flights.sparkSession, location, partition_days)
+    def __init__(
+        self, flights: DataFrame, location: str, id_block_bits: int = ID_BLOCK_BITS, fold_every: int = 32
+    ):
+        super().__init__(flights.sparkSession, location, id_block_bits=id_block_bits)
         self.flights = flights.select("flight_id", "airline_id", "scheduled_departure")
+        self.fold_every = fold_every
+
+    @cached_property
+    def additions(self) -> MergedTable:
+        """Each batch's sums per flight, in a partition of their own."""
+        by_batch = Partitioning("batches", F.col("batch_id"))
+        return MergedTable(self.spark, f"{self.location}/additions", f"{_COUNTS}, batch_id bigint", by_batch)
 
     @cached_property
     def counts(self) -> MergedTable:
-        """One row per flight that has a booking."""
-        schema = """flight_id bigint, airline_id bigint, scheduled_departure timestamp_ntz,
-            bookings bigint, passenger_count bigint, last_booked_at timestamp_ntz"""
-        partition = by_days(F.col("scheduled_departure"), self.partition_days)
-        return MergedTable(self.spark, f"{self.location}/counts", schema, partition, _sum_flights)
+        """One row per flight that has a booking, as of the last fold."""
+        partition = by_id_blocks(F.col("flight_id"), self.id_block_bits)
+        return MergedTable(self.spark, f"{self.location}/counts", _COUNTS, partition, _sum_flights)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("flight_id").agg(
+        sums = batch.groupBy("flight_id").agg(
             F.count("*").alias("bookings"),
             F.count_if(is_confirmed()).alias("passenger_count"),
             F.max("booked_at").alias("last_booked_at"),
+            F.lit(batch_id).alias("batch_id"),
         )
-        self.counts.merge(added.join(self.flights, "flight_id"), STREAM, batch_id)
+        with Scratch(self.spark) as scratch:
+            added = scratch.save(sums).rows
+            booked = self.flights.where(within_id_ranges(added, "flight_id", self.id_block_bits))
+            self.additions.merge(added.join(booked, "flight_id"), STREAM, batch_id)
+        if batch_id - self.counts.last_batch(STREAM) >= self.fold_every:
+            self.counts.merge(self._unfolded(), STREAM, batch_id)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return _sum_flights(self.counts.read().unionByName(self._unfolded()))
+
+    def _unfolded(self) -> DataFrame:
+        batches = range(self.counts.last_batch(STREAM) + 1, self.additions.last_batch(STREAM) + 1)
+        return self.additions.read(batches).drop("batch_id")
 
 
 class DailyBookingClose(StreamJob):

@@ -20,7 +20,8 @@ WARNING_PERIOD = timedelta(hours=6)
 class DelayEscalations(StreamJob):
     """One alert per flight and threshold, dated by the earliest report that exceeds it.
 
-    An earlier report that arrives late corrects the alert; a smaller delay withdraws nothing.
+    An earlier report that arrives late corrects the alert; a smaller delay withdraws nothing. Only
+    the partitions with a new or corrected alert are rewritten.
     """
 
     @cached_property
@@ -39,7 +40,9 @@ class DelayEscalations(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.merge(batch, STREAM, batch_id)
+        stored = self.alerts.read(self.alerts.partitions_of(batch))
+        changed = _earliest_alerts(stored.unionByName(batch)).select(*stored.columns).subtract(stored)
+        self.alerts.merge(changed, STREAM, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -100,13 +103,12 @@ def _match_reports(log: DataFrame) -> DataFrame:
     matched = events_in_range(
         log.where(~is_report),
         log.where(is_report),
-        ["period", "flight_id"],
+        {"warnings": ["period", "flight_id"]},
         row_id="cancellation_id",
         row_time="time",
         event_time="time",
         start=-WARNING_PERIOD,
         end=timedelta(0),
-        name="warnings",
         measure="delay_minutes",
     )
     return matched.select(

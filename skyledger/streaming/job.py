@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.sources.tables import SCHEMAS
-from skyledger.storage.merged_table import DAYS_PER_PARTITION, ID_BLOCK_BITS, MergedTable
+from skyledger.storage.merged_table import DAYS_PER_PARTITION, ID_BLOCK_BITS
 
 # The name under which a stream's batch numbers are recorded in the tables that it merges into.
 STREAM = "stream"
@@ -22,21 +22,12 @@ def arriving_files(
     return reader.parquet(folder)
 
 
-def merge_stateful(table: MergedTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch of a stateful stream.
-
-    Spark saves the stream's state while the batch is read, so even a repeated batch is read through.
-    """
-    if not table.merge(batch, STREAM, batch_id):
-        batch.write.format("noop").mode("append").save()
-
-
 class StreamJob(ABC):
     """A job that keeps its tables, and its progress, under one `location`.
 
-    A batch rewrites the partitions that it touches. Tables with dates are cut every `partition_days`,
-    and the others into blocks of 2 ** `id_block_bits` ids, best about as many as one batch spans. Both
-    are fixed for the life of a location.
+    The tables are its only memory: no stream holds state, and no row is ever too late. A batch rewrites
+    the partitions that it changes. Tables are cut every `partition_days` or into blocks of
+    2 ** `id_block_bits` ids, best about as many as one batch spans. Both are fixed for a location.
     """
 
     def __init__(

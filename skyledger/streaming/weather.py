@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import period_start
-from skyledger.operators.dedup import keep_last
+from skyledger.operators.dedup import keep_first, keep_last
 from skyledger.sources.weather import decode_responses, usable_readings
 from skyledger.storage.merged_table import MergedTable, by_days, unpartitioned
-from skyledger.streaming.job import STREAM, StreamJob, merge_stateful
+from skyledger.storage.scratch import Scratch
+from skyledger.streaming.job import STREAM, StreamJob
 
 PERIOD_HOURS = 6
 EPISODE_GAP_HOURS = 3
@@ -20,9 +21,20 @@ BAD_CONDITIONS = ("Foggy", "Rain", "Thunderstorm")
 class WeatherWindows(StreamJob):
     """Six-hour summaries per airport, in which a response that is delivered twice counts once.
 
-    The stream's state holds the ids seen, so a batch only adds its new responses to their periods.
+    Copies share their `fetched_at`, so they meet in one partition of the stored responses. Only the
+    partitions that a batch touches are summarised anew.
     """
 
+    @cached_property
+    def responses(self) -> MergedTable:
+        """Every distinct response, decoded."""
+        schema = """response_id bigint, airport_code string, fetched_at timestamp_ntz, outcome string,
+            temperature decimal(5,2), rainfall decimal(6,2), wind_speed decimal(6,2)"""
+        partition = by_days(F.col("fetched_at"), self.partition_days)
+        return MergedTable(
+            self.spark, f"{self.location}/responses", schema, partition, lambda rows: rows.distinct()
+        )
+
     @cached_property
     def periods(self) -> MergedTable:
         """The summary of every airport and period."""
@@ -30,23 +42,14 @@ class WeatherWindows(StreamJob):
             readings bigint, min_temperature decimal(5,2), max_temperature decimal(5,2),
             max_rainfall decimal(6,2), max_wind_speed decimal(6,2)"""
         partition = by_days(F.col("period_start"), self.partition_days)
-        return MergedTable(self.spark, f"{self.location}/periods", schema, partition, _sum_periods)
+        return MergedTable(self.spark, f"{self.location}/periods", schema, partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        responses = decode_responses(stream).dropDuplicates(["response_id"])
-        return responses.select(
-            "airport_code",
-            period_start(F.col("fetched_at"), PERIOD_HOURS).alias("period_start"),
-            F.lit(1).alias("responses"),
-            (F.col("outcome") == "ok").cast("int").alias("readings"),
-            F.col("temperature").alias("min_temperature"),
-            F.col("temperature").alias("max_temperature"),
-            F.col("rainfall").alias("max_rainfall"),
-            F.col("wind_speed").alias("max_wind_speed"),
-        )
+        return decode_responses(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        merge_stateful(self.periods, _sum_periods(batch), batch_id)
+        self.responses.merge(batch, STREAM, batch_id)
+        self.periods.follow(self.responses, _summarise_periods)
 
     def result(self) -> DataFrame:
         return self.periods.read()
@@ -78,43 +81,82 @@ class BadWeatherEpisodes(StreamJob):
 
     A late reading can extend an episode or join two. Readings are first gathered into three-hour
     pieces, each of which lies in a single episode, so an airport has at most eight pieces and
-    eight episodes a day to put in order, however often it is polled.
+    eight episodes a day to put in order, however often it is polled. A batch's new pieces are
+    joined only with the episodes near them, and only partitions whose episodes change are rewritten.
     """
 
+    @cached_property
+    def readings(self) -> MergedTable:
+        """Every distinct bad reading, with the batch that first brought it."""
+        schema = """response_id bigint, airport_code string, fetched_at timestamp_ntz,
+            weather_condition string, wind_speed decimal(6,2), batch_id bigint"""
+        partition = by_days(F.col("fetched_at"), self.partition_days)
+        return MergedTable(self.spark, f"{self.location}/readings", schema, partition, _first_deliveries)
+
     @cached_property
     def episodes(self) -> MergedTable:
-        """Every episode, those still open included."""
+        """Every episode, those still open included, by the day on which it ends."""
         schema = """airport_code string, started_at timestamp_ntz, ended_at timestamp_ntz,
             readings bigint, thunder_readings bigint, max_wind_speed decimal(6,2)"""
-        return MergedTable(self.spark, f"{self.location}/episodes", schema, unpartitioned(), _join_pieces)
+        partition = by_days(F.col("ended_at"), self.partition_days)
+        return MergedTable(self.spark, f"{self.location}/episodes", schema, partition, _cancel_pairs)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        bad = usable_readings(stream).where(F.col("weather_condition").isin(*BAD_CONDITIONS))
-        return bad.dropDuplicates(["response_id"]).select(
-            "airport_code",
-            F.col("fetched_at").alias("started_at"),
-            F.col("fetched_at").alias("ended_at"),
-            F.lit(1).alias("readings"),
-            (F.col("weather_condition") == "Thunderstorm").cast("int").alias("thunder_readings"),
-            F.col("wind_speed").alias("max_wind_speed"),
-        )
+        return usable_readings(stream).where(F.col("weather_condition").isin(*BAD_CONDITIONS))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = batch.withColumn("group", period_start(F.col("started_at"), EPISODE_GAP_HOURS))
-        merge_stateful(self.episodes, _gather(pieces), batch_id)
+        with Scratch(self.spark) as scratch:
+            delivered = scratch.save(batch.withColumn("batch_id", F.lit(batch_id))).rows
+            self.readings.merge(delivered, STREAM, batch_id)
+            if touched := self.readings.partitions_of(delivered):
+                new = self.readings.read(touched).where(F.col("batch_id") == batch_id)
+                near = self._episodes_near(touched)
+                rejoined = _join_pieces(near.unionByName(_pieces(new)))
+                self.episodes.merge(_cancel_pairs(near.unionByName(rejoined)), STREAM, batch_id)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
 
+    def _episodes_near(self, partitions: list[int]) -> DataFrame:
+        """The episodes that a reading in one of these partitions could belong to."""
+        gap = F.lit(timedelta(hours=EPISODE_GAP_HOURS))
+        first = by_days(F.col("started_at") - gap, self.partition_days).number
+        last = by_days(F.col("ended_at") + gap, self.partition_days).number
+        not_long_over = [number for number in self.episodes.locations() if number >= min(partitions) - 1]
+        reaches = F.exists(F.lit(partitions), lambda number: number.between(first, last))
+        return self.episodes.read(not_long_over).where(reaches)
+
+
+def _summarise_periods(responses: DataFrame) -> DataFrame:
+    period = period_start(F.col("fetched_at"), PERIOD_HOURS).alias("period_start")
+    return responses.groupBy("airport_code", period).agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("outcome") == "ok").alias("readings"),
+        F.min("temperature").alias("min_temperature"),
+        *(F.max(name).alias(f"max_{name}") for name in ("temperature", "rainfall", "wind_speed")),
+    )
 
-def _sum_periods(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("airport_code", "period_start").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("readings").alias("readings"),
-        F.min("min_temperature").alias("min_temperature"),
-        F.max("max_temperature").alias("max_temperature"),
-        F.max("max_rainfall").alias("max_rainfall"),
-        F.max("max_wind_speed").alias("max_wind_speed"),
+
+def _first_deliveries(readings: DataFrame) -> DataFrame:
+    return keep_first(readings, ["response_id"], "batch_id")
+
+
+def _cancel_pairs(episodes: DataFrame) -> DataFrame:
+    """The rows that occur once, so that merging a stored episode again withdraws it."""
+    return episodes.groupBy(*episodes.columns).count().where(F.col("count") == 1).drop("count")
+
+
+def _pieces(readings: DataFrame) -> DataFrame:
+    return _gather(
+        readings.select(
+            "airport_code",
+            period_start(F.col("fetched_at"), EPISODE_GAP_HOURS).alias("group"),
+            F.col("fetched_at").alias("started_at"),
+            F.col("fetched_at").alias("ended_at"),
+            F.lit(1).alias("readings"),
+            (F.col("weather_condition") == "Thunderstorm").cast("int").alias("thunder_readings"),
+            F.col("wind_speed").alias("max_wind_speed"),
+        )
     )
 
 

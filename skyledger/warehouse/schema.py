@@ -5,8 +5,9 @@ Besides the business columns, a row records the `source` that inserted it, and a
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 # Most characters (Unicode code points) that a text column holds.
 CODE_LENGTH = 10
@@ -35,6 +36,11 @@ class Table:
     primary_key: str | None = None
     natural_key: tuple[str, ...] = ()
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The parsed `columns`."""
+        return StructType.fromDDL(self.columns)
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -105,6 +111,8 @@ QUARANTINE = Table(
        violations array<struct<column_name: string, violation: string, raw_value: string>>""",
     natural_key=("source", "source_file", "source_row", "record"),
 )
+WITHDRAWN_FILES = Table("withdrawn_files", "file_name string", natural_key=("file_name",))
+WITHDRAWN_FACTS = Table("withdrawn_facts", FACT_FLIGHT.columns, natural_key=("flight_key",))
 LOAD_AUDIT = Table(
     "load_audit",
     """run_no int, position int, source string, status string, rows_read bigint, rejected bigint,

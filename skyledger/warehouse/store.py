@@ -1,17 +1,17 @@
 """A star warehouse kept as plain Parquet folders under one location."""
 
 import json
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyledger.storage.files import Folder, read_parquet
-from skyledger.storage.scratch import scratch_path
-from skyledger.storage.versions import VersionedFolder, publish_table
-from skyledger.warehouse.schema import LOAD_AUDIT, QUARANTINE, STAR, Table
+from skyledger.operators.joins import unseen
+from skyledger.storage.files import Folder, is_hidden, read_parquet
+from skyledger.storage.scratch import Scratch, scratch_path
+from skyledger.storage.versions import VersionedFolder
+from skyledger.warehouse.schema import FACT_FLIGHT, LOAD_AUDIT, QUARANTINE, STAR, WITHDRAWN_FACTS, Table
 
 # What makes two flights the same fact: by default a flight number is stored once for all time.
 BY_NUMBER = ("flight_number",)
@@ -20,13 +20,15 @@ BY_NUMBER_AND_DATE = ("flight_number", "date_key")
 _IDENTIFYING = (*BY_NUMBER_AND_DATE, "departure_time", "arrival_time")
 _DESCRIPTION = "_warehouse.json"
 _FIRST_FOLDER = "v00000000"
+_MONTH = "month_key"
 
 
 class Warehouse:
     """The stored tables at `path`, on any file system that the cluster shares.
 
-    Loads append files to a table's current folder. A repair writes a new folder and switches to
-    it once complete. Nothing is ever removed. There must be one writer at a time.
+    Loads append files to a table's current folder, facts in a subfolder per month. A repair writes
+    the months that it changes to a new folder and switches to them once complete. No file is ever
+    removed. There must be one writer at a time.
 
     `identity` names the columns that make two flights the same fact. It is recorded when the
     warehouse is created, and need not be given again.
@@ -36,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._root = Folder(spark, self.path)
+        self._notes = VersionedFolder(spark, self._root.child("_notes"))
         recorded = self._recorded_identity()
         self.identity = tuple(identity or recorded or BY_NUMBER)
         if recorded and recorded != self.identity:
@@ -51,7 +54,7 @@ class Warehouse:
             if table.name not in present:
                 Folder(self.spark, self._root.child(f"{table.name}/{_FIRST_FOLDER}")).create()
         if _DESCRIPTION not in present:
-            schemas = {table.name: _schema(table).simpleString() for table in tables}
+            schemas = {table.name: table.schema.simpleString() for table in tables}
             description = json.dumps({"identity": self.identity, "tables": schemas}, indent=2)
             self._root.publish_text(_DESCRIPTION, description)
         return self
@@ -66,46 +69,108 @@ class Warehouse:
         self.create()
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for table in STAR:
-            names = {"name": f"{database}.{table.name}", "folder": self.location(table)}
+            parts = self._parts(table)
+            folder = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+            names = {"name": f"{database}.{table.name}", "folder": f"{self.path}/{table.name}/{folder}"}
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.columns}) "
-                "USING parquet LOCATION :folder",
+                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder",
                 names,
             )
             self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", names)
 
     def location(self, table: Table) -> str:
-        """The Parquet folder that holds the table now."""
-        versions = VersionedFolder(self.spark, f"{self.path}/{table.name}")
-        latest = versions.latest()
-        return versions.folder.child(latest.name if latest else _FIRST_FOLDER)
+        """The Parquet folder that the table's new rows go to."""
+        return f"{self.path}/{table.name}/{self._parts(table)[-1]}"
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows stored at this moment; later writes do not affect the result."""
-        folder = Folder(self.spark, self.location(table))
-        return read_parquet(self.spark, _schema(table), [folder.path] if folder.has_data() else [])
+    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """The rows stored at this moment; later writes do not affect the result.
+
+        For facts, `months` (`yyyyMM`) may name the only ones whose folders are opened.
+        """
+        if months is None:
+            return self._read(table, self._parts(table) if self.has_files(table) else [])
+        entries = [entry for entry in self._entries(table) if _may_hold(entry, months)]
+        return self._read(table, entries).where(fact_month().isin(*months))
+
+    def archived_facts(self) -> DataFrame:
+        """The facts that were moved to the archive. Loads count them as stored."""
+        archive = self.notes().get("archive")
+        present = archive and Folder(self.spark, archive).has_data()
+        return read_parquet(self.spark, FACT_FLIGHT.schema, [archive] if present else [])
 
     def count(self, table: Table) -> int:
         """The number of stored rows."""
         return self.read(table).count() if self.has_files(table) else 0
 
     def highest(self, table: Table, column: str | None = None) -> int:
-        """The highest stored value of a column, by default the primary key; 0 if there is none."""
-        if not self.has_files(table):
+        """The highest value of a column, by default the primary key; 0 if there is none.
+
+        Archived and withdrawn facts count too, so that their keys are never given out again.
+        """
+        rows = self.read(table)
+        if table is FACT_FLIGHT:
+            rows = rows.union(self.archived_facts()).union(self.read(WITHDRAWN_FACTS))
+        if self._parts(table) == [_FIRST_FOLDER] and not self.has_files(table):
             return 0
-        return self.read(table).agg(F.max(column or table.primary_key)).first()[0] or 0
+        return rows.agg(F.max(column or table.primary_key)).first()[0] or 0
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matched by column name. A key that outgrows its type is an error."""
-        rows.to(_schema(table)).write.mode("append").parquet(self.location(table))
+        append_rows(table, rows, self.location(table))
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows, which may be computed from it; a stop midway changes nothing."""
-        publish_table(rows.to(_schema(table)), f"{self.path}/{table.name}")
+    def append_unseen(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose natural key the table does not hold yet."""
+        if not self.has_files(table):
+            self.append(table, rows)
+            return
+        with Scratch(self.spark) as scratch:
+            new = scratch.save(unseen(rows, self.read(table), table.natural_key))
+            if new.count:
+                self.append(table, new.rows)
+
+    def rewrite(
+        self, table: Table, change: Callable[[DataFrame], DataFrame], months: Collection[int] | None = None
+    ) -> None:
+        """Replace the rows, of all months or some, by what `change` makes of them.
+
+        The files of other months stay in use. A stop midway changes nothing.
+        """
+        entries, versions = self._entries(table), self._versions(table)
+        kept = [entry for entry in entries if months is not None and not _may_hold(entry, months)]
+        name = versions.next_name()
+        changed = change(self._read(table, sorted(set(entries) - set(kept))))
+        append_rows(table, changed, versions.folder.child(name))
+        versions.publish(name, {"kept": kept})
 
     def has_files(self, table: Table) -> bool:
-        """Whether anything has been written to the table."""
-        return Folder(self.spark, self.location(table)).has_data()
+        """Whether the table has any file."""
+        return len(self._parts(table)) > 1 or Folder(self.spark, self.location(table)).has_data()
+
+    def notes(self) -> dict[str, Any]:
+        """What has been noted about the warehouse, such as where its archive is."""
+        latest = self._notes.latest()
+        return latest.note if latest else {}
+
+    def note(self, **values: Any) -> None:
+        """Add to the `notes`, all at once."""
+        self._notes.publish(self._notes.next_name(), self.notes() | values)
+
+    def _versions(self, table: Table) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/{table.name}")
+
+    def _parts(self, table: Table) -> list[str]:
+        """The months of earlier versions that are still in use, and then the current version."""
+        latest = self._versions(table).latest()
+        return [*latest.note.get("kept", ()), latest.name] if latest else [_FIRST_FOLDER]
+
+    def _entries(self, table: Table) -> list[str]:
+        *kept, current = self._parts(table)
+        names = Folder(self.spark, self.location(table)).names()
+        return kept + [f"{current}/{name}" for name in names if not is_hidden(name)]
+
+    def _read(self, table: Table, entries: Sequence[str]) -> DataFrame:
+        return read_parquet(self.spark, table.schema, [f"{self.path}/{table.name}/{e}" for e in entries])
 
     def _recorded_identity(self) -> tuple[str, ...] | None:
         if not self._root.holds(_DESCRIPTION):
@@ -118,6 +183,21 @@ def scratch_warehouse(spark: SparkSession, identity: Sequence[str] = BY_NUMBER)
     return Warehouse(spark, scratch_path(spark, "warehouse"), identity)
 
 
-@cache
-def _schema(table: Table) -> StructType:
-    return StructType.fromDDL(table.columns)
+def fact_month() -> Column:
+    """The month of a fact, as `yyyyMM`."""
+    return (F.col("date_key") / 100).cast("int")
+
+
+def append_rows(table: Table, rows: DataFrame, folder: str) -> None:
+    """Add rows to a Parquet folder in the table's layout."""
+    rows = rows.to(table.schema)
+    if table is FACT_FLIGHT:
+        in_order = rows.withColumn(_MONTH, fact_month()).sortWithinPartitions(_MONTH, table.primary_key)
+        in_order.write.mode("append").partitionBy(_MONTH).parquet(folder)
+    else:
+        rows.write.mode("append").parquet(folder)
+
+
+def _may_hold(entry: str, months: Collection[int]) -> bool:
+    _, is_month, month = entry.partition(f"/{_MONTH}=")
+    return not is_month or month in map(str, months)

@@ -50,10 +50,11 @@ def routes(warehouse: Warehouse) -> DataFrame:
     return _with_airports(warehouse, warehouse.read(DIM_ROUTE), "route_key")
 
 
-def flight_details(warehouse: Warehouse, weather: bool = True) -> DataFrame:
+def flight_details(warehouse: Warehouse, weather: bool = True, facts: DataFrame | None = None) -> DataFrame:
     """One row per fact with the attributes of its date, airline, airports and weather.
 
     The weather dimension can be nearly as large as the facts; leave it out when it is not needed.
+    `facts` may stand in for all stored facts, such as those of one month or of the archive.
     """
     dimensions = {
         "route_key": warehouse.read(DIM_ROUTE).drop("source"),
@@ -63,7 +64,7 @@ def flight_details(warehouse: Warehouse, weather: bool = True) -> DataFrame:
     if weather:
         dimensions["weather_key"] = warehouse.read(DIM_WEATHER).drop("source")
     lookups = [Lookup(dimension, [key]) for key, dimension in dimensions.items()]
-    facts = lookup_all(warehouse.read(FACT_FLIGHT), lookups, "flight_key")
+    facts = lookup_all(warehouse.read(FACT_FLIGHT) if facts is None else facts, lookups, "flight_key")
     return _with_airports(warehouse, facts, "flight_key").withColumnRenamed("full_date", "flight_date")
 
 

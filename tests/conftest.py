@@ -47,6 +47,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic sample of all source tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 """CSV reading against Python's own reader. The broken files are made up for these tests."""
 
 import csv
+import gzip
 import io
 import os
 from collections import defaultdict
@@ -10,8 +11,12 @@ from random import Random
 import pytest
 
 from skyledger.functions.text import MISSING_TOKENS
+from skyledger.maintenance.corrections import corrected_flights, merge_corrections
+from skyledger.maintenance.repairs import repair_overnight_arrivals
+from skyledger.plans.deliveries import load_clean_files
 from skyledger.plans.loads import load_csv_folder
 from skyledger.plans.queries import feed_csv_load
+from skyledger.quality.feed_checks import skipped_rows
 from skyledger.quality.queries import feed_csv_layouts
 from skyledger.sources.csv_files import read_documents, read_folder
 from skyledger.sources.queries import feed_csv_scan
@@ -21,6 +26,10 @@ from skyledger.warehouse.views import flight_details
 from tests.support import assert_same_rows, at, expected_rows, rows_of, run_in_duckdb, settings, write_tables
 
 SCANNED = ("file_name", "record_no", *FEED_COLUMNS, "malformed")
+HEADER = (
+    "flight_number,flight_date,airline_code,airline_name,origin_airport,destination_airport,"
+    "departure_time,arrival_time,departure_delay_minutes\n"
+)
 TINY_SPLITS = {
     "spark.sql.files.minPartitionNum": "60",
     "spark.sql.files.openCostInBytes": "0",
@@ -90,6 +99,55 @@ class TestLargeFiles:
             assert_same_rows(rows_of(reading, *SCANNED), list(_records(files)))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**30])
+def test_a_record_of_any_length_is_whole_and_an_unclosed_one_is_left_in_lines(
+    spark, tmp_path, whole_file_bytes
+):
+    header, long_name = "flight_number,airline_name\n", "x\n" * 100_005
+    files = [
+        ("long.csv", at("2024-01-01"), f'{header}F1,"{long_name}"\nF2,short\n'),
+        ("open.csv", at("2024-01-01"), f'{header}F3,"a\nb"\nF4,"never closed\r\nF5,e\n\nF6,f\n'),
+    ]
+    records = read_folder(spark, _write_folder(tmp_path / "drops", files), whole_file_bytes=whole_file_bytes)
+    assert rows_of(records.where("NOT malformed"), "flight_number", "record_no", "airline_name") == [
+        ("F1", 1, long_name),
+        ("F2", 2, "short"),
+        ("F3", 1, "a\nb"),
+    ]
+    loose = rows_of(records.where("malformed"), "record_no", "raw_record")
+    assert loose == [(2, 'F4,"never closed'), (3, "F5,e"), (5, "F6,f")]
+
+
+def test_every_file_is_read_or_reported(spark, warehouse, tmp_path):
+    folder = tmp_path / "drops"
+    (folder / "older").mkdir(parents=True)
+    for name in ("a.csv", "B.CSV", "_c.csv", "d.txt", "e.csv.gz", "older/f.csv"):
+        content = f"{HEADER}{name},2024-01-01,XA,Xenon,AAA,BBB,8:00,9:00,0\n".encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    report = load_csv_folder(warehouse, str(folder))
+    assert report.unread_files == ("_c.csv", "d.txt", "older")
+    assert rows_of(flight_details(warehouse), "flight_number") == [("B.CSV",), ("a.csv",), ("e.csv.gz",)]
+    assert rows_of(read_folder(spark, str(folder), ["[C-E].TXT"]), "flight_number") == [("d.txt",)]
+
+
+def test_a_folder_feeds_the_gate_the_repair_the_report_and_the_corrections(spark, warehouse, tmp_path):
+    night = HEADER + "N1,2024-01-01,XA,Xenon,AAA,BBB,23:00,1:00,"
+    files = [
+        ("z first.csv", at("2024-01-01"), f"{night}5\n"),
+        ("a second.csv", at("2024-01-02"), f"{night}35\n"),
+        ("cut.csv", at("2024-01-03"), f"{night}99,surplus\n"),
+    ]
+    feed = read_folder(spark, _write_folder(tmp_path / "drops", files))
+    verdicts = rows_of(load_clean_files(warehouse, feed), "file_name", "accepted", "facts_inserted")
+    assert verdicts == [("a second.csv", True, 0), ("cut.csv", False, 0), ("z first.csv", True, 1)]
+    assert rows_of(repair_overnight_arrivals(warehouse, feed), "elapsed_minutes") == [(120,)]
+    skipped = rows_of(skipped_rows(feed), "src_order.file_name", "reason", "delay_change")
+    assert skipped == [("a second.csv", "conflict", 30)]
+    corrected = corrected_flights(spark, str(tmp_path / "corrected"))
+    merge_corrections(corrected, feed, "all files")
+    assert rows_of(corrected.read(), "first_delay_minutes", "delay_minutes", "versions") == [(5, 35, 2)]
+
+
 def test_a_folder_loads_once_and_quarantines_by_file_and_record(spark, warehouse, tmp_path):
     header = "flight_number,flight_date,airline_code,airline_name,origin_airport,destination_airport\n"
     early = header + "007,2024-01-01,XA,Xenon,AAA,BBB\n008,2024-01-01\n"

@@ -4,18 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.concurrency import concurrently
-from skyledger.plans import dimensions, loads
+from skyledger.plans import dimensions, facts, loads, queries
 from skyledger.plans.deliveries import load_clean_files
 from skyledger.plans.sync import SyncFailed, sync
 from skyledger.reports.stored import REPORT_NAMES, report
 from skyledger.sources.feed import feed_flights, standardise
-from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
-from skyledger.warehouse import schema
+from skyledger.sources.operational import valid_flights
+from skyledger.sources.tables import CHILD_TABLES, OPERATIONAL_TABLES, Sources
+from skyledger.warehouse import integrity, schema
 from skyledger.warehouse.integrity import table_health, unsound_tables
 from skyledger.warehouse.store import BY_NUMBER, BY_NUMBER_AND_DATE, Warehouse
 from skyledger.warehouse.views import flight_details, run_sql
 from tests.example_data import AIRLINE_REPORT, EXAMPLE
-from tests.support import assert_same_rows, at, expected_rows, feed_row, rows_of, write_tables
+from tests.support import assert_same_rows, at, expected_rows, feed_row, plan_of, rows_of, write_tables
 
 
 def _sizes(warehouse):
@@ -113,6 +114,73 @@ def test_a_source_that_cannot_be_stored_stops_no_other(warehouse, example, monke
     assert (_sizes(warehouse), result.unsound_tables) == ([6, 4, 4, 6, 3, 8], [])
 
 
+def test_counts_stay_true_when_the_operational_facts_cannot_be_written(
+    spark, warehouse, example, tmp_path, monkeypatch
+):
+    clean = sync(Warehouse(spark, tmp_path / "clean"), example, verify=False).reports
+    store_facts = facts.store_facts
+
+    def refuse_the_database(target, rows):
+        if not rows.where("source = 'oltp'").isEmpty():
+            raise OSError("a made-up write failure")
+        store_facts(target, rows)
+
+    monkeypatch.setattr(facts, "store_facts", refuse_the_database)
+    *others, failed = sync(warehouse, example).reports
+    assert others == clean[:2]
+    assert (failed.status, _outcomes(failed), failed.new_airlines) == ("failed", (6, 0, 0, 0, 0), 2)
+
+
+def test_counts_and_delays_beyond_32_bits_are_quarantined_with_their_values(spark, warehouse, example):
+    delays = spark.sql("VALUES (2, 3000000000), (4, 20) AS t(flight_id, delay_minutes)")
+    tables = {name: getattr(example, name) for name in OPERATIONAL_TABLES} | {
+        "flight_delays": Sources.of({"flight_delays": delays}).flight_delays,
+        "bookings": spark.sql("VALUES (3L, 2147483648), (7L, 2147483647) AS t(flight_id, passenger_count)"),
+    }
+    assert loads.load_operational(warehouse, Sources(tables.get)).rejected == 2
+    assert rows_of(warehouse.read(schema.QUARANTINE).select("source_row", F.inline("violations"))) == [
+        (2, "delay_minutes", "out_of_range", "3000000000"),
+        (3, "passenger_count", "out_of_range", "2147483648"),
+    ]
+    assert rows_of(valid_flights(Sources(tables.get)), "flight_id") == [(1,), (4,), (5,), (7,)]
+
+
+def test_numbers_kept_as_text_lose_nothing(spark):
+    delays = spark.sql("VALUES ('1', '1e20'), ('2', '-7.9'), ('3', 'late') AS t(flight_id, delay_minutes)")
+    assert rows_of(Sources.of({"flight_delays": delays}).flight_delays) == [(1, 10**20), (2, -7), (3, None)]
+
+
+def test_dimension_jobs_need_no_child_tables(spark, tmp_path):
+    data_dir = write_tables(tmp_path, EXAMPLE)
+    for table in CHILD_TABLES:
+        (tmp_path / f"{table}.parquet").unlink()
+    jobs = (queries.date_dimension_load, queries.route_dimension_load, queries.fact_surrogate_keys)
+    assert concurrently(spark, *(lambda job=job: job(spark, data_dir).count() for job in jobs)) == [6, 6, 8]
+
+
+def test_a_sync_checks_only_what_was_added_since_the_last_check(warehouse, example, monkeypatch):
+    sync(warehouse, example).raise_for_failure()
+    with monkeypatch.context() as patch:
+        patch.setattr(integrity, "unsound_tables", lambda *_: pytest.fail("stored keys were checked again"))
+        sync(warehouse, example).raise_for_failure()
+
+    fact = warehouse.read(schema.FACT_FLIGHT).where("flight_key = 1")
+    warehouse.append(
+        schema.FACT_FLIGHT, fact.withColumns({"flight_key": F.lit(9), "flight_number": F.lit("N")})
+    )
+    assert integrity.verify_additions(warehouse) == []
+    warehouse.append(schema.FACT_FLIGHT, fact.withColumn("flight_key", F.lit(10)))
+    assert integrity.verify_additions(warehouse) == ["fact_flight"]
+    warehouse.append(schema.DIM_DATE, warehouse.read(schema.DIM_DATE).where("date_key = 20240229"))
+    assert integrity.verify_additions(warehouse) == ["dim_date", "fact_flight"]
+
+
+def test_the_main_report_joins_once_and_only_sums(synced):
+    plan = plan_of(report(synced[0]), "simple")
+    assert plan.count("Join ") == 1
+    assert "HashAggregate(keys=[airline_key" in plan.partition("Join ")[2]
+
+
 def test_a_strict_sync_leaves_no_trace_of_an_invalid_source(warehouse, make_sources):
     feed = [*EXAMPLE["flight_feed"], feed_row(9, airline_code="NA")]
     result = sync(warehouse, make_sources(**{**EXAMPLE, "flight_feed": feed}), strict=True)

@@ -1,15 +1,19 @@
 """Repairs, merges and exports can be repeated, reordered and interrupted."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.exports.mart import export_mart, mart_manifest, read_mart
-from skyledger.maintenance import late_changes, repairs
-from skyledger.maintenance.corrections import corrected_flights, merge_corrections
+from skyledger.maintenance import late_changes, repairs, withdrawal
+from skyledger.maintenance.corrections import BOOKKEEPING_COLUMNS, corrected_flights, merge_corrections
 from skyledger.maintenance.daily_summary import daily_summary, refresh_summary
+from skyledger.maintenance.retention import archive_facts, facts_anywhere
 from skyledger.plans.deliveries import split_deliveries
 from skyledger.plans.loads import load_feed
 from skyledger.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT
+from skyledger.warehouse.store import Warehouse
 from tests.example_data import EXAMPLE
 from tests.support import assert_same_rows, at, expected_rows, feed_row, rows_of
 
@@ -31,6 +35,8 @@ def test_repairs_keep_keys_and_happen_once(warehouse, example, make_sources):
     assert rows_of(renamed) == [(1, "CMB", "Colombo International", "Colombo", "Sri Lanka", "feed")]
     changed = warehouse.read(FACT_FLIGHT).exceptAll(facts)
     assert rows_of(changed, "flight_key", "arrival_time") == [(2, at("2024-03-01 04:00"))]
+    march = set(warehouse.read(FACT_FLIGHT, months=[202403]).inputFiles())
+    assert set(facts.inputFiles()) & set(warehouse.read(FACT_FLIGHT).inputFiles()) == march != set()
 
     locations = [warehouse.location(table) for table in (DIM_AIRPORT, FACT_FLIGHT)]
     repairs.repair_airports(warehouse, example.airports)
@@ -39,6 +45,8 @@ def test_repairs_keep_keys_and_happen_once(warehouse, example, make_sources):
 
     load_feed(warehouse, make_sources(flight_feed=[feed_row(50)]).flight_feed)
     assert rows_of(warehouse.read(FACT_FLIGHT), "flight_key") == [(key,) for key in range(1, 6)]
+    warehouse.register("repaired")
+    assert rows_of(warehouse.spark.table("repaired.fact_flight")) == rows_of(warehouse.read(FACT_FLIGHT))
 
 
 def test_corrections_do_not_depend_on_order_or_replays(spark, messy, messy_dir, tmp_path):
@@ -46,7 +54,7 @@ def test_corrections_do_not_depend_on_order_or_replays(spark, messy, messy_dir,
     early, late = split_deliveries(messy.flight_feed, ["2024-02-01"])
     merged = [merge_corrections(table, *step) for step in [(late, "late"), (early, "early"), (late, "late")]]
     assert merged == [True, True, False]
-    stored = rows_of(table.read().drop("first_src_order", "flight_date"))
+    stored = rows_of(table.read().drop(*BOOKKEEPING_COLUMNS))
     assert_same_rows(stored, expected_rows("fact_correction_upsert", messy_dir))
 
 
@@ -77,6 +85,8 @@ def test_summary_and_mart_touch_only_changed_periods(spark, warehouse, example,
     assert rows_of(mart_manifest(read_mart(spark, mart)), "month", "flights") == [(2, 3), (3, 2)]
     kept = files & set(read_mart(spark, mart).inputFiles())
     assert kept == {file for file in files if "year=2024/month=3" in file}
+    assert rows_of(spark.read.parquet(mart), "flight_key") == [(key,) for key in range(1, 6)]
+    assert spark.read.parquet(mart, recursiveFileLookup=True).count() == 5
 
 
 def test_a_mart_that_repeats_facts_is_not_published(spark, warehouse, example, tmp_path):
@@ -85,3 +95,50 @@ def test_a_mart_that_repeats_facts_is_not_published(spark, warehouse, example, t
         export_mart(warehouse, str(tmp_path / "mart"))
     with pytest.raises(FileNotFoundError):
         read_mart(spark, str(tmp_path / "mart"))
+
+
+def _stop(*_, **__):
+    raise OSError("a made-up stop")
+
+
+def test_archiving_survives_a_stop_and_frees_neither_numbers_nor_keys(
+    spark, warehouse, example, make_sources, tmp_path, monkeypatch
+):
+    archive, facts = str(tmp_path / "archive"), rows_of(warehouse.read(FACT_FLIGHT))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "rewrite", _stop)
+        archive_facts(warehouse, archive, date(2024, 3, 2))
+    assert [archive_facts(warehouse, archive, date(2024, 1, 1)) for _ in range(2)] == [2, 0]
+    places = rows_of(facts_anywhere(warehouse), "flight_key", "location")
+    assert places == [(1, "archive"), (2, "archive"), (3, "live"), (4, "live")]
+
+    assert archive_facts(warehouse, archive, date(2024, 3, 3)) == 2
+    assert rows_of(spark.read.parquet(archive).drop("month_key")) == facts
+    load_feed(warehouse, make_sources(flight_feed=[*EXAMPLE["flight_feed"], feed_row(50)]).flight_feed)
+    assert rows_of(warehouse.read(FACT_FLIGHT), "flight_key", "flight_number") == [(5, "XA50")]
+    with pytest.raises(ValueError, match="archive"):
+        archive_facts(warehouse, str(tmp_path / "elsewhere"), date(2024, 3, 3))
+
+
+def test_a_withdrawal_survives_a_stop_and_lets_blocked_flights_in(
+    warehouse, example, make_sources, monkeypatch
+):
+    later = [feed_row(50, flight_number="YB200"), feed_row(51)]
+    sources = make_sources(**{**EXAMPLE, "flight_feed": EXAMPLE["flight_feed"] + later})
+    load_feed(warehouse, sources.flight_feed)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(withdrawal, "sync", _stop)
+        withdrawal.withdraw_files(warehouse, sources, ["feed.csv"])
+
+    for _ in range(2):
+        replaced = withdrawal.withdraw_files(warehouse, sources, ["feed.csv"])
+        assert rows_of(
+            replaced, "flight_number", "old_src_order", "successor", "successor_id", "flight_key"
+        ) == [
+            ("XA100", 0, "oltp", 1, 7),
+            ("XA101", 1, "none", None, None),
+            ("YB200", 3, "feed", 50, 6),
+            ("YB201", 4, "none", None, None),
+        ]
+    assert load_feed(warehouse, sources.flight_feed).inserted == 0
+    assert rows_of(warehouse.read(FACT_FLIGHT).where("flight_key <= 5"), "flight_number") == [("XA51",)]

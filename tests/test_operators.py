@@ -111,13 +111,12 @@ def test_events_in_range_equal_brute_force(spark, start, end):
     found = events_in_range(
         rows,
         events,
-        ["key"],
+        {"seen": ["key"]},
         row_id="id",
         row_time="time",
         event_time="time",
         start=start,
         end=end,
-        name="seen",
         measure="value",
     )
     summaries = dict(found.select("id", "seen").collect())

@@ -32,6 +32,17 @@ def test_no_pairing_join_no_python_and_no_single_partition(spark, messy_dir, nam
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("connection_opportunities", 8), ("cancellation_rebooking", 6)]
+)
+def test_large_flight_tables_are_read_once_and_shuffled_sparingly(spark, messy_dir, name, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = JOBS[name](spark, messy_dir)
+        plan = plan_of(rows, "simple")
+    assert not [file for file in rows.inputFiles() if file.endswith("/flights.parquet")]
+    assert plan.count("FileScan") <= 5 and plan.count("Exchange") <= shuffles
+
+
 def test_a_report_without_passengers_reads_no_bookings(spark, messy_dir):
     assert "booking_status" not in plan_of(JOBS["route_market_share"](spark, messy_dir))
 

@@ -1,17 +1,20 @@
 """Streaming jobs give the batch result however rows are cut, ordered, interrupted or repeated."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import within_id_ranges
 from skyledger.sources.tables import Sources
 from skyledger.streaming import bookings, delays, feed, weather
 from skyledger.streaming.job import arriving_files
 from skyledger.streaming.replay import cut_in_order
 from skyledger.warehouse.schema import QUARANTINE
-from tests.support import assert_same_rows, expected_rows, rows_of
+from tests.support import assert_same_rows, at, expected_rows, plan_of, rows_of
 
 # Per job: its class, and the column that each of its tables must arrive in order of, if any.
 CASES = {
@@ -89,3 +92,50 @@ def test_every_booking_is_accepted_or_diverted(finished, messy):
     accepted, late = job.result().agg(F.sum("accepted_bookings"), F.sum("late_bookings")).first()
     diverted = dict(job.diverted.read().groupBy("reason").count().collect())
     assert diverted == {"late": late, "untimed": messy.bookings.count() - accepted - late}
+
+
+def test_no_stream_keeps_state(finished):
+    assert not any(Path(job.result().location, "progress", "state").exists() for job in finished.values())
+
+
+def _rewritten(job, tables, rows, batch_id):
+    """How many partitions of each table a batch replaces, adds or empties."""
+    before = [table.locations() for table in tables]
+    job.absorb(job.prepare(rows), batch_id)
+    return [len(dict(table.locations().items() ^ old.items())) for table, old in zip(tables, before)]
+
+
+def test_a_very_late_reading_joins_two_episodes_and_leaves_other_days_alone(spark, make_sources, tmp_path):
+    def rain(*hours):
+        body = '{"current": {"weather_code": 61}}'
+        rows = [(hour, "AAA", at("2024-01-01") + timedelta(hours=hour), 200, body) for hour in hours]
+        return make_sources(weather_responses=rows).weather_responses
+
+    episodes = weather.BadWeatherEpisodes(spark, tmp_path / "episodes", partition_days=1)
+    windows = weather.WeatherWindows(spark, tmp_path / "windows", partition_days=1)
+    history, late = rain(20, 26, *range(60, 700, 24)), rain(23, 20)
+    assert _rewritten(episodes, [episodes.readings, episodes.episodes], history, 0) == [29, 29]
+    assert _rewritten(episodes, [episodes.readings, episodes.episodes], late, 1) == [1, 2]
+    assert rows_of(episodes.result())[0][:4] == ("AAA", at("2024-01-01 20:00"), at("2024-01-02 02:00"), 3)
+    assert episodes.result().count() == 28
+    assert _rewritten(windows, [windows.responses, windows.periods], history, 0) == [29, 29]
+    assert _rewritten(windows, [windows.responses, windows.periods], late, 1) == [1, 1]
+    assert rows_of(windows.result())[0][:3] == ("AAA", at("2024-01-01 18:00"), 2)
+
+
+def test_only_blocks_with_a_changed_alert_are_rewritten(spark, make_sources, tmp_path):
+    job = delays.DelayEscalations(spark, tmp_path, id_block_bits=1)
+    history = make_sources(flight_delays=[(n, 20, at("2024-01-02")) for n in range(140)]).flight_delays
+    late = make_sources(flight_delays=[(3, 30, at("2024-01-01")), (99, 30, at("2024-01-03"))]).flight_delays
+    assert [_rewritten(job, [job.alerts], rows, n) for n, rows in enumerate([history, late])] == [[70], [1]]
+
+
+def test_passenger_sums_are_appended_and_folded_now_and_then(make_sources, tmp_path):
+    sources = make_sources(flights=[(n,) for n in range(40)], bookings=[(1, 2, "CONFIRMED"), (2, 39, None)])
+    job = bookings.PassengerCounts(sources.flights, tmp_path, id_block_bits=2, fold_every=2)
+    for batch_id, rewritten in [(0, [1, 0]), (1, [1, 2]), (1, [0, 0]), (2, [1, 0])]:
+        assert _rewritten(job, [job.additions, job.counts], sources.bookings, batch_id) == rewritten
+    assert rows_of(job.result(), "flight_id", "bookings", "passenger_count") == [(2, 3, 3), (39, 3, 0)]
+    booked = sources.flights.where(within_id_ranges(sources.bookings, "flight_id", 2))
+    assert rows_of(booked, "flight_id") == [(2,), (39,)]
+    assert "Or(And(GreaterThanOrEqual(flight_id,2)" in plan_of(booked)

@@ -36,6 +36,23 @@ def test_unusable_answers_say_why(make_sources):
     assert [row[0] for row in _decode(make_sources, outcomes)] == list(outcomes.values())
 
 
+def test_numbers_are_read_exactly_as_written(make_sources):
+    readings = {
+        '"precipitation":{"a":1,"a":2}': ("bad_value", None, None, None, None),
+        '"temperature_2m":1.00499999999999999999e0': ("ok", 1, 0, 0, "Clear"),
+        '"weather_code":61.00000000000000001': ("ok", 0, 0, 0, "Clear"),
+        '"weather_code":1e400': ("ok", 0, 0, 0, "Clear"),
+        '"weather_code":0.95E+2,"note":"-1 \\" 2"': ("ok", 0, 0, 0, "Thunderstorm"),
+        '"precipitation":1e-999999999': ("ok", 0, 0, 0, "Clear"),
+        '"wind_speed_10m":0.004' + "9" * 2000: ("ok", 0, 0, 0, "Clear"),
+        **dict.fromkeys(
+            ['"a":01', '"a":1.', '"a":-', '"a":1 2', "1:2"], ("bad_body", None, None, None, None)
+        ),
+    }
+    bodies = ['{"current":{' + fields + "}}" for fields in readings]
+    assert _decode(make_sources, bodies) == list(readings.values())
+
+
 def test_condition_labels_can_be_replaced(make_sources):
     bodies = ['{"current": {"weather_code": 71}}', '{"current": {"weather_code": 61}}']
     decoded = _decode(make_sources, bodies, labels=ConditionLabels({"Snow": [71]}, "Other"))

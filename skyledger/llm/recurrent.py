@@ -27,11 +27,17 @@ class Trace:
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    y = np.tanh(0.5 * x)
+    y += 1
+    y *= 0.5
+    return y
 
 
 def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Weights:
-    """Random weights for word vectors of `inputs` numbers and that many `units` per direction."""
+    """Random weights for word vectors of `inputs` numbers and that many `units` per direction.
+
+    The update gates start with memories of two to sixty words, so that evidence can add up.
+    """
     weights = {
         "input": random.normal(0, inputs**-0.5, (3, 2, inputs, units)),
         "recurrent": random.normal(0, 0.5 * units**-0.5, (3, 2, units, units)),
@@ -40,6 +46,7 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
         "output": random.normal(0, 0.1, (2, units)),
         "offset": np.zeros(1),
     }
+    weights["bias"][_UPDATE] = -np.linspace(0, 4, units)
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 

@@ -6,9 +6,11 @@ learn from a few hundred labels, as class ratios do in Wang and Manning, "Baseli
 (2012). A text is as toxic as its worst window, and training descends on that window alone.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +33,16 @@ _SKETCH_SIZE = 16
 class NetworkSettings:
     """The shape of the network and the length of its training."""
 
-    window_words: int = 64
-    stride_words: int = 48
+    window_words: int = 128
+    stride_words: int = 112
     embedding_slots: int = 2**15
     embedding_size: int = 8
     units: int = 12
     epochs: int = 6
     steps_per_epoch: int = 25
-    texts_per_step: int = 64
+    texts_per_step: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.001
+    embedding_rate: float = 0.0003
     seed: int = 0
 
 
@@ -53,7 +55,7 @@ class Evidence:
 
     @classmethod
     def from_counts(cls, keys: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> "Evidence":
-        """Weigh features by the numbers of toxic and clean texts that have them."""
+        """Weigh features by their occurrences in toxic and in clean texts."""
         base, total = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), np.maximum(toxic + clean, 1)
         share = toxic / total
         surprise = sum(
@@ -169,7 +171,7 @@ class _Fold:
 
 def _cross_fitted(parts: Sequence[list], settings: NetworkSettings) -> tuple[list[_Fold], Evidence]:
     """Folds whose evidence never saw their own labels, unless there is only one, and the evidence of all."""
-    tallies = [[_text_counts(texts) for texts in part] for part in parts]
+    tallies = [[_feature_counts(texts) for texts in part] for part in parts]
     keys = np.unique(np.concatenate([own for part in tallies for own, _ in part]))
     counts = np.zeros((len(parts), 2, len(keys)), np.int32)
     for number, part in enumerate(tallies):
@@ -181,10 +183,12 @@ def _cross_fitted(parts: Sequence[list], settings: NetworkSettings) -> tuple[lis
     return [_Fold(*part, weigh(*seen), settings) for part, seen in zip(parts, others)], weigh(*total)
 
 
-def _text_counts(texts: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of the texts, and how many of the texts have each."""
-    present = [np.union1d(own.words, own.grams) for own in (Features.of(set(words)) for words in texts)]
-    return np.unique(np.concatenate(present), return_counts=True)
+def _feature_counts(texts: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of the texts and their occurrences, a word counting once in each text."""
+    texts_per_word = Counter(chain.from_iterable(map(set, texts)))
+    features, counts = Features.of(texts_per_word), np.array(list(texts_per_word.values()))
+    keys, position = np.unique(np.concatenate([features.words, features.grams]), return_inverse=True)
+    return keys, np.bincount(position, np.concatenate([counts, np.repeat(counts, np.diff(features.bounds))]))
 
 
 def _without_near_copies(texts: list[list[bytes]], labels: np.ndarray) -> list[tuple[list[bytes], bool]]:

@@ -14,7 +14,8 @@ from skyledger.llm.batches import offsets_of, utf8
 
 # A longer run of letters continues as the next word, so scripts without spaces are read in parts.
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]{1,32}")
-_GRAM_BYTES = (4, 6)
+_GRAM_BYTES = (4, 6, 8)
+_PADDING = b" " * (max(_GRAM_BYTES) - min(_GRAM_BYTES))
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,7 +64,7 @@ class Features:
     @classmethod
     def of(cls, words: Iterable[bytes]) -> "Features":
         """Hash the words. Their grams include marks for both ends, and a short word has one of each size."""
-        marked = [(b"<" + word + b">").ljust(max(_GRAM_BYTES)) + b"  " for word in words]
+        marked = [(b"<" + word + b">").ljust(min(_GRAM_BYTES)) + _PADDING for word in words]
         lengths = np.fromiter(map(len, marked), np.int64, len(marked))
         counts = lengths - max(_GRAM_BYTES) + 1
         firsts = offsets_of(counts)

@@ -1,6 +1,7 @@
 """The models' accuracy on held-out flights, and what they may and may not depend on."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -84,6 +85,14 @@ def test_cancellation_risk_learns_from_earlier_weather_but_not_from_the_outcome(
     assert area_under_curve([(cancelled[n], risk) for n, risk in scored]) == pytest.approx(0.5, abs=0.1)
 
 
+def test_cancellation_risk_is_accurate_and_calibrated_on_enough_flights(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    scored = rows_of(queries.cancellation_risk_model(spark, larger_dir), "is_cancelled", "risk")
+    cancelled_share, mean_risk = np.mean(scored, axis=0)
+    assert area_under_curve(scored) >= 0.6
+    assert mean_risk == pytest.approx(cancelled_share, abs=0.015)
+
+
 def test_durations(sample, tmp_path):
     quality = gaps.predict_durations(sample.flights, CUTOFF, str(tmp_path)).quality.first()
     assert quality.mean_absolute_error <= 0.7 * quality.baseline_absolute_error

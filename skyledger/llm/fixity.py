@@ -10,10 +10,11 @@ A node is named by its path from the root: shelf, file, branch and range.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import broadcast_if_small
+from skyledger.operators.frames import union_all
 from skyledger.storage.scratch import Saved, Scratch
 
 _DEPTH = 4
@@ -31,6 +32,18 @@ class MerkleTrees:
         """The root `hash` of each `replica` that has a record."""
         return self.levels[0].select("replica", "hash")
 
+    def save(self, path: str) -> None:
+        """Write the trees to a new folder, so that later audits need not read these replicas again."""
+        self.records.write.parquet(f"{path}/records")
+        for depth, level in enumerate(self.levels):
+            level.write.parquet(f"{path}/level-{depth}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, *paths: str) -> "MerkleTrees":
+        """Saved trees, side by side. They must have equal ranges and different replica names."""
+        read = lambda name: spark.read.parquet(*(f"{path}/{name}" for path in paths))
+        return cls(read("records"), [read(f"level-{depth}") for depth in range(_DEPTH + 1)])
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -74,6 +87,7 @@ def audit(trees: MerkleTrees, primary: str, replicas: Sequence[str]) -> Audit:
     A `finding` is `moved` (the same bytes elsewhere in the file), `altered` (other bytes under the same
     record id, or else at the same offset), `missing` or `unexpected`. `damaged` names the side whose
     record fails its own length or digest: `primary`, `replica`, `both`, or null if neither is known to.
+    All `records` of a file that moved by the same distance are one finding, which shows the first.
     A replica without records misses them all, and equal or empty replicas give no findings.
     """
     everyone = [primary, *replicas]
@@ -107,22 +121,21 @@ def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch
     for finding, field in (("moved", "digest"), ("altered", "record_id"), ("altered", "offset")):
         unmatched = scratch.save(unmatched).rows
         paired = _pair_by(unmatched, field)
-        pairs.append(paired.withColumn("finding", F.lit(finding)).drop("shared"))
+        reported = _by_distance(paired) if finding == "moved" else paired.drop("shared")
+        pairs.append(reported.withColumn("finding", F.lit(finding)))
         keyed = unmatched.withColumn("shared", F.col("record")[field])
         unmatched = keyed.join(paired, ["replica", "file", "shared"], "left_anti").drop("shared")
 
-    found = unmatched.select(
+    unpaired = unmatched.select(
         "replica",
         "file",
         F.when(F.col("expected"), F.col("record")).alias("original"),
         F.when(~F.col("expected"), F.col("record")).alias("copy"),
         F.when(F.col("expected"), "missing").otherwise("unexpected").alias("finding"),
     )
-    for paired in pairs:
-        found = found.unionByName(paired)
     bad_original, bad_copy = ~F.col("original.intact"), ~F.col("copy.intact")
     damaged = F.when(bad_original & bad_copy, "both").when(bad_original, "primary").when(bad_copy, "replica")
-    return found.select(
+    return union_all([unpaired, *pairs]).select(
         "replica",
         "file",
         "finding",
@@ -132,6 +145,7 @@ def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch
         F.col("copy.offset").alias("replica_offset"),
         F.col("copy.length").alias("replica_length"),
         damaged.alias("damaged"),
+        F.coalesce("records", F.lit(1)).alias("records"),
     )
 
 
@@ -151,6 +165,12 @@ def _pair_by(unmatched: DataFrame, field: str) -> DataFrame:
     )
 
 
+def _by_distance(moved: DataFrame) -> DataFrame:
+    distance = (F.col("copy.offset") - F.col("original.offset")).alias("distance")
+    firsts = (F.min(side).alias(side) for side in ("original", "copy"))
+    return moved.groupBy("replica", "file", distance).agg(*firsts, F.count("*").alias("records"))
+
+
 def _below(children: DataFrame, parents: Saved) -> DataFrame:
     return children.join(
         broadcast_if_small(parents).withColumnRenamed("node", "parent"), "parent", "left_semi"

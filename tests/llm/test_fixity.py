@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from skyledger.llm.fixity import audit, build_trees
+from skyledger.llm.fixity import MerkleTrees, audit, build_trees
 from skyledger.llm.warc import index_records, response_record, write_archives
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of, settings
@@ -69,7 +69,7 @@ def test_audit_descends_only_where_replicas_differ(spark, tmp_path):
     one, two, three = files.values()
     flipped = files | {"1.warc": [*one[:9], _flipped(one[9]), *one[10:]]}
     renamed = one[0].replace(b"<100>", b"<1X0>")
-    worse = {"1.warc": [renamed, *one[1:]], "2.warc": [*two[:28], two[29]], "3.warc": [*three, record(7)]}
+    worse = {"1.warc": [renamed, *one[1:]], "2.warc": [*two[:20], *two[21:]], "3.warc": [*three, record(7)]}
     index = _index(spark, tmp_path, origin=files, same=files, flipped=flipped, worse=worse, void={})
     trees = build_trees(index, range_bytes=1000, ranges_per_branch=4)
     roots = dict(rows_of(trees.roots()))
@@ -81,15 +81,18 @@ def test_audit_descends_only_where_replicas_differ(spark, tmp_path):
     one_bit = audit(trees, "flipped", ["origin"])
     place = sum(map(len, one[:9])), len(one[9])
     assert one_bit.mismatches == [1] * 5
-    assert rows_of(one_bit.findings) == [("origin", "1.warc", "altered", "109", None, *place * 2, "primary")]
+    assert rows_of(one_bit.findings) == [
+        ("origin", "1.warc", "altered", "109", None, *place * 2, "primary", 1)
+    ]
 
     findings = audit(trees, "origin", ["flipped", "worse", "void"]).findings
+    assert rows_of(findings.where("records > 1"), "finding", "records") == [("moved", 9)]
     assert rows_of(findings, "replica", "record_id", "finding", "damaged") == in_order(
         [
             ("flipped", "109", "altered", "replica"),
             ("worse", "100", "altered", None),
-            ("worse", "228", "missing", None),
-            ("worse", "229", "moved", None),
+            ("worse", "220", "missing", None),
+            ("worse", "221", "moved", None),
             ("worse", "7", "unexpected", None),
             *(("void", str(100 * n + k), "missing", None) for n in range(1, 4) for k in range(30)),
         ]
@@ -104,6 +107,14 @@ def test_nulls_and_repeated_rows_in_an_index(spark):
     assert rows_of(audit(trees, "a", ["b"]).findings, "finding", "replica_offset") == [("unexpected", 5)]
 
 
+def test_saved_trees_are_compared_with_later_ones(spark, tmp_path):
+    for year, digest in (("then", "aa"), ("now", "bb")):
+        index = spark.createDataFrame([(year, "f", 0, 9, "x", None, digest, None)], INDEX)
+        build_trees(index).save(str(tmp_path / year))
+    trees = MerkleTrees.load(spark, str(tmp_path / "then"), str(tmp_path / "now"))
+    assert rows_of(audit(trees, "then", ["now"]).findings, "record_id", "finding") == [("x", "altered")]
+
+
 def test_empty_replicas(spark, tmp_path):
     trees = build_trees(_index(spark, tmp_path, a={}, b={"empty.warc": []}))
     assert rows_of(trees.roots()) == rows_of(audit(trees, "a", ["b"]).findings) == []

@@ -2,13 +2,17 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.llm import language, pieces, pii, simhash
-from skyledger.llm.queries import language_model, production_mix, read_table
+from skyledger.llm.queries import language_model, production_mix, read_table, token_digests
+from skyledger.session import build_session
 from skyledger.storage.scratch import Scratch
 
 
@@ -33,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated ones too, its token `ids`; a null or empty text has the end id alone."""
-    encoded = pieces.encode(docs, pieces.PieceModel.load(), keep=("doc_id", "lang", "source"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give every row, repeated ones too, its token `ids`, with digests of them and of their decoded text.
+
+    A null or empty text has the end id alone.
+    """
+    model = pieces.PieceModel.load()
+    return pieces.encode(docs, model, keep=("doc_id", "lang", "source")).select("*", *token_digests(model))
 
 
 STAGES = [
@@ -57,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

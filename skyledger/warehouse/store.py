@@ -108,11 +108,11 @@ class Warehouse:
 
         Archived and withdrawn facts count too, so that their keys are never given out again.
         """
+        if not self.has_files(table) and not self._versions(table).latest():
+            return 0
         rows = self.read(table)
         if table is FACT_FLIGHT:
             rows = rows.union(self.archived_facts()).union(self.read(WITHDRAWN_FACTS))
-        if self._parts(table) == [_FIRST_FOLDER] and not self.has_files(table):
-            return 0
         return rows.agg(F.max(column or table.primary_key)).first()[0] or 0
 
     def append(self, table: Table, rows: DataFrame) -> None:

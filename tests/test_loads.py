@@ -172,7 +172,8 @@ def test_a_sync_checks_only_what_was_added_since_the_last_check(warehouse, examp
     warehouse.append(schema.FACT_FLIGHT, fact.withColumn("flight_key", F.lit(10)))
     assert integrity.verify_additions(warehouse) == ["fact_flight"]
     warehouse.append(schema.DIM_DATE, warehouse.read(schema.DIM_DATE).where("date_key = 20240229"))
-    assert integrity.verify_additions(warehouse) == ["dim_date", "fact_flight"]
+    warehouse.rewrite(schema.DIM_AIRPORT, lambda airports: airports.where("airport_key > 1"))
+    assert integrity.verify_additions(warehouse) == ["dim_date", "dim_route", "fact_flight"]
 
 
 def test_the_main_report_joins_once_and_only_sums(synced):

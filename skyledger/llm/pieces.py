@@ -13,7 +13,6 @@ A word that fills a third of the corpus is thus sent once per block, and the req
 between a block and a bucket travel as one compressed row instead of one row per word.
 """
 
-import math
 import os
 import uuid
 import zlib
@@ -43,10 +42,11 @@ _MARKER = "▁"
 _SEPARATOR = b"\xff"
 # Chunks are hashed onto this many buckets at most, so that a request is still worth packing.
 _MOST_BUCKETS = 2**16
-_BUCKETS_PER_TASK = 2
+_STORED_BYTES_PER_TASK = 8 * 2**20
+_COMPRESSION_LEVEL = 9
 # A bucket with more distinct chunks than this starts a new table, which changes no result.
 _TABLE_CHUNKS = 1_000_000
-_IDS_AT_ONCE = 2**18
+_CHUNKS_AT_ONCE = 2**16
 _MESSAGE_FIELDS = "block string, bucket int, payload binary"
 
 
@@ -76,7 +76,7 @@ class PieceModel:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), block_bytes: int = 8 * 2**20
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), block_bytes: int = 32 * 2**20
 ) -> DataFrame:
     """The columns `keep` and the `ids` of every whole text, closed by the end id, as the library gives.
 
@@ -89,18 +89,19 @@ def encode(
         F.struct(*(name for name in keep if name != "ids")).alias("kept"), whole_text().alias("text")
     )
     message_schema = StructType.fromDDL(_MESSAGE_FIELDS).add("kept", ArrayType(texts.schema["kept"].dataType))
-    cut = partial(_cut_into_blocks, block_bytes=block_bytes, buckets=_bucket_count(docs))
+    tasks = _task_count(docs)
+    buckets = min(tasks, _MOST_BUCKETS)
+    cut = partial(_cut_into_blocks, block_bytes=block_bytes, buckets=buckets)
     messages = materialize(texts.mapInArrow(cut, message_schema))
 
-    tasks = _task_count(messages, block_bytes)
-    requests = messages.where(F.col("bucket").isNotNull()).drop("kept")
-    by_bucket = requests.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    replies = by_bucket.mapInArrow(partial(_answer_requests, model=model), _MESSAGE_FIELDS)
+    processor = model.processor()
+    end_id, id_type = processor.eos_id(), np.min_scalar_type(processor.get_piece_size())
+    requests = messages.where(F.col("bucket").isNotNull()).drop("kept").repartitionById(buckets, "bucket")
+    replies = requests.mapInArrow(partial(_answer_requests, model=model, id_type=id_type), _MESSAGE_FIELDS)
     layouts = messages.where(F.col("bucket").isNull())
-    end_id = model.processor().eos_id()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _gather_ids(pa.Table.from_batches(batches), end_id)
+        yield from _gather_ids(pa.Table.from_batches(batches), end_id, id_type)
 
     kept_type = messages.schema["kept"].dataType.elementType
     schema = StructType().add("kept", kept_type).add("ids", ArrayType(IntegerType()))
@@ -124,52 +125,65 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return decode_ids(ids)
 
 
-def _bucket_count(docs: DataFrame) -> int:
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_BUCKETS_PER_TASK * partitions, _MOST_BUCKETS)
-
-
-def _task_count(messages: DataFrame, block_bytes: int) -> int:
+def _task_count(docs: DataFrame) -> int:
     """Packed rows are much work for their size, so their tasks are sized here and never coalesced."""
-    spark = messages.sparkSession
-    wanted = max(math.ceil(estimated_bytes(messages) / block_bytes), spark.sparkContext.defaultParallelism)
+    spark = docs.sparkSession
+    wanted = max(estimated_bytes(docs) // _STORED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@dataclass(frozen=True)
+class _Chunked:
+    """A batch of texts as dictionary-encoded `chunks`, which take far less room than they did."""
+
+    kept: pa.Array
+    chunks: pa.DictionaryArray
+    chunks_per_text: np.ndarray
+    size: int
+
+
 def _cut_into_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each block, one row per bucket with its request and one without a bucket with its layout."""
-    for parts in in_blocks(batches, block_bytes, lambda batch: batch.nbytes):
-        chunks, chunks_per_text = _chunks([text for part in parts for text in utf8(part["text"])])
-        coded = chunks.dictionary_encode()
-        distinct, positions = np.array(coded.dictionary.to_pylist(), object), coded.indices.to_numpy()
-        owners = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % buckets
-
-        # Frequent chunks get the low slots, which makes the layout compress well.
-        by_slot = np.lexsort((owners, -np.bincount(positions, minlength=len(distinct))))
-        slots = np.argsort(by_slot).astype(np.int32)[positions]
-        distinct, owners = distinct[by_slot], owners[by_slot]
-        asked, sizes = np.unique(owners, return_counts=True)
-        by_bucket, bounds = distinct[np.argsort(owners, kind="stable")], offsets_of(sizes)
-        requests = [
-            zstandard.compress(_SEPARATOR.join(by_bucket[a:b]), 1) for a, b in zip(bounds, bounds[1:])
+    """For each block: a request per bucket, a layout per batch with its `kept`, and each slot's bucket."""
+    chunked = (
+        _Chunked(pa.concat_arrays([batch["kept"]]), *_chunks(batch["text"]), batch.nbytes)
+        for batch in batches
+    )
+    for parts in in_blocks(chunked, block_bytes, lambda part: part.size):
+        coded = pa.chunked_array([part.chunks for part in parts]).unify_dictionaries().chunks
+        distinct = coded[0].dictionary
+        counts = sum(np.bincount(part.indices.to_numpy(), minlength=len(distinct)) for part in coded)
+        owners = np.fromiter(map(zlib.crc32, utf8(distinct)), np.int64, len(distinct)) % buckets
+
+        # Frequent chunks get the low slots and similar ones lie together, so that everything packs well.
+        by_slot = np.lexsort((pc.rank(distinct).to_numpy(), owners, -counts))
+        slot_of = np.argsort(by_slot).astype(np.int32)
+        layouts = [
+            _pack(part.chunks_per_text, slot_of[own.indices.to_numpy()]) for part, own in zip(parts, coded)
         ]
+        asked, sizes = np.unique(owners, return_counts=True)
+        in_buckets = distinct.take(by_slot[np.argsort(owners[by_slot], kind="stable")])
+        lists = pa.LargeListArray.from_arrays(offsets_of(sizes), in_buckets)
+        joined = pc.binary_join(lists, pa.scalar(_SEPARATOR, pa.large_binary()))
 
-        kept = pa.concat_arrays([part["kept"] for part in parts])
+        payloads = [*layouts, _pack(owners[by_slot]), *map(_compress, utf8(joined))]
+        kept_counts = [len(part.kept) for part in parts] + [0] * (1 + len(asked))
         yield pa.record_batch(
             {
-                "block": pa.repeat(uuid.uuid4().hex, len(asked) + 1),
-                "bucket": pa.array([*asked, None], pa.int32()),
-                "payload": pa.array([*requests, _pack(chunks_per_text, slots, owners)], pa.binary()),
-                "kept": pa.ListArray.from_arrays([0] * (len(asked) + 1) + [len(kept)], kept),
+                "block": pa.repeat(uuid.uuid4().hex, len(payloads)),
+                "bucket": pa.array([None] * (len(parts) + 1) + asked.tolist(), pa.int32()),
+                "payload": pa.array(payloads, pa.binary()),
+                "kept": pa.ListArray.from_arrays(
+                    offsets_of(kept_counts), pa.concat_arrays([part.kept for part in parts])
+                ),
             }
         )
 
 
-def _chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All chunks of the texts in order, with a space for each marker, and how many each text has."""
-    marked = [b" " + text.replace(_MARKER.encode(), b" ") if text else b"" for text in texts]
+    marked = [b" " + text.replace(_MARKER.encode(), b" ") if text else b"" for text in utf8(texts)]
     data, text_starts = b"".join(marked), offsets_of(map(len, marked))
     is_space = np.frombuffer(data, np.uint8) == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
@@ -179,62 +193,79 @@ def _chunks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     chunks = pa.Array.from_buffers(
         pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     )
-    return chunks, np.diff(np.searchsorted(cuts, text_starts))
+    return chunks.dictionary_encode(), np.diff(np.searchsorted(cuts, text_starts))
 
 
-def _answer_requests(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    """Replace each request by the ids of its chunks. The requests of a bucket come together."""
-    processor, table, current = model.processor(), {}, None
-    lone_marker = [processor.piece_to_id(_MARKER)]
+def _answer_requests(
+    batches: Iterator[pa.RecordBatch], model: PieceModel, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Replace each request to one bucket by its chunks' ids, each closed by the type's highest value."""
+    processor, table = model.processor(), {}
+    lone_marker, closing = [processor.piece_to_id(_MARKER)], [np.iinfo(id_type).max]
     for batch in batches:
         replies = []
-        for bucket, request in zip(batch["bucket"].to_pylist(), batch["payload"].to_pylist()):
-            if bucket != current or len(table) > _TABLE_CHUNKS:
-                table, current = {}, bucket
+        for request in batch["payload"].to_pylist():
+            if len(table) > _TABLE_CHUNKS:
+                table = {}
             chunks = zstandard.decompress(request).split(_SEPARATOR)
             new = [chunk for chunk in chunks if chunk not in table]
             # The library puts the first marker back, but only before a text that is not empty.
-            for chunk, ids in zip(
-                new, processor.encode([chunk[1:].decode() for chunk in new], num_threads=1)
-            ):
-                table[chunk] = np.array(ids or lone_marker, np.int32).tobytes()
-            found = [table[chunk] for chunk in chunks]
-            lengths = np.fromiter(map(len, found), np.int32, len(found)) // 4
-            replies.append(_pack(lengths, np.frombuffer(b"".join(found), np.int32)))
-        yield pa.record_batch(
-            [batch["block"], batch["bucket"], pa.array(replies, pa.binary())], batch.schema.names
-        )
+            for chunk, ids in zip(new, processor.encode([c[1:].decode() for c in new], num_threads=1)):
+                table[chunk] = np.array((ids or lone_marker) + closing, id_type).tobytes()
+            replies.append(_compress(b"".join(map(table.__getitem__, chunks))))
+        yield batch.drop_columns("payload").append_column("payload", pa.array(replies, pa.binary()))
 
 
-def _gather_ids(messages: pa.Table, end_id: int) -> Iterator[pa.RecordBatch]:
-    """The ids of a block's texts, from its replies and its layout, which sorts after them."""
-    messages = messages.sort_by("bucket")
-    *replies, (chunks_per_text, slots, owners) = map(_unpack, messages["payload"].to_pylist())
-    kept = messages["kept"][-1].values
+def _gather_ids(messages: pa.Table, end_id: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """The ids of a block's texts, from its layouts and the replies to its requests."""
+    is_layout = pc.greater(pc.list_value_length(messages["kept"]).fill_null(0), 0)
+    *replies, slot_owners = messages.filter(pc.invert(is_layout)).sort_by("bucket")["payload"].to_pylist()
+    entry_of_slot = np.argsort(np.argsort(_unpack(slot_owners)[0], kind="stable"))
 
     # The end id is one more entry of the block's table, and one more position after each text.
-    lengths, ids = (np.concatenate(parts).astype(np.int32) for parts in zip(*replies, ([1], [end_id])))
-    table = pa.ListArray.from_arrays(offsets_of(lengths), ids)
-    entry_of_slot = np.argsort(np.argsort(owners, kind="stable")).astype(np.int32)
-    entries = np.insert(entry_of_slot[slots], offsets_of(chunks_per_text)[1:], len(owners))
-    starts = offsets_of(chunks_per_text + 1)
-    ids_per_text = np.add.reduceat(lengths[entries], starts[:-1])
-
-    for numbers in in_blocks(range(len(kept)), _IDS_AT_ONCE, ids_per_text.__getitem__):
-        first, end = numbers[0], numbers[-1] + 1
-        gathered = pc.list_flatten(table.take(entries[starts[first] : starts[end]]))
-        texts = pa.ListArray.from_arrays(offsets_of(ids_per_text[first:end]), gathered)
-        yield pa.record_batch([kept[first:end], texts], ["kept", "ids"])
+    closing = np.iinfo(id_type).max
+    ending = np.array([end_id, closing], id_type).tobytes()
+    values = np.frombuffer(b"".join([*map(zstandard.decompress, replies), ending]), id_type)
+    lengths = np.diff(np.flatnonzero(values == closing), prepend=-1) - 1
+    table = pa.ListArray.from_arrays(offsets_of(lengths), values[values != closing].astype(np.int32))
+
+    for kept, layout in zip(*messages.filter(is_layout).select(["kept", "payload"]).columns):
+        chunks_per_text, slots = _unpack(layout.as_py())
+        starts = offsets_of(chunks_per_text)
+        for numbers in in_blocks(range(len(kept)), _CHUNKS_AT_ONCE, chunks_per_text.__getitem__):
+            first, end = numbers[0], numbers[-1] + 1
+            bounds = starts[first : end + 1] - starts[first]
+            entries = entry_of_slot[slots[starts[first] : starts[end]]]
+            found = table.take(np.insert(entries, bounds[1:], len(table) - 1))
+            texts = pa.ListArray.from_arrays(
+                found.offsets.take(bounds + np.arange(len(bounds))), found.values
+            )
+            yield pa.record_batch([kept.values[first:end], texts], ["kept", "ids"])
+
+
+def _compress(data: bytes) -> bytes:
+    return zstandard.compress(data, _COMPRESSION_LEVEL)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of 32-bit integers, compressed byte plane by byte plane."""
-    numbers = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype="<i4")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Arrays of counts: the low seven bits of all, then the next seven of those that have more, and so on."""
+    numbers = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int32)
+    planes = [len(numbers).to_bytes(4)]
+    while len(numbers):
+        more = numbers > 127
+        planes.append((numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7).tobytes())
+        numbers = numbers[more] >> 7
+    return _compress(b"".join(planes))
 
 
 def _unpack(packed: bytes) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    numbers = np.ascontiguousarray(planes.T).view("<i4").ravel()
+    def read(planes: np.ndarray, count: int) -> np.ndarray:
+        values, more = (planes[:count] & 127).astype(np.int32), planes[:count] > 127
+        if more.any():
+            values[more] |= read(planes[count:], np.count_nonzero(more)) << 7
+        return values
+
+    data = zstandard.decompress(packed)
+    numbers = read(np.frombuffer(data, np.uint8, offset=4), int.from_bytes(data[:4]))
     lengths, values = numbers[1 : 1 + numbers[0]], numbers[1 + numbers[0] :]
     return np.split(values, offsets_of(lengths)[1:-1])

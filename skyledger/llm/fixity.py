@@ -41,7 +41,10 @@ class MerkleTrees:
     @classmethod
     def load(cls, spark: SparkSession, *paths: str) -> "MerkleTrees":
         """Saved trees, side by side. They must have equal ranges and different replica names."""
-        read = lambda name: spark.read.parquet(*(f"{path}/{name}" for path in paths))
+
+        def read(name: str) -> DataFrame:
+            return spark.read.parquet(*(f"{path}/{name}" for path in paths))
+
         return cls(read("records"), [read(f"level-{depth}") for depth in range(_DEPTH + 1)])
 
 

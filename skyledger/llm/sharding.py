@@ -141,9 +141,10 @@ def _range_of(key: Column, splitters: Sequence[str]) -> Column:
         return F.lit(0)
     table = _constants(splitters, "string")
     strides = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
-    advance = lambda passed, stride: F.when(
-        F.get(table, passed + stride - 1) <= key, passed + stride
-    ).otherwise(passed)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
     return F.aggregate(strides, F.lit(0), advance)
 
 

@@ -84,7 +84,10 @@ def close_pairs(points: DataFrame, max_distance: int, segments: int) -> DataFram
 def popcount_cell(bits: Column, segments: int) -> Column:
     """The grid cell of a fingerprint: a number whose digits are its segments' counts of one bits."""
     width = _segment_width(segments)
-    count = lambda n: F.bit_count(F.shiftrightunsigned(bits, n * width).bitwiseAND((1 << width) - 1))
+
+    def count(n: int) -> Column:
+        return F.bit_count(F.shiftrightunsigned(bits, n * width).bitwiseAND((1 << width) - 1))
+
     return sum(count(n).cast("long") * (width + 1) ** n for n in range(segments))
 
 

@@ -177,7 +177,10 @@ def _cross_fitted(parts: Sequence[list], settings: NetworkSettings) -> tuple[lis
     for number, part in enumerate(tallies):
         for label, (own, texts) in enumerate(part):
             counts[number, label, np.searchsorted(keys, own)] = texts
-    weigh = lambda clean, toxic: Evidence.from_counts(keys, toxic, clean)
+
+    def weigh(clean: np.ndarray, toxic: np.ndarray) -> Evidence:
+        return Evidence.from_counts(keys, toxic, clean)
+
     total = counts.sum(axis=0)
     others = [total - own for own in counts] if len(parts) > 1 else [total]
     return [_Fold(*part, weigh(*seen), settings) for part, seen in zip(parts, others)], weigh(*total)
@@ -225,7 +228,9 @@ def _worst_windows(
 
 
 def _word_vectors(weights: recurrent.Weights, evidence: Evidence, features: Features) -> np.ndarray:
-    embed = lambda name, hashes: weights[name].take(slots(hashes, weights[name]), axis=0)
+    def embed(name: str, hashes: np.ndarray) -> np.ndarray:
+        return weights[name].take(slots(hashes, weights[name]), axis=0)
+
     spelling = np.add.reduceat(embed("grams", features.grams), features.bounds[:-1])
     spelling /= np.diff(features.bounds)[:, None]
     return np.hstack(

@@ -22,7 +22,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     decode = PieceModel.load().processor().decode
     expected = clean | {105: f"{prose(77)} [EMAIL]"}
     assert all(decode(row.ids) == expected[row.doc_id] and row.n_tokens == len(row.ids) for row in result)
-    times = lambda source: Counter(row.doc_id for row in result if row.source == source)
+
+    def times(source):
+        return Counter(row.doc_id for row in result if row.source == source)
+
     assert times("a") == {doc_id: 2 for doc_id in [*range(0, 40, 2), 105]}
     assert list(times("b").values()) == [1] * 19
 

@@ -70,7 +70,10 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
 def test_grid_join_loses_no_pair(spark, max_distance, segments):
     chance = random.Random(segments)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(6))]
-    flips = lambda: sum(1 << bit for bit in chance.sample([0, 1, 2, 3, 30, 62, 63], chance.randint(0, 4)))
+
+    def flips():
+        return sum(1 << bit for bit in chance.sample([0, 1, 2, 3, 30, 62, 63], chance.randint(0, 4)))
+
     prints = sorted({_signed(centre ^ flips()) for centre in centres for _ in range(25)})
     points = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
     cells = points.withColumn("cell", popcount_cell(F.col("fingerprint"), segments))

@@ -38,7 +38,10 @@ def test_gradients_match_finite_differences():
     }
     vectors, d_logits = chance.normal(size=(5, 3)), chance.normal(size=3)
     windows = np.array([[0, 1, 2, 1], [3, 4, -1, -1], [2, -1, -1, -1]]).T
-    run = lambda: recurrent.forward(weights, recurrent.project(weights, vectors), windows, keep_steps=True)
+
+    def run():
+        return recurrent.forward(weights, recurrent.project(weights, vectors), windows, keep_steps=True)
+
     gradients, d_vectors = recurrent.backward(weights, vectors, windows, run(), d_logits)
     before = run().logits @ d_logits
     for values, gradient in [(vectors, d_vectors), *((weights[name], gradients[name]) for name in weights)]:
@@ -52,7 +55,10 @@ def test_padding_changes_no_logit():
     chance = np.random.default_rng(1)
     weights = recurrent.initial_weights(3, 4, chance)
     projected = recurrent.project(weights, chance.normal(size=(3, 3)))
-    logit = lambda *words: recurrent.forward(weights, projected, np.array([words]).T).logits[0]
+
+    def logit(*words):
+        return recurrent.forward(weights, projected, np.array([words]).T).logits[0]
+
     assert logit(2, 1, -1, -1) == pytest.approx(logit(2, 1)) != logit(1, 2)
 
 

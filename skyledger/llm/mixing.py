@@ -36,8 +36,8 @@ _ROW = ["source", "key"]
 class Layout:
     """The size of the output shards and their blocks.
 
-    Beyond `max_shards` the shards grow instead, so the tree splits no more than `max_shards` times
-    `blocks_per_shard` blocks, and one for each pass over a small source, whatever the corpus's size.
+    Beyond `max_shards` the shards and blocks grow instead. A corpus of any size thus has no more than
+    `max_shards` times `blocks_per_shard` blocks, and one for each small source, to order and to split.
     """
 
     shard_words: int = 2**23
@@ -45,6 +45,11 @@ class Layout:
     max_shards: int = 2**16
     seed: int = 0
 
+    def sizes(self, mix_words: int, corpus_words: int) -> tuple[int, float]:
+        """The number of shards, and the words in an average block."""
+        shards = min(max(math.ceil(mix_words / self.shard_words), 1), self.max_shards)
+        return shards, max(max(mix_words / shards, corpus_words / self.max_shards) / self.blocks_per_shard, 1)
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -53,31 +58,38 @@ class Mix:
     sources: DataFrame
     quotas: DataFrame
     shards: int
-    _rows: Saved
-    _takes: Saved
+    _rows: DataFrame
+    _targets: Saved
+    _blocks: Saved
+    _seed: int
 
     def accounts(self) -> DataFrame:
         """For every input row its `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`."""
-        rows = self._rows.rows.join(broadcast_if_small(self._takes), _ROW, "left")
-        times = F.size(F.filter(F.coalesce("takes", F.array()), lambda take: take.copies > F.col("copy")))
+        times = F.size(F.filter(F.coalesce("draws", F.array()), lambda draw: _takes(draw.cut, F.col("copy"))))
         taken = (F.col("size") * times).alias("taken")
-        return _repeated(rows, F.col("repeats"), "copy").select(
+        return _repeated(self._with_draws(self._rows), F.col("repeats"), "copy").select(
             "key.doc_id", "size", "source_size", "target", taken, F.col("source.name").alias("source")
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mix of the planned rows, unchanged and as often as taken: one shuffled partition per shard.
 
-        Of rows with the same id, text and source, one stands for all.
+        Rows find their shards by their blocks. If a target is reached amid rows with the same id and
+        text, one of them stands for all that are still wanted.
         """
-        rows = boxed(docs, source=as_group("source"), key=document_key())
-        if self._rows.metrics["repeated"]:
-            rows = one_per_key(rows, _ROW)
-        taken = rows.join(broadcast_if_small(self._takes), _ROW).select("row", "key", F.inline("takes"))
-        copies = _repeated(taken, F.col("copies"), "copy")
-        dealt = copies.select("row", "shard", F.xxhash64("key", "draw", "copy").alias("order"))
+        rows = self._with_draws(boxed(docs, source=as_group("source"), key=document_key()))
+        drawn, cut = rows.select("row", *_ROW, F.inline("draws")), F.col("cut")
+        taken = drawn.where(cut.isNull() | (_position() < cut.position)).withColumn("copy", F.lit(0))
+        if self._blocks.metrics["cuts_amid_repeats"]:
+            amid = one_per_key(drawn.where(_position() == cut.position), _ROW)
+            taken = taken.unionByName(_repeated(amid, cut.copies, "copy"))
+        dealt = taken.select("row", "shard", F.xxhash64("key", "draw", "copy").alias("order"))
         return dealt.repartitionById(self.shards, "shard").sortWithinPartitions("order").select("row.*")
 
+    def _with_draws(self, rows: DataFrame) -> DataFrame:
+        in_blocks = _with_block(rows, self._targets, self._seed)
+        return in_blocks.join(broadcast_if_small(self._blocks), "block", "left")
+
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Weighing:
     """Give the named sources their weights, and every other source the weight `others`."""
@@ -109,35 +121,37 @@ def plan_mix(
     A null text has size 0, and rows without a source form one source. Every row counts, whether or not
     its id is null or repeated. The plan depends only on ids, texts, sources and the seed.
     """
-    spark = docs.sparkSession
-    results = Scratch(spark)
+    results = Scratch(docs.sparkSession)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    with Scratch(spark) as scratch:
-        sized = docs.select(
-            as_group("source").alias("source"), document_key().alias("key"), size.alias("size")
-        )
-        distinct = scratch.save(sized.groupBy(*_ROW, "size").agg(F.count("*").alias("repeats"))).rows
-        source_sizes = distinct.groupBy("source").agg(F.sum(_words()).alias("source_size"))
-        targets = _targets(scratch.save(weigh(source_sizes)).rows, total_share, max_passes)
-        sources = results.save(targets, words=F.zeroifnull(F.sum(F.floor("target"))))
-
-        shards = min(max(math.ceil(sources.metrics["words"] / layout.shard_words), 1), layout.max_shards)
-        block_words = max(sources.metrics["words"] / (shards * layout.blocks_per_shard), 1)
-        blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
-        block = F.pmod(F.xxhash64("key", F.lit(layout.seed)), blocks)
-        rows = results.save(
-            attach(distinct, sources, "source", "key").withColumn("block", block),
-            repeated=F.count_if(F.col("repeats") > 1),
+    sized = docs.select(as_group("source").alias("source"), document_key().alias("key"), size.alias("size"))
+    rows = results.save(sized.groupBy(*_ROW, "size").agg(F.count("*").alias("repeats"))).rows
+
+    with Scratch(docs.sparkSession) as scratch:
+        weighed = scratch.save(weigh(rows.groupBy("source").agg(F.sum(_words()).alias("source_size")))).rows
+        wanted = scratch.save(
+            _targets(weighed, total_share, max_passes),
+            mix_words=F.zeroifnull(F.sum(F.floor("target"))),
+            corpus_words=F.zeroifnull(F.sum("source_size")),
         )
-        draws = scratch.save(_draw_blocks(rows.rows, max_passes, layout.seed)).rows
+        shards, block_words = layout.sizes(**wanted.metrics)
+        block_count = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
+        targets = results.save(wanted.rows.withColumn("blocks", block_count))
+
+        in_blocks = _with_block(rows, targets, layout.seed)
+        draws = scratch.save(_draw_blocks(in_blocks, max_passes, layout.seed)).rows
         whole_quotas = draws.groupBy("source").agg(F.count("*").alias("quota"))
         quotas = results.save(split_quotas(whole_quotas, shards, layout.seed)).rows
-        placed = scratch.save(_place_draws(draws, quotas))
-        by_block = rows.rows.withColumn("block", F.struct("source", "block"))
-        takes = results.save(_take_rows(attach(by_block, placed, "block", "key")))
+        last_draws = scratch.save(draws.where("wanted < words").select("block", "draw", "wanted"))
+        cuts = _cuts(attach(in_blocks, last_draws, "block", "key"))
+        blocks = results.save(
+            _place_draws(draws.join(cuts, ["source", "draw"], "left"), quotas),
+            cuts_amid_repeats=F.count_if(F.exists("draws", lambda draw: draw.cut.copies > 0)),
+        )
+
+    def named(table: DataFrame) -> DataFrame:
+        return table.withColumn("source", F.col("source.name"))
 
-    named = lambda table: table.withColumn("source", F.col("source.name"))
-    return Mix(named(sources.rows), named(quotas), shards, rows, takes)
+    return Mix(named(targets.rows), named(quotas), shards, rows, targets, blocks, layout.seed)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -181,17 +195,22 @@ def _targets(sources: DataFrame, total_share: float, max_passes: int) -> DataFra
         level = raised
 
 
+def _with_block(rows: DataFrame, targets: Saved, seed: int) -> DataFrame:
+    number = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")).alias("number")
+    return attach(rows, targets, "source", "key").withColumn("block", F.struct("source", number))
+
+
 def _draw_blocks(rows: DataFrame, max_passes: int, seed: int) -> DataFrame:
     """Each source's blocks in order of `draw`, as far as needed, with the words still `wanted` of each."""
     blocks = rows.groupBy("source", "target", "block").agg(F.sum(_words()).alias("words"))
     permuted = Window.partitionBy("source").orderBy(
-        "pass", F.xxhash64("source", "block", "pass", F.lit(seed)), "block"
+        "pass", F.xxhash64("block", "pass", F.lit(seed)), "block"
     )
     wanted = F.col("target") - (F.sum("words").over(permuted) - F.col("words"))
     ordered = _repeated(blocks, F.lit(max_passes), "pass").withColumns(
         {"draw": F.row_number().over(permuted) - 1, "wanted": wanted}
     )
-    return ordered.where(F.col("wanted") > 0).select("source", "block", "draw", "wanted")
+    return ordered.where(F.col("wanted") > 0).select("source", "block", "draw", "words", "wanted")
 
 
 def _place_draws(draws: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -199,25 +218,27 @@ def _place_draws(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     first = F.sum("quota").over(Window.partitionBy("source").orderBy("shard")) - F.col("quota")
     stretches = _repeated(quotas.withColumn("first", first), F.col("quota"), "step")
     shard_of_draw = stretches.select("source", (F.col("first") + F.col("step")).alias("draw"), "shard")
-    by_block = draws.join(shard_of_draw, ["source", "draw"]).groupBy(
-        F.struct("source", "block").alias("block")
-    )
-    return by_block.agg(F.collect_list(F.struct("draw", "shard", "wanted")).alias("draws"))
+    by_block = draws.join(shard_of_draw, ["source", "draw"]).groupBy("block")
+    return by_block.agg(F.collect_list(F.struct("draw", "shard", "cut")).alias("draws"))
 
 
-def _take_rows(rows: DataFrame) -> DataFrame:
-    """The `copies` that each draw takes of a row: all, unless it is the draw that reaches the target."""
-    earlier = F.sum(_words()).over(Window.partitionBy("block").orderBy(F.xxhash64("key"), "key")) - _words()
+def _cuts(rows: DataFrame) -> DataFrame:
+    """Where the draw that reaches a target stops: at a row's `position`, after some `copies` of it."""
+    earlier = F.sum(_words()).over(Window.partitionBy("block").orderBy(_position())) - _words()
+    room = F.col("wanted") - F.col("earlier")
+    copies = F.when(room >= _words(), F.col("repeats")).when(room > 0, F.round(room / F.col("size")))
+    cut = F.struct(_position().alias("position"), F.zeroifnull(copies.cast("long")).alias("copies"))
+    fitted = rows.withColumn("earlier", earlier).withColumn("cut", cut)
+    return fitted.where("cut.copies < repeats").groupBy("source", "draw").agg(F.min("cut").alias("cut"))
+
+
+def _takes(cut: Column, copy: Column) -> Column:
+    return cut.isNull() | (_position() < cut.position) | ((_position() == cut.position) & (copy < cut.copies))
 
-    def take(drawn: Column) -> Column:
-        room = drawn.wanted - F.col("earlier")
-        fitting = F.when(room >= _words(), F.col("repeats")).when(room > 0, F.round(room / F.col("size")))
-        return F.struct(
-            drawn.draw.alias("draw"), drawn.shard.alias("shard"), fitting.cast("long").alias("copies")
-        )
 
-    takes = F.filter(F.transform("draws", take), lambda taken: taken.copies > 0)
-    return rows.withColumn("earlier", earlier).select(*_ROW, takes.alias("takes"))
+def _position() -> Column:
+    """A row's place in the random order of its block."""
+    return F.struct(F.xxhash64("key").alias("order"), "key")
 
 
 def _words() -> Column:

@@ -1,8 +1,9 @@
 """How early a traveller could get anywhere, using flights as they were flown."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import wall_clock
@@ -43,7 +44,10 @@ def earliest_arrivals(
             F.col("airport_id").alias("departure_airport_id"),
             (F.col("earliest_arrival") + F.lit(transfer)).alias("ready_at"),
         )
-        bound = lambda extreme, name: waiting.agg(extreme(name)).scalar()
+
+        def bound(extreme: Callable[[str], Column], name: str) -> Column:
+            return waiting.agg(extreme(name)).scalar()
+
         airports = (bound(extreme, "departure_airport_id") for extreme in (F.min, F.max))
         in_reach = legs.where(
             (departure >= bound(F.min, "ready_at")) & F.col("departure_airport_id").between(*airports)

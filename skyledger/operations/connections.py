@@ -12,7 +12,7 @@ from skyledger.operators.ordered import with_preceding
 from skyledger.operators.timeline import INSTANT, events_in_range, nearest_event
 from skyledger.sources.operational import ROUTE_IDS, with_cancellation, with_passengers
 from skyledger.sources.tables import Sources
-from skyledger.storage.scratch import materialize, materialize_all
+from skyledger.storage.scratch import materialize
 
 
 def onward_flights(
@@ -73,11 +73,10 @@ def transfers(
     flights = with_cancellation(scheduled, sources.flight_cancellations).select(
         *order, *ROUTE_IDS, "actual_departure", "actual_arrival", "cancelled_flag"
     )
-    seats = sources.bookings.where(is_confirmed()).select("passenger_id", "flight_id").dropna()
-    seats, flights = materialize_all(seats.distinct(), flights)
-    legs = lookup(seats, flights, ["flight_id"], "passenger_id", "inner")
+    seats = sources.bookings.where(is_confirmed()).select("booking_id", "passenger_id", "flight_id").dropna()
+    legs = lookup(seats, materialize(flights), ["flight_id"], "booking_id", "inner")
     leg = F.struct(*order, "arrival_airport_id", "actual_arrival", "cancelled_flag")
-    paired = with_preceding(legs, ["passenger_id"], order, maxima={"inbound": leg})
+    paired = with_preceding(legs, ["passenger_id"], [*order, "booking_id"], maxima={"inbound": leg})
 
     inbound = F.col("inbound")
     connects = (inbound["arrival_airport_id"] == F.col("departure_airport_id")) & (
@@ -90,7 +89,8 @@ def transfers(
         .when(minutes < min_minutes, "missed")
         .otherwise("made")
     )
-    return paired.where(connects).select(
+    is_double_booking = inbound["flight_id"] == F.col("flight_id")
+    return paired.where(connects & ~is_double_booking).select(
         "passenger_id",
         inbound["flight_id"].alias("inbound_flight_id"),
         F.col("flight_id").alias("outbound_flight_id"),

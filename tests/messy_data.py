@@ -117,6 +117,8 @@ def _feed(draw: _Dice) -> list[dict]:
     for order in draw.sample(range(-50, 5000), 900):
         values = draw.choice(rows) if rows and draw.random() < 0.1 else _feed_values(draw)
         delivery = {"file_name": f"file {draw.skewed(250)}", "received_at": draw.time()}
+        if order < 150:
+            delivery["received_at"] = delivery["received_at"].replace(year=2023, month=11, day=30)
         rows.append({**values, **delivery, "src_order": order})
     return rows
 

@@ -14,11 +14,11 @@ between a block and a bucket travel as one compressed row instead of one row per
 """
 
 import os
-import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, utf8
 from skyledger.llm.documents import whole_text
@@ -44,10 +45,12 @@ _SEPARATOR = b"\xff"
 _MOST_BUCKETS = 2**16
 _STORED_BYTES_PER_TASK = 8 * 2**20
 _COMPRESSION_LEVEL = 9
+# A partition's blocks are numbered this far apart. It is prime, so they are dealt evenly to tasks.
+_BLOCK_STRIDE = 2**31 - 1
 # A bucket with more distinct chunks than this starts a new table, which changes no result.
 _TABLE_CHUNKS = 1_000_000
 _CHUNKS_AT_ONCE = 2**16
-_MESSAGE_FIELDS = "block string, bucket int, payload binary"
+_MESSAGE_FIELDS = "block long, bucket int, payload binary"
 
 
 @dataclass(frozen=True)
@@ -76,18 +79,23 @@ class PieceModel:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), block_bytes: int = 32 * 2**20
+    docs: DataFrame,
+    model: PieceModel,
+    keep: Sequence[str] = ("doc_id",),
+    round_trip: bool = False,
+    block_bytes: int = 32 * 2**20,
 ) -> DataFrame:
     """The columns `keep` and the `ids` of every whole text, closed by the end id, as the library gives.
 
+    A `round_trip` adds the `decoded` text in the same pass, which is cheaper than a later `decode`.
     A null or empty text has the end id alone. Every row is encoded for itself, whether or not its id is
-    null or repeated. Other columns are not read, and a kept one named `ids` is replaced.
+    null or repeated. Other columns are not read, and kept ones named like the results are replaced.
     """
     model.require_separable_chunks()
     limit_arrow_batches(docs.sparkSession)
-    texts = docs.select(
-        F.struct(*(name for name in keep if name != "ids")).alias("kept"), whole_text().alias("text")
-    )
+    results = StructType.fromDDL("ids array<int>, decoded string" if round_trip else "ids array<int>")
+    kept = F.struct(*(name for name in keep if name not in results.names))
+    texts = docs.select(kept.alias("kept"), whole_text().alias("text"))
     message_schema = StructType.fromDDL(_MESSAGE_FIELDS).add("kept", ArrayType(texts.schema["kept"].dataType))
     tasks = _task_count(docs)
     buckets = min(tasks, _MOST_BUCKETS)
@@ -101,12 +109,15 @@ def encode(
     layouts = messages.where(F.col("bucket").isNull())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _gather_ids(pa.Table.from_batches(batches), end_id, id_type)
+        decoder = model.processor() if round_trip else None
+        for batch in _gather_ids(pa.Table.from_batches(batches), end_id, id_type):
+            yield batch.append_column("decoded", _decoded(batch["ids"], decoder)) if round_trip else batch
 
-    kept_type = messages.schema["kept"].dataType.elementType
-    schema = StructType().add("kept", kept_type).add("ids", ArrayType(IntegerType()))
-    by_block = layouts.unionByName(replies, allowMissingColumns=True).repartition(tasks, "block")
-    return by_block.groupBy("block").applyInArrow(gather, schema).select("kept.*", "ids")
+    schema = StructType([StructField("kept", messages.schema["kept"].dataType.elementType), *results])
+    task = (F.col("block") % tasks).cast("int")
+    mail = layouts.unionByName(replies, allowMissingColumns=True).withColumn("task", task)
+    by_block = mail.repartitionById(tasks, "task").groupBy("task", "block")
+    return by_block.applyInArrow(gather, schema).select("kept.*", *results.names)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -115,16 +126,18 @@ def decode(ids: Column, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
-        for batch in batches:
-            texts = [
-                processor.decode(row.values.to_numpy().tolist()) or "" if row.is_valid else None
-                for row in batch
-            ]
-            yield pa.array(texts, pa.string())
+        return (_decoded(lists, processor) for lists in batches)
 
     return decode_ids(ids)
 
 
+def _decoded(lists: pa.Array, processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
+    texts = [
+        processor.decode(ids.values.to_numpy().tolist()) or "" if ids.is_valid else None for ids in lists
+    ]
+    return pa.array(texts, pa.string())
+
+
 def _task_count(docs: DataFrame) -> int:
     """Packed rows are much work for their size, so their tasks are sized here and never coalesced."""
     spark = docs.sparkSession
@@ -150,7 +163,8 @@ def _cut_into_blocks(
         _Chunked(pa.concat_arrays([batch["kept"]]), *_chunks(batch["text"]), batch.nbytes)
         for batch in batches
     )
-    for parts in in_blocks(chunked, block_bytes, lambda part: part.size):
+    numbers = count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
+    for block, parts in zip(numbers, in_blocks(chunked, block_bytes, lambda part: part.size)):
         coded = pa.chunked_array([part.chunks for part in parts]).unify_dictionaries().chunks
         distinct = coded[0].dictionary
         counts = sum(np.bincount(part.indices.to_numpy(), minlength=len(distinct)) for part in coded)
@@ -171,7 +185,7 @@ def _cut_into_blocks(
         kept_counts = [len(part.kept) for part in parts] + [0] * (1 + len(asked))
         yield pa.record_batch(
             {
-                "block": pa.repeat(uuid.uuid4().hex, len(payloads)),
+                "block": pa.repeat(block, len(payloads)),
                 "bucket": pa.array([None] * (len(parts) + 1) + asked.tolist(), pa.int32()),
                 "payload": pa.array(payloads, pa.binary()),
                 "kept": pa.ListArray.from_arrays(

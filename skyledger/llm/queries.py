@@ -42,12 +42,12 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), total_share=1.5, max_passes=2)
 
 
-def token_digests(model: pieces.PieceModel) -> list[Column]:
-    """The number and the digest of a row's `ids`, and the digest of the text that they decode to."""
+def token_digests() -> list[Column]:
+    """The number and the digest of a row's `ids`, and the digest of their `decoded` text."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
@@ -92,9 +92,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number and digest of its token ids, and the digest of the text they decode to."""
-    model = pieces.PieceModel.load()
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), model)
-    return encoded.select("doc_id", *token_digests(model))
+    docs = read_table(spark, data_dir, "documents")
+    encoded = pieces.encode(docs, pieces.PieceModel.load(), round_trip=True)
+    return encoded.select("doc_id", *token_digests())
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

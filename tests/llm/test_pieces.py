@@ -23,7 +23,9 @@ def _expected(model, rows):
 
 
 def _round_trip(docs, model, **options):
-    return rows_of(encode(docs, model, **options).withColumn("text", decode(F.col("ids"), model)))
+    rows = rows_of(encode(docs, model, **options).withColumn("text", decode(F.col("ids"), model)))
+    assert rows == rows_of(encode(docs, model, round_trip=True, **options))
+    return rows
 
 
 def test_ids_and_decoded_texts_equal_the_librarys(spark, model):

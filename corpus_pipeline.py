@@ -41,8 +41,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has the end id alone.
     """
-    model = pieces.PieceModel.load()
-    return pieces.encode(docs, model, keep=("doc_id", "lang", "source")).select("*", *token_digests(model))
+    encoded = pieces.encode(docs, pieces.PieceModel.load(), ("doc_id", "lang", "source"), round_trip=True)
+    return encoded.select("doc_id", "lang", "source", "ids", *token_digests())
 
 
 STAGES = [

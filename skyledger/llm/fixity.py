@@ -73,7 +73,7 @@ def build_trees(records: DataFrame, range_bytes: int = 2**16, ranges_per_branch:
 
     scratch, levels = Scratch(records.sparkSession), []
     children = placed.select(
-        "replica", "node", F.concat_ws(":", _in_order(F.col("offset")), "digest").alias("entry")
+        "replica", "node", F.concat_ws(":", _in_order(F.col("offset")), "length", "digest").alias("entry")
     )
     for _ in range(_DEPTH + 1):
         entries = F.array_join(F.sort_array(F.collect_set("entry")), "\n")

@@ -113,9 +113,8 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
     file, offset = ["replica", "file"], F.col("offset")
     claim = F.struct((offset + F.col("declared")).alias("end"), (-offset).alias("earliness"))
     claimed = with_preceding(pieces, file, ["offset"], maxima={"claim": claim})
-    owner = F.when(
-        offset + F.col("length") <= F.col("claim.end"), -F.col("claim.earliness")
-    ).otherwise(offset)
+    is_claimed = offset + F.col("length") <= F.col("claim.end")
+    owner = F.when(is_claimed, -F.col("claim.earliness")).otherwise(offset)
     whole = claimed.groupBy(*file, owner).agg(
         F.min(offset).alias("offset"),
         F.sum("length").alias("length"),

@@ -50,21 +50,20 @@ def fold(modulus: int) -> Column:
 def broadcast_if_small(table: Saved) -> DataFrame:
     """The table's rows, marked for broadcast if their measured size allows it.
 
-    This spares the texts that they are joined to a shuffle.
+    This spares the texts that they are joined to a shuffle. A larger table still spares them a sort.
     """
-    return F.broadcast(table.rows) if is_small(table) else table.rows
+    return F.broadcast(table.rows) if _is_small(table) else table.rows.hint("shuffle_hash")
 
 
 def attach(
     rows: DataFrame, table: Saved, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join a table with one row per `key`: broadcast if it is small, else with the hot keys salted."""
-    if is_small(table):
+    if _is_small(table):
         return rows.join(F.broadcast(table.rows), key, how)
     return lookup(rows, table.rows, [key], spread_by, how)
 
 
-def is_small(table: Saved) -> bool:
-    """Whether the table is within the bounds for a broadcast, and the session allows any."""
+def _is_small(table: Saved) -> bool:
     allowed = table.rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
     return allowed and table.count <= BROADCAST_ROWS and estimated_bytes(table.rows) <= BROADCAST_BYTES

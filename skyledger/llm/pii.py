@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, is_small, whole_text
+from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, whole_text
 from skyledger.storage.scratch import Saved, Scratch
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -36,6 +36,8 @@ _SHORTEST_CANDIDATE = 6
 _CONTEXT_CHARS = 80
 # Uses that every pattern is assumed to have had in vain, so that a rare one must earn its score.
 _ASSUMED_MISSES = 2
+# The filter has at most two to this power rows of 64 bits.
+_FILTER_ADDRESS_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,13 @@ class PersonalData:
         Positions count code points and ends are exclusive. A null or clean text has an empty list.
         """
         joined = docs.select(document_key().alias("key")).join(broadcast_if_small(self._found), "key", "left")
-        ranked = lambda s: F.struct(F.array_position(F.lit(list(KINDS)), s.kind), s.start, s.end, s.kind)
-        plain = lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))
+
+        def ranked(s: Column) -> Column:
+            return F.struct(F.array_position(F.lit(list(KINDS)), s.kind), s.start, s.end, s.kind)
+
+        def plain(s: Column) -> Column:
+            return F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))
+
         in_order = F.transform(F.array_sort(F.transform("spans", ranked)), plain)
         return joined.select("key.doc_id", F.coalesce(in_order, F.array()).alias("spans"))
 
@@ -78,10 +85,12 @@ class PersonalData:
         text = F.col("row.text")
 
         def cut(data: Column) -> Column:
-            between = lambda start, end: F.substring(data, start + 1, end - start).cast("string")
-            up_to = lambda s: F.concat(
-                between(s.covered, s.byte_start), F.lit("["), F.upper(s.kind), F.lit("]")
-            )
+            def between(start: Column, end: Column) -> Column:
+                return F.substring(data, start + 1, end - start).cast("string")
+
+            def up_to(s: Column) -> Column:
+                return F.format_string("%s[%S]", between(s.covered, s.byte_start), s.kind)
+
             pieces = F.transform(F.filter("spans", lambda s: s.byte_start >= s.covered), up_to)
             return F.concat(F.array_join(pieces, ""), between(F.array_max("spans.byte_end"), F.length(data)))
 
@@ -169,7 +178,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 def _with_places(matches: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("key", "kind").orderBy("number")
-    end = lambda unit: F.sum(F.col(f"{unit}_before") + F.col(unit)).over(so_far).cast("int")
+
+    def end(unit: str) -> Column:
+        return F.sum(F.col(f"{unit}_before") + F.col(unit)).over(so_far).cast("int")
+
     return (
         matches.repartition("key")
         .withColumns({"end": end("chars"), "byte_end": end("bytes")})
@@ -203,9 +215,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, min_support: int, scrat
         fills.groupBy("pattern")
         .agg(F.count("*").alias("instances"), F.sum("fills").alias("all_fills"))
         .where(F.col("instances") >= min_support)
-    )
+    ).rows
     uses = scratch.save(
-        supported.rows.join(_corpus_uses(docs, supported), "pattern", "left").select(
+        supported.join(_corpus_uses(docs, supported), "pattern", "left").select(
             "pattern", (F.greatest("uses", "all_fills") + _ASSUMED_MISSES).alias("uses")
         )
     )
@@ -213,8 +225,11 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, min_support: int, scrat
     return scratch.save(edges.select("pattern", "wording", "instance", F.expr("fills / uses AS share"))).rows
 
 
-def _corpus_uses(docs: DataFrame, patterns: Saved) -> DataFrame:
-    """How often each pattern occurs in all texts, whatever fills its slot."""
+def _corpus_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How often the patterns, and a few others, occur in all texts, whatever fills their slots.
+
+    A Bloom filter of a fixed size keeps nearly all other word pairs out of the shuffle.
+    """
     text, position = whole_text(), F.col("position")
     prose = F.when(text.rlike(_ANY_CLUE), F.regexp_replace(text, _CANDIDATE, " ")).otherwise(text)
     around = _pattern_parts(F.get("words", position - 1), F.col("word"), F.get("words", position + 1))
@@ -223,11 +238,13 @@ def _corpus_uses(docs: DataFrame, patterns: Saved) -> DataFrame:
         .select("words", F.posexplode_outer("words").alias("position", "word"))
         .select(F.explode(F.array(*(F.xxhash64(*parts) for parts in around))).alias("pattern"))
     )
-    wanted = broadcast_if_small(patterns).select("pattern")
-    count = lambda rows: rows.groupBy("pattern").agg(F.count("*").alias("uses"))
-    if is_small(patterns):
-        return count(slots.join(wanted, "pattern", "left_semi"))
-    return count(slots).join(wanted, "pattern", "left_semi")
+    cell = F.shiftrightunsigned("pattern", 64 - _FILTER_ADDRESS_BITS).alias("cell")
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(pattern, {n}) & 63))" for n in (0, 6, 12)))
+    bloom_filter = F.broadcast(patterns.groupBy(cell).agg(F.bit_or(marks).alias("bits")))
+    likely = slots.select("pattern", cell).join(bloom_filter, "cell").where(
+        marks.bitwiseAND(F.col("bits")) == marks
+    )
+    return likely.groupBy("pattern").agg(F.count("*").alias("uses"))
 
 
 def _score_graph(

@@ -92,8 +92,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
 def run_in_duckdb(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a folder of source tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -1,6 +1,8 @@
 """Keeping the memory of Python tasks bounded by bytes of text rather than by rows."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from typing import TypeVar
 
 import numpy as np
@@ -19,6 +21,13 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would keep their largest task's for good."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def utf8(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text in turn; none for a null."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, utf8
+from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, release_memory, utf8
 from skyledger.llm.documents import boxed, whole_text
 from skyledger.llm.sampling import sample_per_label
 from skyledger.storage.scratch import Scratch
@@ -183,6 +183,7 @@ def _best_language(model: LanguageModel) -> Column:
     @F.arrow_udf(schema)
     def best_language(texts: pa.Array) -> pa.Array:
         bits, size = model.code_lengths(texts), pc.binary_length(texts).to_numpy()
+        release_memory()
         fewest = bits.min(axis=1)
         rivals = np.column_stack([bits, 8.0 * size])
         score = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1))

@@ -16,7 +16,7 @@ between a block and a bucket travel as one compressed row instead of one row per
 import os
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, utf8
+from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, release_memory, utf8
 from skyledger.llm.documents import whole_text
 from skyledger.operators.evaluation import estimated_bytes
 from skyledger.storage.scratch import materialize
@@ -158,7 +158,6 @@ class _Chunked:
 def _cut_into_blocks(
     batches: Iterator[pa.RecordBatch], block_bytes: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each block: a request per bucket, a layout per batch with its `kept`, and each slot's bucket."""
     chunked = (
         _Chunked(pa.concat_arrays([batch["kept"]]), *_chunks(batch["text"]), batch.nbytes)
         for batch in batches
@@ -166,37 +165,45 @@ def _cut_into_blocks(
     numbers = count(TaskContext.get().partitionId(), _BLOCK_STRIDE)
     for block, parts in zip(numbers, in_blocks(chunked, block_bytes, lambda part: part.size)):
         coded = pa.chunked_array([part.chunks for part in parts]).unify_dictionaries().chunks
-        distinct = coded[0].dictionary
-        counts = sum(np.bincount(part.indices.to_numpy(), minlength=len(distinct)) for part in coded)
-        owners = np.fromiter(map(zlib.crc32, utf8(distinct)), np.int64, len(distinct)) % buckets
-
-        # Frequent chunks get the low slots and similar ones lie together, so that everything packs well.
-        by_slot = np.lexsort((pc.rank(distinct).to_numpy(), owners, -counts))
-        slot_of = np.argsort(by_slot).astype(np.int32)
-        layouts = [
-            _pack(part.chunks_per_text, slot_of[own.indices.to_numpy()]) for part, own in zip(parts, coded)
-        ]
-        asked, sizes = np.unique(owners, return_counts=True)
-        in_buckets = distinct.take(by_slot[np.argsort(owners[by_slot], kind="stable")])
-        lists = pa.LargeListArray.from_arrays(offsets_of(sizes), in_buckets)
-        joined = pc.binary_join(lists, pa.scalar(_SEPARATOR, pa.large_binary()))
-
-        payloads = [*layouts, _pack(owners[by_slot]), *map(_compress, utf8(joined))]
-        kept_counts = [len(part.kept) for part in parts] + [0] * (1 + len(asked))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block, len(payloads)),
-                "bucket": pa.array([None] * (len(parts) + 1) + asked.tolist(), pa.int32()),
-                "payload": pa.array(payloads, pa.binary()),
-                "kept": pa.ListArray.from_arrays(
-                    offsets_of(kept_counts), pa.concat_arrays([part.kept for part in parts])
-                ),
-            }
-        )
+        parts[:] = [replace(part, chunks=coded.pop(0)) for part in parts]
+        release_memory()
+        yield _block_messages(block, parts, buckets)
+        parts.clear()
+        release_memory()
+
+
+def _block_messages(block: int, parts: Sequence[_Chunked], buckets: int) -> pa.RecordBatch:
+    """From batches with one dictionary: a layout for each, the slots' buckets, and a request per bucket."""
+    distinct = parts[0].chunks.dictionary
+    counts = sum(np.bincount(part.chunks.indices.to_numpy(), minlength=len(distinct)) for part in parts)
+    owners = np.fromiter(map(zlib.crc32, utf8(distinct)), np.int64, len(distinct)) % buckets
+
+    # Frequent chunks get the low slots and similar ones lie together, so that everything packs well.
+    by_slot = np.lexsort((pc.rank(distinct).to_numpy(), owners, -counts))
+    slot_of = np.argsort(by_slot).astype(np.int32)
+    layouts = [_pack(part.chunks_per_text, slot_of[part.chunks.indices.to_numpy()]) for part in parts]
+    asked, sizes = np.unique(owners, return_counts=True)
+    in_buckets = distinct.take(by_slot[np.argsort(owners[by_slot], kind="stable")])
+    lists = pa.LargeListArray.from_arrays(offsets_of(sizes), in_buckets)
+    joined = pc.binary_join(lists, pa.scalar(_SEPARATOR, pa.large_binary()))
+
+    payloads = [*layouts, _pack(owners[by_slot]), *map(_compress, utf8(joined))]
+    kept_counts = [len(part.kept) for part in parts] + [0] * (1 + len(asked))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(payloads)),
+            "bucket": pa.array([None] * (len(parts) + 1) + asked.tolist(), pa.int32()),
+            "payload": pa.array(payloads, pa.binary()),
+            "kept": pa.ListArray.from_arrays(
+                offsets_of(kept_counts), pa.concat_arrays([part.kept for part in parts])
+            ),
+        }
+    )
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All chunks of the texts in order, with a space for each marker, and how many each text has."""
+    release_memory()
     marked = [b" " + text.replace(_MARKER.encode(), b" ") if text else b"" for text in utf8(texts)]
     data, text_starts = b"".join(marked), offsets_of(map(len, marked))
     is_space = np.frombuffer(data, np.uint8) == ord(" ")
@@ -244,6 +251,7 @@ def _gather_ids(messages: pa.Table, end_id: int, id_type: np.dtype) -> Iterator[
     table = pa.ListArray.from_arrays(offsets_of(lengths), values[values != closing].astype(np.int32))
 
     for kept, layout in zip(*messages.filter(is_layout).select(["kept", "payload"]).columns):
+        release_memory()
         chunks_per_text, slots = _unpack(layout.as_py())
         starts = offsets_of(chunks_per_text)
         for numbers in in_blocks(range(len(kept)), _CHUNKS_AT_ONCE, chunks_per_text.__getitem__):

@@ -76,10 +76,12 @@ def top_inner_products(
         block = F.pmod(F.hash(*rows.rows.columns), F.lit(own_blocks)).alias(own)
         every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
         tile = F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")
-        tasks = min(4 * query_blocks * candidate_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(query_blocks * candidate_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
         copies = rows.rows.select("vec_id", "vector", block).select("*", every_other)
-        tiles = copies.select("vec_id", "vector", tile.alias("tile"))
-        return tiles.repartition(tasks, "tile").groupBy("tile")
+        tiles = copies.select(
+            "vec_id", "vector", tile.alias("tile"), (tile % tasks).cast("int").alias("task")
+        )
+        return tiles.repartitionById(tasks, "task").groupBy("task", "tile")
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         blocks = (VectorBlock(rows, width, segment_lengths) for rows in (query_rows, candidate_rows))

@@ -3,7 +3,6 @@
 import math
 import re
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import queries
 from skyledger.llm.nearest import VectorBlock, quantize, survivors, top_inner_products
 from tests.llm.corpus import with_clashing_columns
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, run_in_duckdb
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -36,6 +35,7 @@ def test_search_over_many_blocks_is_exact(spark, width, largest):
     vectors[::3] = vectors[0]
     offered = list(enumerate(vectors.tolist()))
     found = _search(spark, offered[::4], offered, 7, block_components=100 * width)
+    assert plan_of(found, "simple").count("Exchange") == 3
     assert rows_of(found) == plain_search(offered[::4], offered, 7)
     assert not re.search("Cartesian|Broadcast", plan_of(found))
 
@@ -73,7 +73,5 @@ def test_each_finer_resolution_prunes_more_and_never_a_match():
 
 
 def test_job_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
-        expected = connection.execute(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
+    expected = run_in_duckdb(queries.NEAREST_EMBEDDINGS_SQL, sample_dir)[1]
     assert rows_of(queries.nearest_embeddings(spark, sample_dir)) == sorted(expected)

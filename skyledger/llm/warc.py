@@ -109,10 +109,16 @@ def _pieces(spark: SparkSession, replica: str, path: str) -> DataFrame:
 
 
 def _rejoined(pieces: DataFrame) -> DataFrame:
-    """Put together the records that were cut at an opening inside their block, as in an archived archive."""
+    """Put together the records that were cut at an opening inside their block, as in an archived archive.
+
+    A declared length is believed only if a piece ends there, so a damaged one claims no other records.
+    """
     file, offset = ["replica", "file"], F.col("offset")
-    claim = F.struct((offset + F.col("declared")).alias("end"), (-offset).alias("earliness"))
-    claimed = with_preceding(pieces, file, ["offset"], maxima={"claim": claim})
+    ends = pieces.select(*file, (offset + F.col("length")).alias("end"), F.lit(True).alias("believed"))
+    declared_end = offset + F.coalesce("declared", "length")
+    checked = pieces.withColumn("end", declared_end).join(ends, [*file, "end"], "left")
+    claim = F.when(F.col("believed"), F.struct("end", (-offset).alias("earliness")))
+    claimed = with_preceding(checked, file, ["offset"], maxima={"claim": claim})
     is_claimed = offset + F.col("length") <= F.col("claim.end")
     owner = F.when(is_claimed, -F.col("claim.earliness")).otherwise(offset)
     whole = claimed.groupBy(*file, owner).agg(

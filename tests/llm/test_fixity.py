@@ -99,6 +99,15 @@ def test_audit_descends_only_where_replicas_differ(spark, tmp_path):
     )
 
 
+def test_a_damaged_length_does_not_swallow_the_records_after_it(spark, tmp_path):
+    records = [record(n, b"x" * 1000) for n in range(12)]
+    overlong = records[2].replace(b"length: 1000", b"length: 9000")
+    damaged = [*records[:2], overlong, *records[3:]]
+    index = _index(spark, tmp_path, origin={"1.warc": records}, mirror={"1.warc": damaged})
+    findings = audit(build_trees(index), "origin", ["mirror"]).findings
+    assert rows_of(findings, "record_id", "finding", "damaged") == [("2", "altered", "replica")]
+
+
 def test_nulls_and_repeated_rows_in_an_index(spark):
     shared = [("f", 0, 9, "x", None, "aa", True), (None, None, None, None, None, None, None)]
     rows = [("a", *row) for row in shared * 2] + [("b", *row) for row in shared] + [(None, *shared[0])]

@@ -38,6 +38,7 @@ class Layout:
 
     Beyond `max_shards` the shards and blocks grow instead. A corpus of any size thus has no more than
     `max_shards` times `blocks_per_shard` blocks, and one for each small source, to order and to split.
+    A text without words takes the room of one word, so these sizes limit the number of rows as well.
     """
 
     shard_words: int = 2**23
@@ -127,15 +128,16 @@ def plan_mix(
     rows = results.save(sized.groupBy(*_ROW, "size").agg(F.count("*").alias("repeats"))).rows
 
     with Scratch(docs.sparkSession) as scratch:
-        weighed = scratch.save(weigh(rows.groupBy("source").agg(F.sum(_words()).alias("source_size")))).rows
+        bulk = F.sum(F.greatest("size", F.lit(1)) * F.col("repeats")).alias("bulk")
+        sources = rows.groupBy("source").agg(F.sum(_words()).alias("source_size"), bulk)
         wanted = scratch.save(
-            _targets(weighed, total_share, max_passes),
-            mix_words=F.zeroifnull(F.sum(F.floor("target"))),
-            corpus_words=F.zeroifnull(F.sum("source_size")),
+            _targets(scratch.save(weigh(sources)).rows, total_share, max_passes),
+            mix_words=F.zeroifnull(F.sum(F.floor(F.col("target") * F.try_divide("bulk", "source_size")))),
+            corpus_words=F.zeroifnull(F.sum("bulk")),
         )
         shards, block_words = layout.sizes(**wanted.metrics)
-        block_count = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
-        targets = results.save(wanted.rows.withColumn("blocks", block_count))
+        block_count = F.ceil(F.col("bulk") / block_words)
+        targets = results.save(wanted.rows.withColumn("blocks", block_count).drop("bulk"))
 
         in_blocks = _with_block(rows, targets, layout.seed)
         draws = scratch.save(_draw_blocks(in_blocks, max_passes, layout.seed)).rows

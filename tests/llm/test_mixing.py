@@ -99,6 +99,14 @@ def test_odd_rows_and_a_row_that_is_most_of_its_source(spark):
     assert sum(_size(row[1]) for row in mixed) == sum(row.taken for row in accounts)
 
 
+def test_a_source_of_mostly_empty_texts_is_spread_over_blocks_and_shards(spark):
+    docs = documents(spark, [(n, "" if n % 1000 else "word", None, "hollow") for n in range(4000)])
+    mix = plan_mix(docs, weights_by_name({"hollow": 1}), 2.0, 2, Layout(shard_words=2000))
+    per_shard = dict(rows_of(mix.documents(docs).groupBy(F.spark_partition_id()).count()))
+    assert len(per_shard) == 4 and max(per_shard.values()) < 1.5 * min(per_shard.values())
+    assert rows_of(mix.accounts().agg(F.sum("taken"))) == [(8,)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     docs = documents(spark, rows)

@@ -1,6 +1,7 @@
 """Keeping the memory of Python tasks bounded by bytes of text rather than by rows."""
 
 import ctypes
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from typing import TypeVar
@@ -13,6 +14,8 @@ Item = TypeVar("Item")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**18
+_SPACE = re.compile(rb"\s")
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -33,6 +36,19 @@ def utf8(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def word_slices(text: bytes) -> Iterator[list[bytes]]:
+    """All words between ASCII white space, in several lists if the text is long.
+
+    A list of words takes about ten times the room of its text.
+    """
+    start = 0
+    while start < len(text):
+        space = _SPACE.search(text, start + _SLICE_BYTES)
+        end = space.start() if space else len(text)
+        yield text[start:end].split()
+        start = end
+
+
 def in_blocks(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
     """Consecutive items in lists, each closed as soon as its sizes reach `limit`."""
     block, filled = [], 0

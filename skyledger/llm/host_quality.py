@@ -5,21 +5,23 @@ a beta prior that is fitted to all hosts by the method of moments. By its shrunk
 trusted, suspect or blocked, and that verdict is joined back to its documents.
 """
 
-from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import limit_arrow_batches, utf8
+from skyledger.llm.batches import limit_arrow_batches, utf8, word_slices
 from skyledger.llm.documents import as_group, attach, whole_text
 from skyledger.storage.scratch import Scratch
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
 _SYMBOLS = b"#*$%&|<>"
+_SPACES = b" \t\n\v\f\r"
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # The prior weighs as much as this many documents of a host, at least and at most.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
 
@@ -163,17 +165,24 @@ def text_measures(text: Column) -> Column:
 
 
 def _measure(text: bytes) -> tuple[int, ...]:
-    words = text.split()
+    words = _numbered_words(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
-    word_chars = len(b"".join(words).decode())
+    word_chars = len(text.translate(None, _SPACES + _CONTINUATION_BYTES))
     return len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words), len(lines)
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    runs = list(map(b" ".join, zip(words, words[1:], words[2:])))
-    occurrences = Counter(runs)
-    if len(occurrences) == len(runs):
-        return 0
-    repeated = np.fromiter(map(occurrences.__getitem__, runs), np.int64, len(runs)) > 1
-    return np.count_nonzero(np.convolve(repeated, [1, 1, 1]))
+def _numbered_words(text: bytes) -> np.ndarray:
+    """Each word as the position at which it first occurs, so that only distinct words are kept as objects."""
+    return np.fromiter(map({}.setdefault, chain.from_iterable(word_slices(text)), count()), np.int64)
+
+
+def _repeated_words(words: np.ndarray) -> int:
+    first_two, third = words[:-2] * len(words) + words[1:-1], words[2:]
+    starts = np.lexsort((third, first_two))
+    first_two, third = first_two[starts], third[starts]
+    equal = np.flatnonzero((first_two[1:] == first_two[:-1]) & (third[1:] == third[:-1]))
+    covered = np.zeros(len(words), bool)
+    for repeated in (starts[equal], starts[equal + 1]):
+        covered[repeated] = covered[repeated + 1] = covered[repeated + 2] = True
+    return np.count_nonzero(covered)

@@ -7,6 +7,7 @@ within half of it from each have a cell in common: the range join is an equi-joi
 and the fingerprints that meet are then compared bit by bit.
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -15,14 +16,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import limit_arrow_batches, utf8
+from skyledger.llm.batches import limit_arrow_batches, utf8, word_slices
 from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, one_per_key
 from skyledger.operators.graph import connected_components
 from skyledger.storage.scratch import Scratch
 
 _BITS = 64
 _SEED = 42
-_SHINGLES_AT_ONCE = 2**16
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -143,11 +143,21 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, segmen
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    runs = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), np.uint64)
-    ones = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        ones += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * ones > len(hashes)).view(np.int64)[0])
+    ones, total = np.zeros(_BITS, np.int64), 0
+    for shingles in _shingles(text.lower(), shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+        total += len(hashes)
+    return int(np.packbits(2 * ones > total).view(np.int64)[0])
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of the text, a slice at a time. Each slice starts with the last words before it."""
+    words, too_short = [], True
+    for following in word_slices(text):
+        words = words + following
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(length))))
+            words, too_short = words[len(words) - length + 1 :], False
+    if too_short and words:
+        yield [b" ".join(words)]

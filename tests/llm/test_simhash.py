@@ -8,7 +8,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from skyledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, popcount_cell
+from skyledger.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+    popcount_cell,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import in_order, plan_of, rows_of
 
@@ -85,3 +91,10 @@ def test_grid_join_loses_no_pair(spark, max_distance, segments):
 
 def test_empty_table(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []))) == []
+
+
+def test_shingles_continue_across_the_slices_of_a_long_text(spark):
+    gap = " " * 300_000
+    texts = [gap.join(prose(n, n).split()) for n in range(1, 8)] + [gap, "x" * 300_000 + " b c d"]
+    found = documents(spark, enumerate(texts)).select("doc_id", fingerprint(F.col("text")))
+    assert rows_of(found) == list(enumerate(map(plain_fingerprint, texts)))

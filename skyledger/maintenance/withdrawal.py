@@ -1,5 +1,6 @@
 """Taking wrongly delivered feed files back out of the warehouse."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,16 @@ from skyledger.warehouse.schema import FACT_FLIGHT, WITHDRAWN_FACTS, WITHDRAWN_F
 from skyledger.warehouse.store import Warehouse, fact_month
 from skyledger.warehouse.views import flight_details
 
+_log = logging.getLogger(__name__)
+
 
 def withdraw_files(warehouse: Warehouse, sources: Sources, files: Collection[str] | DataFrame) -> DataFrame:
     """Remove the live facts of the files, given as names or as rows with a `file_name`, and sync again.
 
     The files are recorded, so that this and all later loads leave them out and the flights that they
     blocked are stored under new keys. The removed facts are kept in `withdrawn_facts`. Dimensions and
-    the archive lose nothing. Every step can be repeated, so a second call completes a stopped one.
+    the archive lose nothing; a warning counts any facts that stay `withdrawn_in_archive`. Every step
+    can be repeated, so a second call completes a stopped one.
 
     Returns each removed fact's identity and `old_src_order`, with its `successor` (`feed`, `oltp` or
     `none`), that one's row as `successor_id`, and its `flight_details`.
@@ -34,19 +38,18 @@ def withdraw_files(warehouse: Warehouse, sources: Sources, files: Collection[str
     names = materialize(files.select("file_name").distinct())
     warehouse.append_unseen(WITHDRAWN_FILES, names)
 
-    def from_the_files(facts: DataFrame) -> DataFrame:
-        from_feed = facts.where(F.col("source") == FEED)
-        return lookup(from_feed, names.toDF("source_file"), ["source_file"], "flight_key", "inner")
-
     with Scratch(warehouse.spark) as scratch:
-        doomed = scratch.save(from_the_files(warehouse.read(FACT_FLIGHT)), months=F.collect_set(fact_month()))
+        live = _from_files(warehouse.read(FACT_FLIGHT), names)
+        doomed = scratch.save(live, months=F.collect_set(fact_month()))
         if doomed.count:
             warehouse.append_unseen(WITHDRAWN_FACTS, doomed.rows)
             months = doomed.metrics["months"]
             warehouse.rewrite(FACT_FLIGHT, lambda facts: unseen(facts, doomed.rows, ["flight_key"]), months)
     sync(warehouse, sources, FLIGHT_SOURCES, verify=False).raise_for_failure()
+    if "archive" in warehouse.notes() and (archived := withdrawn_in_archive(warehouse).count()):
+        _log.warning("%s: %d facts of withdrawn files stay in the archive", warehouse.path, archived)
 
-    removed = from_the_files(warehouse.read(WITHDRAWN_FACTS)).select(
+    removed = _from_files(warehouse.read(WITHDRAWN_FACTS), names).select(
         *warehouse.identity, F.col("source_row").alias("old_src_order")
     )
     successors = materialize(
@@ -55,3 +58,13 @@ def withdraw_files(warehouse: Warehouse, sources: Sources, files: Collection[str
     paired = null_safe_join(removed, flight_details(warehouse, facts=successors), warehouse.identity, "left")
     renamed = paired.withColumnsRenamed({"source": "successor", "source_row": "successor_id"})
     return renamed.fillna("none", "successor")
+
+
+def withdrawn_in_archive(warehouse: Warehouse) -> DataFrame:
+    """The facts that were archived before their files were withdrawn. They still block their successors."""
+    return _from_files(warehouse.archived_facts(), warehouse.read(WITHDRAWN_FILES))
+
+
+def _from_files(facts: DataFrame, files: DataFrame) -> DataFrame:
+    names = files.select(F.col("file_name").alias("source_file"))
+    return lookup(facts.where(F.col("source") == FEED), names, ["source_file"], "flight_key", "inner")

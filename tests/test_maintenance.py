@@ -142,3 +142,12 @@ def test_a_withdrawal_survives_a_stop_and_lets_blocked_flights_in(
         ]
     assert load_feed(warehouse, sources.flight_feed).inserted == 0
     assert rows_of(warehouse.read(FACT_FLIGHT).where("flight_key <= 5"), "flight_number") == [("XA51",)]
+
+
+def test_a_withdrawal_reports_the_facts_that_stay_in_the_archive(warehouse, example, tmp_path, caplog):
+    archive_facts(warehouse, str(tmp_path / "archive"), date(2024, 3, 2))
+    assert rows_of(withdrawal.withdrawn_in_archive(warehouse)) == []
+    removed = withdrawal.withdraw_files(warehouse, example, ["feed.csv"])
+    assert rows_of(removed, "flight_number") == [("YB200",), ("YB201",)]
+    assert rows_of(withdrawal.withdrawn_in_archive(warehouse), "flight_number") == [("XA100",), ("XA101",)]
+    assert "2 facts of withdrawn files stay in the archive" in caplog.text

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from skyledger.jobs import ready_made_jobs
+from skyledger.network import journeys
 from skyledger.plans.deliveries import split_deliveries
 from skyledger.sources.feed import feed_flights
+from skyledger.storage.scratch import materialize
 from tests.support import plan_of, settings
 
 JOBS = ready_made_jobs()
@@ -43,6 +45,16 @@ def test_large_flight_tables_are_read_once_and_shuffled_sparingly(spark, messy_d
     assert plan.count("FileScan") <= 5 and plan.count("Exchange") <= shuffles
 
 
+def test_a_step_of_the_journey_search_reads_the_saved_legs_once(spark, messy, monkeypatch):
+    monkeypatch.setattr(journeys, "iterate", lambda state, step: step(materialize(state)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        one_step = journeys.earliest_arrivals(messy.flights, "2024-01-01 00:00:00")
+        plan = plan_of(one_step).partition("===== Subqueries")[0]
+    assert not [file for file in one_step.inputFiles() if file.endswith("/flights.parquet")]
+    assert len(re.findall(r"ReadSchema: .*actual_departure", plan)) == 1
+    assert len(re.findall(r"\) Scan parquet", plan)) == 3 and len(re.findall(r"\) Exchange", plan)) == 3
+
+
 def test_a_report_without_passengers_reads_no_bookings(spark, messy_dir):
     assert "booking_status" not in plan_of(JOBS["route_market_share"](spark, messy_dir))
 

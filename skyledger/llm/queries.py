@@ -3,12 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import host_quality, language, mixing, nearest, pieces, pii, sharding, simhash, toxicity
+from skyledger.llm import (
+    byte_pairs,
+    host_quality,
+    language,
+    manifest,
+    mixing,
+    nearest,
+    pieces,
+    pii,
+    sharding,
+    simhash,
+    toxicity,
+    whitening,
+)
 from skyledger.llm.documents import fold
 
 SHARDS = 8
 SOURCE_WEIGHTS = (3, 1, 2)
 TOXIC_FROM = 0.3
+WHITENED_COMPONENTS = 4
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -132,5 +146,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per complete embedding and leading component: its whitened value, and how well the whitening fits."""
+    embeddings = read_table(spark, data_dir, "embeddings").where(whitening.is_complete(F.col("embedding")))
+    quantized = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
+    vectors = embeddings.select("vec_id", quantized.alias("vector"))
+    model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    deviation = model.centre.scaled_distance(F.col("vector")).alias("deviation")
+    whitened = whitening.whiten(vectors, model).select("vec_id", deviation, "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number and digest of its packed BPE ids, and the digest of their decoded text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_pairs.encode(docs, byte_pairs.PairModel.load(), packed=True, round_trip=True).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def manifest_verdicts(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Per published document: its hashes, its proof's digest, and whether its current row still verifies."""
+    checked = manifest.build_manifest(published).verify(current)
+    proof = F.sha2(F.array_join(manifest.siblings(F.col("proof")), ""), 256).alias("proof_sha256")
+    copied = F.zeroifnull(F.array_size("copied")).alias("copied_nodes")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified", copied)
+
+
 def _held_out_from_languages() -> Column:
     return fold(3).eqNullSafe(1)

@@ -8,8 +8,9 @@ from skyledger.operators.dedup import keep_first
 from skyledger.plans.staging import FEED, listed_airports
 from skyledger.sources.feed import row_id
 from skyledger.storage.scratch import Scratch
+from skyledger.warehouse.layout import fact_month
 from skyledger.warehouse.schema import DIM_AIRPORT, FACT_FLIGHT
-from skyledger.warehouse.store import Warehouse, fact_month
+from skyledger.warehouse.store import Warehouse
 
 _AIRPORT_ATTRIBUTES = ("airport_name", "city", "country")
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import unseen
 from skyledger.storage.files import Folder
 from skyledger.storage.scratch import Scratch
+from skyledger.warehouse.keys import keeping_keys
+from skyledger.warehouse.layout import append_rows, fact_month
 from skyledger.warehouse.schema import FACT_FLIGHT
-from skyledger.warehouse.store import Warehouse, append_rows, fact_month
+from skyledger.warehouse.store import Warehouse
 from skyledger.warehouse.views import flight_details
 
 
@@ -37,7 +39,8 @@ def archive_facts(warehouse: Warehouse, archive: str, cutoff: date) -> int:
         with Scratch(warehouse.spark) as scratch:
             already = warehouse.archived_facts().where(F.col("date_key") >= earliest).select("flight_key")
             append_rows(FACT_FLIGHT, unseen(old, scratch.save(already).rows, ["flight_key"]), archive)
-        warehouse.rewrite(FACT_FLIGHT, lambda facts: facts.where(~is_old), months)
+        with keeping_keys(warehouse, FACT_FLIGHT):
+            warehouse.rewrite(FACT_FLIGHT, lambda facts: facts.where(~is_old), months)
     return count
 
 

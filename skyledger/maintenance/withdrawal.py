@@ -12,8 +12,9 @@ from skyledger.plans.staging import FEED
 from skyledger.plans.sync import FLIGHT_SOURCES, sync
 from skyledger.sources.tables import Sources
 from skyledger.storage.scratch import Scratch, materialize
+from skyledger.warehouse.layout import fact_month
 from skyledger.warehouse.schema import FACT_FLIGHT, WITHDRAWN_FACTS, WITHDRAWN_FILES
-from skyledger.warehouse.store import Warehouse, fact_month
+from skyledger.warehouse.store import Warehouse
 from skyledger.warehouse.views import flight_details
 
 _log = logging.getLogger(__name__)

@@ -25,6 +25,12 @@ def one_row_each(*variants: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value or row, and not with their order."""
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.zeroifnull(F.sum(row_hash.cast("decimal(28,0)")))
+
+
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of status records as a one-partition DataFrame, without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(records))), ArrayType(StructType.fromDDL(schema)))

@@ -43,14 +43,14 @@ def unseen(
     enough to broadcast, a large stored table is only scanned for them instead of being shuffled.
     """
     stored = stored.select(*keys)
-    if among is not None and not _fits_broadcast(stored) and _fits_broadcast(among.select(*keys)):
+    if among is not None and not fits_broadcast(stored) and fits_broadcast(among.select(*keys)):
         stored = null_safe_join(stored, among.select(*keys).distinct(), keys, "left_semi")
     return null_safe_join(rows, stored, keys, "left_anti")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """At least the rows whose keys are among `wanted`, and only those if that takes no shuffle."""
-    return rows.join(wanted, wanted.columns, "left_semi") if _fits_broadcast(wanted) else rows
+    return rows.join(wanted, wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
 
 
 def within_id_ranges(rows: DataFrame, key: str, block_bits: int) -> Column:
@@ -103,7 +103,7 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | s
     key_hashes = {
         number: F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in wanted.keys))
         for number, wanted in enumerate(lookups)
-        if not _fits_broadcast(wanted.table)
+        if not fits_broadcast(wanted.table)
     }
     hot = _hot_values(rows, key_hashes)
     for number, wanted in enumerate(lookups):
@@ -118,7 +118,8 @@ def lookup_all(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Column | s
     return rows.drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is small enough for Spark to broadcast it of its own accord."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

@@ -17,6 +17,7 @@ from skyledger.operators.frames import named, union_all
 from skyledger.operators.joins import unseen
 from skyledger.operators.ordered import number_rows
 from skyledger.storage.scratch import Saved, Scratch
+from skyledger.warehouse.keys import StoredKeys
 from skyledger.warehouse.schema import Table
 from skyledger.warehouse.store import Warehouse
 
@@ -38,7 +39,7 @@ class Addition:
     wins; offers that consist of keys alone need no such column.
     """
 
-    def __init__(self, offers: Offers, keys: Sequence[str], stored: DataFrame):
+    def __init__(self, offers: Offers, keys: Sequence[str], stored: DataFrame | StoredKeys):
         self._sources = list(offers)
         self._keys = list(keys)
         offered = union_all(
@@ -52,11 +53,15 @@ class Addition:
         else:
             first = offered.groupBy(*keys).agg(F.min("_turn").alias("_turn"), *named(copies))
         source = F.lit(self._sources)[F.col("_turn")]
-        self._rows = unseen(first, stored, keys, among=offered).withColumn("source", source)
+        if isinstance(stored, StoredKeys):
+            new = stored.unseen(first, among=offered)
+        else:
+            new = unseen(first, stored, keys, among=offered)
+        self.rows = new.withColumn("source", source)
 
     def save(self, scratch: Scratch) -> tuple[DataFrame, Added]:
         """The new rows of a table whose primary key is one of their attributes."""
-        saved = scratch.save(self._rows, **self._metrics())
+        saved = scratch.save(self.rows, **self._metrics())
         return saved.rows, self._added(saved)
 
     def save_with_keys(
@@ -70,7 +75,7 @@ class Addition:
         order = [F.asc_nulls_last(name) for name in self._orders] if in_load_order else ["_turn", *self._keys]
         saved, highest = concurrently(
             warehouse.spark,
-            lambda: number_rows(self._rows, order, "_number", scratch, **self._metrics()),
+            lambda: number_rows(self.rows, order, "_number", scratch, **self._metrics()),
             lambda: warehouse.highest(table),
         )
         return saved.rows.withColumn(table.primary_key, F.col("_number") + highest), self._added(saved)

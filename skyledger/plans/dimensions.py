@@ -12,6 +12,7 @@ from skyledger.operators.joins import Lookup, lookup_all
 from skyledger.plans.additions import Added, Addition, Offers
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import views
+from skyledger.warehouse.keys import StoredKeys
 from skyledger.warehouse.schema import (
     DIM_AIRLINE,
     DIM_AIRPORT,
@@ -60,9 +61,13 @@ def add_airports_and_routes(warehouse: Warehouse, airports: Offers, flights: Off
 def add_weather(warehouse: Warehouse, readings: Offers) -> Added:
     """Store each unseen set of five weather values; null equals null, and five nulls are none."""
     known = {source: rows.select(*WEATHER_COLUMNS).dropna(how="all") for source, rows in readings.items()}
-    members = Addition(known, WEATHER_COLUMNS, warehouse.read(DIM_WEATHER))
+    stored = StoredKeys(warehouse, DIM_WEATHER)
     with Scratch(warehouse.spark) as scratch:
-        return _store(warehouse, DIM_WEATHER, *members.save_with_keys(warehouse, DIM_WEATHER, scratch))
+        new, added = Addition(known, WEATHER_COLUMNS, stored).save_with_keys(warehouse, DIM_WEATHER, scratch)
+        if added.rows.total():
+            warehouse.append(DIM_WEATHER, new)
+            stored.follow(new)
+    return added
 
 
 def with_airport_keys(warehouse: Warehouse, rows: DataFrame, row_id: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import Lookup, lookup_all
+from skyledger.operators.joins import Lookup, fits_broadcast, lookup_all
 from skyledger.plans.additions import Added, Addition, Offers
 from skyledger.plans.dimensions import with_airport_keys
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import views
+from skyledger.warehouse.keys import StoredKeys
 from skyledger.warehouse.schema import DIM_ROUTE, DIM_WEATHER, FACT_FLIGHT, ROUTE_CODES, WEATHER_COLUMNS
 from skyledger.warehouse.store import Warehouse
 
@@ -36,7 +37,7 @@ def choose_new_facts(warehouse: Warehouse, flights: Offers, scratch: Scratch) ->
         source: rows.select(*(name for name in rows.columns if name in _CARRIED))
         for source, rows in flights.items()
     }
-    new = Addition(carried, warehouse.identity, warehouse.read(FACT_FLIGHT).union(warehouse.archived_facts()))
+    new = Addition(carried, warehouse.identity, StoredKeys(warehouse, FACT_FLIGHT))
     return new.save_with_keys(warehouse, FACT_FLIGHT, scratch, in_load_order=True)
 
 
@@ -46,11 +47,21 @@ def store_facts(warehouse: Warehouse, facts: DataFrame) -> None:
         Lookup(views.airlines(warehouse).select("airline_code", "airline_key"), ["airline_code"]),
         Lookup(warehouse.read(DIM_ROUTE).drop("source"), DIM_ROUTE.natural_key),
     ]
-    if set(WEATHER_COLUMNS) <= set(facts.columns):
-        members.append(Lookup(warehouse.read(DIM_WEATHER).drop("source"), WEATHER_COLUMNS, null_safe=True))
-    facts = lookup_all(with_airport_keys(warehouse, facts, "flight_key"), members, "flight_key")
     required = {
         key: F.coalesce(key, F.raise_error(f"A fact has no {key}: store its dimensions first"))
         for key in ("airline_key", "route_key")
     }
-    warehouse.append(FACT_FLIGHT, facts.withColumns(required))
+    with Scratch(warehouse.spark) as scratch:
+        if set(WEATHER_COLUMNS) <= set(facts.columns):
+            members.append(Lookup(weather_for(warehouse, facts, scratch), WEATHER_COLUMNS, null_safe=True))
+        keyed = lookup_all(with_airport_keys(warehouse, facts, "flight_key"), members, "flight_key")
+        warehouse.append(FACT_FLIGHT, keyed.withColumns(required))
+    StoredKeys(warehouse, FACT_FLIGHT).follow(facts)
+
+
+def weather_for(warehouse: Warehouse, facts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The weather members to join the facts with: all if they are few, else hardly more than those needed."""
+    members = warehouse.read(DIM_WEATHER).drop("source")
+    if fits_broadcast(members):
+        return members
+    return scratch.save(StoredKeys(warehouse, DIM_WEATHER).matching(facts)).rows

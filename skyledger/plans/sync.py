@@ -86,7 +86,7 @@ def sync(
 
 def log_run(warehouse: Warehouse, reports: Sequence[LoadReport]) -> int:
     """Append one run's reports to the audit table and return the run's number."""
-    run_no = warehouse.highest(LOAD_AUDIT, "run_no") + 1
+    run_no = warehouse.highest(LOAD_AUDIT) + 1
     records = [
         {"run_no": run_no, "position": position, **asdict(report)}
         for position, report in enumerate(reports, start=1)

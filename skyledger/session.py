@@ -27,10 +27,15 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
-def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session for one stream, with as many shuffle partitions as suit its batches."""
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some settings changed. It shares the cluster and the catalog."""
     inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
     session = spark.newSession()
-    for name, value in {**inherited, "spark.sql.shuffle.partitions": partitions}.items():
+    for name, value in {**inherited, **settings}.items():
         session.conf.set(name, value)
     return session
+
+
+def stream_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session for one stream, with as many shuffle partitions as suit its batches."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": partitions})

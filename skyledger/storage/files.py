@@ -37,6 +37,22 @@ class Folder:
         """The names of the folder's entries, and whether each is a file."""
         return {entry.getPath().getName(): entry.isFile() for entry in self._entries()}
 
+    def files(self, recursive: bool = False) -> list[tuple[str, int, int]]:
+        """Each file's path below the folder, its size and its modification time in milliseconds since 1970."""
+        found = []
+        for entry in self._entries():
+            name = entry.getPath().getName()
+            if entry.isFile():
+                found.append((name, entry.getLen(), entry.getModificationTime()))
+            elif recursive:
+                below = Folder(self.spark, self.child(name)).files(recursive)
+                found += [(f"{name}/{path}", size, modified) for path, size, modified in below]
+        return found
+
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers other than Spark's."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def has_data(self) -> bool:
         """Whether the folder holds an entry that Spark would read."""
         return any(not is_hidden(entry.getPath().getName()) for entry in self._entries())
@@ -61,6 +77,13 @@ class Folder:
         if self.file_system.exists(target) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.child(name)} was published by another writer")
 
+    def publish_rows(self, name: str, rows: DataFrame) -> None:
+        """Write a new Parquet subfolder so that readers see all of it or nothing."""
+        draft = Folder(self.spark, self.child(f".draft-{uuid.uuid4().hex}"))
+        rows.write.parquet(draft.child(name))
+        draft.hand_over(name, self)
+        self.file_system.delete(draft.hadoop_path, False)
+
     def hand_over(self, name: str, destination: "Folder") -> None:
         """Move an entry to another folder, where it appears all at once."""
         source, target = (self._new_path(folder.child(name)) for folder in (self, destination))

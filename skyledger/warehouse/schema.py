@@ -7,7 +7,7 @@ Besides the business columns, a row records the `source` that inserted it, and a
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 # Most characters (Unicode code points) that a text column holds.
 CODE_LENGTH = 10
@@ -25,22 +25,32 @@ MEASURE_TYPES = {
 MEASURES = tuple(MEASURE_TYPES)
 WEATHER_COLUMNS = (*MEASURES, "weather_condition")
 ROUTE_CODES = ("origin_code", "destination_code")
+LINEAGE = ("source", "source_file", "source_row")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. No two rows share a primary key, nor a natural key (SQL expressions)."""
+    """A stored table. No two rows share a primary key, nor a natural key (SQL expressions).
+
+    The primary key and the `required` columns are never null.
+    """
 
     name: str
     columns: str
     primary_key: str | None = None
     natural_key: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
         """The parsed `columns`."""
         return StructType.fromDDL(self.columns)
 
+    @property
+    def business_fields(self) -> list[StructField]:
+        """The fields without those that say where a row came from."""
+        return [field for field in self.schema if field.name not in LINEAGE]
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -58,12 +68,14 @@ DIM_DATE = Table(
        year int, day_name string, source string""",
     primary_key="date_key",
     natural_key=("full_date",),
+    required=("full_date",),
 )
 DIM_AIRLINE = Table(
     "dim_airline",
     "airline_key int, airline_code string, airline_name string, country string, source string",
     primary_key="airline_key",
     natural_key=("upper(airline_code)",),
+    required=("airline_code", "airline_name"),
 )
 DIM_AIRPORT = Table(
     "dim_airport",
@@ -71,12 +83,14 @@ DIM_AIRPORT = Table(
        source string""",
     primary_key="airport_key",
     natural_key=("upper(airport_code)",),
+    required=("airport_code", "airport_name"),
 )
 DIM_ROUTE = Table(
     "dim_route",
     "route_key int, origin_airport_key int, destination_airport_key int, source string",
     primary_key="route_key",
     natural_key=("origin_airport_key", "destination_airport_key"),
+    required=("origin_airport_key", "destination_airport_key"),
 )
 DIM_WEATHER = Table(
     "dim_weather",
@@ -93,6 +107,7 @@ FACT_FLIGHT = Table(
        cancelled_flag boolean, source string, source_file string, source_row bigint""",
     primary_key="flight_key",
     natural_key=("flight_number",),
+    required=("date_key", "airline_key", "route_key"),
 )
 STAR = (DIM_DATE, DIM_AIRLINE, DIM_AIRPORT, DIM_ROUTE, DIM_WEATHER, FACT_FLIGHT)
 
@@ -109,8 +124,17 @@ QUARANTINE = Table(
     "quarantine",
     """source string, source_file string, source_row bigint, record string,
        violations array<struct<column_name: string, violation: string, raw_value: string>>""",
-    natural_key=("source", "source_file", "source_row", "record"),
+    # A record stays the same one when its file is delivered again at a later time.
+    natural_key=(*LINEAGE, """regexp_replace(record, '"received_at":"[^"]*"', '')"""),
+)
+RELEASED = Table("released", f"{QUARANTINE.columns}, outcome string", natural_key=QUARANTINE.natural_key)
+LOADED_FILES = Table(
+    "loaded_files",
+    "file_name string, size bigint, modified_millis bigint, digest string, run_no int",
+    natural_key=("file_name", "run_no"),
 )
+MERGED_WEATHER = Table("merged_weather", "weather_key int, replaced_by int", natural_key=("weather_key",))
+TAKEOVER = Table("takeover", "fingerprint string, finished boolean", natural_key=("finished",))
 WITHDRAWN_FILES = Table("withdrawn_files", "file_name string", natural_key=("file_name",))
 WITHDRAWN_FACTS = Table("withdrawn_facts", FACT_FLIGHT.columns, natural_key=("flight_key",))
 LOAD_AUDIT = Table(
@@ -118,6 +142,6 @@ LOAD_AUDIT = Table(
     """run_no int, position int, source string, status string, rows_read bigint, rejected bigint,
        skipped_stored bigint, skipped_duplicate bigint, inserted bigint, invalid_rows bigint,
        new_dates bigint, new_airlines bigint, new_airports bigint, new_routes bigint,
-       new_weather bigint, weather_members bigint, error string""",
+       new_weather bigint, weather_members bigint, error string, unreadable_times map<string, bigint>""",
     natural_key=("run_no", "position"),
 )

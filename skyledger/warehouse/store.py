@@ -1,17 +1,29 @@
 """A star warehouse kept as plain Parquet folders under one location."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import unseen
 from skyledger.storage.files import Folder, is_hidden, read_parquet
+from skyledger.storage.footers import Extent, extent_of
 from skyledger.storage.scratch import Scratch, scratch_path
 from skyledger.storage.versions import VersionedFolder
-from skyledger.warehouse.schema import FACT_FLIGHT, LOAD_AUDIT, QUARANTINE, STAR, WITHDRAWN_FACTS, Table
+from skyledger.warehouse.layout import MONTH, append_rows, fact_month
+from skyledger.warehouse.schema import (
+    DIM_WEATHER,
+    FACT_FLIGHT,
+    LOAD_AUDIT,
+    MERGED_WEATHER,
+    QUARANTINE,
+    STAR,
+    WITHDRAWN_FACTS,
+    Table,
+)
 
 # What makes two flights the same fact: by default a flight number is stored once for all time.
 BY_NUMBER = ("flight_number",)
@@ -20,7 +32,6 @@ BY_NUMBER_AND_DATE = ("flight_number", "date_key")
 _IDENTIFYING = (*BY_NUMBER_AND_DATE, "departure_time", "arrival_time")
 _DESCRIPTION = "_warehouse.json"
 _FIRST_FOLDER = "v00000000"
-_MONTH = "month_key"
 
 
 class Warehouse:
@@ -64,83 +75,98 @@ class Warehouse:
         if not self._root.holds(_DESCRIPTION):
             raise FileNotFoundError(f"There is no warehouse at {self.path}")
 
-    def register(self, database: str) -> None:
-        """Name the star's tables in the session's catalog, for other tools; repeat after a repair."""
-        self.create()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for table in STAR:
-            parts = self._parts(table)
-            folder = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
-            names = {"name": f"{database}.{table.name}", "folder": f"{self.path}/{table.name}/{folder}"}
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.columns}) "
-                "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder",
-                names,
-            )
-            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", names)
-
     def location(self, table: Table) -> str:
         """The Parquet folder that the table's new rows go to."""
         return f"{self.path}/{table.name}/{self._parts(table)[-1]}"
 
+    def folders(self, table: Table) -> list[str]:
+        """The folders that hold the table's rows at this moment; none if it has no file."""
+        return self._paths(table, self._parts(table) if self.has_files(table) else [])
+
+    def month_folders(self) -> dict[int | None, list[str]]:
+        """The folders of the facts of each month (`yyyyMM`), in the order of the months."""
+        months = defaultdict(list)
+        for path in sorted(self._paths(FACT_FLIGHT, self._entries(FACT_FLIGHT)), key=_month_in):
+            month = _month_in(path)
+            months[int(month) if month.lstrip("-").isdigit() else None].append(path)
+        return dict(months)
+
+    def archive_folders(self) -> list[str]:
+        """The folder of the archive, if it holds any facts."""
+        archive = self.notes().get("archive")
+        return [archive] if archive and Folder(self.spark, archive).has_data() else []
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The rows stored at this moment; later writes do not affect the result.
 
         For facts, `months` (`yyyyMM`) may name the only ones whose folders are opened.
         """
         if months is None:
-            return self._read(table, self._parts(table) if self.has_files(table) else [])
+            return read_parquet(self.spark, table.schema, self.folders(table))
         entries = [entry for entry in self._entries(table) if _may_hold(entry, months)]
         return self._read(table, entries).where(fact_month().isin(*months))
 
     def archived_facts(self) -> DataFrame:
         """The facts that were moved to the archive. Loads count them as stored."""
-        archive = self.notes().get("archive")
-        present = archive and Folder(self.spark, archive).has_data()
-        return read_parquet(self.spark, FACT_FLIGHT.schema, [archive] if present else [])
+        return read_parquet(self.spark, FACT_FLIGHT.schema, self.archive_folders())
 
     def count(self, table: Table) -> int:
         """The number of stored rows."""
         return self.read(table).count() if self.has_files(table) else 0
 
-    def highest(self, table: Table, column: str | None = None) -> int:
-        """The highest value of a column, by default the primary key; 0 if there is none.
+    def extent(self, table: Table) -> Extent:
+        """The number of stored rows and their highest primary key, read from the files' footers."""
+        return extent_of(self.spark, table.schema[0], self.folders(table))
+
+    def highest(self, table: Table) -> int:
+        """The highest value of the table's first column, its key, read from the files' footers.
 
-        Archived and withdrawn facts count too, so that their keys are never given out again.
+        It is 0 if none is positive. Archived and withdrawn facts count too, and so do weather members that
+        were merged, so that no key is ever given out again.
         """
-        if not self.has_files(table) and not self._versions(table).latest():
-            return 0
-        rows = self.read(table)
+        folders = self.folders(table)
         if table is FACT_FLIGHT:
-            rows = rows.union(self.archived_facts()).union(self.read(WITHDRAWN_FACTS))
-        return rows.agg(F.max(column or table.primary_key)).first()[0] or 0
+            folders += self.archive_folders() + self.folders(WITHDRAWN_FACTS)
+        if table is DIM_WEATHER:
+            folders += self.folders(MERGED_WEATHER)
+        return max(extent_of(self.spark, table.schema[0], folders).highest or 0, 0)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matched by column name. A key that outgrows its type is an error."""
         append_rows(table, rows, self.location(table))
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose natural key the table does not hold yet."""
+    def append_unseen(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> None:
+        """Add the rows whose `key`, by default the natural one, the table does not hold yet."""
         if not self.has_files(table):
             self.append(table, rows)
             return
         with Scratch(self.spark) as scratch:
-            new = scratch.save(unseen(rows, self.read(table), table.natural_key))
+            new = scratch.save(self.unseen(table, rows, key))
             if new.count:
                 self.append(table, new.rows)
 
+    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose `key`, by default the natural one, the table does not hold."""
+        parts = {f"_key_{n}": F.expr(part) for n, part in enumerate(key or table.natural_key)}
+        return unseen(rows.withColumns(parts), self.read(table).withColumns(parts), list(parts)).drop(*parts)
+
     def rewrite(
         self, table: Table, change: Callable[[DataFrame], DataFrame], months: Collection[int] | None = None
     ) -> None:
-        """Replace the rows, of all months or some, by what `change` makes of them.
+        """Replace the rows, of all months or some, by what `change` makes of them; see `replace`."""
+        self.replace(table, lambda rows, folder: append_rows(table, change(rows), folder), months)
+
+    def replace(
+        self, table: Table, write: Callable[[DataFrame, str], None], months: Collection[int] | None = None
+    ) -> None:
+        """Give `write` the rows, of all months or some, and a new folder to fill; then switch to that.
 
-        The files of other months stay in use. A stop midway changes nothing.
+        The files of other months stay in use. A stop or an error midway changes nothing.
         """
         entries, versions = self._entries(table), self._versions(table)
         kept = [entry for entry in entries if months is not None and not _may_hold(entry, months)]
         name = versions.next_name()
-        changed = change(self._read(table, sorted(set(entries) - set(kept))))
-        append_rows(table, changed, versions.folder.child(name))
+        write(self._read(table, sorted(set(entries) - set(kept))), versions.folder.child(name))
         versions.publish(name, {"kept": kept})
 
     def has_files(self, table: Table) -> bool:
@@ -170,7 +196,10 @@ class Warehouse:
         return kept + [f"{current}/{name}" for name in names if not is_hidden(name)]
 
     def _read(self, table: Table, entries: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, table.schema, [f"{self.path}/{table.name}/{e}" for e in entries])
+        return read_parquet(self.spark, table.schema, self._paths(table, entries))
+
+    def _paths(self, table: Table, entries: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{table.name}/{entry}" for entry in entries]
 
     def _recorded_identity(self) -> tuple[str, ...] | None:
         if not self._root.holds(_DESCRIPTION):
@@ -183,21 +212,10 @@ def scratch_warehouse(spark: SparkSession, identity: Sequence[str] = BY_NUMBER)
     return Warehouse(spark, scratch_path(spark, "warehouse"), identity)
 
 
-def fact_month() -> Column:
-    """The month of a fact, as `yyyyMM`."""
-    return (F.col("date_key") / 100).cast("int")
-
-
-def append_rows(table: Table, rows: DataFrame, folder: str) -> None:
-    """Add rows to a Parquet folder in the table's layout."""
-    rows = rows.to(table.schema)
-    if table is FACT_FLIGHT:
-        in_order = rows.withColumn(_MONTH, fact_month()).sortWithinPartitions(_MONTH, table.primary_key)
-        in_order.write.mode("append").partitionBy(_MONTH).parquet(folder)
-    else:
-        rows.write.mode("append").parquet(folder)
+def _month_in(path: str) -> str:
+    """The month in the name of a folder of facts, as it is written there; empty for any other entry."""
+    return path.rpartition("/")[2].partition(f"{MONTH}=")[2]
 
 
 def _may_hold(entry: str, months: Collection[int]) -> bool:
-    _, is_month, month = entry.partition(f"/{_MONTH}=")
-    return not is_month or month in map(str, months)
+    return _month_in(entry) in ("", *map(str, months))

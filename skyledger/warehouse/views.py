@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import union_all
 from skyledger.operators.joins import Lookup, lookup_all
+from skyledger.warehouse.catalog import expose
 from skyledger.warehouse.schema import (
     DIM_AIRLINE,
     DIM_AIRPORT,
@@ -78,11 +79,11 @@ def rows_per_source(warehouse: Warehouse, tables: Iterable[Table] = STAR) -> Cou
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a Spark SQL query in which the star's six tables go by their own names.
 
-    Anything but a query is refused, so a report cannot change a table.
+    Anything but a query is refused, so a report cannot change a table. A filter on `date_key` or on any
+    attribute of the joined `dim_date` keeps the folders of all other months closed.
     """
     warehouse.require()
-    for table in STAR:
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    expose(warehouse)
     try:
         warehouse.spark.sql(f"DESCRIBE QUERY {statement}")
     except ParseException as error:

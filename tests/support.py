@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -68,6 +69,24 @@ def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def scans_of(frame: DataFrame, table: str) -> Counter[str]:
+    """Run a query, and count the `files` that its scans of a table opened and the `rows` that they gave."""
+    frame.collect()
+    found, nodes = Counter(), [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        nodes += [children.apply(n) for n in range(children.size())]
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec" and f"/{table}/" in node.relation().location().rootPaths().toString():
+            metrics = node.metrics()
+            found.update(files=metrics.apply("numFiles").value(), rows=metrics.apply("numOutputRows").value())
+    return found
+
+
 def at(text: str) -> datetime:
     """A wall-clock time from ISO text."""
     return datetime.fromisoformat(text)

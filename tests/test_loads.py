@@ -11,7 +11,7 @@ from skyledger.reports.stored import REPORT_NAMES, report
 from skyledger.sources.feed import feed_flights, standardise
 from skyledger.sources.operational import valid_flights
 from skyledger.sources.tables import CHILD_TABLES, OPERATIONAL_TABLES, Sources
-from skyledger.warehouse import integrity, schema
+from skyledger.warehouse import catalog, integrity, schema
 from skyledger.warehouse.integrity import table_health, unsound_tables
 from skyledger.warehouse.store import BY_NUMBER, BY_NUMBER_AND_DATE, Warehouse
 from skyledger.warehouse.views import flight_details, run_sql
@@ -292,6 +292,6 @@ def test_a_mistyped_location_is_no_empty_warehouse(warehouse):
 
 def test_tables_can_be_named_in_the_catalog(spark, synced):
     warehouse, _ = synced
-    warehouse.register("aviation")
-    warehouse.register("aviation")
+    catalog.register(warehouse, "aviation")
+    catalog.register(warehouse, "aviation")
     assert spark.table("aviation.fact_flight").count() == warehouse.count(schema.FACT_FLIGHT) > 0

@@ -12,6 +12,7 @@ from skyledger.maintenance.daily_summary import daily_summary, refresh_summary
 from skyledger.maintenance.retention import archive_facts, facts_anywhere
 from skyledger.plans.deliveries import split_deliveries
 from skyledger.plans.loads import load_feed
+from skyledger.warehouse.catalog import register
 from skyledger.warehouse.schema import DIM_AIRLINE, DIM_AIRPORT, FACT_FLIGHT
 from skyledger.warehouse.store import Warehouse
 from tests.example_data import EXAMPLE
@@ -45,7 +46,7 @@ def test_repairs_keep_keys_and_happen_once(warehouse, example, make_sources):
 
     load_feed(warehouse, make_sources(flight_feed=[feed_row(50)]).flight_feed)
     assert rows_of(warehouse.read(FACT_FLIGHT), "flight_key") == [(key,) for key in range(1, 6)]
-    warehouse.register("repaired")
+    register(warehouse, "repaired")
     assert rows_of(warehouse.spark.table("repaired.fact_flight")) == rows_of(warehouse.read(FACT_FLIGHT))
 
 

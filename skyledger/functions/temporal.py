@@ -4,11 +4,16 @@ Timestamps are `timestamp_ntz`. Nothing here converts one to a zoned timestamp,
 the same in every session time zone, also on the nights when clocks change.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import has_form, is_missing
 
+# Among formats, this stands for whatever Spark casts: ISO 8601, also with fractions, a zone or no time.
+ISO = "iso"
+
 # The years that a feed date may name: 1678 to 2261.
 _YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
 _YEAR_FIRST = _YEAR + r"(?:-\d\d?-|/\d\d?/)\d\d?"
@@ -17,6 +22,7 @@ _MONTH_FIRST = r"\d\d?/\d\d?/" + _YEAR
 _MINUTES_AND_SECONDS = r":[0-5]\d(?::[0-5]\d)?"
 _CLOCK_24 = r"(?:[01]?\d|2[0-3])" + _MINUTES_AND_SECONDS
 _CLOCK_12 = r"(?:0?[1-9]|1[0-2])" + _MINUTES_AND_SECONDS + r" [AaPp][Mm]"
+_DATE_THEN_TIME = r"\A( *+[\d/-]++ *)[ T](.*+)\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -46,6 +52,24 @@ def combine_date_time(day: Column, time_text: Column) -> Column:
     return day.cast("timestamp_ntz") + (on_first_day - _epoch())
 
 
+def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A date, a space or `T`, and a time of day, in any of their forms; else the first format that fits.
+
+    Each value is read from its own text alone, and is null if that fits nothing.
+    """
+    day, time = (F.regexp_extract(text, _DATE_THEN_TIME, part) for part in (1, 2))
+    standard = F.when(is_time(time), combine_date_time(parse_date(day), time))
+    return F.coalesce(standard, *(parse_formatted(text, pattern) for pattern in formats))
+
+
+def parse_formatted(text: Column, pattern: str) -> Column:
+    """The wall-clock time that is written in a Spark datetime pattern, or in `ISO`; else null."""
+    if pattern == ISO:
+        return text.try_cast("timestamp_ntz")
+    whole_text = {"timestampNTZFormat": pattern, "sep": "\x1f"}
+    return F.from_csv(F.trim(text), "time timestamp_ntz", whole_text)["time"]
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from `start` to `end`, truncated toward zero and possibly negative."""
     return (end - start).cast("interval minute").cast("bigint")

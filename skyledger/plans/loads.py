@@ -7,7 +7,7 @@ stops anywhere, running it again completes it; if it has finished, running it ag
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,8 @@ class LoadReport:
     an earlier source had its identity, else as `skipped_duplicate` if an earlier row of this source
     has it, else as `inserted`. `invalid_rows` also counts airlines and airports, but no unusable
     weather answers. `weather_members` is the size of the weather dimension after a weather load.
-    `unread_files` are the entries of a CSV folder that were passed over.
+    `unread_files` are the entries of a CSV folder that were passed over. `unreadable_times` counts,
+    by column, the operational times that came as text and were loaded as null.
     """
 
     source: str
@@ -63,6 +64,7 @@ class LoadReport:
     weather_members: int | None = None
     error: str | None = None
     unread_files: tuple[str, ...] = ()
+    unreadable_times: Mapping[str, int] = field(default_factory=dict)
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> LoadReport:
@@ -75,7 +77,7 @@ def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> Lo
 def load_csv_folder(
     warehouse: Warehouse, folder: str, strict: bool = False, patterns: Sequence[str] = CSV_PATTERNS
 ) -> LoadReport:
-    """Load a folder of CSV flight files, oldest file first, each by its own header."""
+    """Load all of a folder's CSV flight files, oldest first, each by its own header; see also `catch_up`."""
     unread = tuple(unread_files(warehouse.spark, folder, patterns))
     report = load_feed(warehouse, read_folder(warehouse.spark, folder, patterns), strict)
     return replace(report, unread_files=unread)
@@ -228,6 +230,7 @@ def _report(
         new_weather=added[schema.DIM_WEATHER].rows[source],
         weather_members=warehouse.count(schema.DIM_WEATHER) if only_weather else None,
         error=(error or _describe_rejects(staged)) if status == FAILED else None,
+        unreadable_times=staged.unreadable_times,
     )
 
 

@@ -3,8 +3,8 @@
 All sources come out in one shape, so that a single loader serves them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from skyledger.operators.evaluation import compile_separately, evaluate_once, fi
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
 from skyledger.sources.feed import convert, row_id, row_order, rules_of
-from skyledger.sources.tables import FEED_COLUMNS, Sources
+from skyledger.sources.tables import FEED_COLUMNS, FLIGHT_TIMES, UNREADABLE, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, WMO_LABELS, ConditionLabels, decode_responses
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse.schema import MEASURE_TYPES
@@ -33,6 +33,7 @@ class Staged:
     `flights` and the candidate `airlines` and `airports` have a `load_order`, by which the first
     wins. `weather` has the five weather values. `rejects` holds the `invalid_rows` of all the
     source's tables in the quarantine's shape. What a source does not have is None.
+    `unreadable_times` counts, by column, the operational times that came as text and could not be read.
     """
 
     source: str
@@ -44,6 +45,7 @@ class Staged:
     weather: DataFrame | None = None
     rejects: DataFrame | None = None
     invalid_rows: int = 0
+    unreadable_times: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def is_empty(self) -> bool:
@@ -51,8 +53,8 @@ class Staged:
         return not self.valid and (self.flights is None or not self.rejected)
 
 
-def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
-    """Stage feed rows in the order of `src_order`, or CSV records in the order of their files.
+def stage_feed(feed: DataFrame, scratch: Scratch, order: Column | None = None) -> Staged:
+    """Stage feed rows by `src_order`, or CSV records by their files, unless another `order` is given.
 
     One scan judges and converts all rows, and keeps the raw text of the invalid ones alone.
     """
@@ -61,7 +63,7 @@ def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
     rows = judged.select(
         F.col("file_name").alias("source_file"),
         F.col(number).alias("source_row"),
-        row_order(feed).alias("load_order"),
+        (row_order(feed) if order is None else order).alias("load_order"),
         is_valid,
         F.when(~is_valid, F.struct(*feed.columns)).alias("raw"),
         *FEED_COLUMNS,
@@ -84,10 +86,12 @@ def stage_feed(feed: DataFrame, scratch: Scratch) -> Staged:
 
 def stage_operational(sources: Sources, scratch: Scratch) -> Staged:
     """Stage the operational flights, and all airlines and airports whether in use or not."""
-    is_valid = passes(operational.flight_rules())
+    rows, counts = operational.extract_flights(sources), {"valid": passes(operational.flight_rules())}
+    if UNREADABLE in rows.columns:
+        counts |= {name: F.array_contains(f"{UNREADABLE}.column_name", name) for name in FLIGHT_TIMES}
     extract, parents = concurrently(
         scratch.spark,
-        lambda: scratch.save(operational.extract_flights(sources), valid=F.count_if(is_valid)),
+        lambda: scratch.save(rows, **{name: F.count_if(holds) for name, holds in counts.items()}),
         lambda: scratch.save(rejected_parents(sources)),
     )
     rejected = extract.count - extract.metrics["valid"]
@@ -103,6 +107,7 @@ def stage_operational(sources: Sources, scratch: Scratch) -> Staged:
         airports=listed_airports(sources.airports),
         rejects=rejected_flights(extract.rows).unionByName(parents.rows),
         invalid_rows=rejected + parents.count,
+        unreadable_times={name: n for name, n in extract.metrics.items() if name in FLIGHT_TIMES},
     )
 
 

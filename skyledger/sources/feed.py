@@ -14,7 +14,7 @@ from skyledger.functions.numbers import (
     parse_whole,
 )
 from skyledger.functions.rules import Rule, max_length, passes
-from skyledger.functions.temporal import combine_date_time, date_key, parse_date
+from skyledger.functions.temporal import combine_date_time, date_key, parse_date, parse_formatted
 from skyledger.functions.text import is_missing, null_if_missing, strip
 from skyledger.operators.evaluation import filter_in_place, spread
 from skyledger.sources.tables import FEED_COLUMNS
@@ -63,11 +63,8 @@ def standardise(
     """
 
     def respelled(column: str, formats: Sequence[str], start: int, length: int) -> Column:
-        def parsed(pattern: str) -> Column:
-            whole_text = {"timestampNTZFormat": pattern, "sep": "\x1f"}
-            return F.from_csv(F.trim(column), "time timestamp_ntz", whole_text)["time"]
-
-        return F.coalesce(*(F.substring(parsed(p).cast("string"), start, length) for p in formats), column)
+        times = (parse_formatted(F.col(column), pattern).cast("string") for pattern in formats)
+        return F.coalesce(*(F.substring(time, start, length) for time in times), column)
 
     present = {name: F.when(~F.col(name).isin(*missing_tokens), F.col(name)) for name in FEED_COLUMNS}
     standard = {name: respelled(name, time_formats, 12, 8) for name in TIME_COLUMNS}

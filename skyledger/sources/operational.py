@@ -20,7 +20,7 @@ from skyledger.functions.rules import Rule, fits_integer, max_length, passes, re
 from skyledger.functions.temporal import date_key
 from skyledger.functions.text import strip
 from skyledger.operators.joins import Lookup, lookup_all
-from skyledger.sources.tables import Sources
+from skyledger.sources.tables import UNREADABLE, Sources
 from skyledger.warehouse import schema
 
 EXTRACT_COLUMNS = (
@@ -145,7 +145,8 @@ def extract_flights(sources: Sources) -> DataFrame:
     """One row per flight whose airline and airports exist.
 
     Besides `EXTRACT_COLUMNS` it has `cancelled_flag`, and tells in `airline_valid`, `origin_valid`
-    and `destination_valid` whether the warehouse accepts those parent rows.
+    and `destination_valid` whether the warehouse accepts those parent rows. Flights whose times came as
+    text keep their list of `unreadable_times`.
     """
     airlines = sources.airlines.select(
         "airline_id", "airline_code", passes(airline_rules()).alias("airline_valid")
@@ -159,8 +160,9 @@ def extract_flights(sources: Sources) -> DataFrame:
     flights = with_cancellation(flights, sources.flight_cancellations)
     flights = with_passengers(flights, sources.bookings)
     derived = {"flight_status": F.col("status"), "calculated_duration": F.zeroifnull(flown_minutes())}
+    notes = {UNREADABLE} & set(flights.columns)
     return flights.withColumns(derived).select(
-        *EXTRACT_COLUMNS, "cancelled_flag", "airline_valid", "origin_valid", "destination_valid"
+        *EXTRACT_COLUMNS, "cancelled_flag", "airline_valid", "origin_valid", "destination_valid", *notes
     )
 
 

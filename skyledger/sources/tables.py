@@ -1,11 +1,23 @@
 """The raw source tables and their declared schemas."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
+from skyledger.functions.rules import Rule, violations
+from skyledger.functions.temporal import ISO, parse_timestamp
+from skyledger.operators.evaluation import evaluate_once
+from skyledger.operators.frames import named
 from skyledger.storage.files import Folder, read_parquet
 
 FEED_COLUMNS = (
@@ -48,17 +60,33 @@ SCHEMAS = {
 }
 CHILD_TABLES = ("flight_delays", "flight_cancellations", "bookings")
 OPERATIONAL_TABLES = ("flights", "airlines", "airports", *CHILD_TABLES)
+FLIGHT_TIMES = ("scheduled_departure", "actual_departure", "actual_arrival")
+UNREADABLE = "unreadable_times"
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, time_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """The declared columns that the rows have, in their declared types; unreadable text is null.
 
     A database may keep ids in narrower integers, or times as text. No number is lost for its size: a
-    wider column stays wide until the rules have seen it, and an id beyond 64 bits is an error.
+    wider column stays wide until the rules have seen it, and an id beyond 64 bits is an error. Times are
+    read by `parse_timestamp`, with the further `time_formats`. Flights with times as text also get a list
+    of their `unreadable_times`, each with its column and its text.
     """
     present = {field.name.lower(): field.dataType for field in rows.schema}
     fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name in present]
-    return rows.select(*(_converted(field, present[field.name]).alias(field.name) for field in fields))
+    times = {
+        field.name: parse_timestamp(F.col(field.name), time_formats)
+        for field in fields
+        if field.dataType == TimestampNTZType() and isinstance(present[field.name], StringType)
+    }
+    columns = {field.name: _converted(field, present[field.name]) for field in fields}
+    if times:
+        rows = evaluate_once(rows, _times=F.struct(*named(times)))
+        columns |= {name: F.col("_times")[name] for name in times}
+    if times and table == "flights":
+        lost = [Rule(name, "unreadable", F.isnotnull(name) & F.isnull(columns[name])) for name in times]
+        columns[UNREADABLE] = violations(lost)
+    return rows.select(*named(columns))
 
 
 def _converted(field: StructField, given: DataType) -> Column:
@@ -81,20 +109,31 @@ class Sources:
         self._open_table = open_table
 
     @classmethod
-    def parquet(cls, spark: SparkSession, folder: str, optional: Collection[str] = ()) -> "Sources":
-        """Tables stored as `<folder>/<name>.parquet`. An `optional` one that is absent has no rows."""
+    def parquet(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        optional: Collection[str] = (),
+        time_formats: Sequence[str] | None = None,
+    ) -> "Sources":
+        """Tables stored as `<folder>/<name>.parquet`. An `optional` one that is absent has no rows.
+
+        The files must have the declared types, unless `time_formats` are given for `conform` to use.
+        """
 
         def open_table(name: str) -> DataFrame:
             if name in optional and not Folder(spark, folder).holds(f"{name}.parquet"):
                 return read_parquet(spark, StructType.fromDDL(SCHEMAS[name]), [])
+            if time_formats is not None:
+                return conform(spark.read.parquet(f"{folder}/{name}.parquet"), name, time_formats)
             return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
         return cls(open_table)
 
     @classmethod
-    def of(cls, tables: Mapping[str, DataFrame]) -> "Sources":
-        """Tables that the caller has already opened."""
-        return cls(lambda name: conform(tables[name], name))
+    def of(cls, tables: Mapping[str, DataFrame], time_formats: Sequence[str] = (ISO,)) -> "Sources":
+        """Tables that the caller has already opened, in any types that `conform` can convert."""
+        return cls(lambda name: conform(tables[name], name, time_formats))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:

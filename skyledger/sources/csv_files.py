@@ -13,9 +13,10 @@ where it is, the `raw_record`.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fnmatch import fnmatchcase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,20 +53,22 @@ def read_folder(
     folder: str,
     patterns: Sequence[str] = CSV_PATTERNS,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Read the UTF-8 files whose names match a pattern in any case, warning of all `unread_files`.
 
     `received_at` is a file's modification time in UTC. Plain files up to `whole_file_bytes` are each
     read in one piece, with no shuffle. Others are read line by line, if possible in splits by many
-    tasks, so a file may be of any size. Both ways give the same records.
+    tasks, so a file may be of any size. Both ways give the same records. If `only` some files are
+    named, no other is opened.
     """
     for name in unread_files(spark, folder, patterns):
         _log.warning("%s/%s is not read", folder, name)
     glob = "{" + ",".join(map(_in_any_case, patterns)) + "}"
     is_compressed = F.col("_metadata.file_name").rlike(r"(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$")
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).where(~is_small)
+    small = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(_is_named(only) & is_small)
+    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).where(_is_named(only) & ~is_small)
     lines = large.select(
         *_file_columns(),
         F.col("_metadata.file_block_start").alias("split"),
@@ -77,12 +80,44 @@ def read_folder(
 
 def unread_files(spark: SparkSession, folder: str, patterns: Sequence[str] = CSV_PATTERNS) -> list[str]:
     """What `read_folder` passes over: subfolders, files that match no pattern, and hidden files."""
+    listing = Folder(spark, folder).listing()
+    return sorted(name for name, is_file in listing.items() if not (is_file and _is_read(name, patterns)))
 
-    def is_read(name: str) -> bool:
-        return not is_hidden(name) and any(fnmatchcase(name.lower(), p.lower()) for p in patterns)
 
-    listing = Folder(spark, folder).listing()
-    return sorted(name for name, is_file in listing.items() if not (is_file and is_read(name)))
+def list_files(spark: SparkSession, folder: str, patterns: Sequence[str] = CSV_PATTERNS) -> DataFrame:
+    """The `file_name`, `size` and `modified_millis` of all other entries, empty files included."""
+    schema = pa.schema({"file_name": "string", "size": "int64", "modified_millis": "int64"})
+    files = [file for file in Folder(spark, folder).files() if _is_read(file[0], patterns)]
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, f)) for f in files], schema))
+
+
+def content_digests(spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+    """The `file_name` and a `digest` of each named file that has any line. No other file is opened.
+
+    As in Fletcher's checksum, it holds the sum of the lines' hashes and their sum weighted by line number.
+    Both can be put together from those of the splits, so a file of any size is hashed by many tasks, and
+    the digest does not depend on where they cut it.
+    """
+    lines = spark.read.text(folder, lineSep="\n").where(_is_named(names))
+    hashed = lines.select(
+        _file_name().alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr("cast(monotonically_increasing_id() % shiftleft(1L, 33) AS decimal(10,0)) AS place"),
+        F.expr("cast(shiftright(xxhash64(value), 12) AS decimal(16,0)) AS hash"),
+    )
+    splits = hashed.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"),
+        F.sum("hash").alias("plain"),
+        F.expr("sum(place * hash) - min(place) * sum(hash) AS weighted"),
+    )
+    before = F.expr("sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines")
+    digest = F.expr("concat_ws(':', sum(lines), sum(plain), sum(weighted + before * plain)) AS digest")
+    return splits.withColumn("before", before).groupBy("file_name").agg(digest)
+
+
+def records_of(content: Column) -> Column:
+    """The header and the records of a whole file, as they are written."""
+    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -99,16 +134,29 @@ def _in_any_case(pattern: str) -> str:
     return re.sub(r"\[(?P<not>!)?(?P<set>[^]]+)]|[^\W\d_]", both_cases, pattern)
 
 
+def _is_read(name: str, patterns: Sequence[str]) -> bool:
+    return not is_hidden(name) and any(fnmatchcase(name.lower(), pattern.lower()) for pattern in patterns)
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _is_named(names: Collection[str] | None) -> Column:
+    """A condition on the files' metadata alone, by which Spark prunes its listing."""
+    return F.lit(True) if names is None else _file_name().isin(list(names))
+
+
 def _file_columns() -> list[Column]:
     seconds = F.unix_micros("_metadata.file_modification_time").cast("decimal(24,6)") / 1_000_000
     return [
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _file_name().alias("file_name"),
         (wall_clock("1970-01-01") + F.make_dt_interval(secs=seconds)).alias("received_at"),
     ]
 
 
 def _split_documents(files: DataFrame) -> DataFrame:
-    split = evaluate_once(files, _records=F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    split = evaluate_once(files, _records=records_of(F.col("content")))
     last, count = F.try_element_at("_records", F.lit(-1)), F.size("_records")
     split = evaluate_once(split, _closed=count - last.rlike(ENDS_INSIDE_QUOTES).cast("int"))
     loosened = F.concat(F.slice("_records", 1, count - 1), F.split(last, r"\r?\n|\r\z"))

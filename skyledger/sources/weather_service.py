@@ -1,6 +1,7 @@
 """Polling the weather service from the executors."""
 
 from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
@@ -72,6 +73,21 @@ def http_transport() -> Transport:
     return get
 
 
+def asking(transport: Transport | None, timeout: float) -> Callable[[Mapping[str, Any]], dict]:
+    """A function that sends one request, once, and returns its row of `ANSWER_SCHEMA` whatever happens."""
+    send = transport or http_transport()
+
+    def ask(request: Mapping[str, Any]) -> dict:
+        answer = {"airport_code": request["airport_code"], "url": request["url"]}
+        try:
+            answer["status_code"], answer["body"] = send(request, timeout)
+        except Exception as failure:
+            answer["error"] = repr(failure)
+        return answer | {"fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+
+    return ask
+
+
 def fetch_weather(
     locations: DataFrame,
     endpoint: str,
@@ -86,22 +102,11 @@ def fetch_weather(
     the others go on. The result is read from `output`, so using it sends no further request.
     `parallel_requests` is the most that the service is asked at one time.
     """
-    send = transport or http_transport()
+    ask = asking(transport, timeout)
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from datetime import datetime, timezone
-
         for batch in batches:
-            answers = []
-            for request in batch.to_pylist():
-                answer = {"airport_code": request["airport_code"], "url": request["url"]}
-                try:
-                    answer["status_code"], answer["body"] = send(request, timeout)
-                except Exception as failure:
-                    answer["error"] = repr(failure)
-                answer["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
-                answers.append(answer)
-            yield pa.RecordBatch.from_pylist(answers, schema=arrow_schema)
+            yield pa.RecordBatch.from_pylist(list(map(ask, batch.to_pylist())), schema=arrow_schema)
 
     schema = StructType.fromDDL(ANSWER_SCHEMA)
     arrow_schema = to_arrow_schema(schema)

@@ -9,14 +9,19 @@ import sys
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date, datetime, timezone
-from functools import cache
+from functools import cache, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.functions.temporal import ISO
 from skyledger.jobs import ready_made_jobs
+from skyledger.maintenance.compaction import FACTS_PER_FILE, compact_facts
+from skyledger.maintenance.quarantine import replay_quarantine, standard_repairs
 from skyledger.maintenance.retention import archive_facts
+from skyledger.maintenance.takeover import take_over
 from skyledger.maintenance.withdrawal import withdraw_files
+from skyledger.plans.catch_up import catch_up
 from skyledger.plans.staging import FEED, OLTP, WEATHER
 from skyledger.plans.sync import ALL_SOURCES, sync
 from skyledger.reports.stored import REPORT_NAMES, report
@@ -25,9 +30,13 @@ from skyledger.sources.csv_files import CSV_PATTERNS, read_folder, unread_files
 from skyledger.sources.database import Database, take_snapshot
 from skyledger.sources.feed import standardise
 from skyledger.sources.tables import OPERATIONAL_TABLES, Sources
+from skyledger.sources.weather_polls import Polling
 from skyledger.sources.weather_service import default_locations, fetch_weather
 from skyledger.storage.scratch import scratch_path
+from skyledger.streaming.polling import WeatherPollLoad
+from skyledger.warehouse.catalog import register
 from skyledger.warehouse.integrity import table_health
+from skyledger.warehouse.schema import STAR
 from skyledger.warehouse.store import BY_NUMBER_AND_DATE, Warehouse
 from skyledger.warehouse.views import run_sql
 
@@ -64,17 +73,29 @@ def _parser() -> argparse.ArgumentParser:
     loading = add("sync", _sync, gives_rows=False)
     loading.add_argument("--data", help="a folder of source tables, as <name>.parquet")
     loading.add_argument("--csv", help="take the feed from this folder of CSV files")
-    loading.add_argument("--pattern", nargs="+", default=CSV_PATTERNS, help="their names, in any case")
-    loading.add_argument("--date-format", nargs="+", default=(), help="their date patterns, if unusual")
-    loading.add_argument("--time-format", nargs="+", default=(), help="their time patterns, if unusual")
-    loading.add_argument("--missing", nargs="+", default=(), help="their further texts for no value")
+    _describe_files(loading)
     loading.add_argument("--weather-url", help="poll the weather service at this address")
     loading.add_argument("--jdbc-url", help="read the operational tables from this database")
+    loading.add_argument("--timestamp-format", nargs="+", default=(), help="patterns of its unusual times")
     loading.add_argument("--only", nargs="+", choices=ALL_SOURCES, help="load just these sources")
     loading.add_argument("--strict", action="store_true", help="fail a source that has an invalid row")
     loading.add_argument("--no-verify", action="store_true", help="skip the check of the added keys")
     loading.add_argument("--by-date", action="store_true", help="store a flight number once per day")
 
+    catching_up = add("catch-up", _catch_up)
+    catching_up.add_argument("--csv", required=True, help="the growing folder of CSV files")
+    _describe_files(catching_up)
+    polling = add("poll", _poll, gives_rows=False)
+    polling.add_argument("--weather-url", required=True, help="the address of the weather service")
+    polling.add_argument("--data", help="a folder that holds weather_locations.parquet")
+    polling.add_argument("--every", help='go on polling at this interval, such as "15 minutes"')
+    old_star = add("take-over", _take_over, gives_rows=False).add_mutually_exclusive_group(required=True)
+    old_star.add_argument("--data", help="a folder of the six old tables, as <name>.parquet")
+    old_star.add_argument("--jdbc-url", help="the database that holds them")
+
+    add("replay", _replay)
+    compacting = add("compact", _compact, gives_rows=False)
+    compacting.add_argument("--facts-per-file", type=int, default=FACTS_PER_FILE, help="the most in a file")
     archiving = add("archive", _archive, gives_rows=False)
     archiving.add_argument("--to", required=True, help="the folder of the archive")
     archiving.add_argument("--before", required=True, type=date.fromisoformat, help="the first day to keep")
@@ -84,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("report", _report).add_argument("name", choices=REPORT_NAMES)
     add("sql", _sql).add_argument("statement")
+    add("register", _register, gives_rows=False).add_argument("database")
     add("verify", _verify, gives_rows=False)
     add("jobs", _list_jobs, on_warehouse=False, gives_rows=False)
     running = add("run", _run_job, on_warehouse=False)
@@ -92,6 +114,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe_files(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--pattern", nargs="+", default=CSV_PATTERNS, help="their names, in any case")
+    command.add_argument("--date-format", nargs="+", default=(), help="their date patterns, if unusual")
+    command.add_argument("--time-format", nargs="+", default=(), help="their time patterns, if unusual")
+    command.add_argument("--missing", nargs="+", default=(), help="their further texts for no value")
+
+
+def _respelled(options: argparse.Namespace, records: DataFrame) -> DataFrame:
+    return standardise(records, options.missing, options.date_format, options.time_format)
+
+
 def _sync(options: argparse.Namespace) -> int:
     """Load the feed, the weather service and the operational database."""
     live = {FEED: options.csv, WEATHER: options.weather_url, OLTP: options.jdbc_url}
@@ -112,16 +145,17 @@ def _sync(options: argparse.Namespace) -> int:
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
-    stored = Sources.parquet(spark, options.data)
+    time_formats = (*options.timestamp_format, ISO)
+    stored = Sources.parquet(spark, options.data, time_formats=time_formats)
 
     @cache
     def snapshot() -> Sources:
-        return take_snapshot(_database(spark, options.jdbc_url), scratch_path(spark, "snapshot"))
+        database = replace(_database(spark, options.jdbc_url), time_formats=time_formats)
+        return take_snapshot(database, scratch_path(spark, "snapshot"))
 
     def open_table(name: str) -> DataFrame:
         if name == "flight_feed" and options.csv:
-            records = read_folder(spark, options.csv, options.pattern)
-            return standardise(records, options.missing, options.date_format, options.time_format)
+            return _respelled(options, read_folder(spark, options.csv, options.pattern))
         if name == "weather_responses" and options.weather_url:
             locations = stored.weather_locations if options.data else default_locations(spark)
             answers = f"{options.warehouse}/weather_answers/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
@@ -139,6 +173,62 @@ def _database(spark: SparkSession, url: str) -> Database:
     )
 
 
+def _catch_up(options: argparse.Namespace) -> int:
+    """Load the new and changed files of a CSV folder, and account for all its files."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    run = catch_up(warehouse, options.csv, options.pattern, partial(_respelled, options))
+    print(json.dumps({"run_no": run.run_no, **asdict(run.report)}))
+    return _deliver(run.files, options)
+
+
+def _poll(options: argparse.Namespace) -> int:
+    """Poll the weather service, once or for good, and add its answers to the weather dimension."""
+    spark = build_session()
+    stored = Sources.parquet(spark, options.data)
+    locations = stored.weather_locations if options.data else default_locations(spark)
+    job = WeatherPollLoad(Warehouse(spark, options.warehouse))
+    job.poll(locations, Polling(options.weather_url), options.every).awaitTermination()
+    print(json.dumps(asdict(job.report())))
+    return 0
+
+
+def _take_over(options: argparse.Namespace) -> int:
+    """Check a star that another loader filled, and copy it into a new warehouse."""
+    spark = build_session()
+
+    def old_table(name: str, key: str) -> DataFrame:
+        if options.data:
+            return spark.read.parquet(f"{options.data}/{name}.parquet")
+        database = _database(spark, options.jdbc_url)
+        return database.read_table(name, database.id_range(name, key))
+
+    old_star = {table.name: old_table(table.name, table.primary_key) for table in STAR}
+    print(json.dumps(asdict(take_over(Warehouse(spark, options.warehouse), old_star))))
+    return 0
+
+
+def _replay(options: argparse.Namespace) -> int:
+    """Repair the quarantined feed rows, and load those that become valid."""
+    replay = replay_quarantine(Warehouse(build_session(), options.warehouse), standard_repairs())
+    print(json.dumps(asdict(replay.report)))
+    return _deliver(replay.rows.drop("record"), options)
+
+
+def _compact(options: argparse.Namespace) -> int:
+    """Merge each changed month's fact files into few, arranged by airline and route."""
+    for month in compact_facts(Warehouse(build_session(), options.warehouse), options.facts_per_file):
+        print(json.dumps(asdict(month)))
+    return 0
+
+
+def _register(options: argparse.Namespace) -> int:
+    """Name the six tables of a warehouse in a database of Spark's catalog."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse.require()
+    register(warehouse, options.database)
+    return 0
+
+
 def _archive(options: argparse.Namespace) -> int:
     """Move the facts before a date to an archive."""
     moved = archive_facts(Warehouse(build_session(), options.warehouse), options.to, options.before)

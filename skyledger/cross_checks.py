@@ -2,6 +2,7 @@
 
 Each lies in the `sql` folder of its job's package and reads the source tables by name. A leading
 line `-- uses: a, b` names other files whose rows it reads, which become common table expressions.
+`<a with table = b>` stands for the rows of `a` when it reads `b` in place of that source table.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_OVER_OTHER_ROWS = re.compile(r"<(\w+) with (\w+) = (\w+)>")
 
 
 def cross_check_sql(name: str) -> str:
@@ -19,6 +21,12 @@ def cross_check_sql(name: str) -> str:
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM (\n{_text(name)}\n)"
 
 
+def with_table(statement: str, table: str, rows: str) -> str:
+    """The statement, reading the result of the query `rows` wherever it names the source `table`."""
+    replaced = f"WITH {table} AS (FROM replacement) FROM (\n{statement}\n)"
+    return f"WITH replacement AS MATERIALIZED (\n{rows}\n) FROM ({replaced})"
+
+
 def has_cross_check(name: str) -> bool:
     """Whether there is a statement of that name."""
     return name in _files()
@@ -30,7 +38,11 @@ def _prerequisites(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return _files()[name].read_text(encoding="utf-8").strip()
+    def expanded(found: re.Match) -> str:
+        step, table, rows = found.groups()
+        return f"({with_table(cross_check_sql(step), table, f'FROM {rows}')})"
+
+    return _OVER_OTHER_ROWS.sub(expanded, _files()[name].read_text(encoding="utf-8").strip())
 
 
 @cache

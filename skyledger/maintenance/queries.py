@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.temporal import month_key
 from skyledger.maintenance import late_changes, repairs
+from skyledger.maintenance.compaction import compact_facts, fact_positions
 from skyledger.maintenance.corrections import BOOKKEEPING_COLUMNS, corrected_flights, merge_corrections
 from skyledger.maintenance.daily_summary import daily_summary, refresh_summary
 from skyledger.maintenance.name_history import name_history
+from skyledger.maintenance.quarantine import replay_quarantine, standard_repairs
 from skyledger.maintenance.retention import archive_facts, facts_anywhere
 from skyledger.maintenance.weather_backfill import with_departure_weather
 from skyledger.maintenance.withdrawal import withdraw_files
+from skyledger.operators.joins import lookup
 from skyledger.plans.deliveries import load_deliveries, split_deliveries
-from skyledger.plans.loads import load_feed
+from skyledger.plans.facts import FLIGHT_COLUMNS
+from skyledger.plans.loads import load_feed, load_operational
 from skyledger.plans.queries import DELIVERY_CUTOFFS, airport_warehouse, flight_warehouse
 from skyledger.plans.sync import sync
 from skyledger.sources.tables import Sources
 from skyledger.sources.weather import READING_COLUMNS
-from skyledger.storage.scratch import scratch_path
+from skyledger.storage.scratch import materialize, scratch_path
 from skyledger.storage.versions import publish_table
+from skyledger.warehouse.schema import FACT_FLIGHT, ROUTE_CODES, WEATHER_COLUMNS
 from skyledger.warehouse.store import scratch_warehouse
+from skyledger.warehouse.views import flight_details
 
 # Child rows dated from this moment on are treated as late changes.
 LATE_CHANGES_FROM = "2024-03-01"
@@ -111,3 +117,36 @@ def feed_delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     files = sources.flight_feed.where(month_key(F.col("received_at")) == WITHDRAWN_MONTH)
     replaced = withdraw_files(flight_warehouse(spark, data_dir), sources, files)
     return replaced.select("flight_number", "old_src_order", "successor", "successor_id", *_FACT_SUMMARY)
+
+
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fact files that four loads leave; return every fact with its file and its place there."""
+    warehouse, sources = scratch_warehouse(spark), Sources.parquet(spark, data_dir)
+    load_deliveries(warehouse, split_deliveries(sources.flight_feed, DELIVERY_CUTOFFS))
+    load_operational(warehouse, sources)
+    compact_facts(warehouse)
+    number, *others = FLIGHT_COLUMNS
+    facts = flight_details(warehouse, facts=fact_positions(warehouse))
+    return facts.select(number, "flight_key", "file_no", "row_no", *others, *WEATHER_COLUMNS)
+
+
+def feed_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then repair and load its quarantined rows; return what became of each."""
+    warehouse = scratch_warehouse(spark)
+    load_feed(warehouse, Sources.parquet(spark, data_dir).flight_feed)
+    keys_before = warehouse.highest(FACT_FLIGHT)
+    replayed = replay_quarantine(warehouse, standard_repairs()).rows
+    new_facts = warehouse.read(FACT_FLIGHT).where(F.col("flight_key") > keys_before)
+    details = flight_details(warehouse, facts=new_facts).select(
+        "flight_key",
+        "flight_number",
+        "date_key",
+        "airline_code",
+        "airline_name",
+        *ROUTE_CODES,
+        "delay_minutes",
+        "cancelled_flag",
+        *WEATHER_COLUMNS,
+    )
+    rows = replayed.select(F.col("source_row").alias("src_order"), "outcome", "violations_left", "flight_key")
+    return lookup(rows, materialize(details), ["flight_key"], "src_order").drop("flight_key")

@@ -13,15 +13,16 @@ _TIERS_PER_DOUBLING = 64
 def sample_per_label(labelled: DataFrame, label: str, budget_bytes: int, scratch: Scratch) -> DataFrame:
     """Distinct whole `(label, text)` rows, about `budget_bytes` of text for each non-null label.
 
-    A label with less text keeps all of it, but no text is drawn that would alone take over a quarter of
-    the budget. The last tier taken may overshoot it by about 1% or by one text. The choice depends on
-    the texts alone, not on their ids or partitioning.
+    A label with less text keeps all of it. Texts that alone exceed the budget are drawn last, so that none
+    crowds out all others. The last tier taken may overshoot the budget by about 1% or by one text. The
+    choice depends on the texts alone, not on their ids or partitioning.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    doublings = F.log2(draw + 1.0) + F.when(F.octet_length("text") > budget_bytes, 64).otherwise(0)
     texts = (
         labelled.select(F.col(label).alias("label"), whole_text().alias("text"))
-        .where(F.col("label").isNotNull() & (F.octet_length("text") <= budget_bytes // 4))
-        .withColumn("tier", F.floor(F.log2(draw + 1.0) * _TIERS_PER_DOUBLING))
+        .where(F.col("label").isNotNull())
+        .withColumn("tier", F.floor(doublings * _TIERS_PER_DOUBLING))
     )
     distinct = texts.select("label", "tier", draw, F.octet_length("text").alias("bytes")).distinct()
     tiers = distinct.groupBy("label", "tier").agg(F.sum("bytes").alias("bytes"))

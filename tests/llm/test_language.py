@@ -93,9 +93,10 @@ def test_empty_table(spark, model):
 
 def test_sample_is_bounded_whole_and_not_crowded_out_by_copies(spark):
     rows = [(n, f"{max(n, 1000):0100}", "large") for n in range(3000)] + [(1, "few", "small"), (2, "x", None)]
-    rows.append((3, "y" * 20_000, "small"))
+    rows += [(3, "y" * 20_000, "small"), (4, "z" * 60_000, "long")]
+    rows += [(5, f"{n}" * 60_000, "large") for n in range(20)]
     with Scratch(spark) as scratch:
         sample = rows_of(sample_per_label(documents(spark, rows), "lang", 50_000, scratch))
-    assert 500 <= len(sample) - 1 <= 520
-    assert [text for label, text in sample if label == "small"] == ["few"]
+    assert 500 <= len(sample) - 3 <= 520
+    assert [len(text) for label, text in sample if label != "large"] == [60_000, 3, 20_000]
     assert set(sample) <= {(lang, text) for _, text, lang in rows if lang}

@@ -19,8 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skyledger.llm.batches import limit_arrow_batches
+from skyledger.operators.evaluation import evaluate_once
 from skyledger.storage.scratch import Saved, Scratch
 
 _QUERIES_AT_ONCE = 128
@@ -30,13 +32,14 @@ _COMPONENTS_AT_ONCE = 2**18
 _DENSE_SHARE = 0.05
 # Bounds are floating-point numbers; this share of the norms' product covers their rounding.
 _SLACK = 1e-9
+_LIMITS = np.iinfo(np.int64)
 _MATCH_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def quantize(embedding: Column, scale: float) -> Column:
-    """Each component x as floor(scale * x), which is null if x is null, not finite or too large."""
+    """Each component x as floor(scale * x), in a double so that any size fits; null unless x is finite."""
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).when(F.abs(x) < math.inf, x))
 
 
 def top_inner_products(
@@ -53,8 +56,9 @@ def top_inner_products(
     with zeros. A repeated candidate takes a rank each time, a repeated query is searched once, and
     different queries with one id share its ranks.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared norm exceeds
-    64 bits, when its scores might. A task holds two blocks of about `block_components` numbers.
+    A row takes no part if its id, its vector or a component is null, and an empty table gives no rows.
+    Components may be whole doubles of any size; only a score that is among the best and does not fit 64
+    bits is an error. A task holds two blocks of about `block_components` numbers.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -92,7 +96,9 @@ def top_inner_products(
     )
     matches = by_tile.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.when(F.col("score").isin(_LIMITS.min, _LIMITS.max), F.raise_error("A score exceeds 64 bits"))
+    return best.withColumn("score", overflow.otherwise(F.col("score")))
 
 
 class VectorBlock:
@@ -102,9 +108,9 @@ class VectorBlock:
         values = pc.list_flatten(rows["vector"]).to_numpy()
         lengths = pc.list_value_length(rows["vector"]).to_numpy()
         self.ids = rows["vec_id"].to_numpy()
-        self.vectors = np.zeros(
-            (len(rows), width), np.min_scalar_type(-int(np.abs(values).max(initial=0)) - 1)
-        )
+        lowest = min(int(values.min(initial=0)), -int(values.max(initial=0)) - 1)
+        narrowest = np.min_scalar_type(lowest) if lowest >= _LIMITS.min else np.float64
+        self.vectors = np.zeros((len(rows), width), narrowest)
         self.vectors[np.arange(width) < lengths[:, None]] = values
         self.norms = np.linalg.norm(self.vectors, axis=1)
         self.statistics = [self._statistics(length) for length in sorted(segment_lengths, reverse=True)]
@@ -121,16 +127,16 @@ def search_block(queries: VectorBlock, candidates: VectorBlock, k: int) -> pa.Ta
     found = [_MATCH_SCHEMA.empty_table()]
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         asking = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries.ids)))
-        to_match = np.full(len(asking), np.iinfo(np.int64).min)
+        to_match = np.full(len(asking), _LIMITS.min)
         best = np.empty((3, 0), np.int64)
         start = 0
         while start < len(candidates.ids):
             end = min(start + min(max(start, 2 * k), _CANDIDATES_AT_ONCE), len(candidates.ids))
             query, candidate = survivors(queries, asking, candidates, np.arange(start, end), to_match)
-            scores = _paired_products(queries.vectors, query, candidates.vectors, candidate, np.int64)
+            scores = _scores(queries, query, candidates, candidate)
             better = (scores >= to_match[query - first]) & (queries.ids[query] != candidates.ids[candidate])
             best = np.hstack([best, [query[better], candidates.ids[candidate[better]], scores[better]]])
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
             to_match[best[0, place == k - 1] - first] = best[2, place == k - 1]
             best, start = best[:, place < k], end
@@ -147,10 +153,10 @@ def survivors(
     alive = np.ones((len(asking), len(strip)), bool)
     while levels and np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
         left, right = levels.pop(0)
-        alive &= left[asking] @ right[strip].T >= floor[:, None]
+        alive &= ~(left[asking] @ right[strip].T < floor[:, None])
     row, column = np.nonzero(alive)
     for left, right in levels:
-        reaches = _paired_products(left, asking[row], right, strip[column], np.float64) >= floor[row]
+        reaches = ~(_paired_products(left, asking[row], right, strip[column], np.float64) < floor[row])
         row, column = row[reaches], column[reaches]
     return asking[row], strip[column]
 
@@ -162,12 +168,24 @@ def _paired_products(
     for start in range(0, len(rows), step):
         part = slice(start, start + step)
         products[part] = np.einsum(
-            "ij,ij->i", left.take(rows[part], 0), right.take(others[part], 0), dtype=dtype
+            "ij,ij->i", left.take(rows[part], 0), right.take(others[part], 0), dtype=dtype, casting="unsafe"
         )
     return products
 
 
+def _scores(queries: VectorBlock, rows: np.ndarray, candidates: VectorBlock, others: np.ndarray) -> np.ndarray:
+    """Exact inner products. Where 64 bits might not do they are Python's, and are then held at `_LIMITS`."""
+    scores, is_safe = np.empty(len(rows), np.int64), queries.norms[rows] * candidates.norms[others] < 2.0**62
+    scores[is_safe] = _paired_products(queries.vectors, rows[is_safe], candidates.vectors, others[is_safe], np.int64)
+    for pair in np.flatnonzero(~is_safe):
+        score = sum(int(a) * int(b) for a, b in zip(queries.vectors[rows[pair]], candidates.vectors[others[pair]]))
+        scores[pair] = min(max(score, _LIMITS.min), _LIMITS.max)
+    return scores
+
+
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**63 * (1 - _SLACK)))
+    is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>") if is_integral else quantize(F.col("vector"), 1)
+    typed = evaluate_once(rows.select("vec_id", "vector"), whole=vector)
+    complete = typed.where(F.forall("whole", F.isnotnull)).select(F.col("vec_id").cast("long"), "whole")
+    return complete.toDF("vec_id", "vector").dropna()

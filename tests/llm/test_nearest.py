@@ -42,7 +42,7 @@ def test_search_over_many_blocks_is_exact(spark, width, largest):
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [0, 0, 0]), (3, [-1]), (4, []), (5, [3, 2, 1]), (-6, [3, 2, 1])]
-    unusable = [(None, [9, 9, 9]), (7, None), (8, [9, None, 9]), (9, [2**40, 0, 0])]
+    unusable = [(None, [9, 9, 9]), (7, None), (8, [9, None, 9])]
     offered = usable + usable[:1]
     found = _search(spark, offered + unusable, offered + unusable, 20)
     assert rows_of(found) == plain_search(usable, offered, 20)
@@ -53,10 +53,19 @@ def test_empty_tables(spark, asked, offered):
     assert rows_of(_search(spark, asked, offered, 3)) == []
 
 
+def test_huge_vectors_take_part_unless_a_best_score_overflows(spark):
+    offered = list(enumerate([[64, 0, 0], [2**40, 0, 0], [33, 0, 0], [0, 2**100, 0], [-(2**40), 0, 7]]))
+    vectors = spark.createDataFrame([(n, list(map(float, v))) for n, v in offered], "vec_id long, vector array<double>")
+    assert rows_of(top_inner_products(vectors, vectors, 3)) == plain_search(offered, offered, 3)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_inner_products(vectors, vectors, 4).collect()
+
+
 def test_quantizing(spark):
-    values = [[-0.01, 0.999, math.nan, math.inf, -3e38, None]]
+    values = [[-0.01, 0.999, math.nan, math.inf, None, -(2.0**100)]]
     rows = spark.createDataFrame([values, [None]], "embedding array<float>")
-    assert rows_of(rows.select(quantize(F.col("embedding"), 64))) == [(None,), ([-1, 63, *[None] * 4],)]
+    expected = [-1, 63, None, None, None, -(2**106)]
+    assert rows_of(rows.select(quantize(F.col("embedding"), 64))) == [(None,), (expected,)]
 
 
 def test_each_finer_resolution_prunes_more_and_never_a_match():

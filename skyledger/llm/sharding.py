@@ -3,10 +3,10 @@
 Keys are sampled with a probability that follows their record's size, and the sample's weighted
 quantiles cut the key space into many small ranges. The ranges are then measured exactly. Any that is
 overfull is sampled again and subdivided, until none is. Consecutive ranges make up a shard, so a
-shard misses its share by less than one range, and no task numbers more than one range's records.
+shard misses its share by less than one range or group, and no task numbers more than one range's records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -48,9 +48,9 @@ def assign_shards(
     """Add a `shard` from 0 and a gapless `slot` from 0 to every record, replacing columns of those names.
 
     Records are ordered by the hashes of `group` and then of `record_id`; null is a value like any other.
-    A group therefore lies together and in one shard, unless it would overfill a range: then it is
-    divided by id, and rows that repeat an id by position. A size that is null or below 1 counts as 1.
-    With few or very large records some shards may stay empty. Reruns give the same assignment.
+    A group therefore lies together and in one shard. Only one that outweighs a whole shard fills several in
+    a row, divided by id, and rows that repeat an id by position. A size that is null or below 1 counts as 1.
+    With no, few or very large records some shards stay empty. Reruns give the same assignment.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -125,16 +125,25 @@ def _subdivide(
 
 
 def _deal_ranges(ranges: list[Row], count: int, total: int, shards: int) -> tuple[list[int], list[int]]:
-    """For each range, the shard in which its middle lies, and the slot of its first record there."""
+    """For each range, the shard in which the middle of its lot lies, and the slot of its first record."""
     shard_of_range, first_slot, filled, before = [0] * count, [0] * count, [0] * shards, 0
-    for found in sorted(ranges):
-        shard = (2 * before + found.size) * shards // (2 * total)
-        shard_of_range[found.range], first_slot[found.range] = shard, filled[shard]
-        filled[shard] += found.rows
-        before += found.size
+    for lot in _lots(ranges, total / shards):
+        size = sum(found.size for found in lot)
+        shard = (2 * before + size) * shards // (2 * total)
+        for found in lot:
+            shard_of_range[found.range], first_slot[found.range] = shard, filled[shard]
+            filled[shard] += found.rows
+        before += size
     return shard_of_range, first_slot
 
 
+def _lots(ranges: list[Row], share: float) -> Iterator[list[Row]]:
+    """The ranges of a subdivided group as one lot, unless they outweigh a shard, and all others alone."""
+    for _, of_group in groupby(sorted(ranges), key=lambda found: found.low[:_DIGITS]):
+        lot = list(of_group)
+        yield from [lot] if sum(found.size for found in lot) <= share else ([found] for found in lot)
+
+
 def _range_of(key: Column, splitters: Sequence[str]) -> Column:
     """How many of the sorted splitters are at most the key, by binary search."""
     if not splitters:

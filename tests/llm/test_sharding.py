@@ -40,6 +40,17 @@ def test_shards_are_balanced_despite_hot_groups_and_keep_small_ones_together(spa
     assert not re.search("Python|Pandas|InArrow|SinglePartition", plan_of(assigned))
 
 
+def test_groups_that_fill_many_ranges_are_dealt_whole_as_by_a_plain_walk(spark):
+    rows = list(enumerate(f"text {n}" for n in range(70) for _ in range(20 + n % 9)))
+    docs, place = documents(spark, rows), F.xxhash64("text", F.lit(0)).alias("place")
+    groups = docs.groupBy("text", place).agg(F.sum(text_size()).alias("size")).collect()
+    total, before, expected = sum(group.size for group in groups), 0, set()
+    for group in sorted(groups, key=lambda group: group.place % 2**64):
+        expected.add((group.text, int((before + group.size / 2) * 4 / total)))
+        before += group.size
+    assert {(text, shard) for _, text, shard, _ in _checked(_assign(docs, 4), rows)} == expected
+
+
 def test_a_poor_sample_is_mended_by_subdividing(spark):
     rows = [(n, f"{n:09}") for n in range(1200)]
     assigned = _assign(documents(spark, rows), 3, ranges_per_shard=40, samples_per_range=1)

@@ -10,6 +10,7 @@ patterns, and are marked wherever they occur.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ _CANDIDATE = (
     r"(?:(?:[.%+/-]|(?<=[0-9])[ ()-]{1,2}(?=[0-9])| ?[\[(](?:at|dot)[\])] ?)[\p{L}0-9_@]++)*+"
 )
 _ANY_CLUE = r"[0-9@\[(]"
-_SHORTEST_CANDIDATE = 6
-_CONTEXT_CHARS = 80
+_FIRST_TWO_WORDS = r"\p{L}++\P{L}*+\p{L}*+"
 # Uses that every pattern is assumed to have had in vain, so that a rare one must earn its score.
 _ASSUMED_MISSES = 2
+_TRUST_PLACES = 2
 # The filter has at most two to this power rows of 64 bits.
 _FILTER_ADDRESS_BITS = 20
 
@@ -44,12 +45,14 @@ _FILTER_ADDRESS_BITS = 20
 class Bootstrap:
     """A pattern is reliable with this confidence and this many different trusted identifiers.
 
-    Scoring ends when a turn trusts nothing new, or after `max_turns`, which limits semantic drift.
+    A token of fewer than `shortest_identifier` characters, such as a year or a price, is not taken for an
+    identifier. Scoring goes on until no score changes, unless `max_turns` is set to limit semantic drift.
     """
 
     min_confidence: float = 0.5
     min_support: int = 3
-    max_turns: int = 5
+    shortest_identifier: int = 6
+    max_turns: int | None = None
 
 
 @dataclass(frozen=True)
@@ -108,11 +111,12 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> P
 
     Seeds are the leftmost matches of each kind that pass its check; one that fails is not retried in
     part. Discovered spans never overlap them. Null and empty texts have no spans. A text's spans do
-    not depend on its id, which may be null or repeated, and no other column is read.
+    not depend on its id, which may be null or repeated, and no other column is read. An empty table gives
+    no patterns. A task holds one whole text with its words, however long it is.
     """
     results = Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as scratch:
-        mentions = scratch.save(_mentions(docs)).rows
+        mentions = scratch.save(_mentions(docs, bootstrap.shortest_identifier)).rows
         seeds = mentions.where(_is_seed()).select("instance", F.lit(1.0).alias("trust")).distinct()
         graph = _pattern_graph(docs, mentions, bootstrap.min_support, scratch)
         patterns, trusted = _score_graph(graph, scratch.save(seeds), bootstrap, scratch)
@@ -130,26 +134,27 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> P
         return PersonalData(results.save(readable).rows, results.save(found))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, shortest_identifier: int) -> DataFrame:
     """Every seed, and every candidate beside them, with its place and the words around it."""
     text, value = F.col("text"), F.col("value")
+    detectors = _SEED_DETECTORS | {DISCOVERED: (_CANDIDATE, lambda v: F.length(v) >= shortest_identifier)}
     searches = [
         F.struct(
             F.lit(kind).alias("kind"),
             F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"),
             F.split(text, pattern).alias("before"),
         )
-        for kind, (pattern, _) in _DETECTORS.items()
+        for kind, (pattern, _) in detectors.items()
     ]
     valid = F.coalesce(
-        *(F.when(F.col("kind") == kind, check(value)) for kind, (_, check) in _DETECTORS.items())
+        *(F.when(F.col("kind") == kind, check(value)) for kind, (_, check) in detectors.items())
     )
-    preceding = _words(F.right("before", F.lit(_CONTEXT_CHARS)))
+    preceding = _words(F.reverse(F.regexp_extract(F.reverse("before"), _FIRST_TWO_WORDS, 0)))
     context = F.struct(
         F.lower(value).alias("instance"),
         F.try_element_at(preceding, F.lit(-2)).alias("far"),
         F.try_element_at(preceding, F.lit(-1)).alias("near"),
-        F.get(_words(F.left("after", F.lit(_CONTEXT_CHARS))), 0).alias("next"),
+        F.get(_words(F.regexp_extract("after", _FIRST_TWO_WORDS, 0)), 0).alias("next"),
     )
     matches = (
         docs.where(text.rlike(_ANY_CLUE))
@@ -250,20 +255,21 @@ def _corpus_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 def _score_graph(
     edges: DataFrame, seeds: Saved, bootstrap: Bootstrap, scratch: Scratch
 ) -> tuple[Saved, Saved]:
-    """The reliable patterns and the trusted instances. Scores only rise from turn to turn."""
+    """The reliable patterns and the trusted instances. Scores only rise, in whole steps, so they settle."""
     confidence = F.round(F.sum(F.col("trust") * F.col("share")), 9).alias("confidence")
     reliable = (F.col("confidence") >= bootstrap.min_confidence) & (F.col("support") >= bootstrap.min_support)
-    any_is_right = (1 - F.product(1 - F.col("confidence"))).alias("trust")
-    trusted = seeds
-    for _ in range(max(bootstrap.max_turns, 1)):
+    any_is_right = F.round(1 - F.product(1 - F.col("confidence")), _TRUST_PLACES).alias("trust")
+    all_trust = F.zeroifnull(F.sum(F.col("trust").cast(f"decimal(18,{_TRUST_PLACES})")))
+    trusted, trust_before = seeds, seeds.count
+    for turn in count(1):
         by_pattern = attach(edges, trusted, "instance", "pattern").groupBy("pattern", "wording")
         patterns = scratch.save(by_pattern.agg(confidence, F.count("*").alias("support")).where(reliable))
         extracted = attach(edges.drop("wording"), patterns, "pattern", "instance")
         scores = extracted.groupBy("instance").agg(any_is_right).unionByName(seeds.rows)
-        before, trusted = trusted, scratch.save(scores.groupBy("instance").agg(F.max("trust").alias("trust")))
-        if trusted.count == before.count:
-            break
-    return patterns, trusted
+        trusted = scratch.save(scores.groupBy("instance").agg(F.max("trust").alias("trust")), trust=all_trust)
+        if trusted.metrics["trust"] == trust_before or turn == bootstrap.max_turns:
+            return patterns, trusted
+        trust_before = trusted.metrics["trust"]
 
 
 def _pattern_parts(far: Column, near: Column, following: Column) -> list[list[Column]]:
@@ -295,10 +301,9 @@ def _is_card(value: Column) -> Column:
     )
 
 
-_DETECTORS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+_SEED_DETECTORS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "email": (_EMAIL, lambda value: F.lit(True)),
     "ip": (_IP, _is_address),
     "card": (_CARD, _is_card),
     "phone": (_PHONE, lambda value: F.length(_digits(value)).between(8, 15)),
-    DISCOVERED: (_CANDIDATE, lambda value: F.length(value) >= _SHORTEST_CANDIDATE),
 }

@@ -78,6 +78,16 @@ def test_patterns_discover_identifiers_which_induce_further_patterns(spark, with
     assert {"me at _", "badge _"} <= patterns and "the _" not in patterns
 
 
+def test_a_chain_of_eight_far_contexts_is_followed_to_its_end(spark):
+    def values(step):
+        return [f"u{n}@mail.example" if step == 0 else f"K{step}{n:02}" for n in range(40)]
+
+    cues = "alfa bravo charlie delta echo foxtrot golf hotel".split()
+    texts = [f"{cue} {'* ' * 60}{v}" for step, cue in enumerate(cues) for v in values(step) * 9 + values(step + 1)]
+    found = dict(_found(documents(spark, enumerate([*texts, "K839", "K900"])), shortest_identifier=4, min_confidence=0.3))
+    assert [found[len(texts)], found[len(texts) + 1]] == [[("identifier", 0, 4)], []]
+
+
 def test_one_turn_reaches_only_the_contexts_of_the_seeds(spark):
     texts = _chain_of_contexts()
     found = dict(_found(documents(spark, enumerate(texts)), max_turns=1))

@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +44,13 @@ class Layout:
 
     shard_words: int = 2**23
     blocks_per_shard: int = 64
+    min_shards: int = 1
     max_shards: int = 2**16
     seed: int = 0
 
     def sizes(self, mix_words: int, corpus_words: int) -> tuple[int, float]:
         """The number of shards, and the words in an average block."""
-        shards = min(max(math.ceil(mix_words / self.shard_words), 1), self.max_shards)
+        shards = min(max(math.ceil(mix_words / self.shard_words), self.min_shards), self.max_shards)
         return shards, max(max(mix_words / shards, corpus_words / self.max_shards) / self.blocks_per_shard, 1)
 
 
@@ -65,11 +67,28 @@ class Mix:
     _seed: int
 
     def accounts(self) -> DataFrame:
-        """For every input row its `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`."""
-        times = F.size(F.filter(F.coalesce("draws", F.array()), lambda draw: _takes(draw.cut, F.col("copy"))))
-        taken = (F.col("size") * times).alias("taken")
-        return _repeated(self._with_draws(self._rows), F.col("repeats"), "copy").select(
-            "key.doc_id", "size", "source_size", "target", taken, F.col("source.name").alias("source")
+        """For every input row its `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`.
+
+        `places` lists where the row stands among the `documents`, as `shard:position` with commas between,
+        and the words taken are counted from those places.
+        """
+        rows = _repeated(self._with_draws(self._rows), F.col("repeats"), "copy")
+        own = [*_ROW, "copy", "size", "source_size", "target"]
+        drawn = rows.select(*own, F.inline_outer(F.filter("draws", lambda d: _takes(d.cut, F.col("copy")))))
+        # Rows that are not taken share no shard, and are kept apart by their keys.
+        in_shard = Window.partitionBy("shard", F.when(F.isnull("shard"), F.col("key")))
+        position = F.row_number().over(in_shard.orderBy(_order_in_shard(), "copy")) - 1
+        place = F.when(F.isnotnull("shard"), F.struct("shard", position.alias("position")))
+        placed = drawn.withColumn("place", place).groupBy(*own).agg(F.collect_list("place").alias("places"))
+        listed = F.transform(F.sort_array("places"), lambda at: F.concat_ws(":", at.shard, at.position))
+        return placed.select(
+            "key.doc_id",
+            "size",
+            "source_size",
+            "target",
+            (F.col("size") * F.size("places")).alias("taken"),
+            F.col("source.name").alias("source"),
+            F.array_join(listed, ",").alias("places"),
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
@@ -80,11 +99,11 @@ class Mix:
         """
         rows = self._with_draws(boxed(docs, source=as_group("source"), key=document_key()))
         drawn, cut = rows.select("row", *_ROW, F.inline("draws")), F.col("cut")
-        taken = drawn.where(cut.isNull() | (_position() < cut.position)).withColumn("copy", F.lit(0))
+        taken = drawn.where(cut.isNull() | (_position() < cut.position))
         if self._blocks.metrics["cuts_amid_repeats"]:
             amid = one_per_key(drawn.where(_position() == cut.position), _ROW)
             taken = taken.unionByName(_repeated(amid, cut.copies, "copy"))
-        dealt = taken.select("row", "shard", F.xxhash64("key", "draw", "copy").alias("order"))
+        dealt = taken.select("row", "shard", _order_in_shard().alias("order"))
         return dealt.repartitionById(self.shards, "shard").sortWithinPartitions("order").select("row.*")
 
     def _with_draws(self, rows: DataFrame) -> DataFrame:
@@ -92,6 +111,19 @@ class Mix:
         return in_blocks.join(broadcast_if_small(self._blocks), "block", "left")
 
 
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Add the `shard` and `position` of each row of a mix that was written to Parquet and read back.
+
+    They are the number of its file and its row there. Rows that do not come from such files have nulls.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        file = F.lit(None).cast("struct<file_name: string, row_index: bigint>")
+    shard = F.regexp_extract(file.file_name, r"^part-(\d+)", 1).try_cast("int")
+    return mixed.withColumns({"shard": shard, "position": file.row_index})
+
+
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Weighing:
     """Give the named sources their weights, and every other source the weight `others`."""
     choices = [F.when(F.col("source.name").eqNullSafe(name), float(w)) for name, w in weights.items()]
@@ -120,7 +152,8 @@ def plan_mix(
     A source without words or without a positive weight gives nothing.
 
     A null text has size 0, and rows without a source form one source. Every row counts, whether or not
-    its id is null or repeated. The plan depends only on ids, texts, sources and the seed.
+    its id is null or repeated. The plan depends only on ids, texts, sources and the seed. Texts are only
+    counted, whatever their length, and an empty table gives an empty mix.
     """
     results = Scratch(docs.sparkSession)
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
@@ -243,6 +276,10 @@ def _position() -> Column:
     return F.struct(F.xxhash64("key").alias("order"), "key")
 
 
+def _order_in_shard() -> Column:
+    return F.xxhash64(*_ROW, "draw")
+
+
 def _words() -> Column:
     return F.col("size") * F.col("repeats")
 

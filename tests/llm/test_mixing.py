@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm.mixing import Layout, plan_mix, split_quotas, weights_by_name, weights_in_turn
+from skyledger.llm.mixing import Layout, plan_mix, split_quotas, weights_by_name, weights_in_turn, with_places
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import in_order, plan_of, rows_of
 
@@ -67,6 +67,14 @@ def test_shards_hold_the_accounted_documents_shuffled(spark, mix, rows):
     assert not re.search("Python|Pandas|InArrow", plan_of(mixed))
 
 
+def test_the_accounted_places_are_those_in_the_written_shards(spark, mix, rows, tmp_path):
+    mix.documents(documents(spark, rows)).write.parquet(str(tmp_path / "mix"))
+    written = rows_of(with_places(spark.read.parquet(str(tmp_path / "mix"))), "doc_id", "shard", "position")
+    accounts = mix.accounts().where("taken > 0").collect()
+    assert written == sorted((row.doc_id, *map(int, at.split(":"))) for row in accounts for at in row.places.split(","))
+    assert {(shard, rows[doc_id][3]) for doc_id, shard, _ in written} <= set(rows_of(mix.quotas, "shard", "source"))
+
+
 def test_reruns_agree_however_the_rows_are_partitioned_and_joined(spark, mix, rows, without_broadcasts):
     docs = documents(spark, rows[::-1]).coalesce(1)
     assert _plan(docs).documents(docs).collect() == mix.documents(docs).collect()
@@ -111,5 +119,5 @@ def test_a_source_of_mostly_empty_texts_is_spread_over_blocks_and_shards(spark):
 def test_tables_without_words(spark, rows):
     docs = documents(spark, rows)
     mix = _plan(docs)
-    assert rows_of(mix.accounts()) == [(1, 0, 0, 0.0, 0, None)] * len(rows)
+    assert rows_of(mix.accounts()) == [(1, 0, 0, 0.0, 0, None, "")] * len(rows)
     assert rows_of(mix.documents(docs)) == []

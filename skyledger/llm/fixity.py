@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import broadcast_if_small
+from skyledger.llm.warc import RECORD_COLUMNS
 from skyledger.operators.frames import union_all
 from skyledger.storage.scratch import Saved, Scratch
 
 _DEPTH = 4
 _SHELF_DIGITS = 3
+# What it means if two records that differ agree in a field, which is tried in this order.
+_FINDING_IF_EQUAL = {"content": "repacked", "digest": "moved", "record_id": "altered", "offset": "altered"}
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class MerkleTrees:
     levels: list[DataFrame]
 
     def roots(self) -> DataFrame:
-        """The root `hash` of each `replica` that has a record."""
+        """The root `hash` of each `replica` that has a file."""
         return self.levels[0].select("replica", "hash")
 
     def save(self, path: str) -> None:
@@ -68,13 +71,11 @@ def build_trees(records: DataFrame, range_bytes: int = 2**16, ranges_per_branch:
     path = F.array(
         F.left(F.md5(file), F.lit(_SHELF_DIGITS)), file, _in_order(branch_number), _in_order(range_number)
     )
-    details = "replica", "file", "offset", "length", "record_id", "url", "digest", "intact"
-    placed = records.select(*details, path.alias("node"))
+    placed = records.select("replica", "file", *RECORD_COLUMNS, path.alias("node"))
 
     scratch, levels = Scratch(records.sparkSession), []
-    children = placed.select(
-        "replica", "node", F.concat_ws(":", _in_order(F.col("offset")), "length", "digest").alias("entry")
-    )
+    leaf = F.concat_ws(":", _in_order(F.col("offset")), "length", "digest", "stored_digest")
+    children = placed.select("replica", "node", leaf.alias("entry"))
     for _ in range(_DEPTH + 1):
         entries = F.array_join(F.sort_array(F.collect_set("entry")), "\n")
         level = scratch.save(children.groupBy("replica", "node").agg(F.sha2(entries, 256).alias("hash"))).rows
@@ -87,9 +88,10 @@ def build_trees(records: DataFrame, range_bytes: int = 2**16, ranges_per_branch:
 def audit(trees: MerkleTrees, primary: str, replicas: Sequence[str]) -> Audit:
     """Locate every record in which one of the `replicas` differs from the `primary`.
 
-    A `finding` is `moved` (the same bytes elsewhere in the file), `altered` (other bytes under the same
-    record id, or else at the same offset), `missing` or `unexpected`. `damaged` names the side whose
-    record fails its own length or digest: `primary`, `replica`, `both`, or null if neither is known to.
+    A `finding` is `repacked` (a sound gzip member with other stored bytes), `moved` (the same record
+    elsewhere in the file), `altered` (other bytes under the same record id, or else at the same offset),
+    `missing` or `unexpected`. `damaged` names the side that cannot be decoded there, or whose record fails
+    its own length or digest: `primary`, `replica`, `both`, or null if neither is known to.
     All `records` of a file that moved by the same distance are one finding, which shows the first.
     A replica without records misses them all, and equal or empty replicas give no findings.
     """
@@ -113,7 +115,7 @@ def audit(trees: MerkleTrees, primary: str, replicas: Sequence[str]) -> Audit:
 def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch: Scratch) -> DataFrame:
     is_primary = F.col("replica") == primary
     compared_for = F.explode(F.when(is_primary, F.lit(list(replicas))).otherwise(F.array("replica")))
-    record = F.struct("offset", "length", "record_id", "url", "digest", "intact")
+    record = F.struct(*RECORD_COLUMNS, F.struct("offset", "digest").alias("content"))
     sides = records.where(F.col("replica").isin(primary, *replicas)).select(
         compared_for.alias("replica"), "file", record.alias("record"), is_primary.alias("expected")
     )
@@ -121,7 +123,7 @@ def _findings(records: DataFrame, primary: str, replicas: Sequence[str], scratch
         F.max("expected").alias("expected"), (F.max("expected") == F.min("expected")).alias("alone")
     )
     unmatched, pairs = one_sided.where("alone").drop("alone"), []
-    for finding, field in (("moved", "digest"), ("altered", "record_id"), ("altered", "offset")):
+    for field, finding in _FINDING_IF_EQUAL.items():
         unmatched = scratch.save(unmatched).rows
         paired = _pair_by(unmatched, field)
         reported = _by_distance(paired) if finding == "moved" else paired.drop("shared")

@@ -1,10 +1,13 @@
 """The corpus operators as ready-made jobs over the tables of one folder, with production settings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import (
     byte_pairs,
+    fixity,
     host_quality,
     language,
     manifest,
@@ -15,6 +18,7 @@ from skyledger.llm import (
     sharding,
     simhash,
     toxicity,
+    warc,
     whitening,
 )
 from skyledger.llm.documents import fold
@@ -46,14 +50,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """The languages of two thirds of the documents; the rest is held out to measure accuracy."""
-    return language.train_languages(docs.where(~_held_out_from_languages()))
-
-
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """One and a half times the corpus by `SOURCE_WEIGHTS`, with no document more than twice."""
-    return mixing.plan_mix(docs, mixing.weights_in_turn(SOURCE_WEIGHTS), total_share=1.5, max_passes=2)
+    weigh, layout = mixing.weights_in_turn(SOURCE_WEIGHTS), mixing.Layout(min_shards=SHARDS)
+    return mixing.plan_mix(docs, weigh, total_share=1.5, max_passes=2, layout=layout)
 
 
 def token_digests() -> list[Column]:
@@ -90,6 +90,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def replica_findings(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Every place at which one of the named folders of WARC files differs from the first."""
+    primary, *replicas = folders
+    return fixity.audit(fixity.build_trees(warc.index_records(spark, folders)), primary, replicas).findings
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its measures, the rules it fails, and whether its source's record lets it stay."""
     return host_quality.judge_by_host(read_table(spark, data_dir, "documents")).documents
@@ -97,11 +103,9 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the language that codes it best, and whether it was held out from training."""
-    docs = read_table(spark, data_dir, "documents")
-    predicted = language.identify_languages(docs, language_model(docs))
-    return predicted.select(
-        "doc_id", _held_out_from_languages().alias("held_out"), "lang_pred", "score", "bits_per_byte"
-    )
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(3).eqNullSafe(1)
+    predicted = language.identify_languages(docs, language.train_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its words, its source's size and target, and the words that the mix takes of it."""
+    """Per document: its words, its source's size and target, and its words and places in the mix."""
     return production_mix(read_table(spark, data_dir, "documents")).accounts()
 
 
@@ -182,7 +186,3 @@ def manifest_verdicts(published: DataFrame, current: DataFrame) -> DataFrame:
     proof = F.sha2(F.array_join(manifest.siblings(F.col("proof")), ""), 256).alias("proof_sha256")
     copied = F.zeroifnull(F.array_size("copied")).alias("copied_nodes")
     return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified", copied)
-
-
-def _held_out_from_languages() -> Column:
-    return fold(3).eqNullSafe(1)

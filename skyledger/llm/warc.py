@@ -1,20 +1,33 @@
-"""Making and reading the records of WARC archives (ISO 28500), in built-in expressions only."""
+"""Making and indexing the records of WARC archives (ISO 28500)."""
 
-from collections.abc import Mapping
+import hashlib
+import io
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.operators.frames import union_all
+from skyledger.llm.batches import in_blocks
+from skyledger.llm.warc_files import BLANK_LINE, OPENING, gzip_pieces, plain_pieces
 from skyledger.operators.ordered import with_preceding
 from skyledger.storage.files import Folder
 from skyledger.storage.scratch import Scratch, materialize
 
-RECORD_END = "\r\n\r\n"
+RECORD_END = BLANK_LINE.decode()
+RECORD_COLUMNS = ("offset", "length", "record_id", "url", "digest", "stored_digest", "intact")
 
-_HEADER_END = "\r\n\r\n"
-_RECORD_START = "WARC/1."
-_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_SPLITS = pa.schema(
+    dict.fromkeys(("replica", "folder", "file"), "string") | dict.fromkeys(("start", "end"), "int64")
+)
+_PIECES = pa.schema(
+    dict.fromkeys(("replica", "file", "record_id", "url", "digest", "stored_digest"), "string")
+    | dict.fromkeys(("member", "offset", "length", "declared"), "int64")
+    | {"intact": "bool"}
+)
+_PIECES_AT_ONCE = 4096
 
 
 def response_record(record_id: Column, url: Column, html: Column, date: Column) -> Column:
@@ -36,7 +49,7 @@ def response_record(record_id: Column, url: Column, html: Column, date: Column)
         "Content-Length": F.octet_length(block),
     }
     lines = [F.concat_ws("", F.lit(f"{name}: "), value) for name, value in fields.items()]
-    return F.concat(F.concat_ws("\r\n", F.lit(f"{_RECORD_START}1"), *lines), F.lit(_HEADER_END), block)
+    return F.concat(F.concat_ws("\r\n", F.lit(f"{OPENING.decode()}1"), *lines), F.lit(RECORD_END), block)
 
 
 def write_archives(records: DataFrame, path: str, compressed: bool = True) -> None:
@@ -51,61 +64,52 @@ def write_archives(records: DataFrame, path: str, compressed: bool = True) -> No
 
 
 def index_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    """One row for each record of every file under each named folder, plain or gzipped (`.gz`).
+    """Rows that cover every stored byte of every file under each named folder, hidden and empty ones too.
 
-    The columns are `replica`, `file` (below the folder), `offset` and `length` (uncompressed),
-    `record_id`, `url`, `digest` (a SHA-256 that covers all of its bytes) and `intact`: whether its
-    block has the declared length and digest, or null if the length is right and no digest can be
-    checked. Missing headers are null. Damaged stretches are indexed like records, and a gzip stream
-    counts as far as it can be read. Spark passes over empty files and names that start with `_` or `.`.
+    A record has its `replica`, `file` (below the folder), `offset`, uncompressed `length`, `record_id`,
+    `url`, `digest` (a SHA-256 that covers all of its bytes) and `intact`: whether its block has the
+    declared length and digest, or null if the length is right and no digest can be checked. Missing headers
+    are null. Junk, an undecodable stretch and an empty file are indexed like records.
 
-    Files are streamed, plain ones in splits, and a task holds one record at a time.
+    In a gzipped file (`.gz`), the offset is the stored one of the record's member plus its place in the
+    member, and `stored_digest` covers the member's own bytes; see `gzip_pieces`. Files of any size are
+    streamed, plain ones in splits, from any file system that PyArrow knows. One that cannot be read at all
+    fails the job. Folders without files give no rows.
     """
-    file, offset = ["replica", "file"], F.col("offset")
-    pieces = materialize(union_all(_pieces(spark, name, folder) for name, folder in replicas.items()))
-    summed = with_preceding(pieces, file, ["split", "number"], sums={"before": F.col("length")})
-
-    # Every piece was measured with a record's opening, which the first of a file does not have.
-    end = F.col("before") + F.col("length") - len(_RECORD_START)
-    start = F.greatest(F.col("before") - len(_RECORD_START), F.lit(0))
-    placed = summed.withColumns({"offset": start, "length": end - start}).where(F.col("length") > 0)
-    saved = Scratch(spark).save(placed, cut_short=F.count_if(F.col("declared") > F.col("length")))
+    split_bytes, splits = spark._jconf.filesMaxPartitionBytes(), []
+    for replica, path in replicas.items():
+        folder = Folder(spark, path)
+        uri = folder.uri().replace("s3a://", "s3://")
+        for file, size, _ in folder.files(recursive=True):
+            starts = [0] if _is_gzipped(file) or not size else range(0, size, split_bytes)
+            splits += [(replica, uri, file, *bounds) for bounds in zip(starts, [*starts[1:], size])]
+    listed = pa.Table.from_pylist([dict(zip(_SPLITS.names, split)) for split in splits], _SPLITS)
+    by_size = sum(end - start for *_, start, end in splits) // split_bytes
+    tasks = max(min(by_size, len(splits)), spark.sparkContext.defaultParallelism)
+    pieces = spark.createDataFrame(listed).repartition(tasks).mapInArrow(_indexed, from_arrow_schema(_PIECES))
+    saved = Scratch(spark).save(pieces, cut_short=F.count_if(F.col("declared") > F.col("length")))
     records = _rejoined(saved.rows) if saved.metrics["cut_short"] else saved.rows
-    return records.select(*file, offset, "length", "record_id", "url", "digest", "intact")
-
-
-def _pieces(spark: SparkSession, replica: str, path: str) -> DataFrame:
-    """The stretches between record openings, parsed and hashed, with their order in each file."""
-    folder = Folder(spark, path)
-    depth = folder.file_system.makeQualified(folder.hadoop_path).depth()
-    file = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    reader = spark.read.options(lineSep=_RECORD_START, recursiveFileLookup=True, ignoreCorruptFiles=True)
-    record = F.concat(F.lit(_RECORD_START), "value")
-    split = reader.text(path).select(
-        file.alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("number"),
-        F.substring_index(record, _HEADER_END, 1).alias("header"),
-        record.cast("binary").alias("record"),
-    )
+    return records.select("replica", "file", *RECORD_COLUMNS)
 
-    block_start = F.octet_length("header") + len(_HEADER_END)
-    block_length = _field("Content-Length").try_cast("int")
-    declared = block_start.cast("long") + block_length + len(RECORD_END)
-    block = F.substring("record", block_start + 1, block_length)
-    intact = declared.eqNullSafe(F.length("record")) & _has_digest(block, _field("WARC-Block-Digest"))
-    return split.select(
-        F.lit(replica).alias("replica"),
-        "file",
-        "split",
-        "number",
-        F.length("record").cast("long").alias("length"),
-        declared.alias("declared"),
-        F.btrim(_field("WARC-Record-ID"), F.lit("<>")).alias("record_id"),
-        _field("WARC-Target-URI").alias("url"),
-        F.sha2("record", 256).alias("digest"),
-        intact.alias("intact"),
-    )
+
+def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        place = {"replica": split.pop("replica"), "file": split["file"], "member": 0}
+        for pieces in in_blocks(_pieces(**split), _PIECES_AT_ONCE, lambda _: 1):
+            yield pa.RecordBatch.from_pylist([place | piece for piece in pieces], _PIECES)
+
+
+def _pieces(folder: str, file: str, start: int, end: int) -> Iterator[dict]:
+    if not end:
+        yield {"offset": 0, "length": 0, "digest": hashlib.sha256().hexdigest()}
+        return
+    file_system, root = FileSystem.from_uri(folder)
+    with io.BufferedReader(file_system.open_input_file(f"{root}/{file}"), 8 * 2**20) as stream:
+        yield from gzip_pieces(stream, end) if _is_gzipped(file) else plain_pieces(stream, start, end)
+
+
+def _is_gzipped(file: str) -> bool:
+    return file.lower().endswith(".gz")
 
 
 def _rejoined(pieces: DataFrame) -> DataFrame:
@@ -113,7 +117,9 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
 
     A declared length is believed only if a piece ends there, so a damaged one claims no other records.
     """
-    file, offset = ["replica", "file"], F.col("offset")
+    file, offset = ["replica", "file", "member"], F.col("offset")
+    members, pieces = pieces.where(F.isnull("digest")), pieces.where(F.isnotnull("digest"))
+    of_first = ("record_id", "url", "declared", "stored_digest", "intact")
     ends = pieces.select(*file, (offset + F.col("length")).alias("end"), F.lit(True).alias("believed"))
     declared_end = offset + F.coalesce("declared", "length")
     checked = pieces.withColumn("end", declared_end).join(ends, [*file, "end"], "left")
@@ -125,32 +131,10 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
         F.min(offset).alias("offset"),
         F.sum("length").alias("length"),
         F.sort_array(F.collect_list(F.struct(offset, "digest")))["digest"].alias("digests"),
-        *(F.min_by(name, offset).alias(name) for name in ("record_id", "url", "declared", "intact")),
+        *(F.min_by(name, offset).alias(name) for name in of_first),
     )
     single = F.size("digests") == 1
     digest = F.when(single, F.col("digests")[0]).otherwise(F.sha2(F.array_join("digests", ""), 256))
     intact = F.when(single, F.col("intact")).when(F.col("declared") != F.col("length"), False)
-    return materialize(
-        whole.select(
-            *file, "offset", "length", "record_id", "url", digest.alias("digest"), intact.alias("intact")
-        )
-    )
-
-
-def _field(name: str) -> Column:
-    return F.nullif(F.trim(F.regexp_extract("header", rf"\n(?i){name}:([^\r]*)", 1)), F.lit(""))
-
-
-def _has_digest(block: Column, labelled: Column) -> Column:
-    """Whether the block has that SHA-1 or SHA-256 digest, in hexadecimal or base 32; null for any other."""
-    algorithm = F.replace(F.lower(F.substring_index(labelled, ":", 1)), F.lit("-"))
-    claimed = F.upper(F.btrim(F.substring_index(labelled, ":", -1), F.lit("=")))
-    actual = F.upper(
-        F.when(algorithm == "sha1", F.sha1(block)).when(algorithm == "sha256", F.sha2(block, 256))
-    )
-    forty_bits = F.regexp_extract_all(actual, F.lit(".{1,10}"), 0)
-    digits = F.array_join(
-        F.transform(forty_bits, lambda part: F.lpad(F.conv(F.rpad(part, 10, "0"), 16, 32), 8, "0")), ""
-    )
-    base32 = F.left(F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32), F.lit(52))
-    return claimed == F.when(F.length(claimed).isin(40, 64), actual).otherwise(base32)
+    records = whole.withColumns({"digest": digest, "intact": intact}).select(*members.columns)
+    return materialize(records.union(members))

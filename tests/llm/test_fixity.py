@@ -3,17 +3,21 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from skyledger.llm import warc_files
 from skyledger.llm.fixity import MerkleTrees, audit, build_trees
+from skyledger.llm.queries import replica_findings
 from skyledger.llm.warc import index_records, response_record, write_archives
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import in_order, rows_of, settings
 
 INDEX = """replica string, file string, offset long, length long, record_id string, url string,
-    digest string, intact boolean"""
+    digest string, stored_digest string, intact boolean"""
 
 
 def record(name, block=None):
@@ -23,6 +27,10 @@ def record(name, block=None):
     return f"{header}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _member(data):
+    return gzip.compress(data, mtime=0)
+
+
 def _flipped(data):
     return data[:-10] + bytes([data[-10] ^ 1]) + data[-9:]
 
@@ -33,7 +41,7 @@ def _index(spark, folder, **replicas):
         for name, records in files.items():
             path = folder / replica / name
             path.parent.mkdir(exist_ok=True)
-            path.write_bytes(b"".join(map(gzip.compress, records) if name.endswith(".gz") else records))
+            path.write_bytes(b"".join(map(_member, records) if name.endswith(".gz") else records))
     return index_records(spark, {replica: str(folder / replica) for replica in replicas})
 
 
@@ -42,13 +50,12 @@ def test_index_gives_each_record_its_place_and_digest_across_splits(spark, tmp_p
     records += [record(42, record(43) * 2), _flipped(record(44)), record(45)[:-20]]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         index = _index(spark, tmp_path, a={"plain.warc": records, "in/packed.warc.gz": records})
-    offsets = list(accumulate(map(len, records), initial=0))
     names = [None, *map(str, range(43)), "44", "45"]
-    expected = list(zip(offsets, map(len, records), names, [False, *[True] * 42, None, False, False]))
-    for file in ("plain.warc", "in/packed.warc.gz"):
-        found = rows_of(
-            index.where(F.col("file") == file), "offset", "length", "record_id", "intact", "digest"
-        )
+    for file, stored in {"plain.warc": records, "in/packed.warc.gz": map(_member, records)}.items():
+        offsets = accumulate(map(len, stored), initial=0)
+        expected = list(zip(offsets, map(len, records), names, [False, *[True] * 42, None, False, False]))
+        own = index.where((F.col("file") == file) & F.isnotnull("digest"))
+        found = rows_of(own, "offset", "length", "record_id", "intact", "digest")
         assert [row[:4] for row in found] == expected
         assert [row[4] for row in found[1:43]] == [hashlib.sha256(data).hexdigest() for data in records[1:43]]
 
@@ -57,7 +64,7 @@ def test_written_pages_read_back_intact(spark, tmp_path):
     url = F.when(F.col("doc_id") > 3, "https://a.example/\r\nx")
     page = response_record(F.col("doc_id"), url, F.col("text"), F.lit("2024-01-01T00:00:00Z"))
     write_archives(documents(spark, ODD_ROWS).select(page.alias("record")), str(tmp_path / "out"))
-    index = index_records(spark, {"a": str(tmp_path / "out")})
+    index = index_records(spark, {"a": str(tmp_path / "out")}).where("length > 0 AND digest IS NOT NULL")
     assert rows_of(index.groupBy("intact").count()) == [(True, len(ODD_ROWS))]
     assert set(rows_of(index, "url")) == {(None,), ("https://a.example/x",)}
     written = sum(len(gzip.decompress(path.read_bytes())) for path in tmp_path.glob("out/*.gz"))
@@ -109,21 +116,60 @@ def test_a_damaged_length_does_not_swallow_the_records_after_it(spark, tmp_path)
 
 
 def test_nulls_and_repeated_rows_in_an_index(spark):
-    shared = [("f", 0, 9, "x", None, "aa", True), (None, None, None, None, None, None, None)]
+    shared = [("f", 0, 9, "x", None, "aa", None, True), (None,) * 8]
     rows = [("a", *row) for row in shared * 2] + [("b", *row) for row in shared] + [(None, *shared[0])]
-    rows.append(("b", None, 5, None, None, None, None, None))
+    rows.append(("b", None, 5, *[None] * 6))
     trees = build_trees(with_clashing_columns(spark.createDataFrame(rows, INDEX)))
     assert rows_of(audit(trees, "a", ["b"]).findings, "finding", "replica_offset") == [("unexpected", 5)]
 
 
 def test_saved_trees_are_compared_with_later_ones(spark, tmp_path):
     for year, digest in (("then", "aa"), ("now", "bb")):
-        index = spark.createDataFrame([(year, "f", 0, 9, "x", None, digest, None)], INDEX)
+        index = spark.createDataFrame([(year, "f", 0, 9, "x", None, digest, None, None)], INDEX)
         build_trees(index).save(str(tmp_path / year))
     trees = MerkleTrees.load(spark, str(tmp_path / "then"), str(tmp_path / "now"))
     assert rows_of(audit(trees, "then", ["now"]).findings, "record_id", "finding") == [("x", "altered")]
 
 
-def test_empty_replicas(spark, tmp_path):
-    trees = build_trees(_index(spark, tmp_path, a={}, b={"empty.warc": []}))
+def test_replicas_without_files(spark, tmp_path):
+    trees = build_trees(_index(spark, tmp_path, a={}, b={}))
     assert rows_of(trees.roots()) == rows_of(audit(trees, "a", ["b"]).findings) == []
+
+
+def test_every_bit_and_every_cut_of_a_gzip_file_changes_its_pieces(monkeypatch):
+    def pieces(data):
+        return list(warc_files.gzip_pieces(io.BytesIO(data), len(data)))
+
+    first, second, third = (_member(record(n)) for n in range(3))
+    sound = pieces(first + second + third)
+    for bit in range(8 * len(second)):
+        flipped = (int.from_bytes(second) ^ 1 << bit).to_bytes(len(second))
+        before, damaged, after = pieces(first + flipped + third)
+        assert (before, after, damaged["offset"]) == (sound[0], sound[2], len(first)) and damaged != sound[1]
+    assert len({repr(pieces(first + second[:length])) for length in range(len(second))}) == len(second)
+    monkeypatch.setattr(warc_files, "_CHUNK_BYTES", 5)
+    assert pieces(first + second + third) == sound
+
+
+def test_findings_equal_a_flat_comparison_of_the_stored_bytes(spark, tmp_path):
+    chance, members = random.Random(0), [_member(record(n)) for n in range(200)]
+    damaged = [bytearray(member) for member in members]
+    for member in chance.sample(damaged[:190:2], 30):
+        member[chance.randrange(len(member))] ^= 1 << chance.randrange(8)
+    damaged[195:] = [damaged[195][:50], *[b""] * 4]
+    replicas = {
+        "origin": {"a b.warc.gz": b"".join(members), "_h.warc": record(1), ".empty": b"", "bad.warc.gz": b"?"},
+        "mirror": {"a b.warc.gz": b"".join(damaged), "_h.warc": _flipped(record(1))},
+    }
+    for replica, files in replicas.items():
+        (tmp_path / f"{replica} é").mkdir()
+        for name, data in files.items():
+            (tmp_path / f"{replica} é" / name).write_bytes(data)
+
+    findings = replica_findings(spark, {name: str(tmp_path / f"{name} é") for name in replicas}).collect()
+    offsets = accumulate(map(len, members), initial=0)
+    differing = [("a b.warc.gz", offset) for offset, one, other in zip(offsets, members, damaged) if one != other]
+    expected = [(".empty", 0), ("_h.warc", 0), *differing, ("bad.warc.gz", 0)]
+    assert sorted((found.file, found.primary_offset) for found in findings) == expected
+    assert {found.damaged for found in findings if found.finding == "altered"} == {"replica"}
+    assert sum(found.finding == "missing" for found in findings) == 4 + 2

@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, redact, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage reads
+whole texts of any length, and gives an empty table for an empty one.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
@@ -10,15 +11,15 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.llm import language, pieces, pii, simhash
-from skyledger.llm.queries import language_model, production_mix, read_table, token_digests
+from skyledger.llm import language, mixing, pieces, pii, simhash
+from skyledger.llm.queries import production_mix, read_table, token_digests
 from skyledger.session import build_session
 from skyledger.storage.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that the labels teach."""
-    return language.keep_identified(docs, language_model(docs))
+    return language.keep_identified(docs, language.train_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +33,22 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, under its own id, so that the sources meet their weights."""
+    """Take each document up to twice, under its own id, so that the sources meet their weights.
+
+    The result has one shuffled partition per shard. A null text has no words, rows without a source form
+    one source, and repeated rows each count.
+    """
     return production_mix(docs).documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated ones too, its token `ids`, with digests of them and of their decoded text.
 
-    A null or empty text has the end id alone.
+    A null or empty text has the end id alone. Rows keep their `shard` and `position` in the written mix.
     """
-    encoded = pieces.encode(docs, pieces.PieceModel.load(), ("doc_id", "lang", "source"), round_trip=True)
-    return encoded.select("doc_id", "lang", "source", "ids", *token_digests())
+    kept = ("doc_id", "lang", "source", "shard", "position")
+    encoded = pieces.encode(mixing.with_places(docs), pieces.PieceModel.load(), kept, round_trip=True)
+    return encoded.select(*kept, "ids", *token_digests())
 
 
 STAGES = [

@@ -3,19 +3,18 @@
 Every merge makes a token of the vocabulary. So if two neighbouring bytes stand side by side in no token, no
 merge can ever join them, and what happens on one side of them cannot affect the other. Words are cut at all
 such places, each fragment is merged on its own, and the ids are concatenated. Only a word's last fragment
-gets the end-of-word mark. Fragments are shorter than words and repeat more often, and a worker merges each
-distinct one once.
+gets the end-of-word mark. Fragments are shorter than words and repeat more often, and since they are
+independent, all distinct ones of a batch of texts are merged side by side.
 
-Models are `tokenizer.json` files. Their normaliser and word splitter are run as the file describes them, by
-the `tokenizers` package, so that every character is classed as in the model's training.
+Models are `tokenizer.json` files. Their normaliser is run by the `tokenizers` package, and so is their word
+splitter for all but Latin letters, so that every character is classed as in the model's training.
 """
 
 import heapq
 import json
 import os
 import re
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -23,6 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +32,24 @@ from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, ut
 from skyledger.llm.documents import boxed, whole_text
 
 DEFAULT_MODEL = "word_bpe_49k.json"
+# Closes a word, and so its last fragment. UTF-8 never uses this value.
+WORD_END = b"\xff"
 
 # Vocabularies write printable Latin-1 bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
 _BYTE_OF = {256 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+# The words of byte-level models that name no pattern of their own.
+_STANDARD_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# All versions of Unicode class these characters alike.
+_ALL_LATIN = "^[\\n -~¡-ɏ]*$"
 # Where white space is kept, a word still never runs from a visible ASCII character into a space.
 _UP_TO_SPACE = re.compile(rb".*?[!-~](?=\s)|.+", re.DOTALL)
-_ID_BYTES = 4
+_ID = np.dtype("<i4")
+_LISTS = pa.list_(pa.binary())
+_CHUNKS_AT_ONCE = 2**19
 _BYTES_AT_ONCE = 2**18
-_MOST_REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 48
+# Side by side, a fragment takes a pass per merge. A longer one than this is merged alone, by a heap.
+_LONGEST_SIDE_BY_SIDE = 64
 
 
 class PairModel:
@@ -50,68 +58,147 @@ class PairModel:
     def __init__(self, description: str):
         spec = json.loads(description)
         _require_supported(spec)
-        model = spec["model"]
-        self.description = description
-        self.word_end: str = model.get("end_of_word_suffix") or ""
-        self.ids: dict[str, int] = model["vocab"]
-        self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.joins_bytes = spec["decoder"] is not None
+        model, self.description = spec["model"], description
+        self._ids, self._mark = model["vocab"], model.get("end_of_word_suffix") or ""
+        self._special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(map(re.escape, self._special_ids), key=len, reverse=True)
+        self._special = re.compile(b"(%s)" % (b"|".join(longest_first) or b"(?!)"))
+        self._joins_bytes = spec["decoder"] is not None
+
+        without_vocabulary = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._front = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary))
+        self._word = regex.compile(_word_pattern(spec))
+        self._drops_spaces = self._word.findall(" a \t\n\v\f\rb ") == ["a", "b"]
+
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (n, self.ids[a + b]) for n, (a, b) in enumerate(pairs)}
-        self.joinable = {pair for token in self.ids for pair in pairwise(token.removesuffix(self.word_end))}
-        self._front = json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
+        left, right, self._merged_ids = np.array([[self._ids[t] for t in (a, b, a + b)] for a, b in pairs]).T
+        self._pairs = left << 32 | right
+        self._byte_ids, self._joinable = np.zeros((2, 256), np.int64), np.zeros((256, 256), bool)
+        self._joinable[:, ord(WORD_END)] = True
+        for token, number in self._ids.items():
+            data = _bytes_of(token.removesuffix(self._mark))
+            self._joinable[list(data[:-1]), list(data[1:])] = True
+            if len(token) == 1:
+                self._byte_ids[:, data[0]] = number, self._ids[token + self._mark]
+        self._joinable[ord(WORD_END)] = False
 
     @classmethod
     def load(cls, path: str | None = None) -> "PairModel":
         """Read a model file; by default `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_text("utf-8"))
 
-    def fragments(self, word: str) -> list[str]:
-        """A word, written as in the vocabulary, cut between all bytes that no token has side by side."""
-        cuts = [n for n, pair in enumerate(pairwise(word), start=1) if pair not in self.joinable]
-        return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+    def encoded(self, texts: Iterable[bytes]) -> list[bytes]:
+        """The packed ids of each text. Texts are taken apart into chunks, words and fragments in turn."""
+        passages = ((n, *passage) for n, text in enumerate(texts) for passage in self._passages(text))
+        runs = {}
+        for block in in_blocks(passages, _CHUNKS_AT_ONCE, lambda passage: len(passage[1]) + 1):
+            numbers, chunks, endings = zip(*block)
+            for number, ids, ending in zip(numbers, _joined(pa.array(chunks, _LISTS), self._chunk_ids), endings):
+                runs.setdefault(number, []).extend([ids.values.to_numpy().tobytes(), ending])
+        return [b"".join(own) for own in runs.values()]
+
+    def fragments(self, words: pa.Array) -> pa.ListArray:
+        """Each word, closed by `WORD_END`, cut between all bytes that no token has side by side."""
+        data, bounds = _flat(pc.binary_join_element_wise(words, WORD_END, b""))
+        cuts = np.flatnonzero(np.concatenate([[True], ~self._joinable[data[:-1], data[1:]], [len(data) > 0]]))
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        fragments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), fragments)
+
+    def merged(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids that are left of each fragment when pairs are merged by rank, equal ones from the left."""
+        data, bounds = _flat(fragments)
+        is_byte = data != ord(WORD_END)
+        ids = self._byte_ids[np.roll(~is_byte, -1).astype(int), data][is_byte]
+        bounds = offsets_of(is_byte)[bounds]
+        owners = np.repeat(np.arange(len(fragments)), np.diff(bounds))
+        is_long = np.diff(bounds) > _LONGEST_SIDE_BY_SIDE
+
+        parts = [(owners[:0], ids[:0]), *self._merge_side_by_side(*np.stack([owners, ids])[:, ~is_long[owners]])]
+        for number in np.flatnonzero(is_long):
+            own = self._merge_alone(ids[bounds[number] : bounds[number + 1]].tolist())
+            parts.append((np.full(len(own), number), own))
+        owners, ids = map(np.concatenate, zip(*parts))
+        lengths = np.bincount(owners, minlength=len(fragments))
+        return pa.ListArray.from_arrays(offsets_of(lengths), ids[np.argsort(owners, kind="stable")].astype(_ID))
+
+    def decoded(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids. Without a byte-level decoder, tokens are joined by spaces."""
+        flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
+        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
+        offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
+        if tokens.null_count:
+            offsets, tokens = offsets_of(np.asarray(tokens.is_valid()))[offsets], tokens.drop_null()
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b" " * (not self._joins_bytes))
+        return pa.array([text.decode(errors="replace") for text in utf8(joined)], pa.string())
 
-    def merged(self, fragment: str, ends_word: bool) -> list[int]:
-        """The ids that are left when pairs are merged by rank, and equal pairs from the left."""
-        ids = [self.ids[byte] for byte in fragment[:-1]]
-        ids += [self.ids[fragment[-1] + self.word_end * ends_word], None]
+    def _passages(self, text: bytes) -> Iterator[tuple[list[bytes], bytes]]:
+        """A text as lists of chunks, which no word crosses, each with the packed special id that follows."""
+        *parts, last = self._special.split(text)
+        endings = [np.array(self._special_ids[token], _ID).tobytes() for token in parts[1::2]]
+        for part, ending in zip([*parts[::2], last], [*endings, b""]):
+            if self._drops_spaces:
+                slices = word_slices(part)
+            else:
+                slices = in_blocks((found.group() for found in _UP_TO_SPACE.finditer(part)), _BYTES_AT_ONCE)
+            yield from ((chunks, b"") for chunks in slices)
+            yield [], ending
+
+    def _chunk_ids(self, chunks: pa.Array) -> pa.ListArray:
+        return _joined(self._words(chunks), lambda words: _joined(self.fragments(words), self.merged))
+
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words of each chunk. A call into the package is costly, so the Latin chunks share one."""
+        normalised = self._front.normalizer.normalize_str if self._front.normalizer else str
+        texts = chunks.cast(pa.string())
+        is_latin = pc.and_(pc.match_substring_regex(texts, _ALL_LATIN), pc.less(pc.binary_length(texts), 256))
+        latin = map(self._word.findall, normalised("\0".join(texts.filter(is_latin).to_pylist())).split("\0"))
+        others = (
+            [_bytes_of(word) for word, _ in self._front.pre_tokenizer.pre_tokenize_str(normalised(text))]
+            for text in texts.filter(pc.invert(is_latin)).to_pylist()
+        )
+        return pa.array([next(latin if plain else others) for plain in np.asarray(is_latin).tolist()], _LISTS)
+
+    def _merge_side_by_side(self, owners: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Merge every fragment's best pair, over and over; give the owners and ids of those that are done."""
+        unranked = len(self._pairs)
+        while len(ids):
+            ranks = np.array(pc.index_in(ids << 32 | np.roll(ids, -1), pa.array(self._pairs)).fill_null(unranked))
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            ranks[starts - 1] = unranked
+            best = np.minimum.reduceat(ranks.astype(np.int64) << 32 | np.arange(len(ids)), starts)
+            can_merge = best >> 32 < unranked
+            goes_on = np.repeat(can_merge, np.diff(starts, append=len(ids)))
+            yield owners[~goes_on], ids[~goes_on]
+            rank, left = np.divmod(best[can_merge], 2**32)
+            ids[left], goes_on[left + 1] = self._merged_ids[rank], False
+            owners, ids = owners[goes_on], ids[goes_on]
+
+    def _merge_alone(self, ids: list[int]) -> list[int]:
+        ranks, ids = self._ranks, [*ids, None]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue = [(self.merges[pair], n) for n, pair in enumerate(pairwise(ids)) if pair in self.merges]
-        heapq.heapify(queue)
+        queue = sorted((ranks[pair], n) for n, pair in enumerate(pairwise(ids)) if pair in ranks)
         while queue:
-            merge, left = heapq.heappop(queue)
+            rank, left = heapq.heappop(queue)
             right = after[left]
-            if self.merges.get((ids[left], ids[right])) != merge:
+            if ranks.get((ids[left], ids[right])) != rank:
                 continue
-            ids[left], ids[right] = merge[1], None
+            ids[left], ids[right] = int(self._merged_ids[rank]), None
             after[left], before[after[right]] = after[right], left
             for first in (before[left], left):
-                if first >= 0 and (next_merge := self.merges.get((ids[first], ids[after[first]]))):
-                    heapq.heappush(queue, (next_merge, first))
+                if first >= 0 and (pair := (ids[first], ids[after[first]])) in ranks:
+                    heapq.heappush(queue, (ranks[pair], first))
         return [token for token in ids if token is not None]
 
     @cached_property
-    def encoder(self) -> "_Encoder":
-        """A function from a text's UTF-8 to its packed ids, made once in each process that asks for it."""
-        return _Encoder(self, tokenizers.Tokenizer.from_str(self._front))
-
-    def decoded(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids. Without a byte-level decoder, tokens are joined by spaces."""
-        flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
-        offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        if tokens.null_count:
-            offsets, tokens = offsets_of(np.asarray(tokens.is_valid()))[offsets], tokens.drop_null()
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b" " * (not self.joins_bytes))
-        return pa.array([text.decode(errors="replace") for text in utf8(joined)], pa.string())
+    def _ranks(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, 2**32): rank for rank, pair in enumerate(self._pairs.tolist())}
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        def written(token: str) -> bytes:
-            return token.translate(_BYTE_OF).encode("latin-1") if self.joins_bytes else token.encode()
-
-        by_id = {number: written(token) for token, number in self.ids.items()}
-        by_id |= {number: token.encode() for token, number in self.special_ids.items()}
+        written = _bytes_of if self._joins_bytes else str.encode
+        by_id = {number: written(token) for token, number in self._ids.items()}
+        by_id |= {number: token for token, number in self._special_ids.items()}
         return pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.binary())
 
 
@@ -123,7 +210,7 @@ def encode(docs: DataFrame, model: PairModel, packed: bool = False, round_trip:
 
     A null or empty text has no ids. Each row is encoded alone: repeated rows stay, an empty table stays
     empty and nothing is shuffled. Other columns are kept, unless they have a result's name. A very long
-    text is read in slices, so beyond the text and its results a task holds only its longest word.
+    text is read in slices, so beyond the text and its results a task holds only a bounded number of words.
     """
     limit_arrow_batches(docs.sparkSession)
     on_worker = _shipped(docs.sparkSession, model)
@@ -131,7 +218,7 @@ def encode(docs: DataFrame, model: PairModel, packed: bool = False, round_trip:
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in types.items()))
     def encoded(texts: pa.Array) -> pa.Array:
-        runs = [on_worker().encoder(text) for text in utf8(texts)]
+        runs = on_worker().encoded(utf8(texts))
         results = [pa.array(runs, pa.binary()) if packed else _unpacked(runs)]
         if round_trip:
             results.append(on_worker().decoded(_unpacked(runs)))
@@ -160,7 +247,7 @@ def decode(rows: DataFrame, model: PairModel) -> DataFrame:
 
 
 def _shipped(spark: SparkSession, model: PairModel) -> Callable[[], PairModel]:
-    """Broadcast the model's file. A worker reads it once, and keeps what it remembers from task to task."""
+    """Broadcast the model's file, which a worker then reads once for all its tasks."""
     shared = spark.sparkContext.broadcast({"description": model.description})
 
     def on_worker() -> PairModel:
@@ -171,79 +258,49 @@ def _shipped(spark: SparkSession, model: PairModel) -> Callable[[], PairModel]:
     return on_worker
 
 
-class _Remembered(dict):
-    """The results of a function for short arguments. When it is full, it starts afresh."""
-
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, argument):
-        result = self._compute(argument)
-        if len(self) >= _MOST_REMEMBERED:
-            self.clear()
-        if len(argument) <= _LONGEST_REMEMBERED:
-            self[argument] = result
-        return result
-
-
-class _Encoder:
-    """Takes a text apart into chunks, words and fragments, and remembers the ids of the first and last."""
-
-    def __init__(self, model: PairModel, front: tokenizers.Tokenizer):
-        self._model = model
-        self._normalised = front.normalizer.normalize_str if front.normalizer else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
-        self._drops_spaces = self._words(" a \t\n\v\f\rb ") == ["a", "b"]
-        longest_first = sorted(model.special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._chunks = _Remembered(self._encode_chunk)
-        self._inner = _Remembered(lambda fragment: _packed(model.merged(fragment, ends_word=False)))
-        self._final = _Remembered(lambda fragment: _packed(model.merged(fragment, ends_word=True)))
-
-    def __call__(self, text: bytes) -> bytes:
-        if self._drops_spaces:
-            slices = word_slices(text)
-        else:
-            slices = in_blocks((found.group() for found in _UP_TO_SPACE.finditer(text)), _BYTES_AT_ONCE)
-        return b"".join(b"".join(map(self._chunks.__getitem__, chunks)) for chunks in slices)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        return b"".join(self._runs(chunk.decode()))
-
-    def _runs(self, chunk: str) -> Iterator[bytes]:
-        for number, part in enumerate(self._special.split(chunk)):
-            if number % 2:
-                yield _packed([self._model.special_ids[part]])
-                continue
-            for word in self._words(part):
-                *inner, final = self._model.fragments(word)
-                yield from map(self._inner.__getitem__, inner)
-                yield self._final[final]
+def _joined(lists: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list, the ids of its items one after the other. Every distinct item is encoded once."""
+    items = lists.flatten().dictionary_encode()
+    ids = ids_of(items.dictionary).take(items.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a whole array, and where each of its values begins."""
+    bounds = offsets_of(pc.binary_length(values).to_numpy())
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[: bounds[-1]], bounds
+
 
-    def _words(self, text: str) -> list[str]:
-        return [word for word, _ in self._split(self._normalised(text))]
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_BYTE_OF).encode("latin-1")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _unpacked(runs: list[bytes]) -> pa.ListArray:
+    offsets = offsets_of(map(len, runs)) // _ID.itemsize
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(runs), _ID))
 
 
-def _unpacked(runs: list[bytes]) -> pa.Array:
-    offsets = pa.array(offsets_of(map(len, runs)) // _ID_BYTES, pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(runs), "<i4"))
+def _word_pattern(spec: dict) -> str:
+    """The pattern of a model that finds its words by one regular expression and then maps them to bytes."""
+    match (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"]]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] if not spec["normalizer"]:
+            return _STANDARD_WORD
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if not re.search(r"\s", "".join(regex.findall(pattern, " a. 1\n!\n"))):
+            return pattern
+    raise ValueError("The model must work on bytes, and drop white space or split in the standard way")
 
 
 def _require_supported(spec: dict) -> None:
     """Refuse a model whose ids are not those of its chunks and fragments, one after the other."""
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last_step = splitter.get("pretokenizers", [splitter])[-1]
     variations = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    if model["type"] != "BPE" or any(map(model.get, variations)):
+    if spec["model"]["type"] != "BPE" or any(map(spec["model"].get, variations)):
         raise ValueError("The model must merge pairs by rank alone")
-    if last_step.get("type") != "ByteLevel" or last_step["add_prefix_space"]:
-        raise ValueError("The model must work on bytes and add no space")
-    if not model.get("end_of_word_suffix") and (spec["normalizer"] or not splitter.get("use_regex")):
-        raise ValueError("The model must mark word ends, or split unchanged text in the standard way")
+    for step in spec["normalizer"].get("normalizers", [spec["normalizer"]]) if spec["normalizer"] else []:
+        if not re.fullmatch("NFK?[CD]|Lowercase", step["type"]) and step.get("pattern") != {"Regex": r"\s+"}:
+            raise ValueError("The model may normalise only Unicode forms, case and white space")
     if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel":
         raise ValueError("The model must have a byte-level decoder or none")
     for token in spec["added_tokens"]:

@@ -8,21 +8,22 @@ import struct
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm import byte_pairs, queries
-from skyledger.llm.byte_pairs import DEFAULT_MODEL, PairModel, decode, encode
+from skyledger.llm.byte_pairs import DEFAULT_MODEL, WORD_END, PairModel, decode, encode
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import in_order, plan_of, rows_of
 
 BYTE_MODEL = "byte_bpe_50k.json"
 AWKWARD = [
     *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| </w> 's 'LL ' don't qzx aaaaa 12 ½ Ⅷ !!! ... _".split(),
-    *"é ́ ̸ İ ΑΣ ß ǅ 한 가 漢字 😀 👩‍👩 ﻿ \U0001e4d0 \U0010ffff".split(),
-    *" \t\n\r\v\f\x00\x1c\x1f\x85\xa0᠎  　",
+    *"e\u0301 \u0301 \u0338 İ ΑΣ ß ǅ 한 \u1100\u1161 漢字 😀 👩\u200d👩 \ufeff \U0001e4d0 \U0010ffff".split(),
+    *" \t\n\r\v\f\x00\x1c\x1f\x85\xa0\u180e\u2000\u2028\u3000",
     "  ",
 ]
 
@@ -56,24 +57,28 @@ def test_odd_rows_get_the_ids_and_texts_of_the_package(spark, models):
     assert encoded.columns == [*docs.columns, "decoded"]
 
 
-def test_awkward_texts_and_every_plane_of_unicode_with_a_tiny_memory(models, monkeypatch):
+@pytest.mark.parametrize("longest", [3, 64])
+def test_awkward_texts_and_every_plane_of_unicode_in_small_blocks(models, monkeypatch, longest):
     model, package = models
-    monkeypatch.setattr(byte_pairs, "_MOST_REMEMBERED", 50)
-    points = [point for point in range(0, 0x110000, 23) if not 0xD800 <= point < 0xE000]
-    for text in [*_awkward_texts(3000), "".join(f"a{chr(point)}1 " for point in points)]:
-        assert model.encoder(text.encode()) == _packed(package.encode(text, add_special_tokens=False).ids)
+    monkeypatch.setattr(byte_pairs, "_CHUNKS_AT_ONCE", 5000)
+    monkeypatch.setattr(byte_pairs, "_LONGEST_SIDE_BY_SIDE", longest)
+    points = [point for point in (*range(0x400), *range(0, 0x110000, 89)) if not 0xD800 <= point < 0xE000]
+    texts = [*_awkward_texts(2000), "".join(f"a{chr(point)}1 .{chr(point)} " for point in points)]
+    expected = [_packed(package.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert model.encoded(map(str.encode, texts)) == expected
+    assert (model.encoded([]), model.encoded([b""])) == ([], [b""])
 
 
 def test_words_are_cut_exactly_where_no_token_has_the_two_bytes(models):
-    model, _ = models
-    tokens = "\n".join(token.removesuffix(model.word_end) for token in model.ids)
-    word = "theÃ©qÃ§ingæ¼¢åŃĹzzx"
-    fragments = model.fragments(word)
-    assert "".join(fragments) == word and 1 < len(fragments) < len(word)
-    assert not any(left[-1] + right[0] in tokens for left, right in pairwise(fragments))
-    assert all(a + b in tokens for fragment in fragments for a, b in pairwise(fragment))
-    apart = [token for part in fragments for token in model.merged(part, part is fragments[-1])]
-    assert apart == model.merged(word, ends_word=True)
+    model, package = models
+    tokens = "\n".join(token.removesuffix("</w>") for token in package.get_vocab())
+    word = b"the7qQing!~zzx"
+    (fragments,) = model.fragments(pa.array([word])).to_pylist()
+    parts = [fragment.removesuffix(WORD_END).decode() for fragment in fragments]
+    assert b"".join(fragments) == word + WORD_END and 1 < len(parts) < len(word)
+    assert not any(left[-1] + right[0] in tokens for left, right in pairwise(parts))
+    assert all(a + b in tokens for part in parts for a, b in pairwise(part))
+    assert model.merged(pa.array(fragments)).flatten() == model.merged(pa.array([word + WORD_END])).flatten()
 
 
 @pytest.mark.parametrize("packed", [False, True])

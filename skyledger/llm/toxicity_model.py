@@ -1,201 +1,195 @@
 """The toxicity network: what it is given for each word, how it scores texts, and how it is fitted.
 
-A word's input is a learned embedding of the word, the mean embedding of its character grams, and
-how strongly the word and its most telling gram go with toxic texts. That evidence lets the network
-learn from a few hundred labels, as class ratios do in Wang and Manning, "Baselines and bigrams"
-(2012). A text is as toxic as its worst window, and training descends on that window alone.
+A word's input is an embedding of the word and the pooled embeddings of its character grams. Both are learned
+from the network's gradients alone. A text is as toxic as its worst window. Training does not know which that
+is, so it draws a text's windows by their odds so far: at first all alike, and in the end the worst.
 """
 
-from collections import Counter
-from collections.abc import Sequence
-from copy import deepcopy
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from skyledger.llm import recurrent
 from skyledger.llm.batches import in_blocks
-from skyledger.llm.word_features import Features, Tokens, slots, words_of
+from skyledger.llm.sparse_embeddings import DualAveraging, Embeddings
+from skyledger.llm.word_features import Features, Tokens, passages_of, words_of
 
 _WORDS_AT_ONCE = 2**18
 _SPELLINGS_AT_ONCE = 2**12
 _WINDOWS_AT_ONCE = 256
-_EVIDENCE_SLOTS = 2**18
-# Evidence starts where a feature's share of toxic texts is this improbable, in nats.
-_LEAST_SURPRISE = 4.0
-_FOLDS = 5
+_STRIDES_PER_PASSAGE = 1024
 _SKETCH_SIZE = 16
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of the network and the length of its training."""
+    """The shape of the network and its training. Only features of `min_texts` texts get an embedding."""
 
     window_words: int = 128
     stride_words: int = 112
-    embedding_slots: int = 2**15
     embedding_size: int = 8
     units: int = 12
-    epochs: int = 6
-    steps_per_epoch: int = 25
+    epochs: int = 5
+    steps_per_epoch: int = 40
     texts_per_step: int = 32
-    learning_rate: float = 0.02
-    embedding_rate: float = 0.0003
+    learning_rate: float = 0.01
+    embedding_rate: float = 0.5
+    max_penalty: float = 0.25
+    dropout: float = 0.5
+    min_texts: int = 5
     seed: int = 0
 
 
 @dataclass(frozen=True)
-class Evidence:
-    """A hash table of the features that go with toxic texts, and how strongly."""
-
-    keys: np.ndarray
-    strengths: np.ndarray
-
-    @classmethod
-    def from_counts(cls, keys: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> "Evidence":
-        """Weigh features by their occurrences in toxic and in clean texts."""
-        base, total = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), np.maximum(toxic + clean, 1)
-        share = toxic / total
-        surprise = sum(
-            n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, base), (clean, 1 - base))
-        )
-        purity = np.maximum(share - base, 0) / (1 - base)
-        strength = purity**4 * np.log2(np.maximum(surprise / _LEAST_SURPRISE, 1))
-        table = cls(np.zeros(_EVIDENCE_SLOTS, np.uint64), np.zeros(_EVIDENCE_SLOTS, np.float32))
-        telling = np.flatnonzero(strength > 0)
-        strongest_last = telling[np.argsort(strength[telling], kind="stable")]
-        rows = slots(keys[strongest_last], table.keys)
-        table.keys[rows], table.strengths[rows] = keys[strongest_last], strength[strongest_last]
-        return table
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """The strength of each feature; 0 for one that is not in the table."""
-        rows = slots(hashes, self.keys)
-        return np.where(self.keys[rows] == hashes, self.strengths[rows], np.float32(0))
+class Network:
+    """The recurrent `weights`, and the embeddings of `words` and character `grams`."""
+
+    weights: recurrent.Weights
+    words: Embeddings | DualAveraging
+    grams: Embeddings | DualAveraging
+
+    def inputs(self, features: Features) -> np.ndarray:
+        """The input vector of each word."""
+        spelling = np.add.reduceat(self.grams.of(features.grams), features.bounds[:-1]) * _pooling(features)
+        return np.hstack([self.words.of(features.words), spelling], dtype=np.float32)
+
+    def logits(self, tokens: Tokens, text: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+        """The logit of each of these windows."""
+        spellings = in_blocks(tokens.vocabulary, _SPELLINGS_AT_ONCE, lambda _: 1)
+        vectors = np.concatenate([self.inputs(Features.of(words)) for words in spellings])
+        projected = recurrent.project(self.weights, vectors)
+        words, logits = np.append(tokens.indices, -1), np.empty(len(text))
+        for first in range(0, len(text), _WINDOWS_AT_ONCE):
+            part = slice(first, first + _WINDOWS_AT_ONCE)
+            windows = words[tokens.positions(text[part], start[part], length)]
+            logits[part] = recurrent.forward(self.weights, projected, windows).logits
+        return logits
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network. One fitted on fewer than two classes has no weights and gives its `base_rate`."""
+    """A fitted model. One fitted on fewer than two classes has no network and gives its `base_rate`."""
 
     settings: NetworkSettings
     base_rate: float
-    weights: recurrent.Weights | None = None
-    evidence: Evidence | None = None
+    network: Network | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, from all its windows; 0 if it has no word."""
-        blocks = in_blocks(words_of(texts), _WORDS_AT_ONCE)
-        return np.concatenate([[], *(self._scores(Tokens.of(block)) for block in blocks)])
-
-    def _scores(self, tokens: Tokens) -> np.ndarray:
-        if self.weights is None or not tokens.vocabulary:
-            return np.where(np.diff(tokens.bounds) > 0, self.base_rate, 0.0)
+        length, stride, scores = self.settings.window_words, self.settings.stride_words, np.zeros(len(texts))
+        passages = passages_of(texts, length, stride * _STRIDES_PER_PASSAGE)
+        for block in in_blocks(passages, _WORDS_AT_ONCE, lambda passage: len(passage[1])):
+            owners, words = zip(*block)
+            tokens = Tokens.of(words)
+            passage, start = tokens.window_starts(length, stride)
+            np.maximum.at(scores, np.array(owners)[passage], self._probabilities(tokens, passage, start))
+        return scores
+
+    def _probabilities(self, tokens: Tokens, text: np.ndarray, start: np.ndarray) -> np.ndarray | float:
+        if self.network is None:
+            return self.base_rate
         # The network saw both classes equally often; the base rate restores their real odds.
         prior = np.log(self.base_rate / (1 - self.base_rate))
-        logits, _ = _worst_windows(self.weights, self.evidence, tokens, self.settings)
-        return recurrent.sigmoid(logits + prior)
+        return recurrent.sigmoid(self.network.logits(tokens, text, start, self.settings.window_words) + prior)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, base_rate: float, settings: NetworkSettings) -> ToxicityModel:
-    """Fit the network on labelled texts, keeping the epoch that does best on a fifth of them."""
+    """Fit the network on labelled texts, with as many clean as toxic ones in every step."""
     examples = _without_near_copies(list(words_of(texts)), toxic)
-    classes = [[words for words, label in examples if label == wanted] for wanted in (False, True)]
-    if not all(classes):
+    labels = np.array([label for _, label in examples], bool)
+    classes = np.flatnonzero(~labels), np.flatnonzero(labels)
+    if not all(map(len, classes)):
         return ToxicityModel(settings, base_rate)
-    count = min(_FOLDS, *map(len, classes))
-    folds, evidence = _cross_fitted([[own[n::count] for own in classes] for n in range(count)], settings)
-    validation, training = folds[0], folds[1:] or folds
-
-    random = np.random.default_rng(settings.seed)
-    weights = recurrent.initial_weights(2 * settings.embedding_size + 2, settings.units, random)
-    shape = settings.embedding_slots, settings.embedding_size
-    tables = {name: np.zeros(shape, np.float32) for name in ("words", "grams")}
-    network_steps, table_steps = recurrent.Adam(dict(weights)), recurrent.Adam(tables)
-    weights |= tables
-
-    best_loss, best_weights = np.inf, weights
-    for _ in range(settings.epochs):
-        for step in range(settings.steps_per_epoch):
-            gradients = training[step % len(training)].gradients(weights, random)
-            table_steps.step({name: gradients.pop(name) for name in tables}, settings.embedding_rate)
-            network_steps.step(gradients, settings.learning_rate)
-        if (loss := validation.review(weights)) < best_loss:
-            best_loss, best_weights = loss, deepcopy(weights)
-        for fold in training:
-            fold.review(weights)
-    return ToxicityModel(settings, base_rate, best_weights, evidence)
-
-
-class _Fold:
-    """Clean and toxic texts, the evidence from all other folds, and each text's worst window so far."""
-
-    def __init__(self, clean: list, toxic: list, evidence: Evidence, settings: NetworkSettings):
-        self.tokens, self.evidence, self.settings = Tokens.of(clean + toxic), evidence, settings
-        self.toxic = np.arange(len(clean) + len(toxic)) >= len(clean)
-        text, start = self.tokens.window_starts(settings.window_words, settings.stride_words)
-        by_word = _evidence_inputs(evidence, Features.of(self.tokens.vocabulary)).sum(axis=1)
-        by_token = np.append(by_word[self.tokens.indices], 0)
-        suspicion = by_token[self.tokens.positions(text, start, settings.window_words)].sum(axis=0)
-        self.worst = start[_last_of_each(text, suspicion)]
-
-    def review(self, weights: recurrent.Weights) -> float:
-        """Find the worst windows anew, and return the loss with both classes weighted equally."""
-        logits, self.worst = _worst_windows(weights, self.evidence, self.tokens, self.settings)
-        return np.logaddexp(0, -logits[self.toxic]).mean() + np.logaddexp(0, logits[~self.toxic]).mean()
-
-    def gradients(self, weights: recurrent.Weights, random: np.random.Generator) -> recurrent.Weights:
-        """The gradients of the cross-entropy on the worst windows of as many clean as toxic texts."""
-        half = self.settings.texts_per_step // 2
-        text = np.concatenate([random.choice(np.flatnonzero(self.toxic == label), half) for label in (0, 1)])
-        positions = self.tokens.positions(text, self.worst[text], self.settings.window_words)
-        used, numbers = np.unique(self.tokens.indices[positions], return_inverse=True)
-        windows = np.where(positions >= 0, numbers.reshape(positions.shape), -1)
-        features = Features.of(self.tokens.vocabulary[index] for index in used)
-        vectors = _word_vectors(weights, self.evidence, features)
+
+    tokens, random = Tokens.of([words for words, _ in examples]), np.random.default_rng(settings.seed)
+    learner = _Learner(tokens, min(map(len, classes)), settings, random)
+    text, start = tokens.window_starts(settings.window_words, settings.stride_words)
+    logits, half = np.zeros(len(text)), settings.texts_per_step // 2
+    for epoch in range(settings.epochs):
+        if epoch:
+            logits = learner.frozen().logits(tokens, text, start, settings.window_words)
+        chances = _window_chances(logits, text, labels)
+        rate = settings.learning_rate * (1 - epoch / settings.epochs)
+        for _ in range(settings.steps_per_epoch):
+            drawn = np.concatenate([random.choice(len(text), half, p=own) for own in chances])
+            positions = tokens.positions(text[drawn], start[drawn], settings.window_words)
+            learner.step(positions, labels[text[drawn]], rate)
+    return ToxicityModel(settings, base_rate, learner.frozen())
+
+
+def _window_chances(logits: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
+    """The chance of each window to be drawn as a clean example, and as a toxic one.
+
+    Toxic texts weigh alike, and share their weight among their windows by the odds. All windows of a clean
+    text are clean; half of their draws go to those that the network mistakes.
+    """
+    odds = np.exp(np.clip(logits, -30, 30))
+    in_text = odds / np.bincount(text, odds)[text]
+    clean, mistaken = in_text * ~toxic[text], odds / (1 + odds) * ~toxic[text]
+    return [(clean / clean.sum() + mistaken / mistaken.sum()) / 2, in_text * toxic[text] / toxic.sum()]
+
+
+class _Learner:
+    """A network that is being trained on some texts, of which the smaller class has `fewest`."""
+
+    def __init__(self, tokens: Tokens, fewest: int, settings: NetworkSettings, random: np.random.Generator):
+        # A feature of just two texts of the smaller class has gradients that agree about this much.
+        penalty = min(settings.max_penalty, (settings.texts_per_step / fewest) ** 0.5)
+        shape = settings.embedding_size, settings.embedding_rate, penalty
+        min_texts = min(settings.min_texts, fewest)
+        tables = [DualAveraging(features, *shape) for features in _common_features(tokens, min_texts)]
+        weights = recurrent.initial_weights(2 * settings.embedding_size, settings.units, random)
+        self._network, self._adam = Network(weights, *tables), recurrent.Adam(weights)
+        self._tokens, self._settings, self._random = tokens, settings, random
+
+    def step(self, positions: np.ndarray, toxic: np.ndarray, rate: float) -> None:
+        """Descend on the cross-entropy of one batch of windows, with some of its words blanked."""
+        network, weights = self._network, self._network.weights
+        used, numbers = np.unique(self._tokens.indices[positions], return_inverse=True)
+        features = Features.of(self._tokens.vocabulary[index] for index in used)
+        vectors = np.pad(network.inputs(features), ((0, 1), (0, 0)))
+        is_blanked = self._random.random(positions.shape) < self._settings.dropout
+        windows = np.select([positions < 0, is_blanked], [-1, len(used)], numbers.reshape(positions.shape))
 
         trace = recurrent.forward(weights, recurrent.project(weights, vectors), windows, keep_steps=True)
-        d_logits = (recurrent.sigmoid(trace.logits) - self.toxic[text]) / len(text)
+        d_logits = (recurrent.sigmoid(trace.logits) - toxic) / len(toxic)
         gradients, d_vectors = recurrent.backward(weights, vectors, windows, trace, d_logits)
-        d_words, d_spellings = np.split(d_vectors[:, :-2], 2, axis=1)
-        grams = np.diff(features.bounds)
-        return gradients | {
-            "words": _scatter(weights["words"], features.words, d_words),
-            "grams": _scatter(
-                weights["grams"], features.grams, np.repeat(d_spellings / grams[:, None], grams, 0)
-            ),
-        }
+        d_words, d_spellings = np.split(d_vectors[:-1], 2, axis=1)
+        d_grams = np.repeat(d_spellings * _pooling(features), np.diff(features.bounds), axis=0)
+        self._adam.step(gradients, rate)
+        network.words.step(features.words, d_words)
+        network.grams.step(features.grams, d_grams)
 
+    def frozen(self) -> Network:
+        """The network with only the embeddings that are not zero."""
+        return Network(self._network.weights, self._network.words.frozen(), self._network.grams.frozen())
 
-def _cross_fitted(parts: Sequence[list], settings: NetworkSettings) -> tuple[list[_Fold], Evidence]:
-    """Folds whose evidence never saw their own labels, unless there is only one, and the evidence of all."""
-    tallies = [[_feature_counts(texts) for texts in part] for part in parts]
-    keys = np.unique(np.concatenate([own for part in tallies for own, _ in part]))
-    counts = np.zeros((len(parts), 2, len(keys)), np.int32)
-    for number, part in enumerate(tallies):
-        for label, (own, texts) in enumerate(part):
-            counts[number, label, np.searchsorted(keys, own)] = texts
 
-    def weigh(clean: np.ndarray, toxic: np.ndarray) -> Evidence:
-        return Evidence.from_counts(keys, toxic, clean)
+def _common_features(tokens: Tokens, min_texts: int) -> list[np.ndarray]:
+    """The words, and the grams, that are used that often when a word counts once in each text."""
+    in_texts = np.concatenate([np.unique(own) for own in np.split(tokens.indices, tokens.bounds[1:-1])])
+    uses, words, grams = np.bincount(in_texts), [], []
+    for first in range(0, len(uses), _SPELLINGS_AT_ONCE):
+        part = slice(first, first + _SPELLINGS_AT_ONCE)
+        features = Features.of(tokens.vocabulary[part])
+        words.append(features.words[uses[part] >= min_texts])
+        grams.append(_totals(features.grams, np.repeat(uses[part], np.diff(features.bounds))))
+    distinct, totals = _totals(*map(np.concatenate, zip(*grams)))
+    return [np.concatenate(words), distinct[totals >= min_texts]]
 
-    total = counts.sum(axis=0)
-    others = [total - own for own in counts] if len(parts) > 1 else [total]
-    return [_Fold(*part, weigh(*seen), settings) for part, seen in zip(parts, others)], weigh(*total)
 
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts)
 
-def _feature_counts(texts: Sequence[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of the texts and their occurrences, a word counting once in each text."""
-    texts_per_word = Counter(chain.from_iterable(map(set, texts)))
-    features, counts = Features.of(texts_per_word), np.array(list(texts_per_word.values()))
-    keys, position = np.unique(np.concatenate([features.words, features.grams]), return_inverse=True)
-    return keys, np.bincount(position, np.concatenate([counts, np.repeat(counts, np.diff(features.bounds))]))
+
+def _pooling(features: Features) -> np.ndarray:
+    return np.diff(features.bounds)[:, None] ** -0.5
 
 
 def _without_near_copies(texts: list[list[bytes]], labels: np.ndarray) -> list[tuple[list[bytes], bool]]:
-    """The texts with words, less near copies of earlier ones, whose every word would pass for evidence."""
+    """The texts with words, less near copies of earlier ones, whose every word would seem to be telling."""
     tokens, seen, kept = Tokens.of(texts), set(), []
     hashes = Features.of(tokens.vocabulary).words[tokens.indices]
     for words, label, own in zip(texts, labels, np.split(hashes, tokens.bounds[1:-1])):
@@ -205,51 +199,3 @@ def _without_near_copies(texts: list[list[bytes]], labels: np.ndarray) -> list[t
             kept.append((words, bool(label)))
         seen |= sketch
     return kept
-
-
-def _worst_windows(
-    weights: recurrent.Weights, evidence: Evidence, tokens: Tokens, settings: NetworkSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's highest logit over all its windows, and the first token of that window."""
-    spellings = in_blocks(tokens.vocabulary, _SPELLINGS_AT_ONCE, lambda _: 1)
-    vectors = np.concatenate([_word_vectors(weights, evidence, Features.of(words)) for words in spellings])
-    projected = recurrent.project(weights, vectors)
-    text, start = tokens.window_starts(settings.window_words, settings.stride_words)
-    words, logits = np.append(tokens.indices, -1), np.empty(len(text))
-    for first in range(0, len(text), _WINDOWS_AT_ONCE):
-        part = slice(first, first + _WINDOWS_AT_ONCE)
-        windows = words[tokens.positions(text[part], start[part], settings.window_words)]
-        logits[part] = recurrent.forward(weights, projected, windows).logits
-
-    worst = _last_of_each(text, logits)
-    highest, where = np.full(len(tokens.bounds) - 1, -np.inf), tokens.bounds[:-1].copy()
-    highest[text[worst]], where[text[worst]] = logits[worst], start[worst]
-    return highest, where
-
-
-def _word_vectors(weights: recurrent.Weights, evidence: Evidence, features: Features) -> np.ndarray:
-    def embed(name: str, hashes: np.ndarray) -> np.ndarray:
-        return weights[name].take(slots(hashes, weights[name]), axis=0)
-
-    spelling = np.add.reduceat(embed("grams", features.grams), features.bounds[:-1])
-    spelling /= np.diff(features.bounds)[:, None]
-    return np.hstack(
-        [embed("words", features.words), spelling, _evidence_inputs(evidence, features)], dtype=np.float32
-    )
-
-
-def _evidence_inputs(evidence: Evidence, features: Features) -> np.ndarray:
-    by_gram = np.maximum.reduceat(evidence.of(features.grams), features.bounds[:-1])
-    return np.column_stack([evidence.of(features.words), by_gram])
-
-
-def _scatter(table: np.ndarray, hashes: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-    rows = slots(hashes, table)
-    return np.stack(
-        [np.bincount(rows, column, len(table)) for column in gradients.T], axis=1, dtype=table.dtype
-    )
-
-
-def _last_of_each(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of the highest value in each run of the sorted groups."""
-    return np.lexsort((values, groups))[np.flatnonzero(np.diff(groups, append=-1))]

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,17 @@ def words_of(texts: pa.Array) -> Iterator[list[bytes]]:
     return map(_WORD.findall, utf8(pc.utf8_lower(texts)))
 
 
+def passages_of(texts: pa.Array, overlap: int, step: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Each text's number with its words, if it has any: a long text `step` words at a time, overlapping."""
+    for number, text in enumerate(utf8(pc.utf8_lower(texts))):
+        words = iter(_WORD.findall(text)) if len(text) < step else map(re.Match.group, _WORD.finditer(text))
+        passage, fresh = [], list(islice(words, overlap + step))
+        while fresh:
+            passage = passage[-overlap:] + fresh
+            yield number, passage
+            fresh = list(islice(words, step))
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Texts as `indices` into their `vocabulary`; text n lies between `bounds` n and n + 1."""
@@ -74,8 +85,3 @@ class Features:
         grams = np.stack([eights & np.uint64(256**size - 1) for size in _GRAM_BYTES], axis=1).ravel()
         whole = np.fromiter(map(xxhash.xxh3_64_intdigest, marked), np.uint64, len(marked))
         return cls(whole, grams * _GOLDEN_RATIO, firsts * len(_GRAM_BYTES))
-
-
-def slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The row of each hash in a table whose length is a power of two."""
-    return (hashes >> np.uint64(65 - len(table).bit_length())).astype(np.intp)

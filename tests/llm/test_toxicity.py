@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import recurrent
+from skyledger.llm import recurrent, toxicity_model
 from skyledger.llm.toxicity import score_toxicity, train_toxicity
-from skyledger.llm.word_features import Tokens
+from skyledger.llm.word_features import Features, Tokens
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -70,6 +70,32 @@ def test_windows_overlap_and_cover_every_word():
     assert tokens.positions(text, start, 4).T.tolist() == expected
 
 
+def _plain_logit(weights, inputs):
+    """One window through a GRU in either direction, a word at a time, and then through attention."""
+    states = []
+    for way, sequence in enumerate([inputs, inputs[::-1]]):
+        state, own = np.zeros(weights["output"].shape[1]), []
+        for vector in sequence:
+            given = vector @ weights["input"][:, way] + weights["bias"][:, way, 0]
+            recalled = state @ weights["recurrent"][:, way]
+            reset, update = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            own.append(state := (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2]))
+        states.append(own[::-1] if way else own)
+    attention = np.exp(np.hstack(states) @ weights["attention"].ravel())
+    return attention @ np.hstack(states) @ weights["output"].ravel() / attention.sum() + weights["offset"][0]
+
+
+def test_scores_are_those_of_a_plain_network_over_all_windows_however_a_text_is_sliced(model, monkeypatch):
+    monkeypatch.setattr(toxicity_model, "_STRIDES_PER_PASSAGE", 1)
+    texts = ["one", prose(1, 241), f"{prose(2, 239)} zorblak {prose(3, 400)}", f"{prose(4, 500)} zorblix"]
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        inputs = model.network.inputs(Features.of(text.encode().split()))
+        starts = {*range(0, len(inputs) - 128, 112), max(len(inputs) - 128, 0)}
+        worst = max(_plain_logit(model.network.weights, inputs[start : start + 128]) for start in starts)
+        odds = np.exp(worst) * model.base_rate / (1 - model.base_rate)
+        assert score == pytest.approx(odds / (1 + odds), rel=1e-3)
+
+
 def test_held_out_texts_are_told_apart_even_by_unseen_forms(spark, model):
     rows = [(n, _text(n, n % 2)) for n in range(1000, 1100)]
     rows += [(n, _text(n, n % 2, ("ify", "ung")).upper()) for n in range(1100, 1200)]

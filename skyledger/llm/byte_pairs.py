@@ -93,7 +93,8 @@ class PairModel:
         runs = {}
         for block in in_blocks(passages, _CHUNKS_AT_ONCE, lambda passage: len(passage[1]) + 1):
             numbers, chunks, endings = zip(*block)
-            for number, ids, ending in zip(numbers, _joined(pa.array(chunks, _LISTS), self._chunk_ids), endings):
+            encoded = _joined(pa.array(chunks, _LISTS), self._chunk_ids)
+            for number, ids, ending in zip(numbers, encoded, endings):
                 runs.setdefault(number, []).extend([ids.values.to_numpy().tobytes(), ending])
         return [b"".join(own) for own in runs.values()]
 
@@ -114,13 +115,14 @@ class PairModel:
         owners = np.repeat(np.arange(len(fragments)), np.diff(bounds))
         is_long = np.diff(bounds) > _LONGEST_SIDE_BY_SIDE
 
-        parts = [(owners[:0], ids[:0]), *self._merge_side_by_side(*np.stack([owners, ids])[:, ~is_long[owners]])]
+        in_short = ~is_long[owners]
+        parts = [(owners[:0], ids[:0]), *self._merge_side_by_side(owners[in_short], ids[in_short])]
         for number in np.flatnonzero(is_long):
             own = self._merge_alone(ids[bounds[number] : bounds[number + 1]].tolist())
             parts.append((np.full(len(own), number), own))
         owners, ids = map(np.concatenate, zip(*parts))
-        lengths = np.bincount(owners, minlength=len(fragments))
-        return pa.ListArray.from_arrays(offsets_of(lengths), ids[np.argsort(owners, kind="stable")].astype(_ID))
+        offsets = offsets_of(np.bincount(owners, minlength=len(fragments)))
+        return pa.ListArray.from_arrays(offsets, ids[np.argsort(owners, kind="stable")].astype(_ID))
 
     def decoded(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Without a byte-level decoder, tokens are joined by spaces."""
@@ -129,7 +131,8 @@ class PairModel:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         if tokens.null_count:
             offsets, tokens = offsets_of(np.asarray(tokens.is_valid()))[offsets], tokens.drop_null()
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b" " * (not self._joins_bytes))
+        separator = b"" if self._joins_bytes else b" "
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), separator)
         return pa.array([text.decode(errors="replace") for text in utf8(joined)], pa.string())
 
     def _passages(self, text: bytes) -> Iterator[tuple[list[bytes], bytes]]:
@@ -161,9 +164,9 @@ class PairModel:
 
     def _merge_side_by_side(self, owners: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Merge every fragment's best pair, over and over; give the owners and ids of those that are done."""
-        unranked = len(self._pairs)
+        by_rank, unranked = pa.array(self._pairs), len(self._pairs)
         while len(ids):
-            ranks = np.array(pc.index_in(ids << 32 | np.roll(ids, -1), pa.array(self._pairs)).fill_null(unranked))
+            ranks = np.array(pc.index_in(ids << 32 | np.roll(ids, -1), by_rank).fill_null(unranked))
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
             ranks[starts - 1] = unranked
             best = np.minimum.reduceat(ranks.astype(np.int64) << 32 | np.arange(len(ids)), starts)

@@ -229,7 +229,8 @@ def _hash_levels(blocks: DataFrame, shape: Shape) -> DataFrame:
     def climb(so_far: Column, _: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(so_far.top), F.lit(shape.arity))
         runs = F.transform(starts, lambda start: F.slice(so_far.top, start, shape.arity))
-        higher = {"top": F.transform(runs, lambda run: _hash(run)), "levels": F.array_append(so_far.levels, runs)}
+        hashes = F.transform(runs, lambda run: _hash(run))
+        higher = {"top": hashes, "levels": F.array_append(so_far.levels, runs)}
         # A later block's lone node has neighbours in the blocks before it, so it is hashed as well.
         is_alone = (F.size(so_far.top) == 1) & (F.col("id.number") == 0)
         return F.when(is_alone, so_far).otherwise(F.struct(*named(higher)))

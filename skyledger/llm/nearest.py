@@ -173,13 +173,13 @@ def _paired_products(
     return products
 
 
-def _scores(queries: VectorBlock, rows: np.ndarray, candidates: VectorBlock, others: np.ndarray) -> np.ndarray:
+def _scores(left: VectorBlock, rows: np.ndarray, right: VectorBlock, others: np.ndarray) -> np.ndarray:
     """Exact inner products. Where 64 bits might not do they are Python's, and are then held at `_LIMITS`."""
-    scores, is_safe = np.empty(len(rows), np.int64), queries.norms[rows] * candidates.norms[others] < 2.0**62
-    scores[is_safe] = _paired_products(queries.vectors, rows[is_safe], candidates.vectors, others[is_safe], np.int64)
-    for pair in np.flatnonzero(~is_safe):
-        score = sum(int(a) * int(b) for a, b in zip(queries.vectors[rows[pair]], candidates.vectors[others[pair]]))
-        scores[pair] = min(max(score, _LIMITS.min), _LIMITS.max)
+    scores, fits = np.empty(len(rows), np.int64), left.norms[rows] * right.norms[others] < 2.0**62
+    scores[fits] = _paired_products(left.vectors, rows[fits], right.vectors, others[fits], np.int64)
+    for n in np.flatnonzero(~fits):
+        score = sum(int(a) * int(b) for a, b in zip(left.vectors[rows[n]], right.vectors[others[n]]))
+        scores[n] = min(max(score, _LIMITS.min), _LIMITS.max)
     return scores
 
 

@@ -91,8 +91,8 @@ class _Piece:
     def _read_header(self) -> None:
         if (end := self._head.find(BLANK_LINE)) < 0:
             return
-        fields = reversed(_FIELD.findall(self._head, 0, end))
-        self._fields = {name.decode().lower(): value.decode(errors="replace").strip() for name, value in fields}
+        for name, value in _FIELD.findall(self._head, 0, end):
+            self._fields.setdefault(name.decode().lower(), value.decode(errors="replace").strip())
         if re.fullmatch("[0-9]{1,18}", length := self._fields.get("content-length", "")):
             self._block = end + len(BLANK_LINE), end + len(BLANK_LINE) + int(length)
             algorithm = self._fields.get("warc-block-digest", "").partition(":")[0].lower().replace("-", "")

@@ -157,8 +157,9 @@ def test_findings_equal_a_flat_comparison_of_the_stored_bytes(spark, tmp_path):
     for member in chance.sample(damaged[:190:2], 30):
         member[chance.randrange(len(member))] ^= 1 << chance.randrange(8)
     damaged[195:] = [damaged[195][:50], *[b""] * 4]
+    odd_files = {"_h.warc": record(1), ".empty": b"", "bad.warc.gz": b"?"}
     replicas = {
-        "origin": {"a b.warc.gz": b"".join(members), "_h.warc": record(1), ".empty": b"", "bad.warc.gz": b"?"},
+        "origin": {"a b.warc.gz": b"".join(members), **odd_files},
         "mirror": {"a b.warc.gz": b"".join(damaged), "_h.warc": _flipped(record(1))},
     }
     for replica, files in replicas.items():
@@ -168,7 +169,7 @@ def test_findings_equal_a_flat_comparison_of_the_stored_bytes(spark, tmp_path):
 
     findings = replica_findings(spark, {name: str(tmp_path / f"{name} é") for name in replicas}).collect()
     offsets = accumulate(map(len, members), initial=0)
-    differing = [("a b.warc.gz", offset) for offset, one, other in zip(offsets, members, damaged) if one != other]
+    differing = [("a b.warc.gz", at) for at, one, other in zip(offsets, members, damaged) if one != other]
     expected = [(".empty", 0), ("_h.warc", 0), *differing, ("bad.warc.gz", 0)]
     assert sorted((found.file, found.primary_offset) for found in findings) == expected
     assert {found.damaged for found in findings if found.finding == "altered"} == {"replica"}

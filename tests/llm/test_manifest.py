@@ -64,7 +64,8 @@ def _corpus(sizes):
 def test_proofs_equal_those_of_a_plain_tree_whatever_the_blocks(spark, as_if_large, arity, block_levels):
     sizes = dict(zip(["", "B", "a", "b", "c", "d", "é", "～", "😀"], [1, 2, 8, 9, 64, 65, 513, 5, 17]))
     docs = documents(spark, [*_corpus(sizes), *ODD_ROWS])
-    proofs = build_manifest(with_clashing_columns(docs), Shape(arity=arity, block_levels=block_levels)).proofs()
+    shape = Shape(arity=arity, block_levels=block_levels)
+    proofs = build_manifest(with_clashing_columns(docs), shape).proofs()
     proof = F.col("proof")
     found = proofs.select("doc_id", "leaf", "subroot", "root", siblings(proof), fold(F.col("leaf"), proof))
     assert rows_of(found) == in_order(
@@ -81,7 +82,7 @@ def test_each_changed_leaf_makes_a_version_that_shares_all_but_its_ancestors(spa
     shared, before, after = dict(manifest.nodes().collect()), docs.collect(), changed.collect()
 
     def leaves_under(node, nodes):
-        return [leaf for child in nodes[node] for leaf in leaves_under(child, nodes)] if node in nodes else [node]
+        return [leaf for child in nodes.get(node, []) for leaf in leaves_under(child, nodes)] or [node]
 
     checked = manifest.verify(with_clashing_columns(changed)).collect()
     assert sorted(row.doc_id for row in checked) == sorted(row[0] for row in rows)
@@ -95,7 +96,8 @@ def test_each_changed_leaf_makes_a_version_that_shares_all_but_its_ancestors(spa
 
 def test_a_saved_manifest_finds_changed_missing_and_added_rows(spark, tmp_path):
     published = [(1, "kept"), (2, "gone"), (None, "old"), (3, "twice"), (3, "twice"), (3, "other"), (4, None)]
-    current = documents(spark, [(1, "kept"), (None, "new"), (3, "Twice"), (3, "other"), (4, ""), (5, "added")])
+    now = [(1, "kept"), (None, "new"), (3, "Twice"), (3, "other"), (4, ""), (5, "added")]
+    current = documents(spark, now)
     built = build_manifest(documents(spark, published))
     built.save(str(tmp_path))
     manifest = Manifest.load(spark, str(tmp_path))

@@ -71,8 +71,10 @@ def test_the_accounted_places_are_those_in_the_written_shards(spark, mix, rows,
     mix.documents(documents(spark, rows)).write.parquet(str(tmp_path / "mix"))
     written = rows_of(with_places(spark.read.parquet(str(tmp_path / "mix"))), "doc_id", "shard", "position")
     accounts = mix.accounts().where("taken > 0").collect()
-    assert written == sorted((row.doc_id, *map(int, at.split(":"))) for row in accounts for at in row.places.split(","))
-    assert {(shard, rows[doc_id][3]) for doc_id, shard, _ in written} <= set(rows_of(mix.quotas, "shard", "source"))
+    places = [(row.doc_id, *map(int, at.split(":"))) for row in accounts for at in row.places.split(",")]
+    assert written == sorted(places)
+    supplied = {(shard, rows[doc_id][3]) for doc_id, shard, _ in written}
+    assert supplied <= set(rows_of(mix.quotas, "shard", "source"))
 
 
 def test_reruns_agree_however_the_rows_are_partitioned_and_joined(spark, mix, rows, without_broadcasts):

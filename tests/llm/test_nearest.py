@@ -55,7 +55,8 @@ def test_empty_tables(spark, asked, offered):
 
 def test_huge_vectors_take_part_unless_a_best_score_overflows(spark):
     offered = list(enumerate([[64, 0, 0], [2**40, 0, 0], [33, 0, 0], [0, 2**100, 0], [-(2**40), 0, 7]]))
-    vectors = spark.createDataFrame([(n, list(map(float, v))) for n, v in offered], "vec_id long, vector array<double>")
+    as_doubles = [(n, list(map(float, vector))) for n, vector in offered]
+    vectors = spark.createDataFrame(as_doubles, "vec_id long, vector array<double>")
     assert rows_of(top_inner_products(vectors, vectors, 3)) == plain_search(offered, offered, 3)
     with pytest.raises(Exception, match="exceeds 64 bits"):
         top_inner_products(vectors, vectors, 4).collect()

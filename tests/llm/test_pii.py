@@ -83,8 +83,9 @@ def test_a_chain_of_eight_far_contexts_is_followed_to_its_end(spark):
         return [f"u{n}@mail.example" if step == 0 else f"K{step}{n:02}" for n in range(40)]
 
     cues = "alfa bravo charlie delta echo foxtrot golf hotel".split()
-    texts = [f"{cue} {'* ' * 60}{v}" for step, cue in enumerate(cues) for v in values(step) * 9 + values(step + 1)]
-    found = dict(_found(documents(spark, enumerate([*texts, "K839", "K900"])), shortest_identifier=4, min_confidence=0.3))
+    texts = [f"{cue} {'* ' * 60}{v}" for n, cue in enumerate(cues) for v in values(n) * 9 + values(n + 1)]
+    docs = documents(spark, enumerate([*texts, "K839", "K900"]))
+    found = dict(_found(docs, shortest_identifier=4, min_confidence=0.3))
     assert [found[len(texts)], found[len(texts) + 1]] == [[("identifier", 0, 4)], []]
 
 

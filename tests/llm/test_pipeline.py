@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert times("a") == {doc_id: 2 for doc_id in [*range(0, 40, 2), 105]}
     assert list(times("b").values()) == [1] * 19
     sizes = Counter(row.shard for row in result)
-    assert sorted((row.shard, row.position) for row in result) == [(n, k) for n in range(8) for k in range(sizes[n])]
+    gapless = [(shard, position) for shard in range(8) for position in range(sizes[shard])]
+    assert sorted((row.shard, row.position) for row in result) == gapless
 
 
 @pytest.mark.parametrize("name", STAGES)

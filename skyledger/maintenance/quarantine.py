@@ -74,8 +74,8 @@ def replay_quarantine(warehouse: Warehouse, repairs: Repairs) -> Replay:
 
         loaded = with_outcomes(warehouse, staged.flights, keys_before, scratch)
         outcomes = loaded.select("load_order.entry", "outcome", "flight_key")
-        held = judged.select("held.*", "violations_left", "place.entry")
-        rows = materialize(held.join(outcomes, "entry", "left").fillna(STILL_INVALID, "outcome").drop("entry"))
+        held = judged.select("held.*", "violations_left", "place.entry").join(outcomes, "entry", "left")
+        rows = materialize(held.fillna(STILL_INVALID, "outcome").drop("entry"))
     if staged.valid:
         warehouse.append(RELEASED, rows.where(F.col("outcome") != STILL_INVALID))
         log_run(warehouse, [report])
@@ -100,6 +100,7 @@ def _repaired(warehouse: Warehouse, repairs: Repairs) -> DataFrame:
         name: F.when(F.array_contains(broken, name), repair.cast("string")).otherwise(F.col(name))
         for name, repair in repairs.items()
     }
-    rows = lookup(coded, stored, ["_code"], number).withColumns(mended | {"place": place, "src_order": number})
+    placed = lookup(coded, stored, ["_code"], number).withColumns({"place": place, "src_order": number})
     beyond_repair = F.array_except(broken, F.lit(list(FEED_COLUMNS)))
-    return rows.withColumn("violations_left", F.size(violations(feed_rules())) + F.size(beyond_repair))
+    violations_left = F.size(violations(feed_rules())) + F.size(beyond_repair)
+    return placed.withColumns(mended).withColumn("violations_left", violations_left)

@@ -64,7 +64,8 @@ def catch_up(
         run_no = log_run(warehouse, [report])
         if not (opened := files.where("opened")).isEmpty():
             warehouse.append(LOADED_FILES, opened.withColumn("run_no", F.lit(run_no)))
-    return CatchUp(run_no, replace(report, unread_files=tuple(unread_files(spark, folder, patterns))), account)
+    passed_over = tuple(unread_files(spark, folder, patterns))
+    return CatchUp(run_no, replace(report, unread_files=passed_over), account)
 
 
 def _with_statuses(warehouse: Warehouse, folder: str, patterns: Sequence[str], scratch: Scratch) -> DataFrame:

@@ -1,7 +1,7 @@
 """The weather service as a streaming source, whose offsets count polls.
 
-A poll asks every location once. Spark logs the polls of each batch before it runs and commits them afterwards,
-so a restarted stream goes on with the first poll that it has not committed.
+A poll asks every location once. Spark logs the polls of each batch before it runs and commits them
+afterwards, so a restarted stream goes on with the first poll that it has not committed.
 """
 
 import math
@@ -44,7 +44,7 @@ class Polling:
 
 
 class PollReader(DataSourceStreamReader):
-    """Plans the next polls whenever the stream is triggered, and shares their requests equally among tasks."""
+    """Plans the next polls at every trigger, and shares their requests equally among the tasks."""
 
     def __init__(
         self,

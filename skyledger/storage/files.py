@@ -38,7 +38,7 @@ class Folder:
         return {entry.getPath().getName(): entry.isFile() for entry in self._entries()}
 
     def files(self, recursive: bool = False) -> list[tuple[str, int, int]]:
-        """Each file's path below the folder, its size and its modification time in milliseconds since 1970."""
+        """Each file's path below the folder, its size and its modification time in epoch milliseconds."""
         found = []
         for entry in self._entries():
             name = entry.getPath().getName()

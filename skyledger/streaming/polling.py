@@ -64,15 +64,17 @@ class WeatherPollLoad(StreamJob):
         raw = self.answers().select("airport_code", "poll_no", "status_code", "body")
         decoded = decode_responses(raw.withColumn("status", raw.status_code))
         visibility = F.when(F.col("outcome") == "ok", ASSUMED_VISIBILITY).cast(MEASURE_TYPES["visibility"])
-        readings = materialize(decoded.withColumns({"visibility": visibility, "status_code": F.col("status")}))
+        readings = materialize(decoded.withColumn("visibility", visibility))
         keyed = lookup(readings, self.warehouse.read(DIM_WEATHER), WEATHER_COLUMNS, "poll_no", null_safe=True)
-        return keyed.select("airport_code", "poll_no", "status_code", "outcome", "weather_key", *WEATHER_COLUMNS)
+        answer = "airport_code", "poll_no", F.col("status").alias("status_code"), "outcome"
+        return keyed.select(*answer, "weather_key", *WEATHER_COLUMNS)
 
     def report(self) -> PollReport:
         """What all polls so far have brought."""
         counts = dict(decode_responses(self.answers()).groupBy("outcome").count().collect())
         unusable = {outcome: answers for outcome, answers in counts.items() if outcome != "ok"}
-        return PollReport(self._polls_done(), sum(counts.values()), unusable, self.warehouse.count(DIM_WEATHER))
+        members = self.warehouse.count(DIM_WEATHER)
+        return PollReport(self._polls_done(), sum(counts.values()), unusable, members)
 
     def _polls_done(self) -> int:
         return extent_of(self.spark, self._schema["poll_no"], self._folders()).highest or 0

@@ -54,9 +54,9 @@ def register(warehouse: Warehouse, database: str) -> None:
         if table is FACT_FLIGHT:
             _register_months(warehouse, name, months)
         else:
-            at = {"folder": warehouse.location(table)}
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet LOCATION :folder", at)
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", at)
+            creation = f"CREATE TABLE IF NOT EXISTS {name} ({table.columns}) USING parquet"
+            for statement in (creation, f"ALTER TABLE {name} SET"):
+                spark.sql(f"{statement} LOCATION :folder", {"folder": warehouse.location(table)})
         spark.catalog.refreshTable(name)
     facts, dates = (f"{database}.{table.name}" for table in (FACT_FLIGHT, DIM_DATE))
     spark.sql(f"CREATE OR REPLACE VIEW {facts} AS {_fact_view(f'{facts}_files', months)}")

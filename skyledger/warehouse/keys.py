@@ -63,7 +63,7 @@ class StoredKeys:
         return bucketing.deal(self._with_key(rows)).join(copy, _KEY, how).drop(_KEY)
 
     def _current_copy(self) -> tuple[Bucketing, str]:
-        """The bucketing and the folder of a copy that has all stored keys. Copies are `<number>-<buckets>`."""
+        """The bucketing and the folder, `<number>-<buckets>`, of a copy that has all stored keys."""
         spark = self._warehouse.spark
         home = Folder(spark, f"{self._warehouse.location(self._table)}/{_FOLDER}")
         stored = extent_of(spark, self._primary_key, self._folders())
@@ -90,7 +90,7 @@ class StoredKeys:
         return [later] if held.rows < stored.rows == held.rows + later.count() else None
 
     def _with_key(self, rows: DataFrame) -> DataFrame:
-        """Add the natural key as one text. Buckets serve only plain equality, under which null is not null."""
+        """Add the natural key as one text that is never null, as buckets serve only plain equality."""
         return rows.withColumn(_KEY, F.to_json(F.array(*(F.col(c).cast("string") for c in self.columns))))
 
     def _stored(self) -> DataFrame:

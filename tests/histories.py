@@ -47,11 +47,12 @@ def extend(warehouse: Warehouse, first: int, last: int) -> None:
 def history(spark: SparkSession, path, size: int) -> Warehouse:
     """A sound warehouse with that many facts."""
     warehouse, numbers = Warehouse(spark, path).create(), spark.range(ROUTES, numPartitions=1)
-    days = spark.range(91, numPartitions=1).withColumns(calendar_attributes(F.expr("date '2024-01-01' + int(id)")))
+    first_quarter = spark.range(91, numPartitions=1)
+    codes = "string(id) airline_code", "string(id) airport_code", "'A' airline_name", "'P' airport_name"
     dimensions = {
-        schema.DIM_DATE: days,
-        schema.DIM_AIRLINE: numbers.selectExpr("id + 1 airline_key", "string(id) airline_code", "'A' airline_name"),
-        schema.DIM_AIRPORT: numbers.selectExpr("id airport_key", "string(id) airport_code", "'P' airport_name"),
+        schema.DIM_DATE: first_quarter.withColumns(calendar_attributes(F.expr("date'2024-01-01' + int(id)"))),
+        schema.DIM_AIRLINE: numbers.selectExpr("id + 1 airline_key", *codes),
+        schema.DIM_AIRPORT: numbers.selectExpr("id airport_key", *codes),
         schema.DIM_ROUTE: numbers.selectExpr(
             "id * 1000 + 1 route_key", "id origin_airport_key", "0 destination_airport_key"
         ),

@@ -81,7 +81,7 @@ def scans_of(frame: DataFrame, table: str) -> Counter[str]:
             nodes.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             nodes.append(node.plan())
-        elif kind == "FileSourceScanExec" and f"/{table}/" in node.relation().location().rootPaths().toString():
+        elif kind == "FileSourceScanExec" and f"/{table}/" in str(node.relation().location().rootPaths()):
             metrics = node.metrics()
             found.update(files=metrics.apply("numFiles").value(), rows=metrics.apply("numOutputRows").value())
     return found

@@ -32,10 +32,12 @@ def test_few_clustered_files_with_the_same_rows_and_only_changed_months_again(sp
         assert scans_of(warehouse.read(FACT_FLIGHT).where(selective), FACT_FLIGHT.name)["rows"] < 0.4 * 24_000
 
     compacted = _files(warehouse)
-    assert not any(month.rewritten for month in compact_facts(warehouse, 3000)) and _files(warehouse) == compacted
+    assert not any(month.rewritten for month in compact_facts(warehouse, 3000))
+    assert _files(warehouse) == compacted
     one_service = {"date_key": F.lit(20240201), "airline_key": F.lit(1), "route_key": F.lit(1)}
     warehouse.append(FACT_FLIGHT, histories.facts(spark, 24_001, 28_000).withColumns(one_service))
-    assert [month for month in compact_facts(warehouse, 3000) if month.rewritten] == [MonthFiles(202402, 5, 4, True)]
+    rewritten = [month for month in compact_facts(warehouse, 3000) if month.rewritten]
+    assert rewritten == [MonthFiles(202402, 5, 4, True)]
     assert _files(warehouse) & compacted == _files(warehouse, [202401, 202403])
     assert [pq.read_table(file).num_rows for file in _files(warehouse, [202402])] == [3000] * 4
 
@@ -45,7 +47,7 @@ def test_files_that_differ_from_the_old_ones_are_never_used(spark, tmp_path, mon
     before = _files(warehouse)
 
     def damaging(table, rows, group_rows):
-        return writer(table, rows.withColumn("delay_minutes", F.nullif("delay_minutes", F.lit(7))), group_rows)
+        return writer(table, rows.replace(7, None, "delay_minutes"), group_rows)
 
     with monkeypatch.context() as patch, pytest.raises(CompactionFailed):
         patch.setattr(layout, "writer", damaging)

@@ -28,13 +28,15 @@ def history(spark, tmp_path):
         yield histories.history(spark, tmp_path / "star", 6000)
 
 
-def _key_files(warehouse, table=FACT_FLIGHT):
-    return {f"{file.parent.name}/{file.name}" for file in Path(warehouse.location(table)).glob("_keys/*/part-*")}
+def _key_files(warehouse):
+    files = Path(warehouse.location(FACT_FLIGHT)).glob("_keys/*/part-*")
+    return {f"{file.parent.name}/{file.name}" for file in files}
 
 
 def _unseen(warehouse, first, last):
     delivery = histories.facts(warehouse.spark, first, last)
-    return [key for (key,) in rows_of(StoredKeys(warehouse, FACT_FLIGHT).unseen(delivery, delivery), "flight_key")]
+    new = StoredKeys(warehouse, FACT_FLIGHT).unseen(delivery, delivery)
+    return [key for (key,) in rows_of(new, "flight_key")]
 
 
 def test_only_the_delivery_is_shuffled_and_null_equals_null(spark, history):
@@ -45,7 +47,8 @@ def test_only_the_delivery_is_shuffled_and_null_equals_null(spark, history):
     new_readings = StoredKeys(history, DIM_WEATHER).unseen(readings, readings)
     for plan in (plan_of(new_numbers, "simple"), plan_of(new_readings, "simple")):
         delivery_side, stored_side = plan.split("Sort [")[1:]
-        assert "Exchange" in delivery_side and "Exchange" not in stored_side and "Bucketed: true" in stored_side
+        assert "Exchange" in delivery_side
+        assert "Exchange" not in stored_side and "Bucketed: true" in stored_side
     assert rows_of(new_numbers) == [("",), ("null",)]
     assert rows_of(new_readings, "weather_key") == [(6001,), (6002,)]
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,10 +25,12 @@ def test_no_poll_is_sent_twice_across_stops_and_crashes(spark, warehouse, tmp_pa
             raise TimeoutError
         return 503 if poll_no == 4 else 200, json.dumps({"current": {"temperature_2m": poll_no % 4}})
 
+    places = spark.sql("VALUES ('A', 1D, 2D, NULL), ('B', 3D, 4D, 3) AS t(airport_code, lat, lon, last_poll)")
+    two_at_a_time = Polling("https://weather.invalid", service, polls_per_batch=2, parallel_requests=2)
+
     def one_batch():
         job = WeatherPollLoad(Warehouse(spark, warehouse.path))
-        places = spark.sql("VALUES ('A', 1D, 2D, NULL), ('B', 3D, 4D, 3) AS t(airport_code, lat, lon, last_poll)")
-        job.poll(places, Polling("https://weather.invalid", service, 2, parallel_requests=2)).awaitTermination()
+        job.poll(places, two_at_a_time).awaitTermination()
         return job
 
     def crash(*_):
@@ -39,7 +42,8 @@ def test_no_poll_is_sent_twice_across_stops_and_crashes(spark, warehouse, tmp_pa
         one_batch()
     one_batch()
     job = one_batch()
-    assert sorted(sent.read_text().split()) == [f"{poll}:10.0" for poll in "A1 A2 A3 A4 A5 A6 B1 B2 B3".split()]
+    once_each = [f"{poll}:10.0" for poll in "A1 A2 A3 A4 A5 A6 B1 B2 B3".split()]
+    assert sorted(sent.read_text().split()) == once_each
     assert rows_of(job.result(), "airport_code", "poll_no", "status_code", "weather_key", "temperature") == [
         ("A", 1, 200, 1, 1),
         ("A", 2, None, None, None),
@@ -52,15 +56,16 @@ def test_no_poll_is_sent_twice_across_stops_and_crashes(spark, warehouse, tmp_pa
         ("B", 3, 200, 3, 3),
     ]
     assert job.report() == PollReport(polls=6, answers=9, unusable={"http_error": 2}, weather_members=3)
-    assert rows_of(warehouse.read(LOAD_AUDIT), "run_no", "rejected", "inserted") == [(1, 1, 2), (2, 1, 1), (3, 0, 0)]
+    runs = rows_of(warehouse.read(LOAD_AUDIT), "run_no", "rejected", "inserted")
+    assert runs == [(1, 1, 2), (2, 1, 1), (3, 0, 0)]
 
 
 def test_a_location_with_most_of_the_requests_is_shared_among_the_tasks(spark):
     places = [{"airport_code": code, "last_poll": last} for code, last in zip("ABCD", (12, 100, 5, 18))]
     reader = PollReader(places, dict, Polling("", polls_per_batch=500, parallel_requests=4), polls_done=10)
     start, end = reader.initialOffset(), reader.latestOffset()
-    tasks = [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions(start, end)]
+    tasks = [pa.Table.from_batches(reader.read(part)).to_pylist() for part in reader.partitions(start, end)]
     assert (start, end, reader.latestOffset()) == ({"polls": 10}, {"polls": 100}, end)
     assert [len(rows) for rows in tasks] == [25] * 4
     asked = [(row["airport_code"], row["poll_no"]) for rows in tasks for row in rows]
-    assert asked == [(place["airport_code"], n) for place in places for n in range(11, place["last_poll"] + 1)]
+    assert asked == [(at["airport_code"], n) for at in places for n in range(11, at["last_poll"] + 1)]

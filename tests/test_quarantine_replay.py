@@ -40,12 +40,14 @@ def test_rows_are_released_once_and_others_wait_for_better_repairs(warehouse, ma
     ]
     assert rows_of(warehouse.read(DIM_AIRLINE), "airline_code") == [("XA",), ("YB",)]
 
-    own = {"flight_date": F.regexp_replace("flight_date", r"(\d+)\.(\d+)\.", "$2/$1/"), "airline_name": F.lit("?")}
+    month_first = F.regexp_replace("flight_date", r"(\d+)\.(\d+)\.", "$2/$1/")
+    own = {"flight_date": month_first, "airline_name": F.lit("?")}
     assert _account(replay_quarantine(warehouse, {**standard_repairs(), **own})) == [
         ("day.csv", 5, "inserted", 0, 4),
         ("drop.csv", 2, "still_invalid", 1, None),
     ]
-    assert sorted(rows_of(warehouse.read(RELEASED), "record") + rows_of(held_rows(warehouse), "record")) == quarantined
+    released, held = rows_of(warehouse.read(RELEASED), "record"), rows_of(held_rows(warehouse), "record")
+    assert sorted(released + held) == quarantined
 
 
 def test_a_replay_that_stops_before_the_release_repeats_no_fact(warehouse, make_sources, monkeypatch):

@@ -21,12 +21,13 @@ FURTHER = {
     "2024-01-02T15:05:09.25": "2024-01-02 15:05:09.25",
     "10.3.2024 0230": "2024-03-10 02:30",
 }
-UNREADABLE = [None, "", "soon", "2024-02-30 10:00", "1/2/2024 NA", "1/2/2024 24:00", "1/2/2024 13:00 PM", "1/2/2024"]
+UNREADABLE = [None, "", "soon", "2024-02-30 10:00", "1/2/2024"]
+UNREADABLE += [f"1/2/2024 {time}" for time in ("NA", "24:00", "13:00 PM")]
 
 
 def test_each_value_is_read_by_its_own_form(spark):
     texts = spark.createDataFrame([(text,) for text in [*STANDARD, *FURTHER, *UNREADABLE]], "text string")
-    read = texts.select("text", parse_timestamp(texts.text), parse_timestamp(texts.text, ["d.M.yyyy HHmm", ISO]))
+    read = texts.select("text", *(parse_timestamp(texts.text, own) for own in ([], ["d.M.yyyy HHmm", ISO])))
     for text, standard, with_further in read.collect():
         assert standard == (at(STANDARD[text]) if text in STANDARD else None), text
         assert with_further == (None if text in UNREADABLE else at((STANDARD | FURTHER)[text])), text
@@ -44,6 +45,7 @@ def test_a_load_uses_the_times_read_and_counts_the_others(spark, warehouse, make
     (report,) = sync(warehouse, Sources.of(tables, ["d.M.yyyy HHmm", ISO]), ["oltp"], verify=False).reports
     assert report.unreadable_times == {"scheduled_departure": 1, "actual_departure": 2, "actual_arrival": 0}
     assert warehouse.read(LOAD_AUDIT).first().unreadable_times == report.unreadable_times
-    facts = rows_of(warehouse.read(FACT_FLIGHT), "source_row", "date_key", "delay_minutes", "flight_duration_minutes")
+    measures = "date_key", "delay_minutes", "flight_duration_minutes"
+    facts = rows_of(warehouse.read(FACT_FLIGHT), "source_row", *measures)
     assert facts == [(11, 20240102, 30, 245), (12, 20240102, 0, 0)]
     assert "2024-02-30 10:00" in warehouse.read(QUARANTINE).first().record

@@ -7,24 +7,33 @@ vector's norm, so the same bound says that the inner product is at most the sum
 Shorter segments give tighter bounds: a pair is tested from coarse to fine against the query's k-th
 best score so far, and only a survivor of every test is scored exactly.
 
-Queries and candidates are hashed into blocks of a bounded size. Each task searches one block of
-candidates for one block of queries, and the best of all blocks are merged by query.
+Queries and candidates are sorted by their nearest pivot and norm, and cut into blocks of a bounded size. A
+tile is one block of each, and is searched by one task. Every query first gets a score to match from its most
+promising tile. The ranges of two blocks' statistics then bound all pairs of their tile at once, and a tile
+that can reach no such score is never shuffled. The best of the others are merged by query.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from skyledger.llm.batches import limit_arrow_batches
+from skyledger.llm.documents import attach
+from skyledger.operators.dedup import keep_last
 from skyledger.operators.evaluation import evaluate_once
+from skyledger.operators.ordered import number_rows
 from skyledger.storage.scratch import Saved, Scratch
 
+# Pivots only decide which vectors share a block, never a result.
+_PIVOTS_PER_BLOCK = 4
+_MOST_PIVOTS = 512
+_ENDS = ("low", "high")
 _QUERIES_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 2048
 _COMPONENTS_AT_ONCE = 2**18
@@ -62,45 +71,124 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark = queries.sparkSession
-    limit_arrow_batches(spark)
-    scratch = Scratch(spark)
-    dimensions = F.max(F.size("vector"))
-    asked = scratch.save(_usable(queries).distinct(), dimensions=dimensions)
-    offered = scratch.save(
-        _usable(candidates).withColumn("row", F.monotonically_increasing_id()), dimensions=dimensions
-    )
-    width = max(asked.metrics["dimensions"] or 1, offered.metrics["dimensions"] or 1)
-
-    candidate_blocks = max(math.ceil(offered.count * width / block_components), 1)
-    for_idle_cores = min(math.ceil(spark.sparkContext.defaultParallelism / candidate_blocks), asked.count)
-    query_blocks = max(math.ceil(asked.count * width / block_components), for_idle_cores, 1)
-
-    def tiled(rows: Saved, own: str, own_blocks: int, other: str, other_blocks: int):
-        block = F.pmod(F.hash(*rows.rows.columns), F.lit(own_blocks)).alias(own)
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-        tile = F.col("query_block").cast("long") * candidate_blocks + F.col("candidate_block")
-        tasks = min(query_blocks * candidate_blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        copies = rows.rows.select("vec_id", "vector", block).select("*", every_other)
-        tiles = copies.select(
-            "vec_id", "vector", tile.alias("tile"), (tile % tasks).cast("int").alias("task")
-        )
-        return tiles.repartitionById(tasks, "task").groupBy("task", "tile")
-
-    def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        blocks = (VectorBlock(rows, width, segment_lengths) for rows in (query_rows, candidate_rows))
-        return search_block(*blocks, k)
-
-    by_tile = tiled(asked, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
-        tiled(offered, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    )
-    matches = by_tile.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    limit_arrow_batches(queries.sparkSession)
+    search = TiledSearch(queries, candidates, k, segment_lengths, block_components)
+    best = _ranked(search.matches(search.needed_tiles())).where(F.col("rank") <= k)
     overflow = F.when(F.col("score").isin(_LIMITS.min, _LIMITS.max), F.raise_error("A score exceeds 64 bits"))
     return best.withColumn("score", overflow.otherwise(F.col("score")))
 
 
+class TiledSearch:
+    """The usable queries and candidates, stored in blocks of like vectors."""
+
+    def __init__(
+        self, queries: DataFrame, candidates: DataFrame, k: int, lengths: Sequence[int], block_components: int
+    ):
+        self._spark, self._k, self._lengths = queries.sparkSession, k, lengths
+        self._scratch = Scratch(self._spark)
+        with Scratch(self._spark) as unsorted:
+            asked, offered = (
+                unsorted.save(rows, width=F.max(F.size("vector")))
+                for rows in (_usable(queries).distinct(), _usable(candidates))
+            )
+            self._width = max(asked.metrics["width"] or 1, offered.metrics["width"] or 1)
+            block_rows = math.ceil(block_components / self._width)
+            self._candidate_blocks = max(math.ceil(offered.count / block_rows), 1)
+            for_idle_cores = math.ceil(self._spark.sparkContext.defaultParallelism / self._candidate_blocks)
+            self._query_blocks = max(math.ceil(asked.count / block_rows), for_idle_cores)
+            pivots = self._pivots(offered.rows)
+            self._candidates = self._in_blocks(offered, pivots, self._candidate_blocks, "candidate_block")
+            self._queries = self._in_blocks(asked, pivots, self._query_blocks, "query_block")
+
+    def needed_tiles(self) -> DataFrame:
+        """Give each query its score `to_match`, and return the tiles that could reach any of theirs."""
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(self._candidate_blocks - 1)))
+        asking = self._ranges(self._queries, "query_block", "q").withColumn("candidate_block", every_other)
+        paired = asking.join(self._ranges(self._candidates, "candidate_block", "c"), "candidate_block")
+
+        def total(term: Callable[[Column, Column], Column]) -> Column:
+            return F.aggregate(F.zip_with("q", "c", term), F.lit(0.0), lambda a, b: a + b)
+
+        bound = total(lambda q, c: F.greatest(*(q[a] * c[b] for a in _ENDS for b in _ENDS))).alias("bound")
+        promise = total(lambda q, c: (q.low + q.high) * (c.low + c.high)).alias("promise")
+        tiles = self._scratch.save(paired.select("query_block", "candidate_block", bound, promise)).rows
+
+        first = _ranked(self.matches(keep_last(tiles, ["query_block"], "promise")))
+        reached = first.where(F.col("rank") == self._k).selectExpr("query_id AS vec_id", "score AS to_match")
+        with_scores = self._queries.join(reached, "vec_id", "left")
+        to_match = F.coalesce("to_match", F.lit(_LIMITS.min))
+        self._queries = self._scratch.save(with_scores.withColumn("to_match", to_match)).rows
+        lowest = self._queries.groupBy("query_block").agg(F.min("to_match").alias("to_match"))
+        reaches = (F.col("bound") >= F.col("to_match")) | (F.col("to_match") == _LIMITS.min)
+        return tiles.join(lowest, "query_block").where(reaches).select("query_block", "candidate_block")
+
+    def matches(self, tiles: DataFrame) -> DataFrame:
+        """Each query's best in each of the tiles."""
+        width, lengths, k = self._width, self._lengths, self._k
+        tile = F.col("query_block") * self._candidate_blocks + F.col("candidate_block")
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(self._query_blocks * self._candidate_blocks, partitions)
+
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+            # As one text, a block's partners are stored once and not with each of its rows.
+            partners = tiles.groupBy(own).agg(F.concat_ws(",", F.collect_list(other)).alias("partners"))
+            listed = self._scratch.save(attach(rows, self._scratch.save(partners), own, "vec_id")).rows
+            copies = listed.withColumn(other, F.explode(F.split("partners", ",").cast("array<long>")))
+            dealt = copies.withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
+            return dealt.drop(own, other, "partners").repartitionById(tasks, "task").groupBy("task", "tile")
+
+        def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+            blocks = (VectorBlock(rows, width, lengths) for rows in (query_rows, candidate_rows))
+            known = "to_match" in query_rows.column_names
+            return search_block(*blocks, k, query_rows["to_match"].to_numpy() if known else _LIMITS.min)
+
+        asked = tiled(self._queries, "query_block", "candidate_block")
+        offered = tiled(self._candidates, "candidate_block", "query_block")
+        return asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
+
+    def _pivots(self, candidates: DataFrame) -> np.ndarray:
+        """A few random candidates for each block, each followed by the nearest one that is left."""
+        count = min(_PIVOTS_PER_BLOCK * self._candidate_blocks, _MOST_PIVOTS)
+        drawn = candidates.orderBy(F.xxhash64("vec_id", "vector")).limit(count).toArrow()
+        left, chain = VectorBlock(drawn, self._width, []).vectors.astype(float), [np.zeros(self._width)]
+        while len(left):
+            nearest = np.square(left - chain[-1]).sum(axis=1).argmin()
+            chain.append(left[nearest].copy())
+            left = np.delete(left, nearest, axis=0)
+        return np.array(chain)
+
+    def _in_blocks(self, vectors: Saved, pivots: np.ndarray, blocks: int, name: str) -> DataFrame:
+        """Sort the rows by their nearest pivot and then by norm, and cut them into equal blocks."""
+
+        @F.arrow_udf("pivot long, norm double")
+        def located(rows: pa.Array) -> pa.Array:
+            own = VectorBlock(pa.Table.from_struct_array(rows), pivots.shape[1], [])
+            nearest = (np.square(pivots).sum(axis=1) / 2 - own.vectors @ pivots.T).argmin(axis=1)
+            return pa.StructArray.from_arrays([nearest, own.norms], ["pivot", "norm"])
+
+        placed = self._scratch.save(vectors.rows.withColumn("at", located(F.struct("vec_id", "vector")))).rows
+        numbered = number_rows(placed, ["at", "vec_id"], "number", self._scratch).rows
+        block = F.expr(f"(number - 1) * {blocks} div {max(vectors.count, 1)}")
+        return numbered.select("vec_id", "vector", block.alias(name))
+
+    def _ranges(self, rows: DataFrame, block: str, name: str) -> DataFrame:
+        """Per block, the `low` and `high` end of each finest statistic, and of the slack for rounding."""
+        width, finest = self._width, [min(self._lengths, default=1)]
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in batch[block].unique():
+                    own = VectorBlock(pa.table(batch.filter(pc.equal(batch[block], number))), width, finest)
+                    values = np.column_stack([*own.statistics, math.sqrt(_SLACK) * own.norms])
+                    places, ends = np.arange(values.shape[1]), [values.min(axis=0), values.max(axis=0)]
+                    columns = [pa.repeat(number, len(places)), places, *ends]
+                    yield pa.record_batch(columns, [block, "n", *_ENDS])
+
+        parts = rows.mapInArrow(measure, f"{block} long, n long, low double, high double")
+        ends = parts.groupBy(block, "n").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        return ends.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("n", *_ENDS))).alias(name))
+
+
 class VectorBlock:
     """Vectors with their ids and norms, and one matrix of segment statistics per resolution."""
 
@@ -122,12 +210,12 @@ class VectorBlock:
         return math.sqrt(length) * np.hstack([segments.mean(axis=2), segments.std(axis=2)])
 
 
-def search_block(queries: VectorBlock, candidates: VectorBlock, k: int) -> pa.Table:
-    """Each query's best `k` of the candidates, which are taken in strips that start short and grow."""
+def search_block(queries: VectorBlock, candidates: VectorBlock, k: int, least: np.ndarray | int) -> pa.Table:
+    """Each query's best `k` from its `least` score on, out of strips that start short and grow."""
     found = [_MATCH_SCHEMA.empty_table()]
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         asking = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries.ids)))
-        to_match = np.full(len(asking), _LIMITS.min)
+        to_match = np.broadcast_to(least, len(queries.ids))[asking]
         best = np.empty((3, 0), np.int64)
         start = 0
         while start < len(candidates.ids):
@@ -183,6 +271,11 @@ def _scores(left: VectorBlock, rows: np.ndarray, right: VectorBlock, others: np.
     return scores
 
 
+def _ranked(matches: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
     vector = F.col("vector").cast("array<long>") if is_integral else quantize(F.col("vector"), 1)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
-from skyledger.llm.nearest import VectorBlock, quantize, survivors, top_inner_products
+from skyledger.llm.nearest import TiledSearch, VectorBlock, quantize, survivors, top_inner_products
 from tests.llm.corpus import with_clashing_columns
 from tests.support import plan_of, rows_of, run_in_duckdb
 
@@ -40,6 +40,18 @@ def test_search_over_many_blocks_is_exact(spark, width, largest):
     assert not re.search("Cartesian|Broadcast", plan_of(found))
 
 
+def test_most_tiles_of_clustered_vectors_are_skipped_and_no_match_is_lost(spark):
+    chance = np.random.default_rng(0)
+    centres = np.repeat(np.vstack([np.eye(4), -np.eye(4)]) * 100, 4, axis=1).astype(int)
+    offered = list(enumerate((np.tile(centres, (200, 1)) + chance.integers(-9, 10, (1600, 16))).tolist()))
+    frames = (spark.createDataFrame(rows, SCHEMA) for rows in (offered[::3], offered))
+    search = TiledSearch(*frames, 3, (8, 2), block_components=16 * 25)
+    tiles = search.needed_tiles()
+    assert tiles.count() < 0.5 * 22 * 64
+    expected = {(query_id, *match) for query_id, _, *match in plain_search(offered[::3], offered, 3)}
+    assert expected <= set(rows_of(search.matches(tiles)))
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [0, 0, 0]), (3, [-1]), (4, []), (5, [3, 2, 1]), (-6, [3, 2, 1])]
     unusable = [(None, [9, 9, 9]), (7, None), (8, [9, None, 9])]

@@ -106,7 +106,8 @@ def judge_by_host(
     one those that fail no rule, and a blocked one none. A rate equal to a limit is within it.
 
     A null text has no words. Rows without a host count as one host. Every row counts and gets a
-    result, whether or not its id is null or repeated. No other column is read.
+    result, whether or not its id is null or repeated. No other column is read. A very long text is measured
+    whole, and an empty table gives no documents and no hosts.
     """
     limit_arrow_batches(docs.sparkSession)
     scratch, failures = Scratch(docs.sparkSession), rules.failures()

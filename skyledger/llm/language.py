@@ -145,7 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's posterior probability among the known ones and raw bytes, so it is
     near 0 for an unknown script. Ties go to the first name. A text that is null or has no letter, and
     every text if no language is known, gets `und`, score 0 and null bits. Texts of any length are
-    coded whole, and each row is judged alone, without a shuffle.
+    coded whole, and each row is judged alone, without a shuffle; an empty table stays empty.
     """
     limit_arrow_batches(docs.sparkSession)
     best, judged = _best_language(model), _has_letter() & F.lit(bool(model.trees))

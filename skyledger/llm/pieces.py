@@ -90,6 +90,7 @@ def encode(
     A `round_trip` adds the `decoded` text in the same pass, which is cheaper than a later `decode`.
     A null or empty text has the end id alone. Every row is encoded for itself, whether or not its id is
     null or repeated. Other columns are not read, and kept ones named like the results are replaced.
+    A task holds all ids of a very long text at once. An empty table stays empty.
     """
     model.require_separable_chunks()
     limit_arrow_batches(docs.sparkSession)

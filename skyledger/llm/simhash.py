@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, so all texts without a word form one
     group. Repeated rows each get a result, rows that share an id are judged by their own texts, and a
-    null id names a group only if the group has no other. No other column is read.
+    null id names a group only if the group has no other. No other column is read. A very long text is
+    hashed whole, in slices, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, segments)
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -44,7 +44,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1 to every row, replacing a column of that name.
 
     It is that of the worst among all overlapping windows of the whole text, and 0 for a text that is
-    null or has no word. Each row is scored alone, from its text only, and nothing is shuffled.
+    null or has no word. Each row is scored alone, from its text only, and nothing is shuffled. A very
+    long text is read in overlapping slices, which changes no score. An empty table stays empty.
     """
     limit_arrow_batches(docs.sparkSession)
 

@@ -54,6 +54,11 @@ def test_verdicts_follow_shrunk_rates(spark, without_broadcasts):
     assert report.prior.mean < hosts["tiny"].host_failure_rate < 0.6 < 2 / 3
     assert hosts["spam"].symbols == 38
 
+    failed, sizes = np.array([(junk, clean + junk) for clean, junk in clean_and_junk.values()]).T
+    prior = BetaPrior.from_moments((failed / sizes).mean(), (failed / sizes).var(ddof=1), (1 / sizes).mean())
+    shrunk = (failed + prior.mean * prior.strength) / (sizes + prior.strength)
+    assert [hosts[name].host_failure_rate for name in clean_and_junk] == pytest.approx(shrunk)
+
 
 def test_moments_recover_the_prior():
     chance = np.random.default_rng(0)

@@ -1,9 +1,13 @@
 """The command line, from source files to printed reports."""
 
 import csv
+import json
 
 from skyledger.cli import main
 from skyledger.sources.tables import FEED_COLUMNS
+from skyledger.warehouse.schema import FACT_FLIGHT, STAR
+from skyledger.warehouse.store import Warehouse
+from tests import histories
 from tests.example_data import AIRLINE_REPORT, EXAMPLE
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -23,6 +27,24 @@ def test_sync_from_csv_files_then_report(spark, tmp_path, capsys):
     assert main(["verify", star]) == 0
 
 
+def test_take_over_a_star_and_keep_it_current(spark, tmp_path, capsys):
+    def first_line(*arguments):
+        assert main(list(map(str, arguments))) == 0
+        return json.loads(capsys.readouterr().out.partition("\n")[0])
+
+    old, star, drops = histories.history(spark, tmp_path / "past", 30), tmp_path / "star", tmp_path / "drops"
+    for table in STAR:
+        old.read(table).write.parquet(f"{tmp_path}/old/{table.name}.parquet")
+    drops.mkdir()
+    (drops / "day.csv").write_text(",".join(FEED_COLUMNS[:7]) + "\n5.1.2024,F1,7,,,1,0")
+
+    assert first_line("take-over", star, "--data", tmp_path / "old")["rows"]["fact_flight"] == 30
+    assert first_line("catch-up", star, "--csv", drops, "--date-format", "d.M.yyyy")["rejected"] == 1
+    assert first_line("replay", star)["inserted"] == 1
+    assert first_line("compact", star)["files_after"] == 1
+    assert Warehouse(spark, star).highest(FACT_FLIGHT) == 31
+
+
 def test_a_failed_sync_exits_with_an_error(spark, tmp_path, capsys):
     assert main(["sync", str(tmp_path / "star"), "--data", str(tmp_path / "nowhere"), "--only", "feed"]) == 1
     assert "feed: " in capsys.readouterr().err

@@ -102,7 +102,7 @@ class Mix:
         taken = drawn.where(cut.isNull() | (_position() < cut.position))
         if self._blocks.metrics["cuts_amid_repeats"]:
             amid = one_per_key(drawn.where(_position() == cut.position), _ROW)
-            taken = taken.unionByName(_repeated(amid, cut.copies, "copy"))
+            taken = taken.unionByName(_repeated(amid, cut.copies, "copy").drop("copy"))
         dealt = taken.select("row", "shard", _order_in_shard().alias("order"))
         return dealt.repartitionById(self.shards, "shard").sortWithinPartitions("order").select("row.*")
 

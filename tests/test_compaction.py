@@ -59,9 +59,7 @@ def test_files_that_differ_from_the_old_ones_are_never_used(spark, tmp_path, mon
 
 def test_the_job_returns_every_fact_with_its_key_and_place(spark, messy_dir):
     facts = queries.fact_compaction(spark, messy_dir).collect()
-    keys = {number: key for key, number, *_ in expected_rows("fact_surrogate_keys", messy_dir)}
-    synced = expected_rows("warehouse_sync", messy_dir)
-    expected = [(row[0], keys[row[0]], *row[1:3], row[4], *row[6:]) for row in synced]
+    expected = expected_rows("facts_of_deliveries", messy_dir)
     assert_same_rows([(*fact[:2], *fact[4:]) for fact in facts], expected)
     for _, own in groupby(sorted((f.date_key // 100, f.file_no, f.row_no) for f in facts), lambda f: f[0]):
         places = [place[1:] for place in own]

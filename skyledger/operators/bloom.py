@@ -24,10 +24,19 @@ def likely_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted
     `wanted_count` is at least the number of distinct wanted keys. The filter that is broadcast never has
     more than two million words; near its `CAPACITY` and beyond, it only lets more of the others through.
     """
+    return _probe(rows, wanted, keys, wanted_count, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """Exactly the rows that `likely_among` leaves out. None of them has a wanted key."""
+    return _probe(rows, wanted, keys, wanted_count, "left_anti")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int, how: str) -> DataFrame:
     words = min(wanted_count // _KEYS_PER_WORD + 1, _MOST_WORDS)
     values = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     hashed = {"_hash": F.xxhash64(*values, *(value.isNull() for value in values))}
     word, marks = F.pmod("_hash", F.lit(words)), F.expr(_MARKS)
     bloom_filter = wanted.withColumns(hashed).groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_bits"))
     is_marked = (word == F.col("_word")) & (marks.bitwiseAND(F.col("_bits")) == marks)
-    return rows.withColumns(hashed).join(F.broadcast(bloom_filter), is_marked, "left_semi").drop("_hash")
+    return rows.withColumns(hashed).join(F.broadcast(bloom_filter), is_marked, how).drop("_hash")

@@ -3,11 +3,15 @@
 import random
 import re
 import statistics
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from skyledger.llm import mixing
+from skyledger.llm.documents import document_key
 from skyledger.llm.mixing import Layout, plan_mix, split_quotas, weights_by_name, weights_in_turn, with_places
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import in_order, plan_of, rows_of
@@ -24,6 +28,25 @@ def plain_targets(sizes, weights, total):
     return capped | plain_targets(sizes, others, total - sum(capped.values())) if capped else shares
 
 
+def _ticket_hash(source, ticket, *settings):
+    """Spark's signed `xxhash64` of a string, a long and some integers: each hash seeds the next."""
+    state = 42
+    for value in (source.encode(), struct.pack("<q", ticket), *(struct.pack("<i", n) for n in settings)):
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_split(quotas, shards, seed, level=0):
+    if len(shards) == 1:
+        return [(shards[0], source, quota) for source, quota in quotas.items()]
+    tickets = [(source, ticket) for source, quota in quotas.items() for ticket in range(quota)]
+    tickets.sort(key=lambda ticket: _ticket_hash(*ticket, shards[0], level, seed))
+    half = len(shards) // 2
+    drawn = Counter(source for source, _ in tickets[: len(tickets) * half // len(shards)])
+    first = plain_split(drawn, shards[:half], seed, level + 1)
+    return first + plain_split(quotas - drawn, shards[half:], seed, level + 1)
+
+
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(4)
@@ -94,6 +117,36 @@ def test_the_tree_keeps_quotas_exact_and_draws_without_replacement(spark):
     assert statistics.variance(first) == pytest.approx(30 * (1 / 7) * (6 / 7), rel=0.2)
 
 
+@pytest.mark.parametrize("shards", [1, 8, 11])
+def test_the_tree_equals_a_plain_recursive_split(spark, shards):
+    quotas = Counter({"hot": 500, "b": 70, "é": 9, "lone": 1})
+    table = spark.createDataFrame(list(quotas.items()), "source string, quota long")
+    assert rows_of(split_quotas(table, shards, seed=5)) == in_order(plain_split(quotas, range(shards), 5))
+
+
+def test_each_shard_holds_the_blocks_of_its_quotas(spark, mix, rows):
+    blocks = dict(rows_of(mix.sources, "source", "blocks"))
+    mixed = mix.documents(documents(spark, rows))
+    placed = mixed.select(F.spark_partition_id(), "source", F.xxhash64(document_key(), F.lit(0))).collect()
+    draws = {
+        (shard, source, hashed % blocks[source], turn)
+        for (shard, source, hashed), times in Counter(placed).items()
+        for turn in range(times)
+    }
+    held = Counter(draw[:2] for draw in draws)
+    quotas = Counter({(row.shard, row.source): row.quota for row in mix.quotas.collect()})
+    assert held <= quotas
+    # Only a source's last block, which is cut at the target, may give no document.
+    assert set(Counter(source for _, source in (quotas - held).elements()).values()) <= {1}
+
+
+def test_another_tree_moves_the_same_documents_to_other_places(spark, mix, rows, monkeypatch):
+    monkeypatch.setattr(mixing, "split_quotas", lambda quotas, shards, _: split_quotas(quotas, shards, 99))
+    first, second = (sorted(plan.accounts().collect()) for plan in (mix, _plan(documents(spark, rows))))
+    assert [row.taken for row in first] == [row.taken for row in second]
+    assert sum(a.places != b.places for a, b in zip(first, second)) > len(rows) / 2
+
+
 def test_odd_rows_and_a_row_that_is_most_of_its_source(spark):
     rows = [*ODD_ROWS, *[(70, "a b", None, "hot")] * 500, (71, "", None, "void"), (72, "a", None, "unwanted")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -6,7 +6,9 @@ import pytest
 
 import corpus_pipeline
 from skyledger.llm.pieces import PieceModel
+from skyledger.llm.queries import production_mix
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import in_order, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -33,14 +35,46 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted((row.shard, row.position) for row in result) == gapless
 
 
-@pytest.mark.parametrize("name", STAGES)
-def test_stage_copes_with_odd_rows_and_columns(spark, name):
-    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+@pytest.fixture
+def odd_docs(spark):
+    return with_clashing_columns(documents(spark, ODD_ROWS))
+
+
+def _assert_gives(spark, name, docs, rows):
     result = STAGES[name](spark, docs, "unused")
-    assert result.count() > 0
-    if name != "sentencepiece":
-        assert result.dtypes == docs.dtypes
-        assert set(result.collect()) <= set(docs.collect())
+    assert result.dtypes == docs.dtypes
+    assert rows_of(result) == rows_of(with_clashing_columns(documents(spark, rows)))
+
+
+def test_without_labels_the_language_stage_keeps_every_text_with_a_letter(spark, odd_docs):
+    lettered = [row for row in ODD_ROWS if any(map(str.isalpha, row[1] or ""))]
+    _assert_gives(spark, "language_id", odd_docs, lettered)
+
+
+def test_deduplication_keeps_one_wordless_row_and_one_of_each_text(spark, odd_docs):
+    distinct = {row for row in ODD_ROWS if (row[1] or "").strip()} - {(None, prose(50))}
+    _assert_gives(spark, "simhash_dedup", odd_docs, [(0, None), *distinct])
+
+
+def test_redaction_keeps_every_clean_row(spark, odd_docs):
+    _assert_gives(spark, "pii_redaction", odd_docs, ODD_ROWS)
+
+
+def test_a_mix_of_one_source_takes_every_row_once_or_twice_as_accounted(spark, odd_docs):
+    result = STAGES["source_mixing"](spark, odd_docs, "unused")
+    given, mixed = Counter(rows_of(odd_docs)), Counter(rows_of(result))
+    assert result.dtypes == odd_docs.dtypes
+    assert given <= mixed <= given + given
+    accounts = rows_of(production_mix(odd_docs).accounts(), "doc_id", "places")
+    accounted = Counter(doc_id for doc_id, places in accounts for _ in places.split(","))
+    assert Counter(row[0] for row in mixed.elements()) == accounted
+
+
+def test_encoding_gives_every_row_the_ids_of_its_text(spark, odd_docs):
+    encode = PieceModel.load().processor().encode
+    encoded = STAGES["sentencepiece"](spark, odd_docs, "unused").collect()
+    expected = [(doc_id, tuple(encode(text or "", add_eos=True))) for doc_id, text in ODD_ROWS]
+    assert in_order((row.doc_id, tuple(row.ids)) for row in encoded) == in_order(expected)
 
 
 def test_empty_table(spark, tmp_path):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators import bloom
 from skyledger.operators.dedup import keep_first
 from skyledger.operators.evaluation import estimated_bytes
 from skyledger.operators.joins import lookup
@@ -64,6 +65,19 @@ def attach(
     return lookup(rows, table.rows, [key], spread_by, how)
 
 
+def set_apart(rows: DataFrame, table: Saved, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that must be joined with the table, and the others, whose `key` is surely not in it.
+
+    If the table is too large to broadcast, a Bloom filter of its keys lets the others pass the shuffle by,
+    at the cost of a second scan. A table that would saturate the filter is joined with all rows.
+    """
+    if _is_small(table) or table.count > bloom.CAPACITY:
+        return rows, rows.limit(0)
+    hashed = {"_key_hash": F.xxhash64(key)}
+    probe = rows.withColumns(hashed), table.rows.withColumns(hashed), list(hashed), table.count
+    return bloom.likely_among(*probe).drop(*hashed), bloom.surely_not_among(*probe).drop(*hashed)
+
+
 def _is_small(table: Saved) -> bool:
     allowed = table.rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
     return allowed and table.count <= BROADCAST_ROWS and estimated_bytes(table.rows) <= BROADCAST_BYTES

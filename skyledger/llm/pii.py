@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, whole_text
+from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, set_apart, whole_text
 from skyledger.storage.scratch import Saved, Scratch
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -84,7 +84,8 @@ class PersonalData:
         Overlapping spans give one placeholder, that of the first. If there is a `length_column`, it
         gets the characters of each changed text. Other texts, nulls among them, and other columns stay.
         """
-        rows = boxed(docs, key=document_key()).join(broadcast_if_small(self._found), "key", "left")
+        suspect, clean = set_apart(boxed(docs, key=document_key()), self._found, "key")
+        rows = suspect.join(broadcast_if_small(self._found), "key", "left")
         text = F.col("row.text")
 
         def cut(data: Column) -> Column:
@@ -103,7 +104,7 @@ class PersonalData:
         row = F.col("row").withField("text", F.coalesce("redacted", text))
         if length_column in docs.columns:
             row = row.withField(length_column, F.coalesce(F.length("redacted"), F.col("row")[length_column]))
-        return rows.select(row.alias("row")).select("row.*")
+        return rows.select(row.alias("row")).select("row.*").union(clean.select("row.*"))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> PersonalData:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import limit_arrow_batches, utf8, word_slices
-from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, one_per_key
+from skyledger.llm.documents import attach, boxed, broadcast_if_small, document_key, one_per_key, set_apart
 from skyledger.operators.graph import connected_components
 from skyledger.storage.scratch import Scratch
 
@@ -61,12 +61,12 @@ def drop_near_duplicates(
     surplus = Scratch(docs.sparkSession).save(
         counted.where(~F.col("leads") | (F.col("count") > 1)), repeated_leaders=F.count_if("leads")
     )
-    rows = boxed(docs, key=document_key())
+    rows, unique = set_apart(boxed(docs, key=document_key()), surplus, "key")
     kept = rows.join(broadcast_if_small(surplus), "key", "left_anti")
     if surplus.metrics["repeated_leaders"]:
         repeated = rows.join(broadcast_if_small(surplus).where("leads"), "key", "left_semi")
         kept = kept.unionByName(one_per_key(repeated, ["key"]))
-    return kept.select("row.*")
+    return kept.unionByName(unique).select("row.*")
 
 
 def close_pairs(points: DataFrame, max_distance: int, segments: int) -> DataFrame:

@@ -1,7 +1,11 @@
 """Seeds against plain regular expressions, and bootstrapping. All personal data here is made up."""
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from skyledger.llm.pii import Bootstrap, find_personal_data
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -78,6 +82,63 @@ def test_patterns_discover_identifiers_which_induce_further_patterns(spark, with
     assert {"me at _", "badge _"} <= patterns and "the _" not in patterns
 
 
+def _patterns_after(words, place):
+    """The patterns of the slot that follows the word at this place."""
+    near = f"{words[place]} _"
+    wider = [f"{far} {near}" for far in words[:place][-1:]]
+    return [near, *wider, *(f"{near} {following}" for following in words[place + 1 :][:1])]
+
+
+def plain_bootstrap(texts):
+    """Reliable patterns and trusted tokens, for texts of spaced words with at most one other token each."""
+    uses, fills = Counter(), defaultdict(Counter)
+    for tokens in map(str.split, texts):
+        words = [token for token in tokens if token.isalpha()]
+        uses.update(pattern for place in range(len(words)) for pattern in _patterns_after(words, place))
+        for place, token in enumerate(tokens):
+            for pattern in [] if token.isalpha() else _patterns_after(words, place - 1):
+                fills[pattern][token] += 1
+    seeds = {token: 1.0 for tokens in fills.values() for token in tokens if "@" in token}
+    trust, before = seeds, None
+    while trust != before:
+        reliable, doubts = {}, defaultdict(list)
+        for pattern, tokens in fills.items():
+            confidence = sum(trust.get(token, 0) * n for token, n in tokens.items()) / (uses[pattern] + 2)
+            if confidence >= 0.5 and (support := len(tokens.keys() & trust)) >= 3:
+                reliable[pattern] = (pytest.approx(confidence), support)
+                for token in tokens:
+                    doubts[token].append(1 - confidence)
+        before, trust = trust, {token: round(1 - math.prod(own), 2) for token, own in doubts.items()} | seeds
+    return reliable, set(trust)
+
+
+def test_graph_scores_equal_those_of_a_plain_bootstrap(spark):
+    chance = random.Random(2)
+    addresses = [f"u{n}@mail.example" for n in range(30)]
+    badges, tickets, parts = ([f"{prefix}-{n:04}" for n in range(8)] for prefix in ("zx", "qq", "ab"))
+    fillers = {
+        "write to": addresses + badges,
+        "my badge": badges * 5 + tickets,
+        "go to": ["town"] * 30 + addresses[:5],
+        "back to": ["work", "school"],
+        "spare part": parts * 3 + tickets[:3],
+    }
+    texts = [
+        f"{prose(n, 3)} {cue} {chance.choice(fillers[cue])} {chance.choice(['now', 'soon', ''])}"
+        for n, cue in enumerate(chance.choices(list(fillers), k=600))
+    ]
+    rows = [*enumerate(texts), *enumerate(texts[:50])]
+    reliable, trusted = plain_bootstrap(text for _, text in rows)
+    assert trusted & set(tickets) and not trusted & set(parts)
+
+    docs = documents(spark, rows)
+    found = find_personal_data(docs)
+    assert {row.pattern: (row.confidence, row.support) for row in found.patterns.collect()} == reliable
+    spans = found.spans(docs).collect()
+    marked = [(row.doc_id, texts[row.doc_id][span.start : span.end]) for row in spans for span in row.spans]
+    assert sorted(marked) == sorted((n, token) for n, text in rows for token in set(text.split()) & trusted)
+
+
 def test_a_chain_of_eight_far_contexts_is_followed_to_its_end(spark):
     def values(step):
         return [f"u{n}@mail.example" if step == 0 else f"K{step}{n:02}" for n in range(40)]

@@ -49,3 +49,11 @@ def spread(rows: DataFrame, *unique_by: str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the rows' size: the same figure by which it decides to broadcast."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that the rows come from, as far as it is known. Joins do not inflate it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return sum(size for size in sizes if size != unknown)

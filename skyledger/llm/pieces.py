@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from skyledger.llm.batches import in_blocks, limit_arrow_batches, offsets_of, release_memory, utf8
 from skyledger.llm.documents import whole_text
-from skyledger.operators.evaluation import estimated_bytes
+from skyledger.llm.packing import compress, decompress, pack, unpack
+from skyledger.operators.evaluation import estimated_bytes, source_bytes
 from skyledger.storage.scratch import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -43,8 +43,8 @@ _MARKER = "▁"
 _SEPARATOR = b"\xff"
 # Chunks are hashed onto this many buckets at most, so that a request is still worth packing.
 _MOST_BUCKETS = 2**16
+_STORED_BYTES_PER_BUCKET = 64 * 2**20
 _STORED_BYTES_PER_TASK = 8 * 2**20
-_COMPRESSION_LEVEL = 9
 # A partition's blocks are numbered this far apart. It is prime, so they are dealt evenly to tasks.
 _BLOCK_STRIDE = 2**31 - 1
 # A bucket with more distinct chunks than this starts a new table, which changes no result.
@@ -99,7 +99,7 @@ def encode(
     texts = docs.select(kept.alias("kept"), whole_text().alias("text"))
     message_schema = StructType.fromDDL(_MESSAGE_FIELDS).add("kept", ArrayType(texts.schema["kept"].dataType))
     tasks = _task_count(docs)
-    buckets = min(tasks, _MOST_BUCKETS)
+    buckets = _bucket_count(docs, tasks)
     cut = partial(_cut_into_blocks, block_bytes=block_bytes, buckets=buckets)
     messages = materialize(texts.mapInArrow(cut, message_schema))
 
@@ -146,6 +146,11 @@ def _task_count(docs: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _bucket_count(docs: DataFrame, tasks: int) -> int:
+    """Buckets grow with the corpus, however few the shuffle partitions, so that each one's table fits."""
+    return min(max(source_bytes(docs) // _STORED_BYTES_PER_BUCKET, tasks), _MOST_BUCKETS)
+
+
 @dataclass(frozen=True)
 class _Chunked:
     """A batch of texts as dictionary-encoded `chunks`, which take far less room than they did."""
@@ -182,13 +187,13 @@ def _block_messages(block: int, parts: Sequence[_Chunked], buckets: int) -> pa.R
     # Frequent chunks get the low slots and similar ones lie together, so that everything packs well.
     by_slot = np.lexsort((pc.rank(distinct).to_numpy(), owners, -counts))
     slot_of = np.argsort(by_slot).astype(np.int32)
-    layouts = [_pack(part.chunks_per_text, slot_of[part.chunks.indices.to_numpy()]) for part in parts]
+    layouts = [pack(part.chunks_per_text, slot_of[part.chunks.indices.to_numpy()]) for part in parts]
     asked, sizes = np.unique(owners, return_counts=True)
     in_buckets = distinct.take(by_slot[np.argsort(owners[by_slot], kind="stable")])
     lists = pa.LargeListArray.from_arrays(offsets_of(sizes), in_buckets)
     joined = pc.binary_join(lists, pa.scalar(_SEPARATOR, pa.large_binary()))
 
-    payloads = [*layouts, _pack(owners[by_slot]), *map(_compress, utf8(joined))]
+    payloads = [*layouts, pack(owners[by_slot]), *map(compress, utf8(joined))]
     kept_counts = [len(part.kept) for part in parts] + [0] * (1 + len(asked))
     return pa.record_batch(
         {
@@ -229,12 +234,12 @@ def _answer_requests(
         for request in batch["payload"].to_pylist():
             if len(table) > _TABLE_CHUNKS:
                 table = {}
-            chunks = zstandard.decompress(request).split(_SEPARATOR)
+            chunks = decompress(request).split(_SEPARATOR)
             new = [chunk for chunk in chunks if chunk not in table]
             # The library puts the first marker back, but only before a text that is not empty.
             for chunk, ids in zip(new, processor.encode([c[1:].decode() for c in new], num_threads=1)):
                 table[chunk] = np.array((ids or lone_marker) + closing, id_type).tobytes()
-            replies.append(_compress(b"".join(map(table.__getitem__, chunks))))
+            replies.append(compress(b"".join(map(table.__getitem__, chunks))))
         yield batch.drop_columns("payload").append_column("payload", pa.array(replies, pa.binary()))
 
 
@@ -242,18 +247,18 @@ def _gather_ids(messages: pa.Table, end_id: int, id_type: np.dtype) -> Iterator[
     """The ids of a block's texts, from its layouts and the replies to its requests."""
     is_layout = pc.greater(pc.list_value_length(messages["kept"]).fill_null(0), 0)
     *replies, slot_owners = messages.filter(pc.invert(is_layout)).sort_by("bucket")["payload"].to_pylist()
-    entry_of_slot = np.argsort(np.argsort(_unpack(slot_owners)[0], kind="stable"))
+    entry_of_slot = np.argsort(np.argsort(unpack(slot_owners)[0], kind="stable"))
 
     # The end id is one more entry of the block's table, and one more position after each text.
     closing = np.iinfo(id_type).max
     ending = np.array([end_id, closing], id_type).tobytes()
-    values = np.frombuffer(b"".join([*map(zstandard.decompress, replies), ending]), id_type)
+    values = np.frombuffer(b"".join([*map(decompress, replies), ending]), id_type)
     lengths = np.diff(np.flatnonzero(values == closing), prepend=-1) - 1
     table = pa.ListArray.from_arrays(offsets_of(lengths), values[values != closing].astype(np.int32))
 
     for kept, layout in zip(*messages.filter(is_layout).select(["kept", "payload"]).columns):
         release_memory()
-        chunks_per_text, slots = _unpack(layout.as_py())
+        chunks_per_text, slots = unpack(layout.as_py())
         starts = offsets_of(chunks_per_text)
         for numbers in in_blocks(range(len(kept)), _CHUNKS_AT_ONCE, chunks_per_text.__getitem__):
             first, end = numbers[0], numbers[-1] + 1
@@ -264,31 +269,3 @@ def _gather_ids(messages: pa.Table, end_id: int, id_type: np.dtype) -> Iterator[
                 found.offsets.take(bounds + np.arange(len(bounds))), found.values
             )
             yield pa.record_batch([kept.values[first:end], texts], ["kept", "ids"])
-
-
-def _compress(data: bytes) -> bytes:
-    return zstandard.compress(data, _COMPRESSION_LEVEL)
-
-
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Arrays of counts: the low seven bits of all, then the next seven of those that have more, and so on."""
-    numbers = np.concatenate([[len(arrays), *map(len, arrays)], *arrays], dtype=np.int32)
-    planes = [len(numbers).to_bytes(4)]
-    while len(numbers):
-        more = numbers > 127
-        planes.append((numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7).tobytes())
-        numbers = numbers[more] >> 7
-    return _compress(b"".join(planes))
-
-
-def _unpack(packed: bytes) -> list[np.ndarray]:
-    def read(planes: np.ndarray, count: int) -> np.ndarray:
-        values, more = (planes[:count] & 127).astype(np.int32), planes[:count] > 127
-        if more.any():
-            values[more] |= read(planes[count:], np.count_nonzero(more)) << 7
-        return values
-
-    data = zstandard.decompress(packed)
-    numbers = read(np.frombuffer(data, np.uint8, offset=4), int.from_bytes(data[:4]))
-    lengths, values = numbers[1 : 1 + numbers[0]], numbers[1 + numbers[0] :]
-    return np.split(values, offsets_of(lengths)[1:-1])

@@ -45,6 +45,17 @@ def test_small_blocks_and_a_full_table_change_nothing(spark, model, monkeypatch)
     assert [(doc_id, text) for doc_id, _, text in result] == rows
 
 
+def test_buckets_follow_the_data_past_the_shuffle_partitions(spark, model, monkeypatch, tmp_path):
+    rows = [(n, prose(n, n % 40, "cc")) for n in range(300)]
+    documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    stored = sum(file.stat().st_size for file in tmp_path.glob("docs/*.parquet"))
+    monkeypatch.setattr(pieces, "_STORED_BYTES_PER_BUCKET", stored // 7)
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert pieces._bucket_count(docs, 2) == 7
+        assert _round_trip(docs, model) == _expected(model, rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_a_chunk(spark, model, rows):
     assert _round_trip(documents(spark, rows), model) == _expected(model, rows)

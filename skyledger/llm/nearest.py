@@ -10,7 +10,7 @@ best score so far, and only a survivor of every test is scored exactly.
 Queries and candidates are sorted by their nearest pivot and norm, and cut into blocks of a bounded size. A
 tile is one block of each, and is searched by one task. Every query first gets a score to match from its most
 promising tile. The ranges of two blocks' statistics then bound all pairs of their tile at once, and a tile
-that can reach no such score is never shuffled. The best of the others are merged by query.
+that can reach no such score is never shuffled. The others are searched once each, and merged by query.
 """
 
 import math
@@ -34,6 +34,7 @@ from skyledger.storage.scratch import Saved, Scratch
 _PIVOTS_PER_BLOCK = 4
 _MOST_PIVOTS = 512
 _ENDS = ("low", "high")
+_TILE = ["query_block", "candidate_block"]
 _QUERIES_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 2048
 _COMPONENTS_AT_ONCE = 2**18
@@ -73,13 +74,13 @@ def top_inner_products(
         raise ValueError("k must be positive")
     limit_arrow_batches(queries.sparkSession)
     search = TiledSearch(queries, candidates, k, segment_lengths, block_components)
-    best = _ranked(search.matches(search.needed_tiles())).where(F.col("rank") <= k)
+    best = _ranked(search.contenders()).where(F.col("rank") <= k)
     overflow = F.when(F.col("score").isin(_LIMITS.min, _LIMITS.max), F.raise_error("A score exceeds 64 bits"))
     return best.withColumn("score", overflow.otherwise(F.col("score")))
 
 
 class TiledSearch:
-    """The usable queries and candidates, stored in blocks of like vectors."""
+    """The usable queries and candidates in blocks of like vectors, with each query's first tile searched."""
 
     def __init__(
         self, queries: DataFrame, candidates: DataFrame, k: int, lengths: Sequence[int], block_components: int
@@ -99,28 +100,24 @@ class TiledSearch:
             pivots = self._pivots(offered.rows)
             self._candidates = self._in_blocks(offered, pivots, self._candidate_blocks, "candidate_block")
             self._queries = self._in_blocks(asked, pivots, self._query_blocks, "query_block")
+        self._tiles = self._scratch.save(self._bounded_tiles()).rows
+        # Stored, so that every step sees the same one of several equally promising tiles.
+        self._first_tiles = self._scratch.save(keep_last(self._tiles, ["query_block"], "promise")).rows
+        first_best = _ranked(self.matches(self._first_tiles)).where(F.col("rank") <= k)
+        self._first_best = self._scratch.save(first_best).rows
+        self._queries = self._scratch.save(self._with_scores_to_match()).rows
+
+    def contenders(self) -> DataFrame:
+        """Matches that include every query's best: those of its first tile and of the other needed ones."""
+        first = self._first_best.drop("rank")
+        others = self._scratch.save(self.needed_tiles().join(self._first_tiles, _TILE, "left_anti"))
+        return first.unionByName(self.matches(others.rows)) if others.count else first
 
     def needed_tiles(self) -> DataFrame:
-        """Give each query its score `to_match`, and return the tiles that could reach any of theirs."""
-        every_other = F.explode(F.sequence(F.lit(0), F.lit(self._candidate_blocks - 1)))
-        asking = self._ranges(self._queries, "query_block", "q").withColumn("candidate_block", every_other)
-        paired = asking.join(self._ranges(self._candidates, "candidate_block", "c"), "candidate_block")
-
-        def total(term: Callable[[Column, Column], Column]) -> Column:
-            return F.aggregate(F.zip_with("q", "c", term), F.lit(0.0), lambda a, b: a + b)
-
-        bound = total(lambda q, c: F.greatest(*(q[a] * c[b] for a in _ENDS for b in _ENDS))).alias("bound")
-        promise = total(lambda q, c: (q.low + q.high) * (c.low + c.high)).alias("promise")
-        tiles = self._scratch.save(paired.select("query_block", "candidate_block", bound, promise)).rows
-
-        first = _ranked(self.matches(keep_last(tiles, ["query_block"], "promise")))
-        reached = first.where(F.col("rank") == self._k).selectExpr("query_id AS vec_id", "score AS to_match")
-        with_scores = self._queries.join(reached, "vec_id", "left")
-        to_match = F.coalesce("to_match", F.lit(_LIMITS.min))
-        self._queries = self._scratch.save(with_scores.withColumn("to_match", to_match)).rows
+        """The tiles that could reach the score `to_match` of any of their queries."""
         lowest = self._queries.groupBy("query_block").agg(F.min("to_match").alias("to_match"))
         reaches = (F.col("bound") >= F.col("to_match")) | (F.col("to_match") == _LIMITS.min)
-        return tiles.join(lowest, "query_block").where(reaches).select("query_block", "candidate_block")
+        return self._tiles.join(lowest, "query_block").where(reaches).select(_TILE)
 
     def matches(self, tiles: DataFrame) -> DataFrame:
         """Each query's best in each of the tiles."""
@@ -146,6 +143,26 @@ class TiledSearch:
         offered = tiled(self._candidates, "candidate_block", "query_block")
         return asked.cogroup(offered).applyInArrow(search, "query_id long, vec_id long, score long")
 
+    def _bounded_tiles(self) -> DataFrame:
+        """Every tile, with a `bound` on its scores and the `promise` of the middles of its blocks' ranges."""
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(self._candidate_blocks - 1)))
+        asking = self._ranges(self._queries, "query_block", "q").withColumn("candidate_block", every_other)
+        paired = asking.join(self._ranges(self._candidates, "candidate_block", "c"), "candidate_block")
+
+        def total(term: Callable[[Column, Column], Column]) -> Column:
+            return F.aggregate(F.zip_with("q", "c", term), F.lit(0.0), lambda a, b: a + b)
+
+        bound = total(lambda q, c: F.greatest(*(q[a] * c[b] for a in _ENDS for b in _ENDS))).alias("bound")
+        promise = total(lambda q, c: (q.low + q.high) * (c.low + c.high)).alias("promise")
+        return paired.select(*_TILE, bound, promise)
+
+    def _with_scores_to_match(self) -> DataFrame:
+        """The queries, each with the k-th best score of its first tile, or the lowest one if it had none."""
+        kth_best = self._first_best.where(F.col("rank") == self._k)
+        reached = kth_best.selectExpr("query_id AS vec_id", "score AS to_match")
+        to_match = F.coalesce("to_match", F.lit(_LIMITS.min))
+        return self._queries.join(reached, "vec_id", "left").withColumn("to_match", to_match)
+
     def _pivots(self, candidates: DataFrame) -> np.ndarray:
         """A few random candidates for each block, each followed by the nearest one that is left."""
         count = min(_PIVOTS_PER_BLOCK * self._candidate_blocks, _MOST_PIVOTS)

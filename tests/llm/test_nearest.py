@@ -52,6 +52,14 @@ def test_most_tiles_of_clustered_vectors_are_skipped_and_no_match_is_lost(spark)
     assert expected <= set(rows_of(search.matches(tiles)))
 
 
+def test_no_pair_is_found_twice_or_lost_when_all_tiles_promise_the_same(spark):
+    offered = [(n, [2, 1]) for n in range(60)]
+    frames = (spark.createDataFrame(rows, SCHEMA) for rows in (offered[::5], offered))
+    found = rows_of(TiledSearch(*frames, 3, (2,), block_components=2 * 10).contenders())
+    assert len(set(found)) == len(found) == 12 * 6 * 3
+    assert {(query_id, *match) for query_id, _, *match in plain_search(offered[::5], offered, 3)} < set(found)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [0, 0, 0]), (3, [-1]), (4, []), (5, [3, 2, 1]), (-6, [3, 2, 1])]
     unusable = [(None, [9, 9, 9]), (7, None), (8, [9, None, 9])]

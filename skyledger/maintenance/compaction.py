@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.concurrency import concurrently
 from skyledger.operators.frames import checksum
 from skyledger.operators.ordered import number_rows
-from skyledger.operators.z_order import z_value
+from skyledger.operators.z_order import with_z_value
 from skyledger.storage.files import Folder, is_hidden, read_parquet
 from skyledger.storage.scratch import Scratch
 from skyledger.warehouse import layout
@@ -82,11 +82,13 @@ def fact_positions(warehouse: Warehouse) -> DataFrame:
 
 def _rewrite(facts_per_file: int, facts: DataFrame, folder: str) -> None:
     spark = facts.sparkSession
-    contents, z = concurrently(spark, partial(_contents, facts), partial(z_value, facts, CLUSTERED_BY))
+    contents, placed = concurrently(
+        spark, partial(_contents, facts), partial(with_z_value, facts, CLUSTERED_BY, "_z")
+    )
     files = {month: math.ceil(content.rows / facts_per_file) for month, content in contents.items()}
     with Scratch(spark) as scratch:
         order = [MONTH, "_z", *CLUSTERED_BY, "date_key", "flight_key"]
-        numbered = number_rows(facts.withColumns({MONTH: fact_month(), "_z": z}), order, "_number", scratch)
+        numbered = number_rows(placed.withColumn(MONTH, fact_month()), order, "_number", scratch)
         filed = numbered.rows.withColumn("_file", _file_number(contents, files))
         in_order = filed.repartitionById(sum(files.values()), "_file").sortWithinPartitions(MONTH, "_number")
         group_rows = math.ceil(facts_per_file / _ROW_GROUPS_PER_FILE)

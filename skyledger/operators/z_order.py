@@ -9,27 +9,27 @@ from pyspark.sql import functions as F
 _BITS = 8
 
 
-def z_value(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """The place of a row on the curve through up to seven integer columns; a null counts as lowest.
+def with_z_value(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place on the curve through up to seven integer columns; a null counts as lowest.
 
     Each value is replaced by its quantile among the rows, of 256, before the bits are interleaved. Columns
-    therefore weigh alike whatever their range, and however skewed their values are.
+    therefore weigh alike whatever their range, and however skewed their values are. The quantile is found
+    by binary search with a projection per step: Spark compiles those, but would interpret a lambda.
     """
     shares = ", ".join(str(n / 2**_BITS) for n in range(1, 2**_BITS))
-    limits = rows.selectExpr(*(f"approx_percentile(`{name}`, array({shares}))" for name in columns)).first()
-    cells = [_quantile(F.col(name), own or [0]) for name, own in zip(columns, limits)]
+    limits = rows.selectExpr(*(f"approx_percentile(`{c}`, array({shares}))" for c in columns)).first()
+    cells = {f"_cell_{c}": (F.col(c), _constants(own or [0])) for c, own in zip(columns, limits)}
+    rows = rows.withColumns(dict.fromkeys(cells, F.lit(0)))
+    for bit in reversed(range(_BITS)):
+        rows = rows.withColumns({cell: _advance(F.col(cell), 2**bit, *of) for cell, of in cells.items()})
     spread = [sum((n >> bit & 1) << bit * len(columns) for bit in range(_BITS)) for n in range(2**_BITS)]
-    return reduce(lambda z, cell: z * 2 + _constants(spread)[cell], cells, F.lit(0))
+    z = reduce(lambda z, cell: z * 2 + _constants(spread)[F.col(cell)], cells, F.lit(0))
+    return rows.withColumn(name, z).drop(*cells)
 
 
-def _quantile(value: Column, limits: Sequence[int]) -> Column:
-    """How many of the ascending limits lie below the value, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_below = F.get(_constants(limits), passed + stride - 1) < value
-        return F.when(is_below, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit([2**bit for bit in reversed(range(_BITS))]), F.lit(0), advance)
+def _advance(passed: Column, stride: int, value: Column, limits: Column) -> Column:
+    """How many of the ascending limits are known to lie below the value, once `stride` more are tried."""
+    return passed + F.when(F.get(limits, passed + (stride - 1)) < value, stride).otherwise(0)
 
 
 def _constants(values: Sequence[int]) -> Column:

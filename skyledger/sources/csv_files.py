@@ -13,25 +13,33 @@ where it is, the `raw_record`.
 
 import logging
 import re
+import zlib
 from collections.abc import Collection, Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.temporal import wall_clock
 from skyledger.functions.text import null_if_missing
 from skyledger.operators.evaluation import evaluate_once
 from skyledger.operators.joins import lookup
+from skyledger.session import session_with
 from skyledger.sources.csv_splits import ENDS_INSIDE_QUOTES, assemble_records
 from skyledger.sources.tables import FEED_COLUMNS
-from skyledger.storage.files import Folder, is_hidden
+from skyledger.storage.files import Folder, is_hidden, read_parquet
 from skyledger.storage.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
 CSV_PATTERNS = ("*.csv", "*.csv.gz", "*.csv.bz2")
 
+# Spark reckons 4 MiB for opening a file, and so would start a task for every 32 files however small.
+_OPEN_COST_BYTES = 64 * 2**10
+_NAMES_PER_BUCKET = 64
+_SCANNED = "file_name string, received_at timestamp_ntz, split bigint, value string"
+
 _log = logging.getLogger(__name__)
 
 _QUOTED = r'(?:"[^"]*+"?)*+'
@@ -67,14 +75,10 @@ def read_folder(
     glob = "{" + ",".join(map(_in_any_case, patterns)) + "}"
     is_compressed = F.col("_metadata.file_name").rlike(r"(?i)\.(gz|gzip|bz2|zst|zstd|lz4|snappy|deflate)$")
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-    small = spark.read.text(folder, wholetext=True, pathGlobFilter=glob).where(_is_named(only) & is_small)
-    large = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).where(_is_named(only) & ~is_small)
-    lines = large.select(
-        *_file_columns(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    )
-    records = _split_documents(small.select(*_file_columns(), F.col("value").alias("content")))
+    small = _scan(spark, folder, only, is_small, wholetext=True, pathGlobFilter=glob)
+    large = _scan(spark, folder, only, ~is_small, lineSep="\n", pathGlobFilter=glob)
+    lines = large.withColumnRenamed("value", "line")
+    records = _split_documents(small.withColumnRenamed("value", "content"))
     return _bind(records if lines.isEmpty() else records.unionByName(_split_large_files(lines)))
 
 
@@ -98,10 +102,9 @@ def content_digests(spark: SparkSession, folder: str, names: Collection[str]) ->
     Both can be put together from those of the splits, so a file of any size is hashed by many tasks, and
     the digest does not depend on where they cut it.
     """
-    lines = spark.read.text(folder, lineSep="\n").where(_is_named(names))
-    hashed = lines.select(
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
+    hashed = _scan(spark, folder, names, F.lit(True), lineSep="\n").select(
+        "file_name",
+        "split",
         F.expr("cast(monotonically_increasing_id() % shiftleft(1L, 33) AS decimal(10,0)) AS place"),
         F.expr("cast(shiftright(xxhash64(value), 12) AS decimal(16,0)) AS hash"),
     )
@@ -142,9 +145,35 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
+def _scan(
+    spark: SparkSession, folder: str, names: Collection[str] | None, wanted: Column, **options: str | bool
+) -> DataFrame:
+    """The text of the named files whose metadata are `wanted`, with many small files to a task.
+
+    A session of its own packs the files, so the caller's is not changed; the result belongs to the caller's.
+    """
+    nothing = read_parquet(spark, StructType.fromDDL(_SCANNED), [])
+    if names is not None and not names:
+        return nothing
+    packing = session_with(spark, {"spark.sql.files.openCostInBytes": _OPEN_COST_BYTES})
+    text = packing.read.text(folder, **options).where(_is_named(names) & wanted)
+    return nothing.union(text.select(*_file_columns(), "_metadata.file_block_start", "value"))
+
+
 def _is_named(names: Collection[str] | None) -> Column:
-    """A condition on the files' metadata alone, by which Spark prunes its listing."""
-    return F.lit(True) if names is None else _file_name().isin(list(names))
+    """A condition on the files' metadata alone, by which Spark prunes its listing.
+
+    The names are hashed into buckets within a single text, between slashes, which no name contains. A literal
+    for each name would have to be built, planned and unpacked by every task one by one.
+    """
+    if names is None:
+        return F.lit(True)
+    buckets = [[] for _ in range(len(names) // _NAMES_PER_BUCKET + 1)]
+    for name in names:
+        buckets[zlib.crc32(name.encode()) % len(buckets)].append(f"/{name}/.")
+    table = F.split(F.lit("//".join("." + "".join(bucket) for bucket in buckets)), "//")
+    bucket = table[(F.crc32(_file_name()) % len(buckets)).cast("int")]
+    return bucket.contains(F.concat(F.lit("/"), _file_name(), F.lit("/")))
 
 
 def _file_columns() -> list[Column]:

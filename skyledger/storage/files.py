@@ -1,11 +1,17 @@
 """Folder operations through Hadoop, so that any path Spark can read works here too."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyledger.functions.caching import built_once
+
+_GETTERS = {"FileStatus": ("getPath", "isFile", "getLen", "getModificationTime"), "Path": ("getName",)}
+
 
 class Folder:
     """A folder on any of the cluster's file systems. It need not exist yet."""
@@ -31,19 +37,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        return self._ask_each(self._entries(), "getPath", "getName")
 
     def listing(self) -> dict[str, bool]:
         """The names of the folder's entries, and whether each is a file."""
-        return {entry.getPath().getName(): entry.isFile() for entry in self._entries()}
+        return {name: is_file == "true" for name, is_file in self._described("isFile")}
 
     def files(self, recursive: bool = False) -> list[tuple[str, int, int]]:
         """Each file's path below the folder, its size and its modification time in epoch milliseconds."""
         found = []
-        for entry in self._entries():
-            name = entry.getPath().getName()
-            if entry.isFile():
-                found.append((name, entry.getLen(), entry.getModificationTime()))
+        for name, is_file, *figures in self._described("isFile", "getLen", "getModificationTime"):
+            if is_file == "true":
+                found.append((name, *map(int, figures)))
             elif recursive:
                 below = Folder(self.spark, self.child(name)).files(recursive)
                 found += [(f"{name}/{path}", size, modified) for path, size, modified in below]
@@ -55,7 +60,7 @@ class Folder:
 
     def has_data(self) -> bool:
         """Whether the folder holds an entry that Spark would read."""
-        return any(not is_hidden(entry.getPath().getName()) for entry in self._entries())
+        return any(not is_hidden(name) for name in self.names())
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -95,6 +100,23 @@ class Folder:
             return []
         return self.file_system.listStatus(self.hadoop_path)
 
+    def _described(self, *getters: str) -> Iterator[tuple[str, ...]]:
+        """Each entry's name and what the getters say of it, as text, from one listing."""
+        entries = self._entries()
+        names = self._ask_each(entries, "getPath", "getName")
+        return zip(names, *(self._ask_each(entries, getter) for getter in getters), strict=True)
+
+    def _ask_each(self, entries: Sequence[JavaObject], *chain: str) -> list[str]:
+        """What a chain of getters gives for each entry, in a few calls into the JVM for all of them."""
+        if not entries:
+            return []
+        jvm = self.spark._jvm
+        iterators = getattr(jvm, "org.apache.commons.collections4.IteratorUtils")
+        values = iterators.toList(iterators.getIterator(entries))
+        for getter in chain:
+            values.replaceAll(_getters()[getter])
+        return getattr(jvm, "org.apache.commons.lang3.StringUtils").join(values, "/").split("/")
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file or folder of that name."""
@@ -106,3 +128,18 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     if paths:
         return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
     return spark.range(1).select().limit(0).to(schema)
+
+
+@built_once
+def _getters() -> dict[str, JavaObject]:
+    """The `_GETTERS` as Java functions, which the JVM can apply to a whole list."""
+    java = SparkContext.getOrCreate()._jvm.java
+    methods, load = java.lang.invoke.MethodHandles.publicLookup(), java.lang.Class.forName
+    return {
+        name: java.lang.invoke.MethodHandleProxies.asInterfaceInstance(
+            load("java.util.function.UnaryOperator"),
+            methods.unreflect(load(f"org.apache.hadoop.fs.{owner}").getMethod(name, None)),
+        )
+        for owner, names in _GETTERS.items()
+        for name in names
+    }

@@ -2,12 +2,13 @@
 
 import gzip
 import os
+import threading
 
 import pytest
 
 from skyledger.plans import facts
 from skyledger.plans.catch_up import catch_up
-from skyledger.sources.csv_files import content_digests
+from skyledger.sources.csv_files import content_digests, list_files, read_folder
 from skyledger.warehouse.schema import FACT_FLIGHT, LOADED_FILES, QUARANTINE
 from skyledger.warehouse.store import Warehouse
 from tests.support import rows_of, settings
@@ -91,3 +92,27 @@ def test_a_digest_follows_the_order_of_lines_and_not_the_splits(spark, folder):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "999"}):
         assert rows_of(content_digests(spark, str(folder), ["a.csv", "b.csv"])) == whole
     assert whole[0][1] != whole[1][1]
+
+
+def test_many_small_files_cost_neither_a_call_into_the_jvm_each_nor_many_tasks(spark, folder, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send, own_thread = client.send_command, threading.get_ident()
+
+    def counting(command, *arguments, **options):
+        calls.append(threading.get_ident() == own_thread and command.startswith("c"))
+        return send(command, *arguments, **options)
+
+    def read(count):
+        names = [f"día {n}+[1].csv" for n in range(count)]
+        for number, name in enumerate(names):
+            _put(folder / name, _content(f"F{number}"), 1)
+        calls.clear()
+        return list_files(spark, str(folder)), read_folder(spark, str(folder), only=names[::2]), sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    *_, for_few = read(2)
+    listed, records, for_many = read(600)
+    assert for_many < for_few + 100
+    assert records.rdd.getNumPartitions() <= 3 and records.sparkSession is spark
+    assert listed.count() == 600
+    assert rows_of(records, "flight_number") == sorted((f"F{n}",) for n in range(0, 600, 2))

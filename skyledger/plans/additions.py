@@ -5,7 +5,7 @@ the same rows and keys as loading the sources in turn, but reads the stored tabl
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,16 +36,23 @@ class Addition:
     """The rows that a table lacks: one for each offered value of `keys` that is not in `stored`.
 
     The earliest source that offers a key supplies its row. Within a source the lowest `load_order`
-    wins; offers that consist of keys alone need no such column.
+    wins; offers that consist of keys alone need no such column. `sift` may drop offered rows
+    whose keys are stored, before they are weighed.
     """
 
-    def __init__(self, offers: Offers, keys: Sequence[str], stored: DataFrame | StoredKeys):
+    def __init__(
+        self,
+        offers: Offers,
+        keys: Sequence[str],
+        stored: DataFrame | StoredKeys,
+        sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._sources = list(offers)
         self._keys = list(keys)
         offered = union_all(
             rows.withColumn("_turn", F.lit(turn)).withColumnRenamed("load_order", f"_order_{turn}")
             for turn, rows in enumerate(offers.values())
-        )
+        ).transform(sift)
         self._orders = [name for name in offered.columns if name.startswith("_order_")]
         copies = {f"_copies_{turn}": F.count_if(F.col("_turn") == turn) for turn in range(len(offers))}
         if self._orders:

@@ -37,7 +37,8 @@ def choose_new_facts(warehouse: Warehouse, flights: Offers, scratch: Scratch) ->
         source: rows.select(*(name for name in rows.columns if name in _CARRIED))
         for source, rows in flights.items()
     }
-    new = Addition(carried, warehouse.identity, StoredKeys(warehouse, FACT_FLIGHT))
+    stored = StoredKeys(warehouse, FACT_FLIGHT)
+    new = Addition(carried, warehouse.identity, stored, sift=lambda rows: stored.sift(rows, scratch))
     return new.save_with_keys(warehouse, FACT_FLIGHT, scratch, in_load_order=True)
 
 

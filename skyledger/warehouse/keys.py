@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators import bloom
-from skyledger.operators.joins import fits_broadcast, unseen
+from skyledger.operators.joins import fits_broadcast, null_safe_join, unseen
 from skyledger.storage.buckets import MOST_BUCKETS, Bucketing
 from skyledger.storage.files import Folder
 from skyledger.storage.footers import Extent, extent_of
+from skyledger.storage.scratch import Scratch
 from skyledger.warehouse.schema import FACT_FLIGHT, Table
 from skyledger.warehouse.store import Warehouse
 
 KEYS_PER_BUCKET = 2**22
 # Buckets that have grown by this factor are dealt anew, which costs each key a constant share of a shuffle.
 _OUTGROWN = 4
+_KEYS_TRIED = 4096
 _FOLDER = "_keys"
 _KEY = "natural_key"
 
@@ -44,6 +46,22 @@ class StoredKeys:
             return unseen(rows, stored, self.columns, among)
         return self._joined(rows, "left_anti")
 
+    def sift(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """At least the rows whose keys are not stored; hardly any others if the rows are mostly repeats.
+
+        A source that is sent again whole then has only its keys shuffled, and not its rows. Its first keys
+        tell whether that extra pass is worth while; which rows are new never depends on them.
+        """
+        if not self._folders() or fits_broadcast(rows):
+            return rows
+        keys = rows.select(*self.columns)
+        first = scratch.save(keys.limit(_KEYS_TRIED).distinct())
+        known = null_safe_join(self._stored(), F.broadcast(first.rows), self.columns, "left_semi")
+        if 2 * known.count() <= first.count:
+            return rows
+        new = scratch.save(self.unseen(keys.distinct(), among=keys))
+        return bloom.likely_among(rows, new.rows, self.columns, new.count) if new.count else rows.limit(0)
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The primary and natural keys of the stored rows that have `wanted` keys, and of a few others."""
         wanted = wanted.select(*self.columns)

@@ -14,7 +14,7 @@ from skyledger.operators.concurrency import concurrently
 from skyledger.operators.evaluation import compile_separately, evaluate_once, filter_in_place, spread
 from skyledger.operators.frames import one_row_each, union_all
 from skyledger.sources import operational
-from skyledger.sources.feed import convert, row_id, row_order, rules_of
+from skyledger.sources.feed import convert, derived_columns, row_id, row_order, rules_of
 from skyledger.sources.tables import FEED_COLUMNS, FLIGHT_TIMES, UNREADABLE, Sources
 from skyledger.sources.weather import ASSUMED_VISIBILITY, WMO_LABELS, ConditionLabels, decode_responses
 from skyledger.storage.scratch import Scratch
@@ -56,21 +56,29 @@ class Staged:
 def stage_feed(feed: DataFrame, scratch: Scratch, order: Column | None = None) -> Staged:
     """Stage feed rows by `src_order`, or CSV records by their files, unless another `order` is given.
 
-    One scan judges and converts all rows, and keeps the raw text of the invalid ones alone.
+    One scan judges and converts all rows, and keeps the raw text of the invalid ones alone. Every written
+    column costs time for every row, even where it is null. So the raw texts share one column, and what
+    follows from another column is not written.
     """
     rules, number, is_valid = rules_of(feed), row_id(feed), F.col("is_valid")
     judged = compile_separately(evaluate_once(spread(feed, "file_name", number), is_valid=passes(rules)))
+    texts = [name for name, kind in feed.dtypes if kind == "string"]
+    others = [name for name in feed.columns if name not in texts]
     rows = judged.select(
         F.col("file_name").alias("source_file"),
         F.col(number).alias("source_row"),
         (row_order(feed) if order is None else order).alias("load_order"),
         is_valid,
-        F.when(~is_valid, F.struct(*feed.columns)).alias("raw"),
+        F.when(~is_valid, F.struct(F.array(*texts).alias("_texts"), *others)).alias("raw"),
         *FEED_COLUMNS,
     )
-    saved = scratch.save(convert(rows), valid=F.count_if(is_valid))
-    flights = saved.rows.where(is_valid).drop("is_valid", "raw")
-    invalid, rejected = saved.rows.where(~is_valid).select("raw.*"), saved.count - saved.metrics["valid"]
+    converted, derived = convert(rows), derived_columns()
+    saved = scratch.save(converted.drop(*derived), valid=F.count_if(is_valid))
+    whole = saved.rows.withColumns(derived).select(*converted.columns)
+    flights = whole.where(is_valid).drop("is_valid", "raw")
+    unpacked = {name: F.col("_texts")[place] for place, name in enumerate(texts)}
+    invalid = saved.rows.where(~is_valid).select("raw.*").withColumns(unpacked).select(*feed.columns)
+    rejected = saved.count - saved.metrics["valid"]
     return Staged(
         FEED,
         valid=saved.metrics["valid"],

@@ -21,6 +21,7 @@ from skyledger.sources.tables import FEED_COLUMNS
 from skyledger.warehouse import schema
 
 CODE_COLUMNS = ("airline_code", "origin_airport", "destination_airport")
+SPELLING_COLUMNS = ("airline_spelling", "origin_spelling", "destination_spelling")
 TIME_COLUMNS = ("departure_time", "arrival_time")
 MINUTE_COLUMNS = ("departure_delay_minutes", "flight_duration_minutes")
 FILE_ORDER = ("received_at", "file_name")
@@ -115,6 +116,17 @@ def convert(feed: DataFrame) -> DataFrame:
     return dated.select(*passed, *_conversions())
 
 
+def derived_columns(spellings: Sequence[str] = SPELLING_COLUMNS) -> dict[str, Column]:
+    """The converted columns that follow from the `flight_date` and from the three codes as written."""
+    airline, origin, destination = spellings
+    return {
+        "date_key": date_key(F.col("flight_date")),
+        "airline_code": F.upper(airline),
+        "origin_code": F.upper(origin),
+        "destination_code": F.upper(destination),
+    }
+
+
 def feed_flights(feed: DataFrame) -> DataFrame:
     """The feed's valid rows, converted."""
     return convert(valid_rows(feed))
@@ -127,13 +139,8 @@ def _conversions() -> tuple[Column, ...]:
     columns = {
         "flight_number": flight_number(F.col("flight_number")),
         "flight_date": day,
-        "date_key": date_key(day),
-        "airline_code": F.upper("airline_code"),
-        "origin_code": F.upper("origin_airport"),
-        "destination_code": F.upper("destination_airport"),
-        "airline_spelling": F.col("airline_code"),
-        "origin_spelling": F.col("origin_airport"),
-        "destination_spelling": F.col("destination_airport"),
+        **derived_columns(CODE_COLUMNS),
+        **{spelling: F.col(code) for spelling, code in zip(SPELLING_COLUMNS, CODE_COLUMNS)},
         "airline_name": F.col("airline_name"),
         "airline_country": null_if_missing(F.col("airline_country")),
         **{name: combine_date_time(day, F.col(name)) for name in TIME_COLUMNS},

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.concurrency import concurrently
+from skyledger.operators.concurrency import Actions, concurrently
 from skyledger.operators.evaluation import estimated_bytes
 from skyledger.session import stream_session
 from skyledger.sources.tables import Sources
@@ -23,24 +23,29 @@ def replay(
 
     `order_by` names the tables that the job reads, each with a number that its batches follow. The
     files go to `<location>/inbox/<table>`, where live data can follow them. The job is stopped
-    after every batch and resumes from its stored progress.
+    after every batch and resumes from its stored progress. Later batches are written while it takes in
+    earlier ones, on the cores that its small stages leave idle.
     """
     spark = job.spark
     inboxes = {table: Folder(spark, f"{job.location}/inbox/{table}") for table in order_by}
     names = [f"batch-{number:05d}" for number in range(batches)]
     waiting = {table: Folder(spark, f"{job.location}/waiting/{table}") for table in order_by}
-    writes = [
-        partial(rows.write.parquet, waiting[table].child(name))
-        for table, order in order_by.items()
-        for name, rows in zip(names, cut_in_order(getattr(sources, table), order, batches))
-    ]
-    concurrently(spark, *writes, *(inbox.create for inbox in inboxes.values()))
+    cuts = {table: cut_in_order(getattr(sources, table), order, batches) for table, order in order_by.items()}
+    for inbox in inboxes.values():
+        inbox.create()
     session = stream_session(spark, _partitions_for([getattr(sources, table) for table in order_by]))
     streams = [arriving_files(session, inbox.path, table) for table, inbox in inboxes.items()]
-    for name in names:
-        for table, inbox in inboxes.items():
-            waiting[table].hand_over(name, inbox)
-        job.start(*streams).awaitTermination()
+
+    def write(number: int) -> None:
+        paths = {table: folder.child(names[number]) for table, folder in waiting.items()}
+        concurrently(spark, *(partial(cuts[table][number].write.parquet, paths[table]) for table in cuts))
+
+    with Actions(spark, size=1) as pool:
+        for name, writing in [(name, pool.start(write, number)) for number, name in enumerate(names)]:
+            writing.result()
+            for table, inbox in inboxes.items():
+                waiting[table].hand_over(name, inbox)
+            job.start(*streams).awaitTermination()
     return job.result()
 
 

@@ -3,16 +3,18 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import within_id_ranges
 from skyledger.sources.tables import Sources
 from skyledger.streaming import bookings, delays, feed, weather
-from skyledger.streaming.job import arriving_files
-from skyledger.streaming.replay import cut_in_order
+from skyledger.streaming.job import StreamJob, arriving_files
+from skyledger.streaming.replay import cut_in_order, replay
 from skyledger.warehouse.schema import QUARANTINE
 from tests.support import assert_same_rows, at, expected_rows, plan_of, rows_of
 
@@ -139,3 +141,23 @@ def test_passenger_sums_are_appended_and_folded_now_and_then(make_sources, tmp_p
     booked = sources.flights.where(within_id_ranges(sources.bookings, "flight_id", 2))
     assert rows_of(booked, "flight_id") == [(2,), (39,)]
     assert "Or(And(GreaterThanOrEqual(flight_id,2)" in plan_of(booked)
+
+
+def test_a_replay_begins_before_its_last_batch_is_written(spark, messy, tmp_path, monkeypatch):
+    write, begun, batches = DataFrameWriter.parquet, Event(), []
+
+    class Recorder(StreamJob):
+        def absorb(self, batch, batch_id):
+            begun.set()
+            batches.append(rows_of(batch, "src_order"))
+
+        def result(self):
+            return [row for batch in batches for row in batch]
+
+    def slow_write(writer, path):
+        assert not path.endswith("batch-00002") or begun.wait(120)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", slow_write)
+    taken = replay(Recorder(spark, tmp_path), messy, {"flight_feed": F.col("src_order")})
+    assert len(batches) == 3 and taken == rows_of(messy.flight_feed, "src_order")
